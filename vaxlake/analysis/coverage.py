@@ -62,6 +62,24 @@ def measure_coverage(
     )
 
 
+def unmeasured_doses(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """The doses that no coverage figure reflects, per municipality and year, with the `reason`.
+
+    Either the year has no target rows ('no_target'), or they add up to nobody ('empty_target').
+    """
+    keys = ["mun_code", "ano"]
+    due = targets.groupBy(*keys).agg(F.zeroifnull(F.sum("population")).alias("due"))
+    reason = F.when(F.col("due").isNull(), "no_target").when(F.col("due") <= 0, "empty_target")
+    return (
+        records.groupBy(*keys)
+        .agg(F.sum("doses").alias("doses"))
+        .where(F.col("doses") > 0)
+        .join(due, keys, "left")
+        .select(*keys, "doses", reason.alias("reason"))
+        .dropna(subset=["reason"])
+    )
+
+
 def monthly_doses(records: DataFrame, targets: DataFrame, municipalities: DataFrame) -> DataFrame:
     """All twelve months of every year with a target, with the month's `doses`, 0 if silent."""
     months = [F.sum(F.when(F.col("mes") == month, F.col("doses"))) for month in range(1, 13)]

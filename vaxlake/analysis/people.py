@@ -1,6 +1,6 @@
 """Count people rather than doses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.numbers import month_index
@@ -71,6 +71,34 @@ def dropout_rates(records: DataFrame, vaccines: DataFrame) -> DataFrame:
     )
 
 
+def short_intervals(records: DataFrame, vaccines: DataFrame) -> DataFrame:
+    """How often a series' next dose came sooner than the vaccine's least gap allows.
+
+    Such a dose counts towards coverage but may not protect. An interval runs between a person's
+    earliest records of two consecutive doses, and belongs to the state and year of the later one.
+    """
+    person, dose_no = ["patient_id", "vaccine"], F.col("dose_no")
+    earliest = F.min(F.struct("applied_on", "record_id", "state_id", "ano"))
+    # One row per place in the series is left by then, so a person's window is a few rows.
+    dose_before = Window.partitionBy(*person).orderBy(dose_no).rangeBetween(-1, -1)
+    days = F.datediff("dose.applied_on", F.max("dose.applied_on").over(dose_before))
+    too_soon = F.count_if(F.col("days") < F.col("min_gap_days"))
+    return (
+        _series_doses(records, vaccines.dropna(subset=["min_gap_days"]))
+        .where(dose_no.between(1, F.col("series_doses")) & F.col("applied_on").isNotNull())
+        .groupBy(*person, dose_no, "min_gap_days")
+        .agg(earliest.alias("dose"))
+        .withColumn("days", days)
+        .dropna(subset=["days"])
+        .groupBy("dose.state_id", "dose.ano", "vaccine")
+        .agg(
+            F.count("*").alias("n_intervals"),
+            too_soon.alias("n_too_soon"),
+            (too_soon / F.count("*")).alias("share_too_soon"),
+        )
+    )
+
+
 def _series_doses(records: DataFrame, vaccines: DataFrame) -> DataFrame:
     series = vaccines.where(F.col("series_doses") > 1).drop("vaccine_name")
     return lookup_join(personal_doses(records), series, ["vaccine"], spread_by=["record_id"])

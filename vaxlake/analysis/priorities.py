@@ -17,14 +17,14 @@ def _urgency(*tie_breakers: str) -> list[Column]:
 def least_covered(
     coverage: DataFrame, municipalities: DataFrame, count: int, target: float = TARGET
 ) -> DataFrame:
-    """The `count` most urgent of the rows below target, numbered by `priority`."""
+    """The `count` most urgent of one year's rows below target, numbered by `priority`."""
     urgency = _urgency("mun_code")
     return (
         below_target(coverage, target)
         .join(municipalities.select("mun_code", "mun_name"), "mun_code")
         .orderBy(*urgency)
         .limit(count)
-        .withColumn("priority", F.row_number().over(Window.orderBy(*urgency)))
+        .withColumn("priority", F.row_number().over(Window.partitionBy("ano").orderBy(*urgency)))
         .select("priority", "mun_code", "mun_name", "state_id", *_FIGURES)
     )
 

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.numbers import exact_share
-from vaxlake.functions.text import strip
+from vaxlake.functions.text import has_plain_ends, strip
 from vaxlake.operators.joins import lookup_join
 from vaxlake.workspace import materialize
 
 
 def clean_code(raw: Column) -> Column:
     """Remove outer white space and the '.0' that spreadsheets append. The code stays text."""
-    stripped = strip(raw)
-    return F.left(stripped, F.length(stripped) - F.when(stripped.endswith(".0"), 2).otherwise(0))
+    # This runs on every row of the feed, and nearly all of them can skip the patterns.
+    is_clean = has_plain_ends(raw) & ~raw.endswith(".0")
+    return F.when(is_clean, raw).otherwise(F.regexp_replace(strip(raw), r"\.0\z", ""))
 
 
 def code_spellings(municipalities: DataFrame) -> DataFrame:

@@ -21,18 +21,17 @@ def distinct_versions(feed: DataFrame) -> DataFrame:
     return first_rows(feed, ["record_id", "revision"], ["revision"])
 
 
-def current_versions(feed: DataFrame, year: int | None = None) -> DataFrame:
-    """The highest revision of every record, or only of those that now belong to `year`.
+def current_versions(feed: DataFrame, where: Column | None = None) -> DataFrame:
+    """The highest revision of every record, or only of those where that revision meets a condition.
 
-    A correction may move a record out of the year, so other years can't simply be filtered away.
-    But their first revisions, which are most of the feed, can outrank nothing and need no shuffle.
+    The condition can't simply be applied first, since a correction that fails it still replaces a
+    version that meets it. But first revisions, which are most of the feed, can replace nothing, so
+    those that fail it are dropped before the shuffle.
     """
-    if year is None:
+    if where is None:
         return first_rows(feed, ["record_id"], [F.desc("revision")])
-    in_year = F.col("ano") == year
-    first_revision = feed.where(in_year).agg(F.min("revision")).scalar()
-    relevant = feed.where(in_year | (F.col("revision") > first_revision))
-    return current_versions(relevant).where(in_year)
+    first_revision = feed.where(where).agg(F.min("revision")).scalar()
+    return current_versions(feed.where(where | (F.col("revision") > first_revision))).where(where)
 
 
 def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
@@ -83,7 +82,13 @@ def trusted_records(
     feed: DataFrame, municipalities: DataFrame, year: int | None = None
 ) -> DataFrame:
     """The feed's current, consistent records, each with its `mun_code` and `state_id`."""
-    return trusted(assess(current_versions(feed, year), municipalities))
+    in_year = None if year is None else F.col("ano") == year
+    return trusted(assess(current_versions(feed, in_year), municipalities))
+
+
+def rejected_records(feed: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The feed's other current records, each with its `problem`. They are few, as is the shuffle."""
+    return current_versions(assess(feed, municipalities), F.col("problem").isNotNull())
 
 
 def reporting_delay() -> Column:

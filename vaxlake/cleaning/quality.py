@@ -1,5 +1,6 @@
 """Reports on what is wrong with the dose feed, and where it comes from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql.types import StringType
 from vaxlake.cleaning.doses import reporting_delay
 from vaxlake.functions.numbers import first_day, month_index
 from vaxlake.functions.text import strip
-from vaxlake.operators.joins import with_group_aggregates
+from vaxlake.operators.joins import lookup_join, skew_join
 from vaxlake.workspace import materialize
 
 REPORTING_START = date(2020, 1, 1)
@@ -89,17 +90,42 @@ def facility_scores(assessed: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def double_entries(records: DataFrame) -> DataFrame:
     """The records that repeat a dose already entered under a lower id, its `original_id`."""
-    doses = records.where(F.col("doses") > 0).dropna(subset=SAME_DOSE)
-    repeated = with_group_aggregates(
-        materialize(doses.select("record_id", "mun_code", *SAME_DOSE)),
-        SAME_DOSE,
-        F.min("record_id").alias("original_id"),
-        F.count("*").alias("n_entries"),
-        spread_by=["record_id"],
-        having=F.col("n_entries") > 1,
+    given = records.where(F.col("doses") > 0).dropna(subset=SAME_DOSE)
+    entries = materialize(given.select("record_id", "mun_code", *SAME_DOSE))
+    repeated = materialize(
+        entries.groupBy(*SAME_DOSE)
+        .agg(F.min("record_id").alias("original_id"), F.count("*").alias("n_entries"))
+        .where(F.col("n_entries") > 1)
     )
-    return repeated.where(F.col("record_id") != F.col("original_id")).select(
-        "record_id", "original_id", "n_entries", "mun_code"
+    return (
+        skew_join(entries, repeated, SAME_DOSE, spread_by=["record_id"])
+        .where(F.col("record_id") != F.col("original_id"))
+        .select("record_id", "original_id", "n_entries", "mun_code")
+    )
+
+
+def doubtful_values(records: DataFrame, vaccines: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Count, per state and year, the flaws that don't cost a record its trust.
+
+    The cleaning rules reject only what makes a dose impossible to place. These lesser flaws still
+    distort the figures by vaccine, series, date or facility.
+    """
+    series = vaccines.select("vaccine", "series_doses")
+    listed = facilities.select("facility_id", F.lit(True).alias("is_listed"))
+    described = lookup_join(records, series, ["vaccine"], "left", spread_by=["record_id"])
+    described = lookup_join(described, listed, ["facility_id"], "left", spread_by=["record_id"])
+    day = F.col("applied_on")
+    flaws = {
+        "n_unlisted_vaccine": F.col("series_doses").isNull(),
+        "n_outside_series": ~F.col("dose_no").between(1, F.col("series_doses")),
+        "n_unlisted_facility": F.col("is_listed").isNull(),
+        "n_undated": day.isNull(),
+        "n_after_arrival": day > F.col("received_at").cast("date"),
+        "n_outside_period": (F.year(day) != F.col("ano")) | (F.month(day) != F.col("mes")),
+    }
+    return described.groupBy("state_id", "ano").agg(
+        F.count("*").alias("n_records"),
+        *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
     )
 
 
@@ -137,19 +163,24 @@ def silent_stretches(
     )
 
 
-def delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per state and year, the delays within which 50, 90 and 99 percent of the records arrived.
+def delay_quantiles(records: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per state and year, the delays `p50` and so on within which that percentage had arrived.
 
-    A quantile's rank is off by at most the group's size divided by `accuracy`.
+    Delays are whole days, so a count per day is smaller than a quantile sketch, and has no error.
     """
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], accuracy)
+    group = Window.partitionBy("state_id", "ano")
+    arrived = F.col("arrived") * 100
     return (
-        records.withColumn("delay", reporting_delay())
+        records.groupBy("state_id", "ano", reporting_delay().alias("delay"))
+        .count()
         .dropna(subset=["delay"])
-        .groupBy("state_id", "ano")
+        .withColumn("n", F.sum("count").over(group))
+        .withColumn("arrived", F.sum("count").over(group.orderBy("delay")))
+        .groupBy("state_id", "ano", "n")
         .agg(
-            F.count("*").alias("n"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+            *(
+                F.min(F.when(arrived >= F.col("n") * percent, F.col("delay"))).alias(f"p{percent}")
+                for percent in percents
+            )
         )
     )

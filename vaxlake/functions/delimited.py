@@ -18,18 +18,23 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
 def split_record(record: Column, separator: str) -> Column:
-    """A record's fields as written, quotes included. A quote only counts at a field's start."""
+    """The texts of a record's fields. A quote only encloses a field if it stands at its start."""
+
+    def unquote(field: Column) -> Column:
+        unwrapped = F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"?', "$1")
+        text = F.replace(unwrapped, F.lit(QUOTE * 2), F.lit(QUOTE))
+        return F.when(field.startswith(QUOTE), text).otherwise(field)
+
     escaped = re.escape(separator)
     field = rf'{escaped}((?:"{QUOTED_TEXT}"?)?[^{escaped}]*+)'
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
+    as_written = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
+    quote_aware = F.transform(as_written, unquote)
     return F.when(record.contains(QUOTE), quote_aware).otherwise(F.split(record, escaped))
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field of `split_record` stands for, or null if it is empty."""
-    unwrapped = F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"?', "$1")
-    unquoted = F.replace(unwrapped, F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(field.startswith(QUOTE), empty_to_null(unquoted)).when(field != "", field)
+def field_at(fields: Column, position: Column) -> Column:
+    """The field at `position`, from 0; null if it is empty or the record has no such field."""
+    return empty_to_null(F.get(fields, position))
 
 
 def format_record(values: Column) -> Column:

@@ -7,13 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# The code points with Unicode's White_Space property. Spark's `trim` removes only U+0020.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
-    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-)
-
 # The Portuguese month names, in calendar order.
 MONTH_NAMES = (
     "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro"
@@ -21,9 +14,15 @@ MONTH_NAMES = (
 UNKNOWN_MONTH = 99
 
 
+def has_plain_ends(text: Column) -> Column:
+    """Whether the text begins and ends in visible ASCII: a cheap proof that it isn't padded."""
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+
+
 def strip(text: Column) -> Column:
-    """Remove outer white space of any kind, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space. Spark's `trim` would leave tabs and no-break spaces."""
+    stripped = F.regexp_extract(text, r"(?sU)\A\s*+(.*\S|)", 1)
+    return F.when(has_plain_ends(text), text).otherwise(stripped)
 
 
 def empty_to_null(text: Column) -> Column:

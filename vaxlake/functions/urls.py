@@ -38,5 +38,5 @@ def url_extension(url: Column, default: str = ".csv") -> Column:
     """The last suffix of the file that `url` names, with its dot and in its own case."""
     path = F.regexp_extract(url, _ORIGIN_AND_PATH, 2)
     segment = F.substring_index(F.substring_index(path, "/", -1), ";", 1)
-    suffix = F.regexp_substr(F.ltrim(segment, F.lit(".")), F.lit(r"\.[^.]*\z"))
+    suffix = F.regexp_substr(F.regexp_replace(segment, r"\A\.+", ""), F.lit(r"\.[^.]*\z"))
     return F.coalesce(suffix, F.lit(default))

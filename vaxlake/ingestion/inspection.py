@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.functions.delimited import field_value, split_record
+from vaxlake.functions.delimited import field_at, split_record
 from vaxlake.operators.joins import skew_join, with_group_aggregates
 from vaxlake.sources.archives import Dialect, read_blocks, split_records
 from vaxlake.sources.web import Web
@@ -72,7 +72,7 @@ def profile_columns(files: DataFrame) -> DataFrame:
     frequencies = (
         records.select("*", F.posexplode("names").alias("position", "column_name"))
         .where(F.col("column_name").isNotNull())
-        .withColumn("value", F.when(F.col("fits"), field_value(F.get("fields", "position"))))
+        .withColumn("value", F.when(F.col("fits"), field_at(F.col("fields"), F.col("position"))))
         .groupBy("column_name", "value")
         .agg(F.count_if("fits").alias("n_fields"), F.count_if("opens_file").alias("n_files"))
     )
@@ -114,17 +114,18 @@ def preview_archives(web: Web, picks: DataFrame, rows: int = PREVIEW_ROWS) -> Da
 
     def cells(record: Column, index: Column) -> Column:
         fields = split_record(record, Dialect().separator)
-        values = F.transform("header", lambda _, pos: field_value(F.get(fields, pos)))
-        return entries("cell", index + 1, values)
+        values = F.transform("header", lambda _, pos: field_at(fields, pos))
+        return entries("cell", F.col("first_row_no").cast("int") + index, values)
 
+    opens_file = F.col("first_row_no") == 1
     fatal = (
         F.when(F.col("url").isNull(), "no_resource")
         .when(F.col("records").isNull(), "download_failed")
-        .when(F.col("members").isNull() | (F.col("problem") == "damaged"), "not_zip")
+        .when(opens_file & (F.col("members").isNull() | (F.col("problem") == "damaged")), "not_zip")
     )
     contents = F.concat(
         entries("member", F.lit(0), F.col("members")),
-        entries("column", F.lit(0), F.col("header")),
+        entries("column", F.lit(0), F.when(opens_file, F.col("header"))),
         F.flatten(F.transform("records", cells)),
         entries("error", F.lit(0), F.array_compact(F.array("problem"))),
     )

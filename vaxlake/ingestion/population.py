@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.delimited import LINE_END, format_record
+from vaxlake.functions.evaluation import evaluated_once
 from vaxlake.functions.json_text import object_value, with_parsed_json
 from vaxlake.functions.urls import is_success
 from vaxlake.operators.joins import skew_join
@@ -98,6 +99,6 @@ def estimate_records(
         "response_id",
         "ano",
         "pos",
-        object_value(F.col("item"), F.lit(code_field)).alias("code"),
+        evaluated_once(object_value(F.col("item"), F.lit(code_field))).alias("code"),
         object_value(F.col("item"), F.lit(value_field)).alias("value"),
     )

@@ -94,14 +94,11 @@ POPULATION_QUARANTINE = Table(
 # Coverage, published in full or kept current from deliveries.
 _COVERAGE = """mun_code string, ano int, state_id bigint, doses bigint, population bigint,
     coverage double"""
+_RESTATEMENT = f"{_COVERAGE}, doses_before bigint, coverage_before double"
 
 COVERAGE = Table("refined/coverage", _COVERAGE, ("ano",))
 CURRENT_COVERAGE = Table("refined/current_coverage", _COVERAGE, ("ano",))
-RESTATEMENTS = Table(
-    "refined/coverage_restatements",
-    f"step int, {_COVERAGE}, doses_before bigint, coverage_before double",
-    ("step",),
-)
+RESTATEMENTS = Table("refined/coverage_restatements", f"step int, {_RESTATEMENT}", ("step",))
 CONTRIBUTIONS = Table(
     "trusted/coverage_contributions",
     """step int, record_id bigint, revision int, mun_code string, ano int, doses bigint,
@@ -129,7 +126,7 @@ STREAMED_QUARANTINE = Table(
     "trusted/streamed/file_quarantine", f"batch bigint, {_UNFIT_RECORD}", ("batch",)
 )
 STREAMED_TOTALS = Table(
-    "refined/streamed_month_totals",
+    "refined/streamed/month_totals",
     "batch bigint, ano bigint, mes bigint, n_files bigint, n_records bigint, doses bigint",
     ("batch",),
 )
@@ -138,7 +135,15 @@ REJECTED_VERSIONS = Table(
     "trusted/streamed/rejected", f"batch bigint, {_FEED_RECORD}, verdict string", ("batch",)
 )
 ARRIVAL_WINDOWS = Table(
-    "refined/arrival_windows", "window_start date, state_id bigint, n_rows bigint, n_late bigint"
+    "refined/streamed/arrival_windows",
+    "window_start date, state_id bigint, n_rows bigint, n_late bigint",
+)
+STREAMED_MOVES = Table(
+    "trusted/streamed/dose_moves", "batch bigint, mun_code string, ano int, doses bigint", ("batch",)
+)
+STREAMED_COVERAGE = Table("refined/streamed/coverage", _COVERAGE, ("ano",))
+STREAMED_RESTATEMENTS = Table(
+    "refined/streamed/coverage_restatements", f"batch bigint, {_RESTATEMENT}", ("batch",)
 )
 
 # Models and what they produce.

@@ -32,6 +32,24 @@ def held_out_auc(model: PipelineModel | None, examples: DataFrame, year: int) ->
     return area_under_roc(scored, [], "probability", "label").first().auc
 
 
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per `bin` of predicted probability, the mean prediction and the share that came true.
+
+    The watch list multiplies probabilities by populations, so their size matters, not only their
+    order, and the area under the ROC curve says nothing about that.
+    """
+    bin_number = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        scored.dropna(subset=["probability", "label"])
+        .groupBy(bin_number.alias("bin"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("label").alias("observed_share"),
+        )
+    )
+
+
 def backtest(
     examples: DataFrame, years: Sequence[int] = BACKTEST_YEARS, target: float = TARGET
 ) -> DataFrame:

@@ -60,20 +60,14 @@ def skew_join(
 
 
 def with_group_aggregates(
-    rows: DataFrame,
-    keys: Sequence[str],
-    *aggregates: Column,
-    spread_by: Sequence[str],
-    having: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]
 ) -> DataFrame:
     """Give each row its group's aggregates, as a window would, but without gathering the group.
 
-    Rows with a null key are left out, and so are the groups that fail `having`.
+    Rows with a null key are left out.
     """
     salted = _salted(rows, spread_by)
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set(_SALT).alias(_SALT))
-    if having is not None:
-        groups = groups.where(having)
     return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
 
 

@@ -107,7 +107,9 @@ def _box_levels(lined_up: DataFrame, space: Space, count: int, group_size: int)
 def _points_within_bound(bounded: DataFrame, levels: list[DataFrame], space: Space) -> DataFrame:
     """One row, with the distance as `gap`, for each point strictly within another's bound."""
     gap = space.gap(point_box(F.col("point")), F.col("box"))
-    visits = bounded.withColumn("place", F.lit(0).cast("bigint"))
+    # A point's row is small but its search is not, so all cores get a share.
+    cores = bounded.sparkSession.sparkContext.defaultParallelism
+    visits = bounded.repartition(cores, "id").withColumn("place", F.lit(0).cast("bigint"))
     for height, level in reversed(list(enumerate(levels))):
         join = lookup_join if height else skew_join
         visits = (

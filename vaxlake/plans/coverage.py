@@ -10,11 +10,15 @@ from vaxlake.analysis.totals import dose_totals
 from vaxlake.cleaning.doses import assess, newer_versions, trusted_records
 from vaxlake.functions.delimited import LINE_END, QUOTE
 from vaxlake.plans.steps import run_step
-from vaxlake.sources.lake import Lake, Table, overwriting
+from vaxlake.sources.csv_files import write_csv
+from vaxlake.sources.folders import Folder
+from vaxlake.sources.lake import Lake, Table
 from vaxlake.sources.web import DEFAULT_YEAR
 
 DEFAULT_COUNT = 20
 
+_KEY = ["mun_code", "ano"]
+
 EXPORT_COLUMNS = {
     "mun_code": "string",
     "ano": "int",
@@ -24,15 +28,6 @@ EXPORT_COLUMNS = {
     "coverage": "double",
 }
 
-# RFC 4180, where Spark's defaults would trim values and escape quotes with a backslash.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": QUOTE,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "lineSep": LINE_END,
-}
-
 
 def find_lowest(
     feed: DataFrame,
@@ -90,12 +85,9 @@ def refresh(
         if step == 1:
             lake.write(layout.CURRENT_COVERAGE, measure_coverage(changes, targets, municipalities))
         else:
-            # The new figures are stored before the table changes, so a retry adds nothing twice.
-            if not lake.has_partition(layout.RESTATEMENTS, step):
-                published = lake.read(layout.CURRENT_COVERAGE)
-                lake.write_partition(layout.RESTATEMENTS, step, _restate(published, changes))
-            restated = lake.read_partition(layout.RESTATEMENTS, step)
-            lake.upsert(layout.CURRENT_COVERAGE, ["mun_code", "ano"], restated, restated, step)
+            taken_back = changes.select("previous.*").select(*_KEY, -F.col("doses"))
+            moves = changes.select(*_KEY, "doses").union(taken_back)
+            restate(lake, layout.CURRENT_COVERAGE, layout.RESTATEMENTS, moves, step)
         return changes.agg(F.count("*").alias("n_changed_records"))
 
     first_open_step = lake.last_partition(layout.REFRESH_LOG) + 1
@@ -103,28 +95,33 @@ def refresh(
     return lake.read(layout.RESTATEMENTS).where(F.col("step") >= first_open_step)
 
 
+def restate(lake: Lake, table: Table, restatements: Table, moves: DataFrame, step: int) -> None:
+    """Add the signed `doses` of `moves` to a stored coverage table, once for each `step`.
+
+    The new figures go to `restatements` before the table changes, so a retry adds nothing twice.
+    """
+    if not lake.has_partition(restatements, step):
+        net = moves.groupBy(*_KEY).agg(F.sum("doses").alias("net")).where(F.col("net") != 0)
+        figures = (
+            lake.read(table)
+            .join(net, _KEY)
+            .withColumnsRenamed({"doses": "doses_before", "coverage": "coverage_before"})
+            .withColumn("doses", F.col("doses_before") + F.col("net"))
+            .withColumn("coverage", coverage_ratio())
+        )
+        lake.write_partition(restatements, step, figures)
+    restated = lake.read_partition(restatements, step)
+    lake.upsert(table, _KEY, restated, restated, step)
+
+
 def export_csv(coverage: DataFrame, municipalities: DataFrame, folder: str) -> None:
     """Write coverage with names as CSV, one `ano=<year>` folder each, replacing only those years."""
     named = coverage.join(municipalities.select("mun_code", "mun_name"), "mun_code")
-    rows = named.select(*EXPORT_COLUMNS).hint("rebalance", "ano")
-    overwriting(rows, "dynamic").partitionBy("ano").csv(folder, emptyValue="", **_CSV_DIALECT)
+    write_csv(named.select(*EXPORT_COLUMNS), Folder(coverage.sparkSession, folder))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read what `export_csv` wrote, failing on any record that doesn't fit."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in EXPORT_COLUMNS.items())
-    rows = spark.read.csv(folder, schema, multiLine=True, mode="FAILFAST", **_CSV_DIALECT)
-    return rows.select(*EXPORT_COLUMNS)
-
-
-def _restate(published: DataFrame, changes: DataFrame) -> DataFrame:
-    keys = ["mun_code", "ano"]
-    taken_back = changes.select("previous.*").select(*keys, -F.col("doses"))
-    moves = changes.select(*keys, "doses").union(taken_back)
-    net = moves.groupBy(*keys).agg(F.sum("doses").alias("net")).where(F.col("net") != 0)
-    return (
-        published.join(net, keys)
-        .withColumnsRenamed({"doses": "doses_before", "coverage": "coverage_before"})
-        .withColumn("doses", F.col("doses_before") + F.col("net"))
-        .withColumn("coverage", coverage_ratio())
-    )
+    reader = spark.read.options(header=True, escape=QUOTE, lineSep=LINE_END, multiLine=True)
+    return reader.csv(folder, schema, mode="FAILFAST").select(*EXPORT_COLUMNS)

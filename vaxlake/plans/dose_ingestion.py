@@ -76,16 +76,15 @@ def landed_files(lake: Lake) -> DataFrame:
     """The latest manifest entry of every key that was ever landed, with the file's `path`."""
     finished = F.col("run") <= lake.last_partition(layout.MANIFESTS)
     entries = lake.read(layout.MANIFESTS).where(finished & (F.col("status") == "ok"))
-    return _with_path(lake, first_rows(entries, ["object_key"], [F.desc("run")]))
+    path = F.concat(F.lit(f"{(lake.root / layout.RAW).uri}/"), "object_key")
+    return first_rows(entries, ["object_key"], [F.desc("run")]).withColumn("path", path)
 
 
 def audit_raw_files(lake: Lake) -> DataFrame:
     """Read every stored dose file back: its key, year, size, SHA-256 and the run that wrote it."""
-    raw = lake.root / layout.RAW
-    found = stored_digests(list_files(lake.spark, raw / DOSE_FILE_FOLDER), ["path"])
     year = F.regexp_extract("object_key", r"/ano=([^/]*)/", 1).try_cast("int")
     return (
-        found.withColumn("object_key", F.substr("path", F.lit(len(raw.uri) + 2)))
+        stored_digests(_stored_files(lake), ["object_key"])
         .join(landed_files(lake).select("object_key", "landed_in"), "object_key", "left")
         .select("object_key", year.alias("ano"), "size", "sha256", "landed_in")
     )
@@ -112,9 +111,10 @@ def preview_year(
     return preview_datasets(web, responses, position, rows)
 
 
-def _with_path(lake: Lake, keyed: DataFrame) -> DataFrame:
+def _stored_files(lake: Lake) -> DataFrame:
     raw = lake.root / layout.RAW
-    return keyed.withColumn("path", F.concat(F.lit(f"{raw.uri}/"), "object_key"))
+    found = list_files(lake.spark, raw / DOSE_FILE_FOLDER)
+    return found.withColumn("object_key", F.substr("path", F.lit(len(raw.uri) + 2)))
 
 
 def _choose_winners(lake: Lake, tried: DataFrame, run: int) -> DataFrame:
@@ -124,7 +124,8 @@ def _choose_winners(lake: Lake, tried: DataFrame, run: int) -> DataFrame:
     winners = first_rows(tried.dropna(subset=["sha256"]), ["object_key"], last_first).select(
         "object_key", "url", identity.alias("winner")
     )
-    stored = stored_digests(_with_path(lake, winners), ["object_key"]).drop("size")
+    present = _stored_files(lake).join(winners, "object_key", "left_semi")
+    stored = stored_digests(present, ["object_key"]).drop("size")
     recorded = landed_files(lake).select("object_key", identity.alias("recorded"), "landed_in")
     # The right bytes without a manifest entry were left by a run that stopped before its end.
     in_place = F.col("sha256").eqNullSafe(F.col("winner.sha256")) & (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vaxlake import layout
 from vaxlake.cleaning.estimates import resolve_estimates, trusted_estimates
-from vaxlake.functions.delimited import LINE_END
 from vaxlake.ingestion.population import (
     as_csv,
     check_responses,
@@ -16,8 +15,9 @@ from vaxlake.ingestion.population import (
     response_outcomes,
 )
 from vaxlake.sources.archives import Dialect, scan_csv
+from vaxlake.sources.csv_files import write_csv_texts
 from vaxlake.sources.files import list_files
-from vaxlake.sources.lake import Lake, overwriting
+from vaxlake.sources.lake import Lake
 from vaxlake.sources.web import DEFAULT_YEAR, Web
 from vaxlake.workspace import cached
 
@@ -36,15 +36,7 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     failed fetch never costs the figures that were already there.
     """
     checked = check_responses(responses)
-    folder = lake.root / layout.POPULATION_FILES
-    # Each response has its own header, so each becomes one text value in a file of its own.
-    cores = lake.spark.sparkContext.defaultParallelism
-    files = as_csv(latest_responses(checked)).repartition(cores, "ano", "batch_id").drop("batch_id")
-    writer = overwriting(files, "dynamic").partitionBy("ano").option("maxRecordsPerFile", 1)
-    writer.text(folder.uri, compression="none", lineSep=LINE_END)
-    for year in folder.names():
-        (folder / year).change_suffix(".txt", ".csv")
-
+    write_csv_texts(as_csv(latest_responses(checked)), lake.root / layout.POPULATION_FILES)
     run = lake.last_partition(layout.POPULATION_REPORTS) + 1
     lake.write_partition(layout.POPULATION_REPORTS, run, response_outcomes(checked))
     return lake.read_partition(layout.POPULATION_REPORTS, run).drop("run")

@@ -15,11 +15,13 @@ from vaxlake.cleaning.doses import (
     newer_versions,
     received_before,
     rejected,
+    rejected_records,
     trusted,
+    trusted_records,
 )
 from vaxlake.plans.steps import run_step
 from vaxlake.sources.lake import Lake
-from vaxlake.workspace import cached, run_concurrently
+from vaxlake.workspace import run_concurrently
 
 _YEARLY = "arrivals of "
 _CHANGE_COUNTS = ("n_inserted", "n_updated", "n_deleted")
@@ -28,9 +30,12 @@ _TABLE_TOTALS = ("n_rows", "doses")
 
 def rebuild(lake: Lake, feed: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Replace both tables; store and return the trusted table's row count per partition."""
-    with cached(assess(current_versions(feed), municipalities)) as assessed:
-        lake.write(layout.TRUSTED_DOSES, trusted(assessed))
-        lake.write(layout.REJECTED_DOSES, _rejects(assessed))
+    # A second scan for the few rejects costs less than keeping the whole assessed feed around.
+    contents = {
+        layout.TRUSTED_DOSES: trusted_records(feed, municipalities),
+        layout.REJECTED_DOSES: _by_arrival(rejected_records(feed, municipalities)),
+    }
+    run_concurrently(lake.spark, [partial(lake.write, *content) for content in contents.items()])
     stored = lake.read(layout.TRUSTED_DOSES)
     counts = stored.groupBy("ano", "mes").agg(F.count("*").alias("n_records"))
     lake.write(layout.PARTITION_COUNTS, counts)
@@ -55,7 +60,10 @@ def merge_delivery(
 
     def apply_changes(step: int, changes: DataFrame) -> DataFrame:
         previous = changes.select("previous.*")
-        additions = {layout.TRUSTED_DOSES: trusted(changes), layout.REJECTED_DOSES: _rejects(changes)}
+        additions = {
+            layout.TRUSTED_DOSES: trusted(changes),
+            layout.REJECTED_DOSES: _by_arrival(rejected(changes)),
+        }
         upserts = []
         for table, added in additions.items():
             # A previous version has the partition columns of the table that it is in.
@@ -95,9 +103,9 @@ def _yearly_log(lake: Lake) -> DataFrame:
     return log.withColumn("delivery_year", F.replace("delivery", F.lit(_YEARLY)).cast("int"))
 
 
-def _rejects(assessed: DataFrame) -> DataFrame:
+def _by_arrival(rejects: DataFrame) -> DataFrame:
     # The period of a rejected record may be the very thing that is wrong, so it goes by arrival.
-    return rejected(assessed).withColumn("received_year", F.year("received_at"))
+    return rejects.withColumn("received_year", F.year("received_at"))
 
 
 def _log_entry(changes: DataFrame, table: DataFrame, name: str) -> DataFrame:

@@ -67,6 +67,12 @@ def double_entered_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.double_entries(Inputs(spark, data_dir).records())
 
 
+def doubtful_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trusted records have an implausible vaccine, dose number, facility or date."""
+    inputs = Inputs(spark, data_dir)
+    return quality.doubtful_values(inputs.records(), inputs.vaccines, inputs.facilities)
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of three or more months in which a municipality reported nothing."""
     inputs = Inputs(spark, data_dir)

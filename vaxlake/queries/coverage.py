@@ -27,6 +27,12 @@ def doses_across_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.dose_flows(inputs.records(), inputs.facilities)
 
 
+def doses_without_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted doses that count towards no coverage figure, for want of a denominator."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.unmeasured_doses(inputs.records(), inputs.targets)
+
+
 def lowest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 municipalities with the lowest coverage in 2024, and the doses they lack."""
     inputs = Inputs(spark, data_dir)

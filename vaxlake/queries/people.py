@@ -14,6 +14,12 @@ def series_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.dropout_rates(inputs.records(), inputs.vaccines)
 
 
+def short_dose_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the next dose of a series was given too soon, by state, year and vaccine."""
+    inputs = Inputs(spark, data_dir)
+    return people.short_intervals(inputs.records(), inputs.vaccines)
+
+
 def approx_people_vaccinated(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people got each vaccine, by state and year."""
     return people.people_per_vaccine(Inputs(spark, data_dir).records())

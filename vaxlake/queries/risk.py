@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaxlake.models import evaluation, explanation
 from vaxlake.models.evaluation import TEST_YEAR
-from vaxlake.models.risk import CLASSIFIERS, build_examples, forest, train
+from vaxlake.models.risk import CLASSIFIERS, build_examples, forest, score, train
 from vaxlake.plans import risk
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources.lake import Lake
@@ -34,6 +34,13 @@ def risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(Inputs(spark, data_dir).examples())
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forest's probabilities from 2024 came true as often as they claim."""
+    examples = Inputs(spark, data_dir).examples()
+    model = train(examples, forest(), TEST_YEAR)
+    return evaluation.calibration(score(model, evaluation.held_out(examples, TEST_YEAR)))
+
+
 def risk_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's size and depth on 2023, and test the winner on 2024."""
     return risk.tune_forest(Lake.scratch(spark), Inputs(spark, data_dir).examples())

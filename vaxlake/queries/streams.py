@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaxlake import layout
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources.lake import Lake
-from vaxlake.streaming import dose_feed, dose_files
+from vaxlake.streaming import coverage, dose_feed, dose_files
 
 
 def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +35,5 @@ def stream_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep coverage current from the feed as a stream; the table once it has caught up."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     feed, registers = inputs.stream("dose_records"), (inputs.targets, inputs.municipalities)
-    dose_feed.start_coverage_updates(lake, feed, *registers).awaitTermination()
-    return lake.read(layout.CURRENT_COVERAGE).drop("state_id")
+    coverage.start_coverage_updates(lake, feed, *registers).awaitTermination()
+    return lake.read(layout.STREAMED_COVERAGE).drop("state_id")

@@ -19,8 +19,9 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.functions.delimited import QUOTED_TEXT, field_value, split_record
+from vaxlake.functions.delimited import QUOTED_TEXT, field_at, split_record
 from vaxlake.functions.evaluation import evaluated_once
+from vaxlake.functions.text import empty_to_null
 from vaxlake.operators.row_tasks import expand_rows
 from vaxlake.sources.files import CHUNK_BYTES, content_column, open_content, spread
 
@@ -117,14 +118,14 @@ def read_blocks(
     cut = expand_rows(spread(files, keys[0]), blocks, arguments, keys, schema)
     if row_limit is None:
         cut = cut.repartition(*keys, "first_row_no")
-    names = F.transform(split_record(F.col("header"), dialect.separator), field_value)
+    names = F.transform(split_record(F.col("header"), dialect.separator), empty_to_null)
     return cut.withColumn("header", names)
 
 
 def split_records(
     blocks: DataFrame, keep: Sequence[str], dialect: Dialect = Dialect(), outer: bool = False
 ) -> DataFrame:
-    """One row per `record`, with its `row_no` and its `fields` as written.
+    """One row per `record`, with its `row_no` and its `fields`.
 
     With `outer`, a file without records gives one row in which these are null.
     """
@@ -151,15 +152,15 @@ def select_columns(
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
     records = split_records(blocks.withColumn("positions", positions), [*keep, "positions"], dialect)
-    return records.select(
+    # One loop over the positions keeps the generated code small. Spelled out per column, it
+    # outgrows what the JVM is willing to compile and runs several times slower.
+    values = F.transform("positions", lambda position: field_at(F.col("fields"), position))
+    return records.withColumn("values", evaluated_once(values)).select(
         *keep,
         "row_no",
         "record",
         F.size("fields").alias("n_fields"),
-        *(
-            field_value(F.get("fields", F.col("positions")[index])).alias(name)
-            for index, name in enumerate(columns)
-        ),
+        *(F.get("values", index).alias(name) for index, name in enumerate(columns)),
     )
 
 

@@ -87,13 +87,11 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def stored_digests(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The `size` and `sha256` of the file at each `path`. A path without a file gives no row."""
+    """The `size` and `sha256` of the file at each `path`."""
 
     def digest(uri: str) -> Iterator[tuple[int, str]]:
-        filesystem, path = locate(uri)
-        if filesystem.get_file_info(path).is_file:
-            with filesystem.open_input_file(path) as stream:
-                yield measure(chunks_of(stream))
+        with open_content(uri) as stream:
+            yield measure(chunks_of(stream))
 
     return expand_rows(spread(files, "path"), digest, ["path"], keep, "size bigint, sha256 string")
 

@@ -1,4 +1,4 @@
-"""Validate, monitor and total the dose feed as it arrives."""
+"""Validate and monitor the dose feed as it arrives."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vaxlake import layout
 from vaxlake.cleaning.codes import resolve_codes
 from vaxlake.cleaning.doses import assess, rejected, reporting_delay, trusted
-from vaxlake.plans import coverage
 from vaxlake.sources.lake import Lake
 from vaxlake.streaming.runner import start_stream
 from vaxlake.workspace import cached
@@ -68,20 +67,3 @@ def start_arrival_monitor(
         .agg(F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late"))
     )
     return start_stream(lake, "arrival_monitor", daily, write_batch, interval, "complete")
-
-
-def start_coverage_updates(
-    lake: Lake,
-    feed: DataFrame,
-    targets: DataFrame,
-    municipalities: DataFrame,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep the current coverage table up to date, treating each micro-batch as a delivery."""
-
-    def write_batch(delivery: DataFrame, batch: int) -> None:
-        coverage.refresh(lake, delivery, targets, municipalities)
-
-    # Columns are not pruned across the boundary of a micro-batch, so they are chosen here.
-    needed = feed.select("record_id", "revision", "mun_raw", "ano", "mes", "doses")
-    return start_stream(lake, "coverage_updates", needed, write_batch, interval)
