@@ -74,7 +74,9 @@ class Expected:
 
     def _contents(self, table, column):
         rows = read_rows(self.data_dir, table)
-        return {row["url"]: row[column] for row in rows if answered(row) and row[column] is not None}
+        return {
+            row["url"]: row[column] for row in rows if answered(row) and row[column] is not None
+        }
 
     def stated(self, name):
         return stated_result(self.data_dir, name).to_pylist()
@@ -160,7 +162,8 @@ class Expected:
         for url, (header, records) in self.tables.items():
             for record in records:
                 texts = [field(header, record, name) or "" for name in NUMBERS]
-                if len(record) == len(header) and all(re.fullmatch("-?[0-9]{1,18}", t) for t in texts):
+                are_integers = all(re.fullmatch("-?[0-9]{1,18}", text) for text in texts)
+                if are_integers and len(record) == len(header):
                     numbers = dict(zip(NUMBERS, map(int, texts)))
                     loaded[url].append({**numbers, "mun_raw": field(header, record, "mun_raw")})
         return dict(loaded)
@@ -193,14 +196,18 @@ def dbscan_labels(ids, points, radius, min_points):
         for one, distances in zip(ids, all_distances(points))
     }
     core = {one for one in ids if len(near[one]) >= min_points}
-    labels = component_labels((one, other) for one in core for other in core.intersection(near[one]))
+    labels = component_labels(
+        (one, other) for one in core for other in core.intersection(near[one])
+    )
     rows = []
     for one in ids:
         cluster = min((labels[other] for other in near[one] if other in core), default=None)
-        rows.append((one, "core" if one in core else "noise" if cluster is None else "border", cluster))
+        role = "core" if one in core else "noise" if cluster is None else "border"
+        rows.append((one, role, cluster))
     return rows
 
 
 def area_under_roc(scores, labels):
     scores, labels = np.asarray(scores, float), np.asarray(labels)
-    return float(np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
+    margins = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float(np.sign(margins).mean() + 1) / 2

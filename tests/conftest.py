@@ -9,6 +9,9 @@ from tests.helpers import write_tables
 from vaxlake.session import build_session
 from vaxlake.sources.lake import Lake
 
+# The tests' jobs are too short for the JVM's optimising compiler to pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,10 +20,8 @@ def spark():
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -136,7 +136,13 @@ def dose(record_id, revision=1, **changes):
 
 
 def municipality(code, state_id=1, **changes):
-    return {"mun_code": code, "mun_name": "Vila", "state_id": state_id, "macro_region": "R", **changes}
+    return {
+        "mun_code": code,
+        "mun_name": "Vila",
+        "state_id": state_id,
+        "macro_region": "R",
+        **changes,
+    }
 
 
 def target(code, ano, population, **changes):

@@ -82,7 +82,9 @@ def _feed(randomly):
                 ano=pick([ano], [None, 1900, -5, 2052]),
                 mes=pick(range(1, 13), [None, 0, 13]),
                 doses=pick([1, 1, 1, 2], [None, -1, 0, 40]),
-                vaccine=pick(["UNO", "DUO", "TRIO"], [None, "", " duo\t", f"uno{NO_BREAK_SPACE}", "X"]),
+                vaccine=pick(
+                    ["UNO", "DUO", "TRIO"], [None, "", " duo\t", f"uno{NO_BREAK_SPACE}", "X"]
+                ),
                 age_band=pick(["0-1", "60+"], [None, " 0-1"]),
                 applied_on=pick([day], [None, date(1970, 1, 1)]),
                 dose_no=pick([1, 2, 3], [None, 0]),
@@ -177,7 +179,9 @@ def _pages():
         "scraped/resource/b2": (200, offer("<H1>x</H1>", "reordered.zip?a=1&amp;b=2")),
         "scraped/resource/a1": (
             200,
-            offer('<h1 id="t">\n <b>Mar&ccedil;o</b> &amp;lt; &#x31;&nbsp;&amp\n</h1>', "usual.zip"),
+            offer(
+                '<h1 id="t">\n <b>Mar&ccedil;o</b> &amp;lt; &#x31;&nbsp;&amp\n</h1>', "usual.zip"
+            ),
         ),
         "scraped/resource/c3": (200, offer("<h1>Abril</h1>", "usual.zip")),
         "scraped/resource/d4": (200, offer("<h1>Leaflet</h1>", "leaflet.pdf")),

@@ -35,7 +35,9 @@ def test_a_named_dataset_lands_under_the_given_year(run, lake, lake_dir):
     assert list(files_under(lake_dir / "raw")) == ["pni/ano=2019/maio_2024.zip"]
     assert "pni/ano=2019/maio_2024.zip" in run("audit")
     run("load-files")
-    assert_same_rows(lake.read(layout.FILE_RECORDS).select("record_id", "mun_raw"), [(20, "030004")])
+    assert_same_rows(
+        lake.read(layout.FILE_RECORDS).select("record_id", "mun_raw"), [(20, "030004")]
+    )
 
 
 def test_population_defaults_to_2024(run, lake_dir):

@@ -37,7 +37,7 @@ def test_people_per_vaccine(spark, data_dir, records):
 
 
 def test_people_in_a_group_far_larger_than_the_sketch(spark):
-    columns = "1 as state_id", "1 as ano", "'A' as vaccine", "1 as doses", "id % 700000 as patient_id"
+    columns = "1 state_id", "1 ano", "'A' vaccine", "1 doses", "id % 700000 patient_id"
     estimate = people_per_vaccine(spark.range(2_000_000).selectExpr(*columns)).first()
     assert estimate.people == pytest.approx(700_000, rel=0.02)
 
@@ -58,7 +58,9 @@ def test_approximate_fences(spark, data_dir, expected):
         values = sorted(row["coverage"] for row in groups.pop(fences[:2]))
         n, margin = len(values), 1.5 * (fences.q3 - fences.q1)
         for quartile, p in ((fences.q1, 0.25), (fences.q3, 0.75)):
-            assert quartile in [v for i, v in enumerate(values, 1) if abs(i - p * n) <= 0.01 * n + 1]
+            assert quartile in [
+                v for i, v in enumerate(values, 1) if abs(i - p * n) <= 0.01 * n + 1
+            ]
         bounds = fences.q1 - margin, fences.q3 + margin
         assert (fences.n, fences.lower_fence, fences.upper_fence) == (n, *bounds)
         assert fences.n_outliers == sum(not bounds[0] <= value <= bounds[1] for value in values)
@@ -67,11 +69,15 @@ def test_approximate_fences(spark, data_dir, expected):
 
 def test_stratified_sample(spark, data_dir, records):
     strata = grouped(records, lambda row: (row.state_id, row.ano))
-    drawn = grouped(statistics.stratified_dose_sample(spark, data_dir).collect(), lambda row: row[:2])
+    drawn = grouped(
+        statistics.stratified_dose_sample(spark, data_dir).collect(), lambda row: row[:2]
+    )
     assert drawn.keys() == strata.keys()
     for stratum, sample in drawn.items():
         size = len(strata[stratum])
-        by_id = {row.record_id: row.draw_no for row in sorted(sample, key=lambda row: row.record_id)}
+        by_id = {
+            row.record_id: row.draw_no for row in sorted(sample, key=lambda row: row.record_id)
+        }
         assert list(by_id.values()) == list(range(1, math.ceil(size / 100) + 1))
         assert {row.weight for row in sample} == {size / len(sample)}
         members = {(row.record_id, row.mun_code, row.doses) for row in strata[stratum]}
@@ -80,7 +86,9 @@ def test_stratified_sample(spark, data_dir, records):
 
 def test_regression_equals_numpys(spark, data_dir, expected):
     columns = ["coverage", *INDICATORS]
-    complete = [row for row in expected.stated("socioeconomic_join") if None not in map(row.get, columns)]
+    complete = [
+        row for row in expected.stated("socioeconomic_join") if None not in map(row.get, columns)
+    ]
     fits = []
     for ano, rows in grouped(complete, lambda row: row["ano"]).items():
         target = np.array([row["coverage"] for row in rows])

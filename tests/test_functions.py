@@ -39,7 +39,12 @@ CASES = {
         "***": "",
         None: None,
     },
-    text.html_unescape: {"&ccedil;&#227;&#xE3;": "çãã", "&amp;lt;": "&lt;", "&amp": "&", None: None},
+    text.html_unescape: {
+        "&ccedil;&#227;&#xE3;": "çãã",
+        "&amp;lt;": "&lt;",
+        "&amp": "&",
+        None: None,
+    },
     text.parse_integer: {
         "007": 7,
         "-3": -3,
@@ -47,8 +52,12 @@ CASES = {
         **dict.fromkeys(["9" * 19, "+1", " 1", "1\n", "1.0", "", "-", "\N{FULLWIDTH DIGIT ONE}"]),
     },
     urls.url_extension: {
-        **dict.fromkeys(["https://h/a.csv.zip?v=1.2", "https://h/a b.zip", "//h/a.zip;v=1.2"], ".zip"),
-        **dict.fromkeys(["https://h/v1.0/data", "https://h/..zip", "https://h.org?a/b.zip"], ".csv"),
+        **dict.fromkeys(
+            ["https://h/a.csv.zip?v=1.2", "https://h/a b.zip", "//h/a.zip;v=1.2"], ".zip"
+        ),
+        **dict.fromkeys(
+            ["https://h/v1.0/data", "https://h/..zip", "https://h.org?a/b.zip"], ".csv"
+        ),
         "https://h/a.ZIP#x.y": ".ZIP",
         "https://h/a.": ".",
     },
@@ -66,7 +75,14 @@ CASES = {
         "<H1>x</H1>": None,
         f"<h1>{'x' * 100_000}</h1>": "x" * 100_000,
     },
-    clean_code: {"0012": "0012", " 12.0\t": "12", "12.0.0": "12.0", "12 .0": "12 ", ".0": "", None: None},
+    clean_code: {
+        "0012": "0012",
+        " 12.0\t": "12",
+        "12.0.0": "12.0",
+        "12 .0": "12 ",
+        ".0": "",
+        None: None,
+    },
 }
 
 
@@ -92,7 +108,9 @@ def test_only_finite_numbers_pass(spark):
 
 def test_shares_are_free_of_binary_noise(spark):
     counts = [100, 101, 10**18 + 1]
-    shares = evaluate(spark, lambda count: F.ceil(numbers.exact_share(count, 0.55)), counts, "bigint")
+    shares = evaluate(
+        spark, lambda count: F.ceil(numbers.exact_share(count, 0.55)), counts, "bigint"
+    )
     assert shares == [55, 56, 55 * 10**16 + 1]
 
 
@@ -104,7 +122,9 @@ def test_a_repeated_json_key_has_its_last_value(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(',;"\r\n aé\\$1', max_size=6), min_size=1, max_size=4), min_size=20))
+@given(
+    st.lists(st.lists(st.text(',;"\r\n aé\\$1', max_size=6), min_size=1, max_size=4), min_size=20)
+)
 def test_records_are_written_and_split_as_by_pythons_csv(spark, records):
     def written(record):
         buffer = io.StringIO()

@@ -123,7 +123,9 @@ def test_yearly_merging_resumes_at_the_last_year(lake, feed, register):
     late = arriving(2024, SECOND[:1]) + arriving(2025, SECOND[1:3] + SECOND[4:])
     report = trusted_doses.merge_by_arrival_year(lake, feed(early + late), register)
     assert_merged(lake)
-    assert_same_rows(report, [(2023, 2, 0, 0, 2, 2), (2024, 2, 1, 0, 4, 10), (2025, 1, 0, 1, 4, 11)])
+    assert_same_rows(
+        report, [(2023, 2, 0, 0, 2, 2), (2024, 2, 1, 0, 4, 10), (2025, 1, 0, 1, 4, 11)]
+    )
     assert lake.last_partition(layout.MERGE_LOG) == 4
 
 
@@ -135,14 +137,18 @@ def test_publishing_one_year_replaces_only_that_year(lake, feed, targets, regist
 
 def test_one_year_loses_the_records_that_were_corrected_out_of_it(feed, targets, register):
     rows = [dose(1, 5), dose(1, 6, ano=2023), dose(2, 4, ano=2023), dose(2, 5), dose(3, 5)]
-    lowest = coverage.find_lowest(feed([*rows, dose(3, 9, ano=None)]), targets, register, target=0.55)
+    lowest = coverage.find_lowest(
+        feed([*rows, dose(3, 9, ano=None)]), targets, register, target=0.55
+    )
     assert_same_rows(
         lowest.select("priority", "mun_code", "doses", "dose_gap"),
         [(1, "2000015", 0, 6), (2, "1000011", 1, 5)],
     )
 
 
-def test_a_stopped_or_repeated_refresh_adds_nothing_twice(lake, feed, targets, register, monkeypatch):
+def test_a_stopped_or_repeated_refresh_adds_nothing_twice(
+    lake, feed, targets, register, monkeypatch
+):
     coverage.refresh(lake, feed(FIRST), targets, register)
     at_the_end = writes_to(layout.REFRESH_LOG)
     with stopping(monkeypatch, Lake, "write_partition", at_the_end), pytest.raises(Stop):
@@ -155,7 +161,9 @@ def test_a_stopped_or_repeated_refresh_adds_nothing_twice(lake, feed, targets, r
 
 def test_exporting_one_year_replaces_only_that_year(spark, lake, feed, targets, register, tmp_path):
     folder = tmp_path / "export"
-    coverage.export_csv(coverage.publish(lake, feed(FIRST), targets, register), register, str(folder))
+    coverage.export_csv(
+        coverage.publish(lake, feed(FIRST), targets, register), register, str(folder)
+    )
     revised = coverage.publish(lake, feed(FIRST + SECOND), targets, register, 2024)
     coverage.export_csv(revised, register, str(folder))
     exported = coverage.read_export(spark, str(folder))

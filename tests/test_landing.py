@@ -21,7 +21,6 @@ from tests.helpers import (
     read_rows,
     settings,
     stopping,
-    zipped,
 )
 from tests.odd_tables import FILES, PORTAL
 from vaxlake import layout
@@ -49,13 +48,16 @@ def live_web(site, request_log):
         Path(request_log, uuid.uuid4().hex).write_text(url)
         if url not in site:
             raise TimeoutError("timed out")
-        yield Answer(site[url], []) if isinstance(site[url], int) else Answer(200, chunks(site[url]))
+        served = site[url]
+        yield Answer(served, []) if isinstance(served, int) else Answer(200, chunks(served))
 
     return LiveWeb(connections=2, transport=transport)
 
 
 def candidates(spark, *files):
-    rows = [("d", seq, None, url, f"pni/ano=2024/{name}") for seq, (url, name) in enumerate(files, 1)]
+    rows = [
+        ("d", seq, None, url, f"pni/ano=2024/{name}") for seq, (url, name) in enumerate(files, 1)
+    ]
     schema = "dataset string, seq int, name string, url string, object_key string"
     return literal_table(spark, rows, schema)
 
@@ -120,7 +122,9 @@ def test_a_second_run_copies_only_what_is_missing_or_wrong(spark, lake, lake_dir
     assert manifest.where("status = 'failed'").first().error.startswith("could not be stored")
 
 
-def test_files_of_a_run_that_left_no_manifest_are_kept(spark, lake, lake_dir, tmp_path, monkeypatch):
+def test_files_of_a_run_that_left_no_manifest_are_kept(
+    spark, lake, lake_dir, tmp_path, monkeypatch
+):
     web, planned = live_web({"a": b"1"}, tmp_path / "log"), candidates(spark, ("a", "a.zip"))
     with stopping(monkeypatch, Lake, "write_partition"), pytest.raises(Stop):
         dose_ingestion.land_files(lake, web, planned)
@@ -174,7 +178,8 @@ def test_setup_check_names_what_is_unreachable(lake, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("content_type", "encoding"), [("text/html", "utf-8"), ("text/html; charset=latin-1", "latin-1")]
+    ("content_type", "encoding"),
+    [("text/html", "utf-8"), ("text/html; charset=latin-1", "latin-1")],
 )
 def test_http_bodies_are_streamed_with_their_encoding(monkeypatch, content_type, encoding):
     def send(adapter, request, **options):

@@ -16,8 +16,9 @@ from vaxlake.operators.sampling import stratified_sample
 from vaxlake.sources.tables import literal_table
 
 _random = random.Random(3)
+_KEYS = ["hot"] * 5 + ["a", "b", None]
 ROWS = [
-    (number, _random.choice(["hot"] * 5 + ["a", "b", None]), _random.choice([0.0, _random.random()]))
+    (number, _random.choice(_KEYS), _random.choice([0.0, _random.random()]))
     for number in range(2000)
 ] + [(2000, "alone", 0.25)]
 
@@ -51,7 +52,9 @@ def test_only_sides_within_the_threshold_are_broadcast(spark, names):
 
 
 def test_group_aggregates_equal_a_window(rows):
-    result = joins.with_group_aggregates(rows, ["key"], F.min("id").alias("least"), spread_by=["id"])
+    result = joins.with_group_aggregates(
+        rows, ["key"], F.min("id").alias("least"), spread_by=["id"]
+    )
     by_window = rows.dropna().withColumn("least", F.min("id").over(Window.partitionBy("key")))
     assert_same_rows(result.select(by_window.columns), by_window)
 

@@ -1,4 +1,4 @@
-"""The risk models: held-out accuracy on the sample tables, and their workings on a planted signal."""
+"""The risk models: accuracy on the sample tables, and their workings on a planted signal."""
 
 import json
 from itertools import permutations
@@ -31,7 +31,7 @@ def sample(medium_dir):
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    """Made-up history: coverage and the index decide; one feature is constant, one always missing."""
+    """Made-up history: coverage and the index decide; one feature is constant and one missing."""
     generator = np.random.default_rng(6)
     rows = []
     for ano in range(2021, 2026):
@@ -47,12 +47,15 @@ def model(examples):
     return risk.train(examples, risk.forest(), 2024)
 
 
-@pytest.mark.parametrize("query", [queries.risk.risk_random_forest, queries.risk.risk_boosted_trees])
+@pytest.mark.parametrize(
+    "query", [queries.risk.risk_random_forest, queries.risk.risk_boosted_trees]
+)
 def test_models_beat_the_baseline_on_the_held_out_year(spark, medium_dir, sample, query):
     predicted = query(spark, medium_dir).toPandas()
     rows = predicted.merge(sample[sample.ano == 2024], validate="1:1")
     assert len(rows) == len(predicted) == (sample.ano == 2024).sum()
-    assert (rows.prediction == (rows.probability > 0.5)).all() and rows.probability.between(0, 1).all()
+    assert (rows.prediction == (rows.probability > 0.5)).all()
+    assert rows.probability.between(0, 1).all()
     assert area_under_roc(rows.probability, rows.label) > area_under_roc(-rows.coverage, rows.label)
 
 
@@ -71,7 +74,9 @@ def test_backtest(spark, medium_dir, sample):
 
 
 def test_split_importance_is_shared_out_and_ranked(spark, medium_dir):
-    models = grouped(queries.risk.feature_importance(spark, medium_dir).collect(), lambda r: r.model)
+    models = grouped(
+        queries.risk.feature_importance(spark, medium_dir).collect(), lambda r: r.model
+    )
     assert models.keys() == risk.CLASSIFIERS.keys()
     for rows in models.values():
         rows.sort(key=lambda row: (-row.importance, row.feature))
@@ -157,7 +162,9 @@ def test_contributions_are_the_mean_gain_over_all_orders_of_the_features(spark,
             shown = sum(1 << earlier for earlier in order[:step])
             gains[bit] += (chance[shown | 1 << bit] - chance[shown]) / 720
     result = explanation.contributions(model, one, ["mun_code"])
-    assert_same_rows(result.select("feature", "value", "contribution"), zip(risk.FEATURES, values, gains))
+    assert_same_rows(
+        result.select("feature", "value", "contribution"), zip(risk.FEATURES, values, gains)
+    )
 
 
 def test_calibration(spark):

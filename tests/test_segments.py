@@ -18,7 +18,9 @@ def features(data_dir):
 
 
 def profiles_of(spark, points):
-    rows = [(f"{number:07d}", *point) for number, point in enumerate(np.array(points, float).tolist())]
+    rows = [
+        (f"{number:07d}", *point) for number, point in enumerate(np.array(points, float).tolist())
+    ]
     return literal_table(spark, rows, "mun_code string, coverage double, income double, hdi double")
 
 
@@ -40,7 +42,8 @@ def test_kmeans_segments_and_their_profiles(spark, data_dir, features):
     assert (members.distance**2).sum() <= 0.35 * (points**2).sum()
 
     described = []
-    for cluster, group in members.sort_values(["distance", "mun_code"]).groupby("cluster"):
+    members["nearness"] = np.rint(members.distance * 1e12)
+    for cluster, group in members.sort_values(["nearness", "mun_code"]).groupby("cluster"):
         means, below = group[list(FEATURES)].mean().tolist(), int((group.coverage < 0.9).sum())
         described.append((cluster, len(group), *means, below, group.mun_code.iloc[0]))
     assert_same_rows(segments.segment_profiles(spark, data_dir), described)
@@ -56,8 +59,12 @@ def test_the_stored_model_places_other_municipalities(spark, lake):
 @pytest.mark.parametrize("distinct", [1, 2])
 def test_there_are_no_more_segments_than_distinct_profiles(spark, distinct):
     clusters = [0] * 9 + [distinct - 1]
-    _, members = fit_segments(profiles_of(spark, [[0.1 + cluster, 0.1, 0.1] for cluster in clusters]))
-    assert_same_rows(members.select("cluster", "distance"), [(cluster, 0.0) for cluster in clusters])
+    _, members = fit_segments(
+        profiles_of(spark, [[0.1 + cluster, 0.1, 0.1] for cluster in clusters])
+    )
+    assert_same_rows(
+        members.select("cluster", "distance"), [(cluster, 0.0) for cluster in clusters]
+    )
 
 
 def test_the_planted_number_of_segments_is_chosen(spark):

@@ -25,7 +25,9 @@ def graph():
 def test_components(spark, changes):
     edges = graph()
     with settings(spark, changes):
-        labels = dict(connected_components(literal_table(spark, edges, "a string, b string")).collect())
+        labels = dict(
+            connected_components(literal_table(spark, edges, "a string, b string")).collect()
+        )
     groups = grouped(labels, labels.get)
     assert all(label in group for label, group in groups.items())
     assert {node: min(groups[label]) for node, label in labels.items()} == component_labels(edges)
@@ -68,7 +70,9 @@ def test_neighbour_distances(spark, k, group_size, changes):
 def test_neighbour_distances_need_enough_points(spark):
     line = np.array([[0.0], [1.0], [3.0], [7.0]])
     assert neighbour_distances(*table_of(spark, line[:3]), 3).isEmpty()
-    assert_same_rows(neighbour_distances(*table_of(spark, line), 3), enumerate([7.0, 6.0, 4.0, 7.0]))
+    assert_same_rows(
+        neighbour_distances(*table_of(spark, line), 3), enumerate([7.0, 6.0, 4.0, 7.0])
+    )
 
 
 @pytest.mark.parametrize("changes", [{}, AS_AT_SCALE], ids=["broadcast", "salted"])

@@ -45,12 +45,16 @@ def test_validation(spark, lake, odd_dir, deliver):
     )
     assert lake.last_partition(layout.ACCEPTED_VERSIONS) == 2
     assert lake.read(layout.ACCEPTED_VERSIONS).where("mun_code is null").isEmpty()
-    assert_same_rows(dose_feed.daily_verdicts(lake), stated_result(odd_dir, "stream_validate_doses"))
+    assert_same_rows(
+        dose_feed.daily_verdicts(lake), stated_result(odd_dir, "stream_validate_doses")
+    )
 
 
 def test_arrival_monitor(spark, lake, odd_dir, deliver, tmp_path):
     register = Inputs(spark, odd_dir).municipalities
-    deliver("dose_records", lambda feed: dose_feed.start_arrival_monitor(lake, feed, register), "write")
+    deliver(
+        "dose_records", lambda feed: dose_feed.start_arrival_monitor(lake, feed, register), "write"
+    )
     # Resends count as arrivals, so the overlap of the files belongs in the answer.
     delivered = write_tables(tmp_path, municipalities=TABLES["municipalities"])
     expected = stated_result(delivered, "stream_arrival_windows")
@@ -66,7 +70,9 @@ def test_coverage(spark, lake, odd_dir, deliver):
 
     deliver(
         "dose_records",
-        lambda feed: coverage.start_coverage_updates(lake, feed, inputs.targets, inputs.municipalities),
+        lambda feed: coverage.start_coverage_updates(
+            lake, feed, inputs.targets, inputs.municipalities
+        ),
         "upsert",
         once_the_table_has_changed,
     )

@@ -16,7 +16,7 @@ def coverage_ratio() -> Column:
 
 
 def pooled_coverage() -> Column:
-    """Aggregate: summed doses over summed population. A mean of ratios would overweight villages."""
+    """Aggregate: summed doses over summed population. A mean of ratios overweights villages."""
     return ratio(F.sum("doses"), F.sum("population"))
 
 
@@ -35,7 +35,9 @@ def below_target(coverage: DataFrame, target: float = TARGET) -> DataFrame:
     return coverage.where(F.col("coverage") < target).withColumn("dose_gap", dose_gap(target))
 
 
-def denominators(targets: DataFrame, municipalities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def denominators(
+    targets: DataFrame, municipalities: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """The target population and `state_id` of each registered municipality, year and `by` group."""
     return (
         targets.groupBy("mun_code", "ano", *by)
@@ -123,7 +125,9 @@ def pool_by_state(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def pool_by_area(coverage: DataFrame, municipalities: DataFrame, target: float = TARGET) -> DataFrame:
+def pool_by_area(
+    coverage: DataFrame, municipalities: DataFrame, target: float = TARGET
+) -> DataFrame:
     """Yearly coverage of states, regions and the country, and the share that reaches `target`."""
     level = (
         F.when(F.grouping("macro_region") == 1, "country")

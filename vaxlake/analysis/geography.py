@@ -1,4 +1,4 @@
-"""Look across municipal borders: where residents are vaccinated, and where low coverage clusters."""
+"""Look across borders: where residents are vaccinated, and where low coverage clusters."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ def dose_flows(records: DataFrame, facilities: DataFrame) -> DataFrame:
         .groupBy("ano", F.col("mun_code").alias("home_code"), "site_code")
         .agg(F.sum("doses").alias("doses"))
     )
+    all_doses = F.sum("doses").alias("all")
     totalled = with_group_aggregates(
-        materialize(flows), ["ano", "home_code"], F.sum("doses").alias("all"), spread_by=["site_code"]
+        materialize(flows), ["ano", "home_code"], all_doses, spread_by=["site_code"]
     )
     return totalled.select(*flows.columns, (F.col("doses") / F.col("all")).alias("share"))
 
@@ -34,7 +35,9 @@ def pockets(coverage: DataFrame, municipalities: DataFrame, target: float = TARG
     def node(code: str) -> Column:
         return F.concat("ano", F.lit("/"), code)
 
-    low = materialize(below_target(coverage, target).select("mun_code", "ano", "doses", "population"))
+    low = materialize(
+        below_target(coverage, target).select("mun_code", "ano", "doses", "population")
+    )
     low = low.withColumn("node", node("mun_code"))
     borders = (
         low.join(municipalities.select("mun_code", "neighbours"), "mun_code")

@@ -95,4 +95,5 @@ def yearly_regressions(described: DataFrame, features: Sequence[str] = INDICATOR
     terms = ["intercept", *features]
     fits = least_squares(described, ["ano"], "coverage", features).where(F.col("n") > len(terms))
     coefficients = F.map_from_arrays(F.lit(terms), F.array_prepend("slopes", F.col("intercept")))
-    return fits.select("ano", F.explode(coefficients).alias("term", "coefficient"), "n", "r_squared")
+    per_term = F.explode(coefficients).alias("term", "coefficient")
+    return fits.select("ano", per_term, "n", "r_squared")

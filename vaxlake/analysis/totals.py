@@ -76,7 +76,9 @@ def rates_by_latest_estimate(records: DataFrame, estimates: DataFrame) -> DataFr
 def exploration_sample(records: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """A weighted sample with every state and year in it, numbered `draw_no` by record id."""
     strata, details = ["state_id", "ano"], ["record_id", "mun_code", "doses"]
-    drawn = stratified_sample(records.select(*strata, *details), strata, "record_id", fraction, seed)
+    drawn = stratified_sample(
+        records.select(*strata, *details), strata, "record_id", fraction, seed
+    )
     numbered = with_row_numbers(drawn, strata, ["record_id"], "draw_no")
     return numbered.select(*strata, "draw_no", *details, "weight")
 

@@ -50,14 +50,17 @@ def resolve_codes(
     """
     spelled = rows.withColumn("spelling", clean_code(F.col(column)))
     unmatched = F.when(F.col("spelling") != "", "unknown").otherwise("missing")
+    spellings = code_spellings(municipalities)
     return (
-        lookup_join(spelled, code_spellings(municipalities), ["spelling"], "left", spread_by=spread_by)
+        lookup_join(spelled, spellings, ["spelling"], "left", spread_by=spread_by)
         .withColumn("code_status", F.coalesce("code_status", unmatched))
         .drop("spelling")
     )
 
 
-def frequent_unresolved(feed: DataFrame, municipalities: DataFrame, share: float = 0.01) -> DataFrame:
+def frequent_unresolved(
+    feed: DataFrame, municipalities: DataFrame, share: float = 0.01
+) -> DataFrame:
     """The typed codes that each make up at least `share` of all rows whose code doesn't resolve.
 
     Codes are counted before they are resolved. That leaves so few rows that no sketch is needed.

@@ -87,7 +87,7 @@ def trusted_records(
 
 
 def rejected_records(feed: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The feed's other current records, each with its `problem`. They are few, as is the shuffle."""
+    """The feed's current records that break a rule, each with its `problem`."""
     return current_versions(assess(feed, municipalities), F.col("problem").isNotNull())
 
 

@@ -21,7 +21,7 @@ SAME_DOSE = ["patient_id", "vaccine", "dose_no", "applied_on"]
 
 
 def profile_table(rows: DataFrame) -> DataFrame:
-    """Each column's nulls, distinct values and commonest value's count; for text, blanks and length.
+    """Each column's nulls, distinct values and top frequency; for text also blanks and length.
 
     All columns are counted in one scan and one shuffle. Each value travels in a slot of its own
     type, so nothing is turned into text and no two values are confused.
@@ -139,7 +139,7 @@ def silent_stretches(
     """The runs of at least `min_months` in which a municipality reported nothing at all.
 
     A run is the space between two reported months, so no calendar has to be built. Every
-    municipality gets a report just before the start, which also covers those with none of their own.
+    municipality gets a report just before the start, which also covers those without any.
     """
     first, last = (month_index(F.lit(day.year), F.lit(day.month)) for day in (start, end))
     month = F.col("month")

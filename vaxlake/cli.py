@@ -96,7 +96,9 @@ _COMMON = (
 _WEB = (
     _option("--portal", "address of the open-data portal", default=Endpoints.portal),
     _option("--statistics", "address of the statistics office", default=Endpoints.statistics),
-    _option("--dataset-prefix", "a dataset's name, less its year", default=Endpoints.dataset_prefix),
+    _option(
+        "--dataset-prefix", "a dataset's name, less its year", default=Endpoints.dataset_prefix
+    ),
     _option("--connections", "most requests at a time", type=int, default=8),
     _option("--recorded", "replay the traffic recorded in --data", action="store_true"),
 )
@@ -222,7 +224,8 @@ def _coverage(run: Run) -> DataFrame:
 @_command("refresh")
 def _refresh(run: Run) -> DataFrame:
     """Apply the records in --data to the current coverage table, and list what was restated."""
-    return coverage.refresh(run.lake, run.inputs.feed, run.inputs.targets, run.inputs.municipalities)
+    tables = run.inputs.feed, run.inputs.targets, run.inputs.municipalities
+    return coverage.refresh(run.lake, *tables)
 
 
 @_command("export", _option("folder", "where to write the yearly folders"), _ONLY_YEAR)

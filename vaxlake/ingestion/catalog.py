@@ -19,9 +19,9 @@ _BODY = """struct<
 class Discovery:
     """What a set of catalog responses leads to.
 
-    `datasets` has each dataset's `ano` and `route`. `resources` has `dataset`, `ano`, `pos`, `name`,
-    `format`, `url` and `origin`. `problems` has the `dataset`, `url` and `problem` of whatever
-    could not be read.
+    `datasets` has each dataset's `ano` and `route`. `resources` has `dataset`, `ano`, `pos`,
+    `name`, `format`, `url` and `origin`. `problems` has the `dataset`, `url` and `problem` of
+    whatever could not be read.
     """
 
     datasets: DataFrame

@@ -81,7 +81,7 @@ def field_values(checked: DataFrame) -> DataFrame:
 
 
 def as_csv(responses: DataFrame) -> DataFrame:
-    """Each good response as `csv` text: its own header, then all its objects, on lines of their own."""
+    """Each good response as `csv` text: its own header, then one record for each object."""
     records = F.transform(
         "objects",
         lambda item: format_record(F.transform("fields", lambda key: object_value(item, key))),

@@ -18,7 +18,7 @@ from vaxlake.sources.web import Web
 
 @dataclass(frozen=True)
 class Scrape:
-    """`pages` has one row per dataset and `links` one per distinct link; both say if `available`."""
+    """Each dataset's page and its distinct links, and whether each is `available`."""
 
     pages: DataFrame
     links: DataFrame
@@ -49,7 +49,8 @@ class Scrape:
 def scrape(web: Web, datasets: DataFrame) -> Scrape:
     """Follow the links on each dataset's page. A page that fails loses only what it holds."""
     html, found = F.col("html"), F.lit(True).alias("available")
-    wanted = datasets.select("dataset", "ano", web.endpoints.page_url(F.col("dataset")).alias("url"))
+    page_url = web.endpoints.page_url(F.col("dataset"))
+    wanted = datasets.select("dataset", "ano", page_url.alias("url"))
     link_lists = _available(web, wanted).select("url", found, resource_links(html).alias("hrefs"))
     pages = wanted.join(link_lists, "url", "left").fillna({"available": False})
 

@@ -46,7 +46,7 @@ def nth_file(datasets: DataFrame, files: DataFrame, position: int) -> DataFrame:
 
 
 def with_object_keys(files: DataFrame) -> DataFrame:
-    """Add each file's `object_key` in the raw layer, with the `slug` and `extension` it is made of."""
+    """Add each file's `object_key` in the raw layer, with its `slug` and `extension`."""
     slug = F.coalesce(empty_to_null(F.col("slug")), F.lit(NAMELESS))
     key = F.format_string(f"{DOSE_FILE_FOLDER}/ano=%d/%s%s", "ano", "slug", "extension")
     return (
@@ -106,7 +106,7 @@ def month_completeness(web: Web, datasets: DataFrame, resources: DataFrame) -> D
 
 
 def compare_routes(web: Web, responses: DataFrame) -> DataFrame:
-    """The dose files on which a dataset's catalog and its pages disagree, where both can be read."""
+    """The dose files on which a catalog and its pages disagree, where both can be read."""
     usable = materialize(route_catalogs(responses).where(F.col("route") == "api"))
     scraped = scrape(web, usable)
 

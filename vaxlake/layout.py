@@ -60,7 +60,9 @@ _PLACED_RECORD = f"{_FEED_RECORD}, mun_code string, state_id bigint"
 
 TRUSTED_DOSES = Table("trusted/doses", _PLACED_RECORD, ("ano", "mes"))
 REJECTED_DOSES = Table(
-    "trusted/doses_rejected", f"{_FEED_RECORD}, problem string, received_year int", ("received_year",)
+    "trusted/doses_rejected",
+    f"{_FEED_RECORD}, problem string, received_year int",
+    ("received_year",),
 )
 PARTITION_COUNTS = Table("control/dose_partitions", "ano int, mes int, n_records bigint")
 DOSE_TOTALS = Table(
@@ -84,7 +86,9 @@ MERGE_LOG = Table(
 
 # Inhabitants.
 TRUSTED_POPULATION = Table(
-    "trusted/population", "mun_code string, ano int, population bigint, response_id bigint", ("ano",)
+    "trusted/population",
+    "mun_code string, ano int, population bigint, response_id bigint",
+    ("ano",),
 )
 POPULATION_QUARANTINE = Table(
     "trusted/population_quarantine",
@@ -130,7 +134,9 @@ STREAMED_TOTALS = Table(
     "batch bigint, ano bigint, mes bigint, n_files bigint, n_records bigint, doses bigint",
     ("batch",),
 )
-ACCEPTED_VERSIONS = Table("trusted/streamed/accepted", f"batch bigint, {_PLACED_RECORD}", ("batch",))
+ACCEPTED_VERSIONS = Table(
+    "trusted/streamed/accepted", f"batch bigint, {_PLACED_RECORD}", ("batch",)
+)
 REJECTED_VERSIONS = Table(
     "trusted/streamed/rejected", f"batch bigint, {_FEED_RECORD}, verdict string", ("batch",)
 )
@@ -139,7 +145,9 @@ ARRIVAL_WINDOWS = Table(
     "window_start date, state_id bigint, n_rows bigint, n_late bigint",
 )
 STREAMED_MOVES = Table(
-    "trusted/streamed/dose_moves", "batch bigint, mun_code string, ano int, doses bigint", ("batch",)
+    "trusted/streamed/dose_moves",
+    "batch bigint, mun_code string, ano int, doses bigint",
+    ("batch",),
 )
 STREAMED_COVERAGE = Table("refined/streamed/coverage", _COVERAGE, ("ano",))
 STREAMED_RESTATEMENTS = Table(

@@ -25,7 +25,7 @@ def held_out(examples: DataFrame, year: int) -> DataFrame:
 
 
 def held_out_auc(model: PipelineModel | None, examples: DataFrame, year: int) -> float | None:
-    """The model's area under the ROC curve in `year`; None without a model or without both labels."""
+    """The model's area under the ROC curve in `year`; None without a model or both labels."""
     if model is None:
         return None
     scored = score(model, held_out(examples, year))

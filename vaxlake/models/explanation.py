@@ -106,7 +106,7 @@ def _ranked(values: Mapping[str, float]) -> list[tuple[str, float, int]]:
 
 
 def _shuffled_variants(rows: DataFrame, shuffles: int, seed: int) -> DataFrame:
-    """The rows as they are (`shuffle` 0, no `feature`), and for each shuffle with each feature moved.
+    """The rows as they are (`shuffle` 0), and for each shuffle with each `feature` moved.
 
     The rows are numbered in several random orders. Pairing equal numbers of the first order and
     of another is a uniform permutation of all rows, and it takes only an equi-join.

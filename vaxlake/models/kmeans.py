@@ -65,11 +65,13 @@ def fit_segments(
 
 def describe_segments(members: DataFrame, target: float = TARGET) -> DataFrame:
     """Each segment in plain units, with the member nearest its centre as `typical_code`."""
+    # The two members of a pair are equally near, whatever the last bits of their distances say.
+    nearness = F.col("distance").cast("decimal(30,12)")
     return members.groupBy("cluster").agg(
         F.count("*").alias("n_municipalities"),
         *(F.avg(name).alias(f"mean_{name}") for name in FEATURES),
         F.count_if(F.col("coverage") < target).alias("n_below_target"),
-        F.min(F.struct("distance", "mun_code"))["mun_code"].alias("typical_code"),
+        F.min(F.struct(nearness, "mun_code"))["mun_code"].alias("typical_code"),
     )
 
 

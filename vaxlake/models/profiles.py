@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from vaxlake.analysis.coverage import measured, pooled_coverage
 from vaxlake.cleaning.indicators import impute_indicators
 from vaxlake.functions.numbers import ratio, varies
-from vaxlake.workspace import materialize
+from vaxlake.workspace import materialize, run_concurrently
 
 FEATURES = ("coverage", "income", "hdi")
 COORDINATES = tuple(f"z_{name}" for name in FEATURES)
@@ -19,7 +20,8 @@ COORDINATES = tuple(f"z_{name}" for name in FEATURES)
 def build_profiles(coverage: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Each measured municipality's coverage over all its years, with filled income and index."""
     pooled = measured(coverage).groupBy("mun_code").agg(pooled_coverage().alias("coverage"))
-    filled = impute_indicators(municipalities, FEATURES[1:])
+    sides = [partial(materialize, pooled), partial(impute_indicators, municipalities, FEATURES[1:])]
+    pooled, filled = run_concurrently(coverage.sparkSession, sides)
     return materialize(pooled.join(filled, "mun_code").select("mun_code", *FEATURES))
 
 

@@ -72,14 +72,15 @@ def dbscan(
 
     A core point has `min_points` points within `radius`, itself included. A cluster is named by
     the least key among its core points. A border point takes the least cluster in reach, and noise
-    has none. Coordinates must be finite. Raises `NotConverged` rather than return split clusters.
+    has none. Coordinates must be finite, and `rows` cheap to read several times. Raises
+    `NotConverged` rather than return split clusters.
     """
     if not 1 <= len(coordinates) <= MAX_DIMENSIONS:
         raise ValueError(f"a grid suits 1 to {MAX_DIMENSIONS} coordinates, not {len(coordinates)}")
     if radius <= 0 or min_points < 1:
         raise ValueError("radius and min_points must be positive")
     grid = _Grid(Space(len(coordinates)), radius, max(witnesses, min_points))
-    points = materialize(rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point")))
+    points = rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point"))
 
     cells = grid.summarise(points)
     adjacent = materialize(_adjacent_cells(cells, grid))
@@ -182,7 +183,7 @@ def _compare_parts(undecided: DataFrame, parts: DataFrame, grid: _Grid, depth: i
         .where(grid.space.gap(F.col("x.box"), F.col("y.box")) <= grid.radius)
         .withColumn("linked", linked)
         .where((F.greatest("x.size", "y.size") > grid.witnesses) | F.col("linked"))
-        .select("a", "b", F.col("x.cell").alias("part_a"), F.col("y.cell").alias("part_b"), "linked")
+        .selectExpr("a", "b", "x.cell AS part_a", "y.cell AS part_b", "linked")
     )
 
 

@@ -24,10 +24,11 @@ def neighbour_distances(
     Points are lined up along a Z-order curve, where those next in line give each an upper bound.
     Consecutive points are boxed in groups, and the boxes in groups again. One join per level then
     leads each point to just those boxes that could hold something nearer than its bound.
-    Coordinates must be finite. With k points or fewer the result is empty.
+    With k points or fewer the result is empty. Coordinates must be finite, and `rows` cheap to
+    read several times.
     """
     space = Space(len(coordinates))
-    points = materialize(rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point")))
+    points = rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point"))
     count, extent = points.agg(F.count("*"), space.enclosing(point_box(F.col("point")))).first()
     if count <= k:
         return points.select(F.col("id").alias(key), F.lit(0.0).alias("radius")).limit(0)

@@ -1,7 +1,8 @@
 """Order-dependent results over groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,23 @@ def first_rows(
     return kept.withColumnRenamed("_position", rank) if rank else kept.drop("_position")
 
 
+def thin_out(rows: DataFrame, by: Sequence[str], highest: str) -> DataFrame:
+    """Within each Arrow batch, keep only each group's row with the greatest `highest`.
+
+    Spark's stateful stream operators combine nothing before their shuffle. This step does, so a
+    hot group sends one row per batch to the task that holds its state. The columns named here must
+    not be null.
+    """
+    columns = list(dict.fromkeys([*by, highest]))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.select(columns).to_pandas().sort_values(highest, kind="stable")
+            yield batch.take(ordered.drop_duplicates(by, keep="last").index.to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def with_running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:

@@ -37,7 +37,8 @@ def exact_quantiles(
 
 def mean_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The `rank` of each distinct value within its group, ties sharing the mean of their ranks."""
-    placed = with_running_totals(rows.groupBy(*by, value).count(), by, [value], _seen=F.col("count"))
+    counts = rows.groupBy(*by, value).count()
+    placed = with_running_totals(counts, by, [value], _seen=F.col("count"))
     return placed.select(*by, value, (F.col("_seen") - (F.col("count") - 1) / 2).alias("rank"))
 
 
@@ -52,7 +53,8 @@ def area_under_roc(rows: DataFrame, by: Sequence[str], score: str, label: str) -
     )
     placed = with_running_totals(counts, by, [score], passed=F.col("negatives"))
     wins = F.sum(F.col("positives") * (F.col("passed") - F.col("negatives") / 2))
-    return placed.groupBy(*by).agg(ratio(wins, F.sum("positives") * F.sum("negatives")).alias("auc"))
+    pairs = F.sum("positives") * F.sum("negatives")
+    return placed.groupBy(*by).agg(ratio(wins, pairs).alias("auc"))
 
 
 def least_squares(

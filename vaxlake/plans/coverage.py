@@ -115,7 +115,7 @@ def restate(lake: Lake, table: Table, restatements: Table, moves: DataFrame, ste
 
 
 def export_csv(coverage: DataFrame, municipalities: DataFrame, folder: str) -> None:
-    """Write coverage with names as CSV, one `ano=<year>` folder each, replacing only those years."""
+    """Write coverage with names as CSV in `ano=<year>` folders, replacing only those years."""
     named = coverage.join(municipalities.select("mun_code", "mun_name"), "mun_code")
     write_csv(named.select(*EXPORT_COLUMNS), Folder(coverage.sparkSession, folder))
 

@@ -1,6 +1,7 @@
 """Discover the monthly dose files and land them, unchanged, in the raw layer."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,16 @@ from vaxlake.operators.ordering import first_rows
 from vaxlake.sources.files import content_column, list_files, store_files, stored_digests
 from vaxlake.sources.lake import STAGING, Lake
 from vaxlake.sources.web import DEFAULT_YEAR, Web
-from vaxlake.workspace import materialize
+from vaxlake.workspace import materialize, run_concurrently
 
 DEFAULT_PREVIEW_YEAR = 2025
 
 _CANDIDATE = ["dataset", "seq"]
 
 
-def ingest_year(lake: Lake, web: Web, year: int = DEFAULT_YEAR, slug: str | None = None) -> DataFrame:
+def ingest_year(
+    lake: Lake, web: Web, year: int = DEFAULT_YEAR, slug: str | None = None
+) -> DataFrame:
     """Land the year's usual dataset, or the dataset `slug` as that year's. Returns the manifest."""
     return ingest_datasets(lake, web, web.catalogs(web.endpoints.request(lake.spark, year, slug)))
 
@@ -35,9 +38,9 @@ def ingest_datasets(lake: Lake, web: Web, responses: DataFrame) -> DataFrame:
 def list_resources(lake: Lake, web: Web, responses: DataFrame) -> DataFrame:
     """List all resources, and store each dataset's count and whatever could not be read."""
     found = discover(web, responses)
-    resources = materialize(found.resources)
     run = lake.last_partition(layout.DATASET_REPORTS) + 1
-    lake.write_partition(layout.DISCOVERY_PROBLEMS, run, found.problems)
+    report = partial(lake.write_partition, layout.DISCOVERY_PROBLEMS, run, found.problems)
+    resources, _ = run_concurrently(lake.spark, [partial(materialize, found.resources), report])
     lake.write_partition(layout.DATASET_REPORTS, run, count_resources(found.datasets, resources))
     return resources
 

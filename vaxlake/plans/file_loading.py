@@ -25,8 +25,10 @@ def load_files(lake: Lake, files: DataFrame) -> DataFrame:
     with cached(read_blocks(files)) as blocks:
         records = type_records(blocks)
         # A block comes from one monthly file, so its records mostly share their year already.
-        lake.write(layout.FILE_RECORDS, loaded(records), rebalance=False)
-        lake.write(layout.FILE_QUARANTINE, quarantined(records))
+        lake.write_all(
+            {layout.FILE_RECORDS: loaded(records), layout.FILE_QUARANTINE: quarantined(records)},
+            rebalance=False,
+        )
         written = lake.read(layout.FILE_RECORDS), lake.read(layout.FILE_QUARANTINE)
         lake.write(layout.LOAD_REPORT, load_report(blocks, *written))
     return lake.read(layout.LOAD_REPORT)
@@ -42,11 +44,15 @@ def clean_landed_files(lake: Lake, municipalities: DataFrame) -> DataFrame:
     newest_first = [F.desc("revision"), F.desc("object_key"), F.desc("row_no")]
     with cached(read_blocks(landed_files(lake), keys)) as blocks:
         records = type_records(blocks, keys)
-        lake.write(layout.LANDED_QUARANTINE, quarantined(records))
         current = first_rows(loaded(records), ["record_id"], newest_first)
         with cached(assess(current, municipalities)) as assessed:
-            lake.write(layout.LANDED_DOSES, trusted(assessed))
-            lake.write(layout.LANDED_REJECTS, rejected(assessed))
+            lake.write_all(
+                {
+                    layout.LANDED_DOSES: trusted(assessed),
+                    layout.LANDED_REJECTS: rejected(assessed),
+                    layout.LANDED_QUARANTINE: quarantined(records),
+                }
+            )
     return lake.read(layout.LANDED_DOSES)
 
 

@@ -58,8 +58,13 @@ def build_trusted_population(
     value_field: str = "value",
 ) -> DataFrame:
     """Write and return inhabitants by municipality and year; quarantine unresolvable codes."""
-    records = estimate_records(latest_responses(check_responses(responses)), code_field, value_field)
+    latest = latest_responses(check_responses(responses))
+    records = estimate_records(latest, code_field, value_field)
     with cached(resolve_estimates(records, municipalities)) as resolved:
-        lake.write(layout.TRUSTED_POPULATION, trusted_estimates(resolved))
-        lake.write(layout.POPULATION_QUARANTINE, resolved.where(F.col("mun_code").isNull()))
+        lake.write_all(
+            {
+                layout.TRUSTED_POPULATION: trusted_estimates(resolved),
+                layout.POPULATION_QUARANTINE: resolved.where(F.col("mun_code").isNull()),
+            }
+        )
     return lake.read(layout.TRUSTED_POPULATION)

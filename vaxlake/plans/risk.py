@@ -14,6 +14,7 @@ from vaxlake import layout
 from vaxlake.models import risk
 from vaxlake.models.evaluation import TEST_YEAR, held_out_auc, validate_forests
 from vaxlake.models.explanation import contributions
+from vaxlake.sources.folders import Folder
 from vaxlake.sources.lake import Lake
 from vaxlake.sources.tables import literal_table
 from vaxlake.workspace import run_concurrently
@@ -57,7 +58,7 @@ def tune_forest(lake: Lake, examples: DataFrame, test_year: int = TEST_YEAR) ->
 
 
 def train_forecaster(lake: Lake, examples: DataFrame, classifier: str = "forest") -> bool:
-    """Train on all history and store the model. False, with nothing stored, if a label is lacking."""
+    """Train on all history and store the model. False if the history lacks either label."""
     model = risk.train(examples, risk.CLASSIFIERS[classifier]())
     _store(lake, FORECAST_MODEL, model, examples)
     return model is not None
@@ -90,11 +91,11 @@ def explain_watch_list(lake: Lake, examples: DataFrame) -> DataFrame:
 def load_model(lake: Lake, name: str) -> PipelineModel | None:
     """The newest stored version of a model, with its fill values; None if there is none."""
     version = lake.last_partition(layout.model_versions(name))
-    return PipelineModel.load(_location(lake, name, version)) if version else None
+    return PipelineModel.load(f"{_fitted(lake, name).uri}/{version}") if version else None
 
 
-def _location(lake: Lake, name: str, version: int) -> str:
-    return (lake.root / f"{layout.RISK_MODELS}/{name}/v{version}").uri
+def _fitted(lake: Lake, name: str) -> Folder:
+    return lake.root / f"{layout.RISK_MODELS}/{name}/fitted"
 
 
 def _store(
@@ -108,11 +109,11 @@ def _store(
     if model is None:
         _log.warning("model %s was not trained: its examples lack one of the labels", name)
         return None
-    versions = layout.model_versions(name)
-    version = lake.last_partition(versions) + 1
+    versions, fitted = layout.model_versions(name), _fitted(lake, name)
+    version = max(map(int, fitted.names()), default=0) + 1
 
     def save() -> None:
-        model.write().overwrite().save(_location(lake, name, version))
+        model.save(f"{fitted.uri}/{version}")
 
     def test() -> float | None:
         return None if test_year is None else held_out_auc(model, examples, test_year)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from vaxlake import layout
 from vaxlake.cleaning.doses import (
     assess,
-    current_versions,
     newer_versions,
     received_before,
     rejected,
@@ -31,11 +30,12 @@ _TABLE_TOTALS = ("n_rows", "doses")
 def rebuild(lake: Lake, feed: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Replace both tables; store and return the trusted table's row count per partition."""
     # A second scan for the few rejects costs less than keeping the whole assessed feed around.
-    contents = {
-        layout.TRUSTED_DOSES: trusted_records(feed, municipalities),
-        layout.REJECTED_DOSES: _by_arrival(rejected_records(feed, municipalities)),
-    }
-    run_concurrently(lake.spark, [partial(lake.write, *content) for content in contents.items()])
+    lake.write_all(
+        {
+            layout.TRUSTED_DOSES: trusted_records(feed, municipalities),
+            layout.REJECTED_DOSES: _by_arrival(rejected_records(feed, municipalities)),
+        }
+    )
     stored = lake.read(layout.TRUSTED_DOSES)
     counts = stored.groupBy("ano", "mes").agg(F.count("*").alias("n_records"))
     lake.write(layout.PARTITION_COUNTS, counts)

@@ -24,7 +24,18 @@ from vaxlake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (catalog, files, population, cleaning, coverage, people, statistics, streams, segments, risk)
+_AREAS = (
+    catalog,
+    files,
+    population,
+    cleaning,
+    coverage,
+    people,
+    statistics,
+    streams,
+    segments,
+    risk,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -20,7 +20,9 @@ def standardize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered code that each version's typed municipality stands for, or why none."""
     inputs = Inputs(spark, data_dir)
     versions = distinct_versions(inputs.feed)
-    resolved = codes.resolve_codes(versions, inputs.municipalities, "mun_raw", spread_by=["record_id"])
+    resolved = codes.resolve_codes(
+        versions, inputs.municipalities, "mun_raw", spread_by=["record_id"]
+    )
     return resolved.select("record_id", "revision", "mun_raw", "mun_code", "code_status")
 
 
@@ -32,7 +34,8 @@ def frequent_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_inconsistent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current record with the first consistency rule that it breaks, if any."""
-    return Inputs(spark, data_dir).assessed().select("record_id", "revision", "problem", "n_problems")
+    assessed = Inputs(spark, data_dir).assessed()
+    return assessed.select("record_id", "revision", "problem", "n_problems")
 
 
 def trusted_doses(spark: SparkSession, data_dir: str) -> DataFrame:

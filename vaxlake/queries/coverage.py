@@ -113,7 +113,8 @@ def priority_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's three least-covered combinations of vaccine and age band per year."""
-    return priorities.least_covered_groups(Inputs(spark, data_dir).coverage(["vaccine", "age_band"]))
+    groups = Inputs(spark, data_dir).coverage(["vaccine", "age_band"])
+    return priorities.least_covered_groups(groups)
 
 
 def low_coverage_pockets(spark: SparkSession, data_dir: str) -> DataFrame:

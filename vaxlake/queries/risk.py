@@ -65,7 +65,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors that the forest and the boosted trees rely on, ranked."""
     examples = Inputs(spark, data_dir).examples()
     fits = [partial(train, examples, make(), TEST_YEAR) for make in CLASSIFIERS.values()]
-    return explanation.split_importance(spark, dict(zip(CLASSIFIERS, run_concurrently(spark, fits))))
+    models = dict(zip(CLASSIFIERS, run_concurrently(spark, fits)))
+    return explanation.split_importance(spark, models)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

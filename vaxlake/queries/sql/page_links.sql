@@ -1,6 +1,7 @@
 WITH readable AS (SELECT url, html FROM portal_pages WHERE status < 400 AND html IS NOT NULL),
 lists AS (
-  SELECT dataset, regexp_extract_all(html, 'href="(/dataset/[^"/]+/resource/[a-f0-9-]+)"', 1) AS hrefs
+  SELECT dataset,
+         regexp_extract_all(html, 'href="(/dataset/[^"/]+/resource/[a-f0-9-]+)"', 1) AS hrefs
   FROM catalog_responses JOIN readable ON url = 'https://portal.example/dataset/' || dataset
 ),
 links AS (

@@ -11,5 +11,6 @@ SELECT b.state_id, b.ano, b.vaccine, count(*) AS n_intervals,
        count(*) FILTER (b.applied_on - a.applied_on < b.min_gap_days) AS n_too_soon,
        n_too_soon / n_intervals AS share_too_soon
 FROM earliest a
-JOIN earliest b ON a.patient_id = b.patient_id AND a.vaccine = b.vaccine AND a.dose_no + 1 = b.dose_no
+JOIN earliest b
+  ON a.patient_id = b.patient_id AND a.vaccine = b.vaccine AND a.dose_no + 1 = b.dose_no
 GROUP BY b.state_id, b.ano, b.vaccine

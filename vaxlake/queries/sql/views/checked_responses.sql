@@ -16,7 +16,9 @@ FROM (
            END AS problem
     FROM (
       SELECT *, json_extract(document, '$[*]') AS objects
-      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM population_responses)
+      FROM (
+        SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM population_responses
+      )
     )
   )
 )

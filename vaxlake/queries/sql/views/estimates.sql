@@ -9,7 +9,7 @@ FROM (
   FROM checked_responses
   WHERE outcome = 'ok'
 )
-JOIN spellings
-  ON spelling = regexp_extract(item ->> 'code', '(?s)^[\t-\r\x85\pZ]*(.*?)(\.0)?[\t-\r\x85\pZ]*$', 1)
+JOIN spellings ON spelling =
+  regexp_extract(item ->> 'code', '(?s)^[\t-\r\x85\pZ]*(.*?)(\.0)?[\t-\r\x85\pZ]*$', 1)
 WHERE pos > 0
 QUALIFY row_number() OVER (PARTITION BY mun_code, ano ORDER BY response_id DESC, pos DESC) = 1

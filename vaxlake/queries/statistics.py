@@ -22,7 +22,8 @@ def coverage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coverage_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate fences of coverage per year and vaccine, and how many places lie outside."""
-    return outliers.screen_outliers(Inputs(spark, data_dir).coverage(["vaccine"]), ["ano", "vaccine"])
+    by_vaccine = Inputs(spark, data_dir).coverage(["vaccine"])
+    return outliers.screen_outliers(by_vaccine, ["ano", "vaccine"])
 
 
 def monthly_dose_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

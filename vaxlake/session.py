@@ -11,6 +11,10 @@ SETTINGS = {
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Jobs repeat plans for each delivery or pass; the default of 100 would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -151,7 +151,8 @@ def select_columns(
     record is too short or the header lacks the name.
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    records = split_records(blocks.withColumn("positions", positions), [*keep, "positions"], dialect)
+    located = blocks.withColumn("positions", positions)
+    records = split_records(located, [*keep, "positions"], dialect)
     # One loop over the positions keeps the generated code small. Spelled out per column, it
     # outgrows what the JVM is willing to compile and runs several times slower.
     values = F.transform("positions", lambda position: field_at(F.col("fields"), position))
@@ -216,7 +217,7 @@ def _open_csv(
 
 
 def _record_batches(source: BinaryIO, dialect: Dialect, size: int) -> Iterator[list[str]]:
-    """The non-empty records of a CSV without their line ends, in lists of about `size` characters."""
+    """A CSV's non-empty records without their line ends, in lists of about `size` characters."""
     quoted_field = rf'(?<![^{re.escape(dialect.separator)}\n])"{QUOTED_TEXT}"?'
     record = re.compile(rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++')
     reader = io.TextIOWrapper(source, dialect.encoding, errors="replace", newline="")

@@ -34,5 +34,6 @@ def write_csv(rows: DataFrame, folder: Folder, rows_per_file: int = ROWS_PER_FIL
     lines = materialize(rows.select("ano", line.alias("line")))
     largest_year = lines.groupBy("ano").count().agg(F.max("count")).first()[0] or 1
     file_number = F.pmod(F.xxhash64("line"), F.lit(math.ceil(largest_year / rows_per_file)))
-    text = F.concat_ws(LINE_END, format_record(F.lit(columns)), F.sort_array(F.collect_list("line")))
+    header = format_record(F.lit(columns))
+    text = F.concat_ws(LINE_END, header, F.sort_array(F.collect_list("line")))
     write_csv_texts(lines.groupBy("ano", file_number).agg(text.alias("csv")), folder)

@@ -82,8 +82,8 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
             if entry.is_file and not re.search("/[._]", below):
                 yield (uri + below,)
 
-    entries = [(f"{folder.uri}/{name}",) for name in folder.names()]
-    return expand_rows(literal_table(spark, entries, "uri string"), walk, ["uri"], [], "path string")
+    uris = [(f"{folder.uri}/{name}",) for name in folder.names()]
+    return expand_rows(literal_table(spark, uris, "uri string"), walk, ["uri"], [], "path string")
 
 
 def stored_digests(files: DataFrame, keep: Sequence[str]) -> DataFrame:

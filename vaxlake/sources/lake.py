@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from vaxlake.sources.folders import Folder
 from vaxlake.sources.tables import literal_table
-from vaxlake.workspace import scratch_folder
+from vaxlake.workspace import run_concurrently, scratch_folder
 
 STAGING = "staging"
 
@@ -79,6 +81,11 @@ class Lake:
         """
         _write(table.conform(rows), self.folder(table), table.partition_by, rebalance)
 
+    def write_all(self, contents: Mapping[Table, DataFrame], rebalance: bool = True) -> None:
+        """Replace several tables side by side."""
+        writes = [partial(self.write, table, rows, rebalance) for table, rows in contents.items()]
+        run_concurrently(self.spark, writes)
+
     def write_partition(
         self, table: Table, value: int, rows: DataFrame, rebalance: bool = True
     ) -> None:

@@ -35,8 +35,7 @@ SCHEMAS = {
         body string, fetch_error string""",
 }
 
-# A backlog is worked off in micro-batches of this size, which also bounds what one hot key can
-# bring to a task in a batch.
+# A backlog is worked off in micro-batches of this size, so a stop loses little work.
 BYTES_PER_BATCH = 16 * 2**30
 
 

@@ -64,7 +64,7 @@ class Endpoints:
 
 
 class Web(Protocol):
-    """Answers tables of requests with tables of responses. A failed request is a row like any other.
+    """Answers tables of requests with tables of responses. A failed request is just another row.
 
     The methods that take a table of `url`s return at most one row per URL. They may return further
     URLs, and omit those that they know nothing of, so callers join the result to their own rows.

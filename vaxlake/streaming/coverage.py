@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vaxlake import layout
 from vaxlake.analysis.coverage import coverage_ratio, denominators
 from vaxlake.cleaning.doses import assess
+from vaxlake.operators.ordering import thin_out
 from vaxlake.plans.coverage import restate
 from vaxlake.sources.lake import Lake
 from vaxlake.streaming.runner import start_stream
@@ -55,15 +56,16 @@ def start_coverage_updates(
 def dose_moves(feed: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The stream of signed `doses` by which new versions change each municipality and year."""
     # A rejected version still outranks earlier ones, so it is remembered as adding nothing.
-    nothing = {"mun_code": "", "ano": 0, "doses": 0}
     counts = F.col("problem").isNull()
     versions = assess(feed, municipalities).select(
         F.shiftright("record_id", _ID_BITS_PER_ENTRY).alias("entry"),
         "record_id",
         "revision",
-        *(F.when(counts, F.col(name)).otherwise(none).alias(name) for name, none in nothing.items()),
+        F.when(counts, F.col("mun_code")).otherwise("").alias("mun_code"),
+        F.when(counts, F.col("ano")).otherwise(0).alias("ano"),
+        F.when(counts, F.col("doses")).otherwise(0).alias("doses"),
     )
-    return versions.groupBy("entry").applyInPandasWithState(
+    return thin_out(versions, ["record_id"], "revision").groupBy("entry").applyInPandasWithState(
         _apply_versions, _MOVE, "versions binary", "append", GroupStateTimeout.NoTimeout
     )
 
@@ -71,7 +73,7 @@ def dose_moves(feed: DataFrame, municipalities: DataFrame) -> DataFrame:
 def _apply_versions(
     key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep each record's highest revision; yield the new contributions, and the replaced negated."""
+    """Keep each record's highest revision; yield what new ones add and old ones take back."""
     before = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
     after = before
     for chunk in arrivals:

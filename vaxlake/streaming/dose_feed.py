@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vaxlake import layout
 from vaxlake.cleaning.codes import resolve_codes
 from vaxlake.cleaning.doses import assess, rejected, reporting_delay, trusted
+from vaxlake.operators.ordering import thin_out
 from vaxlake.sources.lake import Lake
 from vaxlake.streaming.runner import start_stream
 from vaxlake.workspace import cached
@@ -26,7 +27,8 @@ def start_validation(
             lake.write_partition(layout.ACCEPTED_VERSIONS, batch, trusted(assessed))
             lake.write_partition(layout.REJECTED_VERSIONS, batch, refused)
 
-    new_versions = feed.dropDuplicates(["record_id", "revision"])
+    version = ["record_id", "revision"]
+    new_versions = thin_out(feed, version, "revision").dropDuplicates(version)
     return start_stream(lake, "validation", new_versions, write_batch, interval)
 
 
