@@ -3,7 +3,7 @@
 import io
 import math
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -103,6 +103,17 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_only_equi_joins(rows):
+    plan = plan_of(rows)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
 def files_under(folder):
     """The bytes of every visible file below a folder, by relative path."""
     paths = (path for path in Path(folder).rglob("[!._]*") if path.is_file())

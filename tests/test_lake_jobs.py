@@ -114,6 +114,14 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, lake, feed, register, mo
     )
 
 
+def test_a_rebuild_supersedes_a_stopped_merge(lake, feed, register, monkeypatch):
+    with stopping(monkeypatch, Lake, "_publish"), pytest.raises(Stop):
+        trusted_doses.merge_delivery(lake, feed(FIRST), register, "stopped")
+    trusted_doses.rebuild(lake, feed(FIRST + SECOND), register)
+    trusted_doses.merge_delivery(lake, feed([]), register, "next")
+    assert_merged(lake)
+
+
 def test_yearly_merging_resumes_at_the_last_year(lake, feed, register):
     def arriving(year, rows):
         return [row | {"received_at": datetime(year, 1, 1)} for row in rows]

@@ -74,6 +74,15 @@ def test_running_totals_equal_a_window(rows, by):
     assert_same_rows(result.select("id", "amount", "amount_total"), by_window)
 
 
+def test_thinning_shrinks_a_hot_group_but_keeps_its_highest_row(rows):
+    thinned = ordering.thin_out(rows.dropna(), ["key"], "id")
+    assert thinned.where("key = 'hot'").count() <= 4
+    highest = (
+        ordering.first_rows(side, ["key"], [F.desc("id")]) for side in (thinned, rows.dropna())
+    )
+    assert_same_rows(*highest)
+
+
 def test_quantiles_equal_numpys(rows):
     probabilities = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "most": 1.0}
     expected = [

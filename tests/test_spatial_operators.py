@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import all_distances, component_labels, dbscan_labels, grouped
-from tests.helpers import AS_AT_SCALE, assert_same_rows, settings
+from tests.helpers import AS_AT_SCALE, assert_only_equi_joins, assert_same_rows, settings
 from vaxlake.operators.components import NotConverged, connected_components
 from vaxlake.operators.dbscan import dbscan
 from vaxlake.operators.neighbours import neighbour_distances
@@ -64,7 +64,9 @@ def test_neighbour_distances(spark, k, group_size, changes):
     points = cloud()
     expected = enumerate(np.sort(all_distances(points))[:, k].tolist())
     with settings(spark, changes):
-        assert_same_rows(neighbour_distances(*table_of(spark, points), k, group_size), expected)
+        distances = neighbour_distances(*table_of(spark, points), k, group_size)
+        assert_only_equi_joins(distances)
+        assert_same_rows(distances, expected)
 
 
 def test_neighbour_distances_need_enough_points(spark):

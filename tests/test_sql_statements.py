@@ -2,7 +2,13 @@
 
 import pytest
 
-from tests.helpers import AS_AT_SCALE, assert_same_rows, settings, stated_result
+from tests.helpers import (
+    AS_AT_SCALE,
+    assert_only_equi_joins,
+    assert_same_rows,
+    settings,
+    stated_result,
+)
 from vaxlake.queries import all_queries, sql
 
 QUERIES = all_queries()
@@ -21,7 +27,9 @@ WITH_ANOTHER_PATH_AT_SCALE = [
 
 
 def check(spark, data_dir, name):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), stated_result(data_dir, name)
+    result = QUERIES[name](spark, data_dir)
+    assert_only_equi_joins(result)
+    actual, expected = result.toArrow(), stated_result(data_dir, name)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert expected.num_rows > 0

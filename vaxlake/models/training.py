@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 SEED = 17
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 50_000
+MIN_TASKS = 4
 
 
 def in_fixed_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
@@ -15,5 +16,5 @@ def in_fixed_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame
     MLlib draws its random numbers partition by partition, so a seed alone gives the same model
     only for the same layout.
     """
-    tasks = max(1, math.ceil(count / ROWS_PER_TASK))
+    tasks = max(MIN_TASKS, math.ceil(count / ROWS_PER_TASK))
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)

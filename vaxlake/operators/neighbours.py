@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaxlake.functions.geometry import Space, point_box
 from vaxlake.operators.joins import lookup_join, skew_join
 from vaxlake.operators.ordering import first_rows, with_row_numbers
-from vaxlake.workspace import materialize
+from vaxlake.workspace import materialize, on_all_cores
 
 GROUP_SIZE = 32
 
@@ -42,8 +42,10 @@ def neighbour_distances(
     bounded = materialize(_upper_bounds(lined_up, space, k, group_size))
     levels = _box_levels(lined_up, space, count, group_size)
 
+    top_group = F.floor(F.col("place") / group_size ** len(levels))
+    at_top = bounded.where("bound > 0").withColumn("place", top_group)
+    nearer = _points_within_bound(at_top, levels, space)
     # A point finds itself too, so its k-th neighbour is entry k + 1.
-    nearer = _points_within_bound(bounded.where("bound > 0"), levels, space)
     kth = F.when(F.count("*") > k, F.max("gap")).otherwise(F.max("bound"))
     searched = first_rows(nearer, ["id"], ["gap"], k + 1).groupBy("id").agg(kth)
     return searched.union(bounded.where("bound = 0").select("id", "bound")).toDF(key, "radius")
@@ -83,7 +85,7 @@ def _upper_bounds(lined_up: DataFrame, space: Space, k: int, group_size: int) ->
     return (
         widened.select("*", F.inline("members"))
         .where(group_of(0) == F.col("group"))
-        .select("id", "point", F.sort_array(distances)[k].alias("bound"))
+        .select("id", "point", "place", F.sort_array(distances)[k].alias("bound"))
     )
 
 
@@ -105,12 +107,11 @@ def _box_levels(lined_up: DataFrame, space: Space, count: int, group_size: int)
     return levels
 
 
-def _points_within_bound(bounded: DataFrame, levels: list[DataFrame], space: Space) -> DataFrame:
+def _points_within_bound(at_top: DataFrame, levels: list[DataFrame], space: Space) -> DataFrame:
     """One row, with the distance as `gap`, for each point strictly within another's bound."""
     gap = space.gap(point_box(F.col("point")), F.col("box"))
     # A point's row is small but its search is not, so all cores get a share.
-    cores = bounded.sparkSession.sparkContext.defaultParallelism
-    visits = bounded.repartition(cores, "id").withColumn("place", F.lit(0).cast("bigint"))
+    visits = on_all_cores(at_top, "id")
     for height, level in reversed(list(enumerate(levels))):
         join = lookup_join if height else skew_join
         visits = (

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from vaxlake.sources.lake import Lake, Table
+from vaxlake.sources.tables import literal_table
 
 
 def run_step(
@@ -32,3 +33,10 @@ def run_step(
     lake.write_partition(changes, step, find_changes(step))
     finish(step)
     return step
+
+
+def abandon_open_step(lake: Lake, changes: Table, log: Table) -> None:
+    """Close a stopped step without applying it, once its tables have been rebuilt from scratch."""
+    step = lake.last_partition(log) + 1
+    if lake.has_partition(changes, step):
+        lake.write_partition(log, step, literal_table(lake.spark, [], log.schema))

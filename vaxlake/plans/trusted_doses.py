@@ -18,7 +18,7 @@ from vaxlake.cleaning.doses import (
     trusted,
     trusted_records,
 )
-from vaxlake.plans.steps import run_step
+from vaxlake.plans.steps import abandon_open_step, run_step
 from vaxlake.sources.lake import Lake
 from vaxlake.workspace import run_concurrently
 
@@ -36,6 +36,7 @@ def rebuild(lake: Lake, feed: DataFrame, municipalities: DataFrame) -> DataFrame
             layout.REJECTED_DOSES: _by_arrival(rejected_records(feed, municipalities)),
         }
     )
+    abandon_open_step(lake, layout.DOSE_CHANGES, layout.MERGE_LOG)
     stored = lake.read(layout.TRUSTED_DOSES)
     counts = stored.groupBy("ano", "mes").agg(F.count("*").alias("n_records"))
     lake.write(layout.PARTITION_COUNTS, counts)

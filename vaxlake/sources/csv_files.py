@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from vaxlake.functions.delimited import LINE_END, format_record
 from vaxlake.sources.folders import Folder
 from vaxlake.sources.lake import overwriting
-from vaxlake.workspace import materialize
+from vaxlake.workspace import materialize, on_all_cores
 
 ROWS_PER_FILE = 200_000
 
 
 def write_csv_texts(files: DataFrame, folder: Folder) -> None:
     """Store each `csv` text as a file under `ano=<ano>`, replacing only the years that have any."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    writer = overwriting(files.select("ano", "csv").repartition(cores, "csv"), "dynamic")
+    writer = overwriting(on_all_cores(files.select("ano", "csv"), "csv"), "dynamic")
     writer.partitionBy("ano").option("maxRecordsPerFile", 1).text(folder.uri, "none", LINE_END)
     for name in folder.names():
         if name.startswith("ano="):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaxlake.operators.row_tasks import expand_rows
 from vaxlake.sources.folders import Folder
 from vaxlake.sources.tables import literal_table
+from vaxlake.workspace import on_all_cores
 
 CHUNK_BYTES = 4 * 2**20
 
@@ -63,10 +64,8 @@ def measure(chunks: Iterable[bytes], copy_to: BinaryIO | None = None) -> tuple[i
 
 
 def spread(files: DataFrame, key: str) -> DataFrame:
-    """Share paths out over all cores. Their rows are tiny, so Spark would give one task all."""
-    if content_column(files) == "payload":
-        return files
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, key)
+    """Share paths out over all cores. Payloads stay where they were read."""
+    return files if content_column(files) == "payload" else on_all_cores(files, key)
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:

@@ -15,15 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaxlake import layout
-from vaxlake.analysis.coverage import coverage_ratio, denominators
+from vaxlake.analysis.coverage import coverage_ratio, denominators, measured
 from vaxlake.cleaning.doses import assess
 from vaxlake.operators.ordering import thin_out
 from vaxlake.plans.coverage import restate
 from vaxlake.sources.lake import Lake
 from vaxlake.streaming.runner import start_stream
 
-# Up to 4,096 records with consecutive ids share a state entry, so Python handles them as arrays.
-_ID_BITS_PER_ENTRY = 12
+# Spark spends milliseconds on each state entry that Python touches, so records share entries and
+# are handled as arrays. Runs of 4,096 ids stay together, which keeps recent records in few entries.
+_RUN_BITS = 12
+_MIN_ENTRIES = 1024
+_DOSES_DUE_PER_ENTRY = 1024
 
 _MOVE = "mun_code string, ano int, doses bigint"
 
@@ -44,21 +47,28 @@ def start_coverage_updates(
         empty = denominators(targets, municipalities).withColumn("doses", F.lit(0))
         lake.write(table, empty.withColumn("coverage", coverage_ratio()))
 
-    def write_batch(moves: DataFrame, batch: int) -> None:
-        net = moves.groupBy("mun_code", "ano").agg(F.sum("doses").alias("doses"))
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        net = arrived.groupBy("mun_code", "ano").agg(F.sum("doses").alias("doses"))
         lake.write_partition(layout.STREAMED_MOVES, batch, net)
         stored = lake.read_partition(layout.STREAMED_MOVES, batch)
         restate(lake, table, layout.STREAMED_RESTATEMENTS, stored, batch)
 
-    return start_stream(lake, "coverage", dose_moves(feed, municipalities), write_batch, interval)
+    # The doses due foretell the number of records, and they are the same at every start.
+    due = measured(lake.read(table)).agg(F.sum(F.col("population").cast("decimal(19,0)"))).first()
+    entries = max(_MIN_ENTRIES, int(due[0] or 0) // _DOSES_DUE_PER_ENTRY)
+    moves = dose_moves(feed, municipalities, entries)
+    return start_stream(lake, "coverage", moves, write_batch, interval)
 
 
-def dose_moves(feed: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The stream of signed `doses` by which new versions change each municipality and year."""
+def dose_moves(feed: DataFrame, municipalities: DataFrame, entries: int) -> DataFrame:
+    """The stream of signed `doses` by which new versions change each municipality and year.
+
+    The state is spread over `entries` keys, a number that must not change between starts.
+    """
     # A rejected version still outranks earlier ones, so it is remembered as adding nothing.
     counts = F.col("problem").isNull()
     versions = assess(feed, municipalities).select(
-        F.shiftright("record_id", _ID_BITS_PER_ENTRY).alias("entry"),
+        F.pmod(F.xxhash64(F.shiftright("record_id", _RUN_BITS)), F.lit(entries)).alias("entry"),
         "record_id",
         "revision",
         F.when(counts, F.col("mun_code")).otherwise("").alias("mun_code"),

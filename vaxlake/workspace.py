@@ -1,6 +1,6 @@
-"""Intermediate results that survive the loss of an executor.
+"""Intermediate results that survive the loss of an executor, and the use of all cores.
 
-Everything here lives under the shared folder that the cluster names in `spark.checkpoint.dir`.
+Whatever is stored lives under the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
 import tempfile
@@ -60,6 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Share out rows that are small but mean much work. By size, Spark would give one task all."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
