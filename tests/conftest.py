@@ -10,18 +10,20 @@ from vaxlake.session import build_session
 from vaxlake.sources.lake import Lake
 
 # The tests' jobs are too short for the JVM's optimising compiler to pay off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,6 +3,7 @@
 import io
 import math
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
@@ -103,6 +104,17 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def run_selected(request, function):
+    """Call a function with the `name` of each selected test of a module; return futures by name.
+
+    Small queries spend their time waiting for Spark's scheduler, so several run side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = {test.callspec.params.get("name") for test in tests if hasattr(test, "callspec")}
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(function, name) for name in sorted(names - {None}, reverse=True)}
+
+
 def plan_of(rows):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

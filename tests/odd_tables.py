@@ -220,7 +220,7 @@ def _files():
         "blank.zip": zipped({"a.csv": "\r\n\n"}),
         "header-only.zip": zipped({"a.csv": "lone;RECORD_ID"}),
         "bare.zip": zipped({}),
-        "plain.CSV": usual.encode("latin-1"),
+        "plain.CSV": usual.removesuffix("\n").encode("latin-1"),
         "plain.csv?v=2": usual.encode("latin-1"),
         "packed.csv.gz": gzip.compress(usual.encode("latin-1")),
         "empty.csv": b"",

@@ -65,3 +65,16 @@ def test_a_damaged_member_yields_no_records_however_late_the_damage(spark):
     bzip2 = zipped({"a.csv": "n\n1\n"}, zipfile.ZIP_BZIP2)
     files = payloads(spark, a=large.replace(b"last", b"lost"), b=bzip2.replace(b"BZh9", b"BZx9"))
     assert_same_rows(read_blocks(files).select("problem", "records"), [("damaged", [])] * 2)
+
+
+def test_no_damage_to_an_archive_fails_the_scan(spark, tmp_path):
+    whole, rows = zipped({"a.csv": "n\n1\n2\n"}), []
+    for position in range(len(whole)):
+        for byte in (0x00, 0x0E, 0xFF):
+            path = tmp_path / f"{position}-{byte}.zip"
+            path.write_bytes(whole[:position] + bytes([byte]) + whole[position + 1 :])
+            rows.append((path.name, str(path), path.read_bytes()))
+    files = literal_table(spark, rows, "url string, path string, payload binary")
+    from_payloads = scan_csv(files.drop("path"), ["n"]).collect()
+    assert {(row.row_no, row.n) for row in from_payloads} == {(1, "1"), (2, "2")}
+    assert_same_rows(scan_csv(files.drop("payload"), ["n"]), from_payloads)

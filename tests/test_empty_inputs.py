@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import write_tables
+from tests.helpers import run_selected, write_tables
 from vaxlake.queries import all_queries
 from vaxlake.queries.cleaning import dose_column_profile
 from vaxlake.queries.risk import risk_model_tuning
@@ -16,9 +16,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, empty_dir):
+    return run_selected(request, lambda name: all_queries()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if name not in NEVER_EMPTY])
-def test_query_is_empty(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+def test_query_is_empty(runs, name):
+    assert runs[name].result() == []
 
 
 def test_the_profile_still_lists_the_columns(spark, empty_dir):

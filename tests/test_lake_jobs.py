@@ -8,12 +8,15 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import (
+    AS_AT_SCALE,
     Stop,
     assert_same_rows,
     dose,
     files_under,
     input_table,
     municipality,
+    settings,
+    stated_result,
     stopping,
     target,
 )
@@ -76,6 +79,17 @@ def test_a_rebuild_replaces_all_earlier_output(lake, feed, register):
     assert_same_rows(counts, [(2023, 3, 1), (2024, 3, 2), (2024, 6, 1)])
 
 
+def test_every_record_is_either_trusted_or_rejected(spark, lake, odd_dir):
+    inputs, columns = Inputs(spark, odd_dir), ["record_id", "revision", "problem"]
+    with settings(spark, AS_AT_SCALE):
+        trusted_doses.rebuild(lake, inputs.feed, inputs.municipalities)
+    both = lake.read(layout.TRUSTED_DOSES).unionByName(
+        lake.read(layout.REJECTED_DOSES), allowMissingColumns=True
+    )
+    flagged = stated_result(odd_dir, "flag_inconsistent")
+    assert_same_rows(both.select(columns), flagged.select(columns))
+
+
 def test_merging_moves_removes_and_leaves_the_rest_alone(lake, lake_dir, feed, register):
     trusted_doses.rebuild(lake, feed(FIRST), register)
     untouched = files_under(lake_dir / "trusted/doses/ano=2023")

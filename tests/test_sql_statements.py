@@ -6,6 +6,7 @@ from tests.helpers import (
     AS_AT_SCALE,
     assert_only_equi_joins,
     assert_same_rows,
+    run_selected,
     settings,
     stated_result,
 )
@@ -26,10 +27,18 @@ WITH_ANOTHER_PATH_AT_SCALE = [
 ]
 
 
-def check(spark, data_dir, name):
+def run(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
+    return result, result.toArrow(), stated_result(data_dir, name)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    return run_selected(request, lambda name: run(spark, data_dir, name))
+
+
+def check(result, actual, expected):
     assert_only_equi_joins(result)
-    actual, expected = result.toArrow(), stated_result(data_dir, name)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert expected.num_rows > 0
@@ -37,11 +46,11 @@ def check(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    check(spark, data_dir, name)
+def test_query_matches_its_statement(runs, name):
+    check(*runs[name].result())
 
 
 @pytest.mark.parametrize("name", WITH_ANOTHER_PATH_AT_SCALE)
 def test_query_matches_without_broadcasts(spark, odd_dir, name):
     with settings(spark, AS_AT_SCALE):
-        check(spark, odd_dir, name)
+        check(*run(spark, odd_dir, name))

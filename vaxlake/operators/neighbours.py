@@ -10,7 +10,7 @@ from vaxlake.operators.joins import lookup_join, skew_join
 from vaxlake.operators.ordering import first_rows, with_row_numbers
 from vaxlake.workspace import materialize, on_all_cores
 
-GROUP_SIZE = 32
+GROUP_SIZE = 12
 
 # Each coordinate is scaled to an integer of this many bits to find its place on the curve.
 _CURVE_BITS = 42

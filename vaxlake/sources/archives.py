@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from typing import BinaryIO
 
@@ -79,37 +80,14 @@ def read_blocks(
     A file's CSV is the first member of a ZIP whose name ends in '.csv'. A file that is no ZIP is
     itself the CSV if its name, the first of `keys`, ends so. Every block has the `header` names.
 
-    Each file has exactly one block with `first_row_no` 1, which also lists a ZIP's `members`. If
-    nothing could be read, its `problem` is 'not_csv', 'no_csv', 'damaged' or 'no_header'.
+    Each file has exactly one block with `first_row_no` 1. If nothing could be read, its `problem`
+    is 'not_csv', 'no_csv', 'damaged' or 'no_header'. That block also lists a ZIP's `members`; later
+    ones leave the list empty, and it is null throughout for a file that is no ZIP.
+
     `row_limit` stops after that many records of each file. With `verify`, a member's checksum is
     tested before any record is given out, so that a damaged file yields none.
     """
-
-    def blocks(name: str, content: bytes | str) -> Iterator[tuple]:
-        with open_content(content) as stream:
-            archive = _open_archive(stream)
-            members = archive and [entry.orig_filename for entry in archive.infolist()]
-            try:
-                source, problem = _open_csv(name, stream, archive, verify)
-                batches = _record_batches(source, dialect, block_characters)
-                first = next(batches, None)
-            except _DAMAGED:
-                first, problem = None, "damaged"
-            if first is None:
-                yield members, problem or "no_header", None, 1, []
-                return
-            header, row_no = first.pop(0), 1
-            for records in chain([first], batches):
-                if row_limit is not None:
-                    records = records[: row_limit - row_no + 1]
-                if records:
-                    yield members if row_no == 1 else None, None, header, row_no, records
-                    row_no += len(records)
-                if row_limit is not None and row_no > row_limit:
-                    break
-            if row_no == 1:
-                yield members, None, header, 1, []
-
+    blocks = partial(_file_blocks, dialect, row_limit, verify, block_characters)
     schema = (
         "members array<string>, problem string, header string, first_row_no bigint,"
         " records array<string>"
@@ -177,6 +155,36 @@ def scan_csv(
     return select_columns(blocks, columns, keys, dialect).drop("record")
 
 
+def _file_blocks(
+    dialect: Dialect, limit: int | None, verify: bool, size: int, name: str, content: bytes | str
+) -> Iterator[tuple]:
+    with open_content(content) as stream:
+        archive = _open_archive(stream)
+        members = archive and [entry.orig_filename for entry in archive.infolist()]
+        try:
+            source, problem = _open_csv(name, stream, archive, verify)
+            batches = _record_batches(source, dialect, size)
+            first = next(batches, None)
+        except _DAMAGED:
+            first, problem = None, "damaged"
+        if first is None:
+            yield members, problem or "no_header", None, 1, []
+            return
+
+        header, count = first.pop(0), 0
+        for records in chain([first], batches):
+            if limit is not None:
+                records = records[: limit - count]
+            if records:
+                yield members, None, header, count + 1, records
+                count += len(records)
+                members = [] if archive else None
+            if count == limit:
+                break
+        if count == 0:
+            yield members, None, header, 1, []
+
+
 def _is_csv_name(name: str) -> bool:
     return name[-4:].lower() == ".csv"
 
