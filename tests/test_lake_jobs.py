@@ -22,7 +22,7 @@ from tests.helpers import (
 )
 from tests.odd_tables import FILES
 from vaxlake import layout, workspace
-from vaxlake.plans import coverage, file_loading, trusted_doses
+from vaxlake.plans import coverage, file_loading, population, trusted_doses
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources.csv_files import write_csv
 from vaxlake.sources.folders import Folder
@@ -203,6 +203,24 @@ def test_a_large_year_is_exported_in_several_files_with_headers(spark, tmp_path)
     assert sorted(ids) == list(range(100))
 
 
+def test_revised_estimates_replace_only_their_year(spark, lake, odd_dir):
+    def set_apart():
+        return lake.read(layout.POPULATION_QUARANTINE).select("ano", "code", "code_status")
+
+    inputs = Inputs(spark, odd_dir)
+    responses, register = inputs.population_responses, inputs.municipalities
+    before = population.build_trusted_population(lake, responses, register).collect()
+    of_2023 = [(2023, None, "missing")] * 2
+    assert_same_rows(
+        set_apart(), [(2021, "100002", "ambiguous"), (2021, None, "missing"), *of_2023]
+    )
+
+    labels_only = responses.where("response_id = 4").replace(2023, 2021, "ano")
+    after = population.build_trusted_population(lake, labels_only, register)
+    assert_same_rows(after, [row for row in before if row.ano != 2021])
+    assert_same_rows(set_apart(), of_2023)
+
+
 def test_loading_twice_adds_no_rows(spark, lake, odd_dir):
     files = Inputs(spark, odd_dir).files()
     files = files.where(files.url.isin(FILES + "usual.zip", FILES + "ragged.zip"))

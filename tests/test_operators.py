@@ -44,6 +44,14 @@ def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(rows, names, joi
     assert max(tasks.values()) < 0.45 * tasks.total()
 
 
+def test_a_lookup_spreads_even_exact_copies_of_a_row(spark, names):
+    copies = spark.range(0, 6400, numPartitions=64).selectExpr("if(id >= 0, 'hot', '') AS key")
+    with settings(spark, AS_AT_SCALE):
+        joined = joins.lookup_join(copies, names, ["key"], spread_by=["key"])
+        tasks = Counter(joined.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 6400 and max(tasks.values()) < 0.45 * 6400
+
+
 def test_only_sides_within_the_threshold_are_broadcast(spark, names):
     assert joins.fits_in_broadcast(names)
     assert not joins.fits_in_broadcast(spark.range(10**9))

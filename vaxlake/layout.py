@@ -93,6 +93,7 @@ TRUSTED_POPULATION = Table(
 POPULATION_QUARANTINE = Table(
     "trusted/population_quarantine",
     "response_id bigint, ano int, pos int, code string, value string, code_status string",
+    ("ano",),
 )
 
 # Coverage, published in full or kept current from deliveries.

@@ -36,7 +36,9 @@ def lookup_join(
     if fits_in_broadcast(register):
         return facts.join(F.broadcast(register), list(keys), how)
     copies = register.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _salted(facts, spread_by).join(copies, [*keys, _SALT], how).drop(_SALT)
+    # Any salt will do here, so the input partition can tell even exact copies of a row apart.
+    salted = _salted(facts, [*spread_by, F.spark_partition_id()])
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def skew_join(
@@ -85,5 +87,5 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"{', '.join(keys)} must be unique, but found {repeated.asDict()}")
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))

@@ -1,6 +1,7 @@
 """Land the yearly population estimates as CSV, and build the trusted table of inhabitants."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from vaxlake.ingestion.population import (
 from vaxlake.sources.archives import Dialect, scan_csv
 from vaxlake.sources.csv_files import write_csv_texts
 from vaxlake.sources.files import list_files
-from vaxlake.sources.lake import Lake
+from vaxlake.sources.lake import Lake, partition_names
 from vaxlake.sources.web import DEFAULT_YEAR, Web
-from vaxlake.workspace import cached
+from vaxlake.workspace import cached, run_concurrently
 
 LANDED_DIALECT = Dialect(separator=",", encoding="utf-8")
 
@@ -57,14 +58,18 @@ def build_trusted_population(
     code_field: str = "code",
     value_field: str = "value",
 ) -> DataFrame:
-    """Write and return inhabitants by municipality and year; quarantine unresolvable codes."""
+    """Write and return inhabitants by municipality and year; quarantine unresolvable codes.
+
+    As in the raw layer, only the years that have a good response are replaced.
+    """
     latest = latest_responses(check_responses(responses))
     records = estimate_records(latest, code_field, value_field)
+    years = partition_names(layout.TRUSTED_POPULATION, latest)
     with cached(resolve_estimates(records, municipalities)) as resolved:
-        lake.write_all(
-            {
-                layout.TRUSTED_POPULATION: trusted_estimates(resolved),
-                layout.POPULATION_QUARANTINE: resolved.where(F.col("mun_code").isNull()),
-            }
-        )
+        contents = {
+            layout.TRUSTED_POPULATION: trusted_estimates(resolved),
+            layout.POPULATION_QUARANTINE: resolved.where(F.col("mun_code").isNull()),
+        }
+        writes = [partial(lake.replace_partitions, *content, years) for content in contents.items()]
+        run_concurrently(lake.spark, writes)
     return lake.read(layout.TRUSTED_POPULATION)

@@ -103,6 +103,20 @@ class Lake:
         values = sorted(int(name.partition("=")[2]) for name in self.folder(table).names())
         return next((value for value in reversed(values) if self.has_partition(table, value)), 0)
 
+    def replace_partitions(self, table: Table, rows: DataFrame, names: set[str]) -> None:
+        """Replace the partitions with those `names` by `rows`, which are read twice.
+
+        A partition that gets no rows is emptied, where Spark alone would leave it as it was.
+        """
+        rows, folder = table.conform(rows), self.folder(table)
+        fill = partial(_write, rows, folder, table.partition_by, partitions="dynamic")
+        look = partial(partition_names, table, rows)
+        _, filled = run_concurrently(self.spark, [fill, look])
+        no_rows = rows.drop(*table.partition_by).limit(0)
+        run_concurrently(
+            self.spark, [partial(_write, no_rows, folder / name) for name in names - filled]
+        )
+
     def upsert(
         self, table: Table, key: list[str], removed: DataFrame, added: DataFrame, step: int
     ) -> None:
@@ -111,9 +125,9 @@ class Lake:
         `removed` needs the key and the partition columns. The new content of the partitions is
         staged before any is replaced, so after a stop the same call finishes the work from there.
         """
-        name = table.partition_name().alias("partition")
-        changed = removed.select(*key, name).unionByName(added.select(*key, name))
-        touched = _distinct_values(changed.select("partition"))
+        place = list(dict.fromkeys([*key, *table.partition_by]))
+        changed = removed.select(place).unionByName(added.select(place))
+        touched = partition_names(table, changed)
         if not touched:
             return
 
@@ -124,17 +138,15 @@ class Lake:
                 self._publish(table, attempts / attempt, touched)
                 return
 
-        kept = self.read(table).where(name.isin(touched)).join(changed, key, "left_anti")
+        stored = self.read(table).where(table.partition_name().isin(touched))
+        kept = stored.join(changed, key, "left_anti")
         with attempts.working_child(prefix + uuid.uuid4().hex, keep_on_failure=True) as staged:
             overwriting(table.conform(kept).unionByName(table.conform(added))).parquet(staged.uri)
             self._publish(table, staged, touched)
 
     def _publish(self, table: Table, staged: Folder, touched: set[str]) -> None:
         rows = self.spark.read.schema(table.schema).parquet(staged.uri)
-        folder = self.folder(table)
-        _write(rows, folder, table.partition_by, rebalance=True, partitions="dynamic")
-        for emptied in touched - _distinct_values(rows.select(table.partition_name())):
-            overwriting(rows.drop(*table.partition_by).limit(0)).parquet((folder / emptied).uri)
+        self.replace_partitions(table, rows, touched)
 
     def _partition(self, table: Table, value: int) -> Folder:
         return self.root / f"{table.location}/{table.partition_by[0]}={value:d}"
@@ -143,8 +155,8 @@ class Lake:
 def _write(
     rows: DataFrame,
     folder: Folder,
-    partition_by: tuple[str, ...],
-    rebalance: bool,
+    partition_by: tuple[str, ...] = (),
+    rebalance: bool = True,
     partitions: str = "static",
 ) -> None:
     if rebalance and partition_by:
@@ -152,5 +164,6 @@ def _write(
     overwriting(rows, partitions).partitionBy(*partition_by).parquet(folder.uri)
 
 
-def _distinct_values(partition_names: DataFrame) -> set[str]:
-    return {row[0] for row in partition_names.distinct().collect()}
+def partition_names(table: Table, rows: DataFrame) -> set[str]:
+    """The partitions of the table that `rows` belong in."""
+    return {row[0] for row in rows.select(table.partition_name()).distinct().collect()}
