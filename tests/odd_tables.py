@@ -154,7 +154,8 @@ def _catalogs():
         "object-list": (200, listing().replace("[]", "{}")),
         "no-body": (200, None),
     }
-    for file in ("plain.CSV", "leaflet.zip", "blank.zip", "bare.zip", "failed.zip", "damaged.zip"):
+    archives = ["leaflet", "blank", "bare", "failed", "damaged", "header-only", "cut-off"]
+    for file in ["plain.CSV", *(f"{name}.zip" for name in archives)]:
         answers[f"only-{file}"] = (200, only(file))
     return [
         {"dataset": name, "ano": 2024, "fetched_at": datetime.min, "status": status, "body": body}

@@ -99,7 +99,8 @@ def preview_archives(web: Web, picks: DataFrame, rows: int = PREVIEW_ROWS) -> Da
     picks = materialize(picks.select("dataset", "url"))
     urls = picks.select("url").dropna().distinct()
     files = web.files(urls).where(F.col("size").isNotNull()).join(urls, "url", "left_semi")
-    previews = read_blocks(files, row_limit=rows, verify=False)
+    opens_file, is_zip = F.col("first_row_no") == 1, F.col("members").isNotNull()
+    previews = read_blocks(files, row_limit=rows, verify=False).where(opens_file | is_zip)
 
     def entries(kind: str, row_no: Column, values: Column) -> Column:
         return F.transform(
@@ -117,11 +118,10 @@ def preview_archives(web: Web, picks: DataFrame, rows: int = PREVIEW_ROWS) -> Da
         values = F.transform("header", lambda _, pos: field_at(fields, pos))
         return entries("cell", F.col("first_row_no").cast("int") + index, values)
 
-    opens_file = F.col("first_row_no") == 1
     fatal = (
         F.when(F.col("url").isNull(), "no_resource")
         .when(F.col("records").isNull(), "download_failed")
-        .when(F.col("members").isNull() | (F.col("problem") == "damaged"), "not_zip")
+        .when(~is_zip | (F.col("problem") == "damaged"), "not_zip")
     )
     contents = F.concat(
         entries("member", F.lit(0), F.col("members")),

@@ -151,6 +151,7 @@ STREAMED_MOVES = Table(
     ("batch",),
 )
 STREAMED_COVERAGE = Table("refined/streamed/coverage", _COVERAGE, ("ano",))
+COVERAGE_STREAM_SETTINGS = Table("control/coverage_stream", "state_entries bigint")
 STREAMED_RESTATEMENTS = Table(
     "refined/streamed/coverage_restatements", f"batch bigint, {_RESTATEMENT}", ("batch",)
 )

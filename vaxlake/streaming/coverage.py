@@ -42,20 +42,16 @@ def start_coverage_updates(
 
     The first start creates the table without any doses, and thereby fixes its denominators.
     """
-    table = layout.STREAMED_COVERAGE
-    if not lake.folder(table).is_complete():
-        empty = denominators(targets, municipalities).withColumn("doses", F.lit(0))
-        lake.write(table, empty.withColumn("coverage", coverage_ratio()))
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
         net = arrived.groupBy("mun_code", "ano").agg(F.sum("doses").alias("doses"))
         lake.write_partition(layout.STREAMED_MOVES, batch, net)
         stored = lake.read_partition(layout.STREAMED_MOVES, batch)
-        restate(lake, table, layout.STREAMED_RESTATEMENTS, stored, batch)
+        restate(lake, layout.STREAMED_COVERAGE, layout.STREAMED_RESTATEMENTS, stored, batch)
 
-    # The doses due foretell the number of records, and they are the same at every start.
-    due = measured(lake.read(table)).agg(F.sum(F.col("population").cast("decimal(19,0)"))).first()
-    entries = max(_MIN_ENTRIES, int(due[0] or 0) // _DOSES_DUE_PER_ENTRY)
+    if not lake.folder(layout.COVERAGE_STREAM_SETTINGS).is_complete():
+        _set_up(lake, targets, municipalities)
+    entries = lake.read(layout.COVERAGE_STREAM_SETTINGS).first().state_entries
     moves = dose_moves(feed, municipalities, entries)
     return start_stream(lake, "coverage", moves, write_batch, interval)
 
@@ -75,11 +71,22 @@ def dose_moves(feed: DataFrame, municipalities: DataFrame, entries: int) -> Data
         F.when(counts, F.col("ano")).otherwise(0).alias("ano"),
         F.when(counts, F.col("doses")).otherwise(0).alias("doses"),
     )
-    return thin_out(versions, ["record_id"], "revision").groupBy("entry").applyInPandasWithState(
+    by_entry = thin_out(versions, ["record_id"], "revision").groupBy("entry")
+    return by_entry.applyInPandasWithState(
         _apply_versions, _MOVE, "versions binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
+def _set_up(lake: Lake, targets: DataFrame, municipalities: DataFrame) -> None:
+    """Write the table without doses, and size the state by the doses due, one record each."""
+    empty = denominators(targets, municipalities).withColumn("doses", F.lit(0))
+    lake.write(layout.STREAMED_COVERAGE, empty.withColumn("coverage", coverage_ratio()))
+    needed = F.ceil(F.sum(F.col("population") / _DOSES_DUE_PER_ENTRY))
+    entries = F.greatest(needed, F.lit(_MIN_ENTRIES)).alias("state_entries")
+    cells = measured(lake.read(layout.STREAMED_COVERAGE))
+    lake.write(layout.COVERAGE_STREAM_SETTINGS, cells.agg(entries))
+
+
 def _apply_versions(
     key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
