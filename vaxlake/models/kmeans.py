@@ -109,9 +109,8 @@ def _best_centres(training: DataFrame, k: int, seed: int) -> Centres:
 
     def fit(start: int) -> tuple[int, float, Centres]:
         # One seeding pass per cluster: far outliers can each use up a pass on their own.
-        model = KMeans(featuresCol="point", k=k, seed=seed + start, initSteps=k, maxIter=100).fit(
-            training
-        )
+        kmeans = KMeans(featuresCol="point", k=k, seed=seed + start, initSteps=k, maxIter=100)
+        model = kmeans.fit(training)
         empty = k - sum(size > 0 for size in model.summary.clusterSizes)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         return empty, model.summary.trainingCost, centres
