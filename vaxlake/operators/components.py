@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.operators.joins import skew_join
-from vaxlake.workspace import materialize
+from vaxlake.workspace import Store, materialize, scratch_tables
 
 MAX_PASSES = 60
 
@@ -30,16 +30,17 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
     whole component, or all edges of a node.
     """
     layers = []
-    for seed in range(max_passes):
-        stars = _collapse(edges.select("a", "b").hint("rebalance", "a"), seed)
-        # A node has at most one centre for each chunk of edges.
-        layer = materialize(stars.groupBy("node").agg(F.collect_set("centre").alias("centres")))
-        layers.append(layer.select("node", F.array_min("centres").alias("component")))
-        shared = layer.where(F.size("centres") > 1)
-        if shared.isEmpty():
-            return _expand(layers)
-        ties = shared.select(F.array_min("centres").alias("b"), "centres")
-        edges = ties.select(F.explode("centres").alias("a"), "b").where("a != b").distinct()
+    with scratch_tables(edges.sparkSession) as store:
+        for seed in range(max_passes):
+            stars = _collapse(edges.select("a", "b").hint("rebalance", "a"), seed)
+            # A node has at most one centre for each chunk of edges.
+            layer = store(stars.groupBy("node").agg(F.collect_set("centre").alias("centres")))
+            layers.append(layer.select("node", F.array_min("centres").alias("component")))
+            shared = layer.where(F.size("centres") > 1)
+            if shared.isEmpty():
+                return materialize(_expand(layers, store))
+            ties = shared.select(F.array_min("centres").alias("b"), "centres")
+            edges = ties.select(F.explode("centres").alias("a"), "b").where("a != b").distinct()
     raise NotConverged(f"components were still merging after {max_passes} passes")
 
 
@@ -64,13 +65,12 @@ def _stars(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "centre": nodes[centre]})
 
 
-def _expand(layers: list[DataFrame]) -> DataFrame:
+def _expand(layers: list[DataFrame], store: Store) -> DataFrame:
     """Carry the labels of the last, smallest graph back to the nodes of the first."""
     labels = layers[-1]
-    for layer in reversed(layers[:-1]):
-        merged = labels.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    for step, layer in enumerate(reversed(layers[:-1])):
+        known = store(labels) if step else labels
+        merged = known.select(F.col("node").alias("component"), F.col("component").alias("into"))
         relabelled = skew_join(layer, merged, ["component"], "left", spread_by=["node"])
-        labels = materialize(
-            relabelled.select("node", F.coalesce("into", "component").alias("component"))
-        )
+        labels = relabelled.select("node", F.coalesce("into", "component").alias("component"))
     return labels

@@ -19,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -44,10 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and pins anything that is not repeatable. Unlike a checkpoint, a table
     also tells the optimizer its true size and lets each reader skip the columns it doesn't need.
     """
-    spark = rows.sparkSession
-    location = scratch_folder(spark, "table").uri
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `materialize` whose tables are removed after the block."""
+    with shared_folder(spark).working_child(f"steps-{uuid.uuid4().hex}") as folder:
+        yield lambda rows: _stored(rows, folder / uuid.uuid4().hex)
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager
