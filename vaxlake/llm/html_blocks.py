@@ -13,9 +13,11 @@ from vaxlake.llm.arrays import split_words, text_bytes
 # Elements that don't end a block of text.
 INLINE_TAGS = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
-    rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+    rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr""".split()
+)
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not text that the page shows.
 UNSHOWN_TAGS = "script style title textarea noscript noframes iframe template svg".split()
 
@@ -23,12 +25,18 @@ UNSHOWN_TAGS = "script style title textarea noscript noframes iframe template sv
 MARKS = {
     "article": ("article", "article entry post story"),
     "main": ("main", "main content primary"),
-    "menu": ("nav menu", "nav navbar navigation menu breadcrumb crumb pagination pager toc skip toolbar"),
+    "menu": (
+        "nav menu", "nav navbar navigation menu breadcrumb crumb pagination pager toc skip toolbar"
+    ),
     "header": ("header", "header masthead topbar logo"),
     "footer": ("footer", "footer foot contentinfo copyright colophon legal"),
     "sidebar": ("aside", "sidebar side aside widget rail complementary"),
-    "notice": ("dialog", "notice cookie consent gdpr alert popup modal overlay dialog paywall disclaimer"),
-    "advert": ("", "ad advert advertisement advertising adsbygoogle banner promo sponsor sponsored"),
+    "notice": (
+        "dialog", "notice cookie consent gdpr alert popup modal overlay dialog paywall disclaimer"
+    ),
+    "advert": (
+        "", "ad advert advertisement advertising adsbygoogle banner promo sponsor sponsored"
+    ),
     "form": ("form fieldset", "form newsletter subscribe signup login search"),
     "control": ("button label select option legend", "btn button"),
     "comment": ("", "comment reply replies respond discussion feedback"),
@@ -58,7 +66,9 @@ _WORD_BITS = {
     for plural in ("", "s")
 }
 # A class such as `has-sidebar` or `tag-news` tells of other things than its own element.
-_QUALIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_](?!list|cloud|links)\S*", re.IGNORECASE)
+_QUALIFIER = re.compile(
+    r"\b(?:has|no|with|without|tag|category)[-_](?!list|cloud|links)\S*", re.IGNORECASE
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -146,8 +156,8 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     length = np.minimum(np.log1p(n_words) / 4, 1)
     ends_sentence = [text[-1] in ".!?。" for text in texts]
-    columns = marks.reshape(len(blocks), -1), bags / n_words[:, None], length, link_shares, ends_sentence
-    return np.column_stack(columns).astype(np.float32)
+    vectors = marks.reshape(len(blocks), -1), bags / n_words[:, None]
+    return np.column_stack([*vectors, length, link_shares, ends_sentence]).astype(np.float32)
 
 
 def _as_block(runs: Iterable[tuple[str, int, int]]) -> list[Block]:
@@ -161,7 +171,8 @@ def _as_block(runs: Iterable[tuple[str, int, int]]) -> list[Block]:
             path &= own_path
             size += len(text)
             in_links += len(text) if own_path & BIT["link"] else 0
-    return [Block(" ".join("".join(decoded).split()), path, nearest & path, in_links / size)] if size else []
+    shown = " ".join("".join(decoded).split())
+    return [Block(shown, path, nearest & path, in_links / size)] if shown else []
 
 
 def _depth_after_implied_ends(tag: str, stack: list[tuple]) -> int:

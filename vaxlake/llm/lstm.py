@@ -40,14 +40,20 @@ def scores(weights: Weights, features: np.ndarray, lengths: np.ndarray) -> np.nd
 def loss_gradients(
     weights: Weights, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray
 ) -> Weights:
-    """The gradients of the mean cross-entropy, by back-propagation through time."""
+    """The gradients of the cross-entropy, by back-propagation through time.
+
+    A row weighs one over the root of its sequence's length, so short sequences aren't drowned out.
+    """
     tapes: dict[str, list] = {way: [] for way in _DIRECTIONS}
     logits, joined = _forward(weights, features, lengths, tapes)
     width, state = weights["embed"].shape[1], len(weights["forward_state"])
-    d_logits = (_sigmoid(logits) - labels) / len(labels)
+    shares = np.repeat(lengths, lengths).astype(logits.dtype) ** -0.5
+    d_logits = (_sigmoid(logits) - labels) * shares / shares.sum()
     gradients = {"score": joined.T @ d_logits, "score_bias": d_logits.sum(keepdims=True)}
     embedded = joined[:, :width]
-    d_embedded, *d_states = np.split(np.outer(d_logits, weights["score"]), [width, width + state], 1)
+    d_embedded, *d_states = np.split(
+        np.outer(d_logits, weights["score"]), [width, width + state], 1
+    )
     for way, d_outputs in zip(_DIRECTIONS, d_states):
         d_gates, earlier = _unroll_back(tapes[way], d_outputs, weights[f"{way}_state"])
         gradients[f"{way}_input"] = embedded.T @ d_gates
@@ -62,7 +68,7 @@ def train(
     features: np.ndarray,
     lengths: np.ndarray,
     labels: np.ndarray,
-    epochs: int = 12,
+    epochs: int = 10,
     batch_size: int = 32,
     learning_rate: float = 0.02,
     seed: int = 0,
@@ -74,7 +80,9 @@ def train(
     starts, n_batches = offsets(lengths), -(-len(lengths) // batch_size)
     step = 0
     for _ in range(epochs):
-        batches = np.array_split(np.argsort(lengths * rng.uniform(0.7, 1.3, len(lengths))), n_batches)
+        batches = np.array_split(
+            np.argsort(lengths * rng.uniform(0.7, 1.3, len(lengths))), n_batches
+        )
         for chosen in rng.permutation(n_batches):
             batch = batches[chosen]
             rows = ranges(starts[batch], lengths[batch])
@@ -123,7 +131,9 @@ def _unroll(
     return outputs
 
 
-def _unroll_back(tape: list, d_outputs: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, ...]:
+def _unroll_back(
+    tape: list, d_outputs: np.ndarray, recurrent: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """For each row, the gradient of its gates' inputs and the hidden state that it started from."""
     size = len(recurrent)
     d_raw = np.zeros((len(d_outputs), 4 * size), d_outputs.dtype)

@@ -6,6 +6,7 @@ which belong to the article. So the same paragraph is kept on a page that has no
 dropped beside a marked-up article.
 """
 
+import io
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,6 +19,7 @@ from vaxlake.llm.arrays import slices
 from vaxlake.llm.columns import whole_text
 from vaxlake.llm.html_blocks import block_features, leaf_blocks
 from vaxlake.llm.page_layouts import LabelledPage, composed_pages
+from vaxlake.sources.tables import literal_table
 
 # Longer pages are extracted whole like any other, but are not drawn for training.
 MAX_SAMPLE_PAGE_BYTES = 2**17
@@ -27,7 +29,7 @@ def fit_block_labeller(
     pages: DataFrame,
     known_text: str | None = None,
     sample_pages: int = 200,
-    layouts: int = 1000,
+    layouts: int = 2000,
     seed: int = 0,
 ) -> lstm.Weights:
     """Train on at most `sample_pages` of the pages, drawn by the hash of their `html`.
@@ -41,14 +43,22 @@ def fit_block_labeller(
         (F.octet_length("html") <= MAX_SAMPLE_PAGE_BYTES) & F.col("known").isNotNull()
     )
     drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "html", "known"))
-    sample = [
-        (leaf_blocks(row.html), set(row.known.split("\n\n")))
-        for row in drawn.orderBy("draw").limit(sample_pages).toLocalIterator()
-    ]
-    examples = composed_pages([b.text for blocks, _ in sample for b in blocks], layouts, seed)
-    if known_text:
-        examples += [(blocks, [b.text in main for b in blocks]) for blocks, main in sample if blocks]
-    return _train(examples, seed)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        rows = sample.sort_by("draw").to_pylist()
+        parsed = [leaf_blocks(row["html"]) for row in rows]
+        examples = composed_pages([block.text for page in parsed for block in page], layouts, seed)
+        for page, row in zip(parsed, rows if known_text else []):
+            main = set(row["known"].split("\n\n"))
+            examples.append((page, [block.text in main for block in page]))
+        np.savez(packed := io.BytesIO(), **train_labeller(examples, seed))
+        return pa.table({"weights": [packed.getvalue()]})
+
+    # The sample is bounded, so one task fits it. The blank page gives that task work in any case.
+    blank = literal_table(pages.sparkSession, [("", "", 0)], "html string, known string, draw long")
+    sample = drawn.orderBy("draw").limit(sample_pages).union(blank)
+    fitted = sample.groupBy().applyInArrow(fit, "weights binary").first()
+    return dict(np.load(io.BytesIO(fitted.weights)))
 
 
 def extract_main_text(pages: DataFrame, labeller: lstm.Weights) -> DataFrame:
@@ -63,7 +73,8 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Weights) -> DataFrame:
     def main_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
             for part in slices(htmls):
-                markup = [page.decode(errors="replace") for page in htmls[part].cast(pa.large_binary()).to_pylist()]
+                encoded = htmls[part].cast(pa.large_binary()).to_pylist()
+                markup = [page.decode(errors="replace") for page in encoded]
                 yield pa.array(main_texts(markup, labeller), pa.string())
 
     return pages.withColumn("text", main_text(whole_text("html")))
@@ -77,7 +88,8 @@ def main_texts(htmls: Sequence[str], labeller: lstm.Weights) -> list[str]:
     return ["\n\n".join([block.text for block in page if next(verdicts)]) for page in pages]
 
 
-def _train(examples: Sequence[LabelledPage], seed: int) -> lstm.Weights:
-    pages, labels = zip(*examples)
-    lengths = np.array([len(page) for page in pages])
-    return lstm.train(block_features(pages), lengths, np.concatenate(labels, dtype=np.float32), seed=seed)
+def train_labeller(examples: Sequence[LabelledPage], seed: int = 0) -> lstm.Weights:
+    """Fit the network to pages whose blocks are labelled."""
+    pages, labels = zip(*((page, own) for page, own in examples if page))
+    lengths, truth = np.array([len(page) for page in pages]), np.concatenate(labels)
+    return lstm.train(block_features(pages), lengths, truth.astype(np.float32), seed=seed)

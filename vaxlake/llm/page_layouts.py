@@ -15,7 +15,12 @@ LabelledPage = tuple[list[Block], list[bool]]
 
 # Marks the article's blocks on their way through the parser; a character for private use.
 _IN_ARTICLE = "\ue000"
-_STYLES = {"semantic": 0.4, "named": 0.25, "mixed": 0.23, "bare": 0.12}
+_STYLES = {"semantic": 0.35, "named": 0.2, "mixed": 0.2, "bare": 0.25}
+_PASSAGES = {"p": 14, "h2": 2, "li": 1, "td": 1, "blockquote": 1, "figcaption": 1, "div": 2}
+_BODIES = ('<div class="entry-content">{}</div>', '<div class="content">{}</div>')
+_TITLES = ("<header>{}</header>", '<div class="post-header">{}</div>')
+_LINKS = ("<li><a>{}</a></li>", "<a>{}</a> | ", "<div><a>{}</a></div>", "<td><a>{}</a></td>")
+_SHELLS = ("article", 'article class="{}"', 'div class="content"', 'div class="{}-content"', "li")
 _FALLBACK_WORDS = "some plain words to fill a page with when the crawl has none".split()
 
 
@@ -34,6 +39,7 @@ def composed_pages(texts: Sequence[str], count: int, seed: int = 0) -> list[Labe
 class _Layout:
     def __init__(self, rng: random.Random, words: Sequence[str], style: str):
         self._rng, self._words, self._style = rng, words, style
+        self._busy = rng.choice([0, 0.5, 1, 1, 1.3])
 
     def page(self) -> str:
         before = self._clutter(["notice", "header", "menu", "advert", "form", "sidebar"], 0.4)
@@ -46,32 +52,43 @@ class _Layout:
         else:
             article = self._part("article", self._article())
             if self._chance(0.5):
-                article, beside = self._part("main", self._clutter(["menu"], 0.2) + article + beside), ""
+                crumbs = self._clutter(["menu"], 0.2)
+                article, beside = self._part("main", crumbs + article + beside), ""
             middle = self._stray() + article + beside + self._stray()
-        body = before + middle + after if self._chance(0.9) else middle
-        return self._maybe("<div>{}</div>", body, 0.4)
+        body = self._maybe("<div>{}</div>", before + middle + after, 0.4)
+        return self._maybe(
+            "<table><tr><td>{}</table>", body, 0.2 if self._style == "bare" else 0.02
+        )
 
     def _article(self, marked: bool = True) -> str:
-        title = f"<h1>{self._text(1, 14, True)}</h1>" if self._chance(0.85) else ""
-        count = self._rng.randint(40, 120) if self._chance(0.03) else self._rng.randint(1, 9)
+        has_title = self._chance(0.8 if marked else 0.6)
+        title = f"<h1>{self._text(1, 14, True)}</h1>" if has_title else ""
+        count = self._rng.randint(1, self._rng.choices([2, 9, 100], [30, 67, 3])[0])
         inserts = ["advert", "related", "sidebar", "form", "notice", "menu", "hidden", "control"]
         insert_chance = 0.02 if self._style != "bare" else 0
-        body = "".join(self._passage(marked) + self._clutter(inserts, insert_chance) for _ in range(count))
+        body = "".join(
+            self._passage(marked) + self._clutter(inserts, insert_chance) for _ in range(count)
+        )
         if not marked:
             return title + body
         if self._chance(0.25):
-            body = self._rng.choice(['<div class="entry-content">{}</div>', '<div class="content">{}</div>']).format(body)
+            body = self._rng.choice(_BODIES).format(body)
         if self._chance(0.3):
-            title = self._rng.choice(["<header>{}</header>", '<div class="post-header">{}</div>']).format(title)
-        return title + self._maybe("<section>{}</section>", body, 0.2) + self._clutter(["footer", "related", "comment"], 0.15)
+            title = self._rng.choice(_TITLES).format(title)
+        body = self._maybe("<section>{}</section>", body, 0.2)
+        return title + body + self._clutter(["footer", "related", "comment"], 0.15)
 
     def _passage(self, marked: bool) -> str:
         """Where the markup names the article, even single words and whole links belong to it."""
-        kind = self._rng.choices(["p", "h2", "li", "td", "blockquote", "figcaption", "div"], [14, 2, 1, 1, 1, 1, 2])[0]
+        kind = self._rng.choices(list(_PASSAGES), list(_PASSAGES.values()))[0]
         if kind in ("li", "td"):
-            items = self._repeat(1, 5, lambda: f"<{kind}>{self._text(1 if marked else 4, 20, True)}</{kind}>")
+            items = self._repeat(
+                1, 5, lambda: f"<{kind}>{self._text(1 if marked else 4, 20, True)}</{kind}>"
+            )
             return f"<ul>{items}</ul>" if kind == "li" else f"<table><tr>{items}</tr></table>"
-        short = kind in ("h2", "figcaption") or self._chance(0.3 if marked else 0.15 * (kind == "p"))
+        short = kind in ("h2", "figcaption") or self._chance(
+            0.3 if marked else 0.15 * (kind == "p")
+        )
         text = self._text(1, 9, True) if short else self._text(10, 70, True)
         if marked and self._chance(0.05):
             text = f"<a>{text}</a>"
@@ -80,9 +97,10 @@ class _Layout:
         return f"{text}<hr>" if kind == "div" and self._chance(0.3) else f"<{kind}>{text}</{kind}>"
 
     def _clutter(self, purposes: Sequence[str], chance: float) -> str:
-        chosen = [purpose for purpose in purposes if self._chance(chance)]
+        chosen = [purpose for purpose in purposes if self._chance(chance * self._busy)]
         if self._style == "bare":
-            return "".join(f"<div>{self._links() + self._stray()}</div>" for _ in chosen[:2])
+            box = self._rng.choice(["<div>{}</div>", "<center>{}</center>"])
+            return "".join(box.format(self._links() + self._stray()) for _ in chosen[:2])
         self._rng.shuffle(chosen)
         return "".join(self._part(purpose, self._filling(purpose)) for purpose in chosen)
 
@@ -94,8 +112,10 @@ class _Layout:
         heading = f"<h3>{self._text(1, 6)}</h3>" if self._chance(0.4) else ""
         if purpose in ("comment", "sidebar", "related", "advert") and self._chance(0.5):
             # These often look like small articles themselves.
-            shell = self._rng.choice(["article", f'article class="{purpose}"', 'div class="content"', f'div class="{purpose}-content"', "li"])
-            return heading + self._repeat(1, 4, lambda: f"<{shell}>{self._prose()}</{shell.split()[0]}>")
+            shell = self._rng.choice(_SHELLS).format(purpose)
+            return heading + self._repeat(
+                1, 4, lambda: f"<{shell}>{self._prose()}</{shell.split()[0]}>"
+            )
         extra = f"<label>{self._text(1, 4)}</label>" if purpose == "form" else self._links()
         body = heading + self._prose() + (extra if self._chance(0.4) else "")
         return self._maybe(f'<div class="{purpose}-content">{{}}</div>', body, 0.15)
@@ -105,7 +125,7 @@ class _Layout:
         return self._repeat(1, 2, lambda: f"<{tag}>{self._text(1, 70)}</{tag}>")
 
     def _links(self) -> str:
-        form = self._rng.choice(["<li><a>{}</a></li>", "<a>{}</a> | ", "<div><a>{}</a></div>", "<td><a>{}</a></td>"])
+        form = self._rng.choice(_LINKS)
         longest = self._rng.choice([1, 3, 9])
         return self._repeat(1, 6, lambda: form.format(self._text(1, longest)))
 
@@ -121,7 +141,9 @@ class _Layout:
         tags, names = (options.split() for options in MARKS[purpose])
         if tags and self._chance({"semantic": 1, "mixed": 0.5}.get(self._style, 0)):
             return f"<{tags[0]}>{inside}</{tags[0]}>"
-        prefix = self._rng.choices(["", "main-", "post-" * (purpose not in ("header", "main"))], [8, 1, 1])[0]
+        prefix = self._rng.choices(
+            ["", "main-", "post-" * (purpose not in ("header", "main"))], [8, 1, 1]
+        )[0]
         return f'<div class="{prefix}{self._rng.choice(names)}">{inside}</div>'
 
     def _text(self, fewest: int, most: int, in_article: bool = False) -> str:
