@@ -33,11 +33,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the `benchmark` table."""
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
-    return _same_columns(docs, lambda rows: flag_contamination(rows, benchmark).where("NOT contaminated"))
+    return _same_columns(
+        docs, lambda rows: flag_contamination(rows, benchmark).where("NOT contaminated")
+    )
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, from not at all to twice, under its own id."""
+    """Give each document as often as the mix takes it, up to twice, under its own id."""
 
     def mixed(rows: DataFrame) -> DataFrame:
         return repeat_copies(

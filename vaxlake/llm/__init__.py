@@ -1,6 +1,6 @@
 """Prepare text corpora for language-model training: filter, de-duplicate, mix, shard and encode.
 
-Documents are rows with a `doc_id` (bigint) and a `text`; some operators also read a `source`. A null
-text counts as an empty one throughout. Each operator's docstring says what it does with other
+Documents are rows with a `doc_id` (bigint) and a `text`; some operators also read a `source`. A
+null text counts as an empty one throughout. Each operator's docstring says what it does with other
 nulls, repeated rows and further columns.
 """

@@ -50,7 +50,9 @@ def offsets_of(lengths: Column) -> Column:
 
     def cut(values: Column) -> Column:
         count = F.ceil(F.size(values) / _SCAN_BLOCK).cast("int")
-        return F.transform(indices(count), lambda i: F.slice(values, i * _SCAN_BLOCK + 1, _SCAN_BLOCK))
+        return F.transform(
+            indices(count), lambda i: F.slice(values, i * _SCAN_BLOCK + 1, _SCAN_BLOCK)
+        )
 
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))

@@ -66,7 +66,9 @@ def with_corpus_counts(
         fingerprints, edges = _unpacked(bucket["fingerprints"])
         _, same = np.unique(fingerprints, return_inverse=True)
         totals = np.minimum(np.bincount(same, _unpacked(bucket["counts"])[0]), 2**32 - 1)
-        return bucket.select(["block", "bucket"]).append_column("totals", _packed(totals[same], edges))
+        return bucket.select(["block", "bucket"]).append_column(
+            "totals", _packed(totals[same], edges)
+        )
 
     def deliver(block: pa.Table, replies: pa.Table) -> pa.Table:
         return finish(block, _unpacked(replies.sort_by("bucket")["totals"])[0])
@@ -74,8 +76,12 @@ def with_corpus_counts(
     number = F.pmod(F.xxhash64(*deal_by), F.lit(n_blocks)).cast("int")
     # Both passes over the blocks read the same shuffle.
     blocks = rows.withColumn("block", number).groupBy("block")
-    questions = blocks.applyInArrow(ask, "block int, bucket int, fingerprints binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "block int, bucket int, totals binary")
+    questions = blocks.applyInArrow(
+        ask, "block int, bucket int, fingerprints binary, counts binary"
+    )
+    answers = questions.groupBy("bucket").applyInArrow(
+        answer, "block int, bucket int, totals binary"
+    )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(deliver, schema)
 
 

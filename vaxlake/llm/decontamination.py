@@ -90,7 +90,9 @@ def flag_contamination(
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
     searches = [_leaks_of(items.where(part_of == part), matching) for part in range(n_parts)]
     flagged = docs.withColumn("leaks", searches[0]) if n_parts == 1 else _combined(docs, searches)
-    return flagged.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+    return flagged.withColumns(
+        {"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0}
+    )
 
 
 def _combined(docs: DataFrame, searches: list[Column]) -> DataFrame:
@@ -127,7 +129,8 @@ class Shingles(NamedTuple):
     def bag(self, start: int, end: int) -> Counter:
         """The total weight of each distinct shingle of a window."""
         bag: Counter = Counter()
-        for shingle, weight in zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()):
+        window = slice(start, end)
+        for shingle, weight in zip(self.hashes[window].tolist(), self.weights[window].tolist()):
             bag[shingle] = bag.get(shingle, 0) + weight
         return bag
 

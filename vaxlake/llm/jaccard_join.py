@@ -38,7 +38,9 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` and the `digest` of its text.
 
     `component_id` is the smallest id reachable through links of similarity `threshold` or more.
@@ -53,7 +55,9 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
     return _classified(docs, shingle_words, threshold).drop("label")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep one row of each class of `similarity_classes`, with all its columns.
 
     That is the row with the smallest id, null last, and then the smallest digest; of rows equal in
@@ -154,9 +158,12 @@ def _is_similar(overlap: Column, size: Column, other_size: Column, bound: Fracti
 
 
 def _pairs_with_centres(entries: DataFrame, bound: Fraction) -> DataFrame:
-    """Pair each text `b` with the centres `a` of its shingles: the texts that have them earliest."""
+    """Pair each text `b` with the centres `a` of its shingles, which have them earliest."""
     centred = with_group_aggregates(
-        entries.withColumnRenamed("entry", "y"), ["shingle"], F.min("y").alias("x"), spread_by=["y.digest"]
+        entries.withColumnRenamed("entry", "y"),
+        ["shingle"],
+        F.min("y").alias("x"),
+        spread_by=["y.digest"],
     )
     pairs = centred.where(_may_link(bound)).select(
         F.col("x.digest").alias("a"), F.col("y.digest").alias("b")
@@ -192,7 +199,9 @@ def _pairs_across_labels(entries: DataFrame, bound: Fraction, store: Store) -> D
         F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"),
         F.col("entry").alias("x"),
     )
-    tiles = contested.select("shingle", own_tile.alias("tile"), "main_label", F.col("entry").alias("y"))
+    tiles = contested.select(
+        "shingle", own_tile.alias("tile"), "main_label", F.col("entry").alias("y")
+    )
     once = (F.col("y.label") == F.col("main_label")) | (F.col("x.label") < F.col("y.label"))
     passed = probes.join(tiles, ["shingle", "tile"]).where(once & _may_link(bound))
     ends = F.struct("x.digest", "x.label"), F.struct("y.digest", "y.label")
@@ -208,7 +217,10 @@ def _pairs_across_labels(entries: DataFrame, bound: Fraction, store: Store) -> D
 def _verified(pairs: DataFrame, sets: DataFrame, bound: Fraction, carry=()) -> DataFrame:
     """The pairs whose sets are similar enough, with their `jaccard`."""
     salted = pairs.withColumns(
-        {f"{end}_salt": F.pmod(F.xxhash64(other), F.lit(_SET_COPIES)) for end, other in ("ab", "ba")}
+        {
+            f"{end}_salt": F.pmod(F.xxhash64(other), F.lit(_SET_COPIES))
+            for end, other in ("ab", "ba")
+        }
     )
     joined = salted
     for end in "ab":

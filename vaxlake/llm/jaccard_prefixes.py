@@ -81,7 +81,9 @@ def rare_first_sets(
         return pa.table(columns | _prefixes(sets, totals, threshold))
 
     rows = texts.unionByName(chosen, allowMissingColumns=True)
-    return with_corpus_counts(rows, ["doc_id", "digest"], count_blocks(texts), tally, finish, _SCHEMA)
+    return with_corpus_counts(
+        rows, ["doc_id", "digest"], count_blocks(texts), tally, finish, _SCHEMA
+    )
 
 
 def _prefixes(sets: ShingleSets, totals: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:

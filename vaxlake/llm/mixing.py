@@ -155,7 +155,7 @@ def _dual_terms(
 
 
 def _with_cutoffs(sized: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame:
-    """Add each source's `cutoff`: the last priority that is rounded up to come nearest the target."""
+    """Add each source's `cutoff`: the last priority to round up to come nearest the target."""
     tilts = F.broadcast(plan.select(F.col("source").alias("name"), "tilt"))
     rate = _rate(F.col("tilt"), max_copies)
     undecided = (

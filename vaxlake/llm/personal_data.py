@@ -26,7 +26,9 @@ def digits_of(value: Column) -> Column:
 
 
 def _is_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])$"))
+    return F.forall(
+        F.split(value, r"\."), lambda part: part.rlike("^0*(1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])$")
+    )
 
 
 def _is_card(value: Column) -> Column:
@@ -92,10 +94,14 @@ def match_spans(text: Column, pattern: str) -> Column:
         return F.transform(offsets_of(advances), span)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return let(matches, lambda values: let(F.split(text, pattern), lambda gaps: place(values, gaps)))
+    return let(
+        matches, lambda values: let(F.split(text, pattern), lambda gaps: place(values, gaps))
+    )
 
 
-def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_slicer(
+    text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]
+) -> Column:
     """`body(cut)`, where `cut(start, end)` is that part of the text at the cost of its own length.
 
     Spark's `substring` walks UTF-8 from its beginning, which is quadratic over many spans.
@@ -117,7 +123,8 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
     def rebuild(cut: Callable, ends: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:
-            return F.when(ends[i] <= span["start"], F.concat(cut(ends[i], span["start"]), span["replacement"]))
+            gap = cut(ends[i], span["start"])
+            return F.when(ends[i] <= span["start"], F.concat(gap, span["replacement"]))
 
         rest = cut(F.element_at(ends, -1), F.length(text))
         return F.concat(F.concat_ws("", F.transform(spans, piece)), rest)

@@ -56,7 +56,9 @@ def assess_quality(
     A null or empty text has no words and fails. Null hosts count as one host. Repeated rows each
     count and are each returned; ids are only carried. An empty table gives no rows.
     """
-    measures, domain, rate, row = (spare_name(docs, s) for s in ("measures", "domain", "rate", "row"))
+    measures, domain, rate, row = (
+        spare_name(docs, s) for s in ("measures", "domain", "rate", "row")
+    )
     carried = [column_named(name) for name in (docs.columns if carry is None else carry)]
     measured = keep(
         docs.select(
@@ -67,7 +69,9 @@ def assess_quality(
         )
     )
     failed = rules.failed(F.col(measures))
-    hosts = host_failure_rates(measured.select(F.col(domain).alias("domain"), failed.alias("failed")))
+    hosts = host_failure_rates(
+        measured.select(F.col(domain).alias("domain"), failed.alias("failed"))
+    )
     verdicts = hosts.select(F.col("domain").alias(domain), F.col("failure_rate").alias(rate))
     results = {
         **{name: F.col(measures)[name] for name in MEASURES},
@@ -174,5 +178,7 @@ def _not_alone(entries: Column, key) -> Column:
 
 
 def _covered_words(starts: Column) -> Column:
-    added = F.transform(starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    added = F.transform(
+        starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+    )
     return F.aggregate(added, F.lit(0), lambda total, words: total + words)

@@ -95,21 +95,27 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that recur."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), min_words=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     mixed = mix_sources(read_corpus_table(spark, data_dir), mix_weights, MIX_BUDGET, MIX_MAX_COPIES)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +128,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, and which ones where."""
     docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
     n_items = F.size("leaks").cast("long").alias("n_leaked_items")
-    return flag_contamination(docs, benchmark).select("doc_id", "contaminated", n_items, F.to_json("leaks").alias("leaks"))
+    flagged = flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", n_items, F.to_json("leaks").alias("leaks"))

@@ -5,9 +5,10 @@ a protected entity c, which holds IC(c) = -log p(c) of information. A term t dis
 PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that. The probabilities are shares of all documents, and
 p(c, t) counts those in which the term stands near the entity.
 
-A term that discloses too large a share of an entity is cut to its first letters, if those are common
-enough to be safe, and is removed otherwise. That happens throughout each document that mentions the
-entity; documents without personal data are never changed. Only built-in Spark functions are used.
+A term that discloses too large a share of an entity is cut to its first letters, if those are
+common enough to be safe, and is removed otherwise. That happens throughout each document that
+mentions the entity; documents without personal data are never changed. Only built-in Spark
+functions are used.
 """
 
 from dataclasses import dataclass
@@ -64,7 +65,9 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     scanned = texts.withColumn("found", evaluated_once(personal_spans(F.col("text"))))
-    flagged = keep(scanned.where(F.size("found") > 0).withColumn("digest", text_digest(F.col("text"))))
+    flagged = keep(
+        scanned.where(F.size("found") > 0).withColumn("digest", text_digest(F.col("text")))
+    )
     with steps(docs.sparkSession) as store:
         mentions = store(_mentions(flagged, disclosure.context_chars))
         revealing = store(revealing_terms(texts, mentions, disclosure, store))
@@ -93,7 +96,9 @@ def revealing_terms(
     )
     counted = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     # A stem is in at least as many documents as its most common term, which errs towards removal.
-    stemmed = store(counted.select("term", _stem(disclosure).alias("stem"), F.col("count").alias("n_term")))
+    stemmed = store(
+        counted.select("term", _stem(disclosure).alias("stem"), F.col("count").alias("n_term"))
+    )
     stems = stemmed.groupBy("stem").agg(F.max("n_term").alias("n_stem"))
     candidates = store(stemmed.join(pairs.select("term").distinct(), "term", "left_semi"))
     terms = store(skew_join(candidates, stems, ["stem"], spread_by=["term"]))
@@ -107,7 +112,12 @@ def revealing_terms(
     return (
         skew_join(scored, entities, ["entity"], spread_by=["term"])
         .where(is_unsafe(F.col("n_both"), F.col("n_term")))
-        .select("entity", "term", "stem", (~is_unsafe(F.col("n_entity"), F.col("n_stem"))).alias("stem_is_safe"))
+        .select(
+            "entity",
+            "term",
+            "stem",
+            (~is_unsafe(F.col("n_entity"), F.col("n_stem"))).alias("stem_is_safe"),
+        )
     )
 
 
@@ -120,7 +130,7 @@ def _stem(disclosure: Disclosure) -> Column:
 
 
 def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
-    """Each span's `entity`, its text and document, the whole `terms` near it and their `wording`."""
+    """Each span's `entity`, text and document, the whole `terms` near it and their `wording`."""
 
     def surroundings(cut) -> Column:
         def mention(span: Column) -> Column:
@@ -136,7 +146,9 @@ def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
         return F.transform("found", mention)
 
     padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    near = F.concat_ws(" ", F.regexp_replace("before", f"^{TERM}", ""), F.regexp_replace("after", rf"{TERM}\z", ""))
+    near = F.concat_ws(
+        " ", F.regexp_replace("before", f"^{TERM}", ""), F.regexp_replace("after", rf"{TERM}\z", "")
+    )
     return (
         flagged.withColumn("document", F.monotonically_increasing_id())
         .select("digest", "document", F.inline(with_slicer(padded, surroundings)))
@@ -145,12 +157,20 @@ def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _edits_by_text(flagged: DataFrame, mentions: DataFrame, revealing: DataFrame, store: Store) -> DataFrame:
+def _edits_by_text(
+    flagged: DataFrame, mentions: DataFrame, revealing: DataFrame, store: Store
+) -> DataFrame:
     """For each `digest` with any, the map of its terms that reveal its entities to replacements."""
     at_risk = mentions.select("digest", "entity").distinct()
-    at_risk = store(skew_join(at_risk, revealing.select("entity").distinct(), ["entity"], spread_by=["digest"]))
-    chosen = skew_join(flagged, at_risk.select("digest").distinct(), ["digest"], spread_by=["doc_id"])
-    terms = store(chosen.select("digest", F.explode(_terms(F.col("text"))).alias("term")).distinct())
+    at_risk = store(
+        skew_join(at_risk, revealing.select("entity").distinct(), ["entity"], spread_by=["digest"])
+    )
+    chosen = skew_join(
+        flagged, at_risk.select("digest").distinct(), ["digest"], spread_by=["doc_id"]
+    )
+    terms = store(
+        chosen.select("digest", F.explode(_terms(F.col("text"))).alias("term")).distinct()
+    )
     replacement = F.when(F.col("stem_is_safe"), F.concat("stem", F.lit("*"))).otherwise(REMOVED)
     return (
         skew_join(terms, revealing, ["term"], spread_by=["digest"])

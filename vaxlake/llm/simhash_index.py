@@ -33,7 +33,8 @@ def window_fingerprints(
     low = np.searchsorted(covered, starts)
     high = low + ends - starts
     total = offsets(weights[covered])
-    majority = votes[high] - votes[low] > ((total[high] - total[low]) // 2).astype(np.int32)[:, None]
+    half = ((total[high] - total[low]) // 2).astype(np.int32)
+    majority = votes[high] - votes[low] > half[:, None]
     return np.packbits(majority, axis=1).view(np.uint64).ravel()
 
 

@@ -53,7 +53,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield pa.array(before[bounds[1:]] - before[bounds[:-1]])
 
     text = whole_text()
-    return docs.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": n_tokens(text)})
+    return docs.withColumns(
+        {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": n_tokens(text)}
+    )
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:

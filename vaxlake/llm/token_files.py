@@ -99,7 +99,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, location: str) -> DataFrame:
-    """Each `file` of an encoded corpus, its range of documents, and the ids before it as `start`."""
+    """Each `file` of an encoded corpus, its documents, and the ids before it as `start`."""
     return spark.read.schema(f"{_FILE_COLUMNS}, start long").parquet(f"{location}/{_MANIFEST}")
 
 
