@@ -18,6 +18,7 @@ from vaxlake.llm.page_layouts import composed_pages
 
 PAGE = pa.schema({"page_id": pa.int64(), "html": pa.string(), "text": pa.string()})
 
+SCRAPS = [*"<>/=\"' &;#!-x\x00\xa0", "<p>", "</p>", "<a ", "<script>", "&#0", "&#1;"]
 ARTICLE = ["A Title Here", prose(1, 40) + ".", "Short.", "Next part", prose(2, 70) + "."]
 BODY = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p>".format(*ARTICLE)
 OTHER = prose(3, 35) + "."
@@ -66,7 +67,7 @@ def test_unclosed_elements_do_not_mark_what_follows():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &;#!-x\x00\xa0", "<p>", "</p>", "<a ", "<script>", "&#0", "&#1;"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks_with_finite_features(parts):
     blocks = leaf_blocks("".join(parts))
     assert all(block.text and block.text == block.text.strip() for block in blocks)
@@ -139,7 +140,8 @@ def test_odd_and_very_long_pages(spark, labeller):
 
 def test_known_texts_teach_a_sites_own_habits(spark):
     def page(i):
-        return i, f"<aside><blockquote>{prose(i, 30)}</blockquote></aside><nav>{LINKS}</nav>", prose(i, 30)
+        text = prose(i, 30)
+        return i, f"<aside><blockquote>{text}</blockquote></aside><nav>{LINKS}</nav>", text
 
     taught = fit_block_labeller(frame(spark, map(page, range(100)), PAGE), "text", layouts=100)
     assert main_texts([page(500)[1]], taught) == [prose(500, 30)]
