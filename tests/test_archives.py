@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import AS_AT_SCALE, assert_same_rows, settings, zipped
+from vaxlake.ingestion.inspection import read_headers
 from vaxlake.sources.archives import read_blocks, scan_csv, split_records
 from vaxlake.sources.files import CHUNK_BYTES
 from vaxlake.sources.tables import literal_table
@@ -78,3 +79,28 @@ def test_no_damage_to_an_archive_fails_the_scan(spark, tmp_path):
     from_payloads = scan_csv(files.drop("path"), ["n"]).collect()
     assert {(row.row_no, row.n) for row in from_payloads} == {(1, "1"), (2, "2")}
     assert_same_rows(scan_csv(files.drop("payload"), ["n"]), from_payloads)
+
+
+def with_late_damage(n_bytes):
+    """Archives of one text: with a wrong checksum, and with garbage in the compressed stream."""
+    text = "n\n" + "".join(f"{n:07d}\n" for n in range(n_bytes // 8)) + "last\n"
+    deflated = zipped({"a.csv": text})
+    end = deflated.rindex(b"PK\x01\x02")
+    return {
+        f"checksum {n_bytes}": zipped(
+            {"a.csv": text}, zipfile.ZIP_STORED
+        ).replace(b"last", b"lost"),
+        f"stream {n_bytes}": deflated[: end - 40] + b"\xff" * 40 + deflated[end:],
+    }
+
+
+def test_late_damage_changes_no_preview_or_header_at_any_size(spark):
+    archives = with_late_damage(2**10) | with_late_damage(2**20) | with_late_damage(2**23)
+    files = payloads(spark, **archives)
+    previews = read_blocks(files, row_limit=5, verify=False).select("problem", "header", "records")
+    assert_same_rows(previews, [(None, ["n"], [f"{n:07d}" for n in range(5)])] * 6)
+    assert_same_rows(read_headers(files).select("header"), [(["n"],)] * 6)
+    assert_same_rows(read_blocks(files).select("problem"), [("damaged",)] * 6)
+    # Unverified and to the end, the records before the damage come out and nothing fails.
+    counts = scan_csv(files, ["n"], verify=False).groupBy("url").count().collect()
+    assert len(counts) == 6 and all(count > 50 for _, count in counts)

@@ -28,8 +28,12 @@ def find_copies(files: DataFrame) -> DataFrame:
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """The `header` names of every file with a readable CSV. An empty name is null."""
-    return read_blocks(files, row_limit=0).where(F.col("problem").isNull()).select("url", "header")
+    """The `header` names of every file with a readable CSV. An empty name is null.
+
+    Only the start of a member is unpacked, so damage further on goes unnoticed here.
+    """
+    openings = read_blocks(files, row_limit=0, verify=False)
+    return openings.where(F.col("problem").isNull()).select("url", "header")
 
 
 def header_layouts(headers: DataFrame) -> DataFrame:
@@ -95,6 +99,7 @@ def preview_archives(web: Web, picks: DataFrame, rows: int = PREVIEW_ROWS) -> Da
     """Show the archive at each dataset's `url` as rows of `kind`, `row_no`, `pos` and `value`.
 
     The kinds are 'member', 'column' and 'cell', and 'error' for an archive that can't be shown.
+    Only what is shown is unpacked, and no checksum is tested.
     """
     picks = materialize(picks.select("dataset", "url"))
     urls = picks.select("url").dropna().distinct()

@@ -5,16 +5,18 @@ cuts the text into blocks of whole records. The blocks are then shuffled, and sp
 and typing the fields, which is most of the work, runs as Spark expressions on all cores.
 """
 
-import io
+import codecs
+import copy
 import lzma
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -28,6 +30,9 @@ from vaxlake.sources.files import CHUNK_BYTES, content_column, open_content, spr
 
 BLOCK_CHARACTERS = 2**19
 
+# Text is inflated in steps of this size, so a header or a preview costs little more than itself.
+_STEP_BYTES = 2**14
+
 # What the standard library raises for a damaged, encrypted or unsupported archive. Storage errors
 # are not among them: those fail the task, and Spark tries it again.
 _DAMAGED = (
@@ -41,6 +46,10 @@ _DAMAGED = (
 )
 
 
+class _DamagedMember(Exception):
+    """A member can't be unpacked any further."""
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How a CSV is written. The defaults are those of the published dose files."""
@@ -59,9 +68,9 @@ def list_members(files: DataFrame, key: str = "url") -> DataFrame:
     def entries(content: bytes | str) -> Iterator[tuple]:
         with open_content(content) as stream:
             if archive := _open_archive(stream):
-                chosen = _first_csv(archive)
+                chosen = dict(islice(_csv_members(archive), 1))
                 for position, entry in enumerate(archive.infolist()):
-                    yield position, entry.orig_filename, entry.file_size, entry is chosen
+                    yield position, entry.orig_filename, entry.file_size, position in chosen
 
     schema = "member_pos int, member string, size bigint, is_first_csv boolean"
     return expand_rows(spread(files, key), entries, [content_column(files)], [key], schema)
@@ -73,33 +82,45 @@ def read_blocks(
     dialect: Dialect = Dialect(),
     row_limit: int | None = None,
     verify: bool = True,
+    all_members: bool = False,
     block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
     """Cut each file's CSV into blocks of unsplit `records`, numbered from `first_row_no`.
 
-    A file's CSV is the first member of a ZIP whose name ends in '.csv'. A file that is no ZIP is
-    itself the CSV if its name, the first of `keys`, ends so. Every block has the `header` names.
+    A file's CSV is the first `member` of a ZIP whose name ends in '.csv', or with `all_members`
+    each of them; `member_pos` is its place in the archive. A file that is no ZIP is itself the CSV
+    if its name, the first of `keys`, ends so. Every block has its CSV's `header` names.
 
-    Each file has exactly one block with `first_row_no` 1. If nothing could be read, its `problem`
-    is 'not_csv', 'no_csv', 'damaged' or 'no_header'. That block also lists a ZIP's `members`; later
-    ones leave the list empty, and it is null throughout for a file that is no ZIP.
+    Each CSV, and each file without one, has exactly one block with `first_row_no` 1. If nothing
+    could be read, its `problem` is 'not_csv', 'no_csv', 'damaged' or 'no_header'. A ZIP's first
+    block also lists its `members`; later ones leave the list empty, and it is null throughout for a
+    file that is no ZIP.
 
-    `row_limit` stops after that many records of each file. With `verify`, a member's checksum is
-    tested before any record is given out, so that a damaged file yields none.
+    `row_limit` stops after that many records of each CSV. With `verify`, a member is first unpacked
+    to its end and its checksum tested, so that a damaged one yields no record. Without, the
+    checksum never counts, and the whole records before any damage are given out.
     """
-    blocks = partial(_file_blocks, dialect, row_limit, verify, block_characters)
-    schema = (
-        "members array<string>, problem string, header string, first_row_no bigint,"
-        " records array<string>"
-    )
+    read = partial(_csv_blocks, dialect, row_limit, block_characters)
+    blocks = partial(_file_blocks, read, verify, all_members)
+    schema = """members array<string>, member_pos int, member string, problem string,
+        header string, first_row_no bigint, records array<string>"""
     arguments = [keys[0], content_column(files)]
     cut = expand_rows(spread(files, keys[0]), blocks, arguments, keys, schema)
     if row_limit is None:
-        cut = cut.repartition(*keys, "first_row_no")
+        cut = cut.repartition(*keys, "member_pos", "first_row_no")
     names = F.transform(split_record(F.col("header"), dialect.separator), empty_to_null)
     return cut.withColumn("header", names)
 
 
+def rename_columns(blocks: DataFrame, mapping: Mapping[str, str] | None) -> DataFrame:
+    """Replace the header names that equal a key of `mapping` by its value."""
+    if not mapping:
+        return blocks
+    names = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    renamed = F.transform("header", lambda name: F.coalesce(F.try_element_at(names, name), name))
+    return blocks.withColumn("header", renamed)
+
+
 def split_records(
     blocks: DataFrame, keep: Sequence[str], dialect: Dialect = Dialect(), outer: bool = False
 ) -> DataFrame:
@@ -122,15 +143,16 @@ def select_columns(
     columns: Sequence[str],
     keep: Sequence[str] = ("url",),
     dialect: Dialect = Dialect(),
+    outer: bool = False,
 ) -> DataFrame:
     """One row per `record`: `row_no`, `n_fields` and the text under each of the named columns.
 
     Names are matched against each file's own header. A value is null if its field is empty, the
-    record is too short or the header lacks the name.
+    record is too short or the header lacks the name. `outer` is as in `split_records`.
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
     located = blocks.withColumn("positions", positions)
-    records = split_records(located, [*keep, "positions"], dialect)
+    records = split_records(located, [*keep, "positions"], dialect, outer)
     # One loop over the positions keeps the generated code small. Spelled out per column, it
     # outgrows what the JVM is willing to compile and runs several times slower.
     values = F.transform("positions", lambda position: field_at(F.col("fields"), position))
@@ -149,40 +171,65 @@ def scan_csv(
     keys: Sequence[str] = ("url",),
     dialect: Dialect = Dialect(),
     row_limit: int | None = None,
+    verify: bool | None = None,
 ) -> DataFrame:
-    """The named columns of all records, or of the first `row_limit` of each file, as text."""
-    blocks = read_blocks(files, keys, dialect, row_limit)
+    """The named columns of all records, or of the first `row_limit` of each file, as text.
+
+    Unless `verify` says otherwise, checksums are tested only when whole files are read anyway.
+    """
+    checked = row_limit is None if verify is None else verify
+    blocks = read_blocks(files, keys, dialect, row_limit, checked)
     return select_columns(blocks, columns, keys, dialect).drop("record")
 
 
 def _file_blocks(
-    dialect: Dialect, limit: int | None, verify: bool, size: int, name: str, content: bytes | str
+    read: partial, verify: bool, all_members: bool, name: str, content: bytes | str
 ) -> Iterator[tuple]:
     with open_content(content) as stream:
         archive = _open_archive(stream)
-        members = archive and [entry.orig_filename for entry in archive.infolist()]
-        try:
-            source, problem = _open_csv(name, stream, archive, verify)
-            batches = _record_batches(source, dialect, size)
-            first = next(batches, None)
-        except _DAMAGED:
-            first, problem = None, "damaged"
-        if first is None:
-            yield members, problem or "no_header", None, 1, []
+        if archive is None:
+            chunks = iter(partial(stream.read, _STEP_BYTES), b"")
+            for block in read(chunks) if _is_csv_name(name) else [_unread("not_csv")]:
+                yield None, None, None, *block
             return
-
-        header, count = first.pop(0), 0
-        for records in chain([first], batches):
+        members = [entry.orig_filename for entry in archive.infolist()]
+        chosen = list(islice(_csv_members(archive), None if all_members else 1))
+        if not chosen:
+            yield members, None, None, *_unread("no_csv")
+        for position, entry in chosen:
+            for block in read(_inflate(archive, entry, verify)):
+                yield members, position, entry.orig_filename, *block
+                members = []
+
+
+def _csv_blocks(
+    dialect: Dialect, limit: int | None, size: int, chunks: Iterable[bytes]
+) -> Iterator[tuple]:
+    """One CSV as (problem, header, first row number, records), in blocks of about `size`."""
+    header, problem, first_row_no, records, characters = None, "no_header", 1, [], 0
+    try:
+        for batch in _record_batches(chunks, dialect, size):
+            if header is None:
+                header = batch.pop(0)
             if limit is not None:
-                records = records[: limit - count]
-            if records:
-                yield members, None, header, count + 1, records
-                count += len(records)
-                members = [] if archive else None
-            if count == limit:
+                batch = batch[: limit - (first_row_no - 1) - len(records)]
+            records += batch
+            characters += sum(map(len, batch))
+            if first_row_no - 1 + len(records) == limit:
                 break
-        if count == 0:
-            yield members, None, header, 1, []
+            if characters >= size:
+                yield None, header, first_row_no, records
+                first_row_no, records, characters = first_row_no + len(records), [], 0
+    except _DamagedMember:
+        problem = "damaged"
+    if header is None:
+        yield _unread(problem)
+    elif records or first_row_no == 1:
+        yield None, header, first_row_no, records
+
+
+def _unread(problem: str) -> tuple:
+    return problem, None, 1, []
 
 
 def _is_csv_name(name: str) -> bool:
@@ -197,44 +244,74 @@ def _open_archive(stream: BinaryIO) -> zipfile.ZipFile | None:
         return None
 
 
-def _first_csv(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:
-    return next((entry for entry in archive.infolist() if _is_csv_name(entry.orig_filename)), None)
+def _csv_members(archive: zipfile.ZipFile) -> Iterator[tuple[int, zipfile.ZipInfo]]:
+    entries = enumerate(archive.infolist())
+    return ((position, entry) for position, entry in entries if _is_csv_name(entry.orig_filename))
+
+
+def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, verify: bool) -> Iterator[bytes]:
+    """A member's bytes. Damage raises `_DamagedMember`: at once with `verify`, else when met."""
+    if verify:
+        with _unpacking(entry), archive.open(entry) as member:
+            while member.read(CHUNK_BYTES):
+                pass
+    unchecked, done = copy.copy(entry), 0
+    unchecked.CRC = None
+    try:
+        with _unpacking(entry), archive.open(unchecked) as member:
+            while chunk := member.read(_STEP_BYTES):
+                done += len(chunk)
+                yield chunk
+    except _DamagedMember:
+        # The failed step took sound bytes with it. Where steps happen to end must not matter.
+        sound = bytearray()
+        with suppress(_DamagedMember), _unpacking(entry), archive.open(unchecked) as member:
+            member.MIN_READ_SIZE = 1
+            member.seek(done)
+            while byte := member.read(1):
+                sound += byte
+        yield bytes(sound)
+        raise
 
 
-def _open_csv(
-    name: str, stream: BinaryIO, archive: zipfile.ZipFile | None, verify: bool
-) -> tuple[BinaryIO, str | None]:
-    """A stream over the file's CSV, or an empty one and the reason why there is none."""
-    if archive is None:
-        return (stream, None) if _is_csv_name(name) else (io.BytesIO(), "not_csv")
-    entry = _first_csv(archive)
-    if entry is None:
-        return io.BytesIO(), "no_csv"
-    member = archive.open(entry)
+@contextmanager
+def _unpacking(entry: zipfile.ZipInfo) -> Iterator[None]:
     try:
-        if entry.file_size < CHUNK_BYTES:
-            return io.BytesIO(member.read(CHUNK_BYTES)), None
-        while verify and member.read(CHUNK_BYTES):
-            pass
-    except OSError:
+        yield
+    except _DAMAGED as error:
+        raise _DamagedMember from error
+    except OSError as error:
         # Alone among the codecs, bzip2 reports bad data as an I/O error.
-        if entry.compress_type == zipfile.ZIP_BZIP2:
-            return io.BytesIO(), "damaged"
+        if entry.compress_type == zipfile.ZIP_BZIP2 and "Invalid data stream" in str(error):
+            raise _DamagedMember from error
         raise
-    return archive.open(entry), None
 
 
-def _record_batches(source: BinaryIO, dialect: Dialect, size: int) -> Iterator[list[str]]:
-    """A CSV's non-empty records without their line ends, in lists of about `size` characters."""
+def _record_batches(chunks: Iterable[bytes], dialect: Dialect, size: int) -> Iterator[list[str]]:
+    """A CSV's non-empty records without their line ends, as soon as each is known to be whole."""
     quoted_field = rf'(?<![^{re.escape(dialect.separator)}\n])"{QUOTED_TEXT}"?'
     record = re.compile(rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++')
-    reader = io.TextIOWrapper(source, dialect.encoding, errors="replace", newline="")
-    unfinished = ""
-    while text := reader.read(max(size, len(unfinished))):
+    texts = codecs.iterdecode(chunks, dialect.encoding, "replace")
+    parts = (text[at : at + size] for text in texts for at in range(0, len(text), size))
+    unfinished, waiting, count = "", [], 0
+
+    def whole_records() -> tuple[list[str], str]:
         # A final dot joins the last record if that is still open, and else stands alone.
-        *records, last = record.findall(f"{unfinished}{text}.")
-        unfinished = last[:-1]
-        if records:
+        *records, last = record.findall("".join(chain([unfinished], waiting, ".")))
+        return records, last[:-1]
+
+    try:
+        for part in parts:
+            waiting.append(part)
+            # A very long record is searched again only each time that it has doubled.
+            if (count := count + len(part)) >= len(unfinished):
+                (records, unfinished), waiting, count = whole_records(), [], 0
+                if records:
+                    yield records
+    except _DamagedMember:
+        if records := whole_records()[0]:
             yield records
-    if unfinished:
-        yield [unfinished]
+        raise
+    records, last = whole_records()
+    if records := records + [last] * bool(last):
+        yield records
