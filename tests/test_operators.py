@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
-from tests.helpers import AS_AT_SCALE, assert_same_rows, settings
+from tests.helpers import AS_AT_SCALE, assert_same_rows, plan_of, settings
 from vaxlake.operators import joins, ordering, statistics
 from vaxlake.operators.sampling import stratified_sample
 from vaxlake.sources.tables import literal_table
@@ -59,6 +59,17 @@ def test_only_sides_within_the_threshold_are_broadcast(spark, names):
         assert not joins.fits_in_broadcast(names)
 
 
+def test_a_small_file_that_grows_large_is_not_broadcast(spark, tmp_path):
+    urls = "concat(repeat('x', 70), number) AS key"
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 999999)) AS number").selectExpr(urls)
+    spark.range(10**6).selectExpr("repeat('x', 70) AS key").write.parquet(str(tmp_path / "packed"))
+    facts = spark.range(10**9).selectExpr("id", "string(id) AS key")
+    for side in (exploded, spark.read.parquet(str(tmp_path / "packed"))):
+        assert "Broadcast" not in plan_of(joins.skew_join(facts, side, ["key"], spread_by=["id"]))
+    assert joins.prefilter(facts, exploded) is facts
+    assert "Broadcast" in plan_of(joins.prefilter(facts, exploded.limit(10)))
+
+
 def test_group_aggregates_equal_a_window(rows):
     result = joins.with_group_aggregates(
         rows, ["key"], F.min("id").alias("least"), spread_by=["id"]

@@ -31,8 +31,8 @@ def code_spellings(municipalities: DataFrame) -> DataFrame:
     only = F.when(F.count("*") == 1, F.max(municipality))
     status = F.when(exact.isNotNull(), "exact").when(only.isNotNull(), "prefix")
     return (
-        municipalities.select("mun_code", "state_id")
-        .withColumn("spelling", F.explode(F.array(code, prefix)))
+        municipalities.select("mun_code", "state_id", code.alias("spelling"))
+        .union(municipalities.select("mun_code", "state_id", prefix))
         .where(F.col("spelling") != "")
         .groupBy("spelling")
         .agg(F.coalesce(exact, only).alias("match"), status.otherwise("ambiguous").alias("status"))

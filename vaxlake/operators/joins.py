@@ -1,10 +1,11 @@
 """Joins that hold up when one key has a large share of the rows.
 
-A side is broadcast only if its size is within the session's broadcast threshold. Beyond that, the
-rows of each key are spread over salts. The salt comes from the `spread_by` columns, not from a
-random number, so a task that is run again sends every row to the same place.
+A side is broadcast only if its size is known to be within the session's broadcast threshold.
+Otherwise the rows of each key are spread over salts. The salt comes from the `spread_by` columns,
+not from a random number, so a task that is run again sends every row to the same place.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,23 @@ from pyspark.sql import functions as F
 SALTS = 64
 _SALT = "_salt"
 
+# Steps that can make far more than they read, though Spark's size estimate passes them unchanged.
+_EXPANDING_STEP = re.compile(r"^[ :+-]*(Generate|MapIn|FlatMap|\w*EvalPython)", re.MULTILINE)
+_BYTES_PER_HASHED_KEY = 32
 
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the files behind `rows` is within its threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+def fits_in_broadcast(rows: DataFrame, measure: bool = True) -> bool:
+    """Whether `rows` come from small files through steps that add nothing, and are small.
+
+    Spark derives its estimate from compressed files. So unless `measure` is turned off, as suits a
+    register of short, distinct values, rows that seem small are also measured.
+    """
+    threshold = _broadcast_threshold(rows)
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate > threshold or _may_expand(rows):
+        return False
+    as_text = F.octet_length(F.struct("*").cast("string"))
+    return not measure or (rows.agg(F.sum(as_text)).first()[0] or 0) <= threshold
 
 
 def lookup_join(
@@ -33,12 +46,12 @@ def lookup_join(
 
     A register too large to broadcast is copied to every salt, so the facts are read only once.
     """
-    if fits_in_broadcast(register):
+    if fits_in_broadcast(register, measure=False):
         return facts.join(F.broadcast(register), list(keys), how)
     copies = register.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Any salt will do here, so the input partition can tell even exact copies of a row apart.
     salted = _salted(facts, [*spread_by, F.spark_partition_id()])
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def skew_join(
@@ -57,7 +70,8 @@ def skew_join(
     if fits_in_broadcast(other):
         return facts.join(F.broadcast(other), list(keys), how)
     salted = _salted(facts, spread_by)
-    copies = other.join(salted.select(*keys, _SALT).distinct(), list(keys))
+    # Without the hint, Spark would broadcast on the very estimate that was just distrusted.
+    copies = other.hint("merge").join(salted.select(*keys, _SALT).distinct(), list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -74,9 +88,18 @@ def with_group_aggregates(
 
 
 def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """Drop rows that a later join won't match, if that takes no shuffle; else keep them all."""
-    if fits_in_broadcast(wanted_keys):
-        return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+    """Drop rows that a later join won't match, if that takes no shuffle; else keep them all.
+
+    The keys are counted as they are fetched, and travel as hashes of a fixed size, so the broadcast
+    is bounded whatever they come from. They must have the same types on both sides.
+    """
+    most = _broadcast_threshold(rows) // _BYTES_PER_HASHED_KEY
+    hashed = F.xxhash64(*wanted_keys.columns)
+    if most > 0:
+        keys = wanted_keys.select(hashed.alias("_key")).distinct().limit(most + 1).toArrow()
+        if len(keys) <= most:
+            wanted = F.broadcast(rows.sparkSession.createDataFrame(keys))
+            return rows.join(wanted, hashed == F.col("_key"), "left_semi")
     return rows
 
 
@@ -87,5 +110,13 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"{', '.join(keys)} must be unique, but found {repeated.asDict()}")
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _may_expand(rows: DataFrame) -> bool:
+    return bool(_EXPANDING_STEP.search(rows._jdf.queryExecution().optimizedPlan().treeString()))
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
