@@ -7,10 +7,12 @@ import pytest
 
 from tests.brute_force import all_distances, component_labels, dbscan_labels, grouped
 from tests.helpers import AS_AT_SCALE, assert_only_equi_joins, assert_same_rows, settings
+from vaxlake.operators import neighbours
 from vaxlake.operators.components import NotConverged, connected_components
 from vaxlake.operators.dbscan import dbscan
 from vaxlake.operators.neighbours import neighbour_distances
 from vaxlake.sources.tables import literal_table
+from vaxlake.workspace import shared_folder
 
 
 def graph():
@@ -69,6 +71,24 @@ def test_neighbour_distances(spark, k, group_size, changes):
         assert_same_rows(distances, expected)
 
 
+def test_a_heap_of_equal_points_is_searched_as_a_few(spark, monkeypatch):
+    search, sizes = neighbours._search, []
+    monkeypatch.setattr(
+        neighbours, "_search", lambda *given: sizes.append(given[2]) or search(*given)
+    )
+    line = np.array([[2.0], [5.0], *[[0.0]] * 10_000])
+    radii = neighbour_distances(*table_of(spark, line), 3)
+    assert_same_rows(radii, enumerate([2.0, 5.0, *[0.0] * 10_000]))
+    assert sizes == [6]
+
+
+def test_components_keep_only_their_result(spark):
+    before = set(shared_folder(spark).names())
+    with settings(spark, AS_AT_SCALE):
+        connected_components(literal_table(spark, graph(), "a string, b string"))
+    assert len(set(shared_folder(spark).names()) - before) == 1
+
+
 def test_neighbour_distances_need_enough_points(spark):
     line = np.array([[0.0], [1.0], [3.0], [7.0]])
     assert neighbour_distances(*table_of(spark, line[:3]), 3).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaxlake.functions.geometry import Space, point_box
 from vaxlake.operators.joins import lookup_join, skew_join
 from vaxlake.operators.ordering import first_rows, with_row_numbers
-from vaxlake.workspace import materialize, on_all_cores
+from vaxlake.workspace import Store, materialize, on_all_cores, scratch_tables
 
 GROUP_SIZE = 12
 
@@ -28,19 +28,28 @@ def neighbour_distances(
     read several times.
     """
     space = Space(len(coordinates))
-    points = rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point"))
-    count, extent = points.agg(F.count("*"), space.enclosing(point_box(F.col("point")))).first()
-    if count <= k:
-        return points.select(F.col("id").alias(key), F.lit(0.0).alias("radius")).limit(0)
-
+    everyone = rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point"))
+    with scratch_tables(rows.sparkSession) as store:
+        # Of a heap of equal points, k + 1 give every other point its answer; the rest have 0.
+        points = store(first_rows(everyone, ["point"], ["id"], k + 1))
+        box = space.enclosing(point_box(F.col("point")))
+        count, extent = points.agg(F.count("*"), box).first()
+        heaped = everyone.join(points, "id", "left_anti").select("id", F.lit(0.0))
+        found = _search(points, space, count, extent, k, group_size, store) if count > k else None
+        return materialize((heaped if found is None else found.union(heaped)).toDF(key, "radius"))
+
+
+def _search(
+    points: DataFrame, space: Space, count: int, extent: Row, k: int, group_size: int, store: Store
+) -> DataFrame:
     on_curve = points.withColumn("curve", _curve_position(space, extent))
-    lined_up = materialize(
+    lined_up = store(
         with_row_numbers(on_curve, [], ["curve", "point", "id"], "place").select(
             "id", "point", (F.col("place") - 1).alias("place")
         )
     )
-    bounded = materialize(_upper_bounds(lined_up, space, k, group_size))
-    levels = _box_levels(lined_up, space, count, group_size)
+    bounded = store(_upper_bounds(lined_up, space, k, group_size))
+    levels = _box_levels(lined_up, space, count, group_size, store)
 
     top_group = F.floor(F.col("place") / group_size ** len(levels))
     at_top = bounded.where("bound > 0").withColumn("place", top_group)
@@ -48,7 +57,7 @@ def neighbour_distances(
     # A point finds itself too, so its k-th neighbour is entry k + 1.
     kth = F.when(F.count("*") > k, F.max("gap")).otherwise(F.max("bound"))
     searched = first_rows(nearer, ["id"], ["gap"], k + 1).groupBy("id").agg(kth)
-    return searched.union(bounded.where("bound = 0").select("id", "bound")).toDF(key, "radius")
+    return searched.union(bounded.where("bound = 0").select("id", "bound"))
 
 
 def _curve_position(space: Space, extent: Row) -> Column:
@@ -89,12 +98,14 @@ def _upper_bounds(lined_up: DataFrame, space: Space, k: int, group_size: int) ->
     )
 
 
-def _box_levels(lined_up: DataFrame, space: Space, count: int, group_size: int) -> list[DataFrame]:
+def _box_levels(
+    lined_up: DataFrame, space: Space, count: int, group_size: int, store: Store
+) -> list[DataFrame]:
     """Tables of (`place`, `children`), from the groups of points up to the single top group."""
     level = lined_up.select("place", point_box(F.col("point")).alias("box"))
     levels = []
     while count > 1:
-        level = materialize(
+        level = store(
             level.groupBy(F.floor(F.col("place") / group_size).alias("parent"))
             .agg(
                 space.enclosing(F.col("box")).alias("box"),

@@ -3,11 +3,13 @@
 Whatever is stored lives under the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,11 +31,17 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not location:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="vaxlake-"))
-        location = context.getCheckpointDir()
+        location = f"file:{_local_folder()}"
     return Folder(spark, location)
 
 
+@cache
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="vaxlake-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a new shared folder that lasts as long as the application."""
     return shared_folder(spark).make_temporary_child(f"{purpose}-{uuid.uuid4().hex}")
