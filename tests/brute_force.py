@@ -15,8 +15,6 @@ from urllib.parse import urlsplit
 import numpy as np
 
 from tests.helpers import read_rows, stated_result
-from vaxlake.functions.markup import DATA_URL, HEADING, TAG
-from vaxlake.functions.text import MONTH_NAMES
 
 Resource = namedtuple("Resource", "dataset pos name format url")
 Candidate = namedtuple("Candidate", "dataset seq pos month_no name url slug extension object_key")
@@ -24,6 +22,13 @@ Entry = namedtuple("Entry", "dataset seq name url object_key status size sha256"
 
 NUMBERS = ("record_id", "revision", "ano", "mes", "doses")
 
+# The Portuguese months, and what marks a page's heading, its tags and its link to a data file.
+MONTH_NAMES = ["janeiro", "fevereiro", "março", "abril", "maio", "junho"]
+MONTH_NAMES += ["julho", "agosto", "setembro", "outubro", "novembro", "dezembro"]
+HEADING = r"(?s)<h1[^>]*>(.*?)</h1>"
+TAG = r"<[^>]+>"
+DATA_URL = r'(?i)https?://[^"<> ]+\.(zip|csv)(\?[^"<> ]*)?'
+
 
 def grouped(items, key):
     groups = defaultdict(list)
@@ -48,12 +53,13 @@ def members(payload):
         return None
 
 
-def csv_bytes(url, payload):
+def csv_bytes(url, payload, verify=True):
     """A file's CSV, or the reason why it has none."""
     if members(payload) is None:
         return payload if url.lower().endswith(".csv") else "not_zip"
     for entry in members(payload):
         if entry.filename.lower().endswith(".csv"):
+            entry.CRC = entry.CRC if verify else None
             try:
                 return zipfile.ZipFile(io.BytesIO(payload)).read(entry)
             except zipfile.BadZipFile:
@@ -147,9 +153,17 @@ class Expected:
     @cached_property
     def tables(self):
         """The (header, records) of every file with a readable CSV, by URL."""
+        return self._tables(verify=True)
+
+    @cached_property
+    def unverified_tables(self):
+        """The same for readers that stop early, and so can't know of a wrong checksum."""
+        return self._tables(verify=False)
+
+    def _tables(self, verify):
         tables = {}
         for url, payload in self.payloads.items():
-            if isinstance(content := csv_bytes(url, payload), bytes):
+            if isinstance(content := csv_bytes(url, payload, verify), bytes):
                 text = io.StringIO(content.decode("latin-1"), newline="")
                 if rows := [row for row in csv.reader(text, delimiter=";") if row]:
                     tables[url] = rows[0], rows[1:]
@@ -165,9 +179,29 @@ class Expected:
                 are_integers = all(re.fullmatch("-?[0-9]{1,18}", text) for text in texts)
                 if are_integers and len(record) == len(header):
                     numbers = dict(zip(NUMBERS, map(int, texts)))
-                    loaded[url].append({**numbers, "mun_raw": field(header, record, "mun_raw")})
+                    renamed = ["vaccine" if name == "VACCINE" else name for name in header]
+                    others = {name: field(renamed, record, name) for name in ("mun_raw", "vaccine")}
+                    loaded[url].append(numbers | others)
         return dict(loaded)
 
+    @cached_property
+    def trusted_from_files(self):
+        """The current, consistent records of the landed files, each with its `mun_code`."""
+        published = [
+            record
+            for entry in sorted(self.landed, key=lambda entry: entry.object_key)
+            for record in self.loaded.get(entry.url, [])
+        ]
+        current = {row["record_id"]: row for row in sorted(published, key=lambda r: r["revision"])}
+        codes = [row["mun_code"] for row in read_rows(self.data_dir, "municipalities")]
+        records = []
+        for record in current.values():
+            typed = (record["mun_raw"] or "").strip().removesuffix(".0")
+            matches = [code for code in codes if typed in (code, code[:6])]
+            if len(matches) == 1 and record["doses"] >= 0 and 1 <= record["mes"] <= 12:
+                records.append(record | {"mun_code": matches[0]})
+        return records
+
 
 def all_distances(points):
     return np.linalg.norm(points[:, None] - points[None], axis=2)

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 import zipfile
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -121,6 +122,27 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the block, holds the plans of all actions run within it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier, plans = executions(), []
+    last = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    newest_first = executions()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())
+
+
+def shuffled_columns(plans):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def assert_only_equi_joins(rows):
     plan = plan_of(rows)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

@@ -37,6 +37,8 @@ ODD_CODES = [
     *[f"\t200001.0{NO_BREAK_SPACE}", "\N{EM SPACE}2000026\n", "\N{FULLWIDTH DIGIT ONE}000011"],
     *[None, "", " ", ".0", "NA"],
 ]
+REQUESTED_SLUGS = [None, "", " é*~+/&%7E", "é-rival", "scraped", "pageless", "silent", "refused"]
+REQUESTED_SLUGS += ["none-listed", "only-failed.zip", "whole-pages"]
 
 
 def build():
@@ -45,6 +47,7 @@ def build():
         "municipalities": MUNICIPALITIES,
         "dose_records": _feed(randomly),
         "target_populations": _targets(randomly),
+        "series_targets": _series_targets(),
         "facilities": [
             {"facility_id": number, "mun_code": code, "facility_name": "Posto"}
             for number, code in enumerate(["1000011", "2000015", None, "7777777"], 1)
@@ -55,7 +58,7 @@ def build():
         ],
         "ingest_requests": [
             {"request_id": number, "ano": ano, "dataset_slug": slug, "requested_at": datetime.min}
-            for number, (ano, slug) in enumerate(product([None, 2021], [None, "", " é*~+/&%7E"]))
+            for number, (ano, slug) in enumerate(product([None, 2021], REQUESTED_SLUGS))
         ],
         "catalog_responses": _catalogs(),
         "portal_pages": _pages(),
@@ -110,6 +113,13 @@ def _targets(randomly):
     ] + [target(CODES[0], 2019, None)]
 
 
+def _series_targets():
+    cells = list(product([*CODES, "7777777"], YEARS, ["UNO", "DUO", "duo", "TRIO"]))
+    names = ("target_id", "mun_code", "ano", "vaccine", "people")
+    rows = [(n, *cell, [None, 0, 1, 3, -1][n % 5]) for n, cell in enumerate(cells + cells[:50])]
+    return [dict(zip(names, row)) for row in rows]
+
+
 def _catalogs():
     def listing(*resources, success=True):
         items = [dict(zip(("name", "format", "url"), resource)) for resource in resources]
@@ -140,6 +150,8 @@ def _catalogs():
         "é-rival": (302, listing(("MAIO 2024!", "CSV", FILES + "reordered.zip"))),
         "scraped": (500, good),
         "pageless": (404, None),
+        "whole-pages": (503, None),
+        "self-closed": (200, good + '], "x": ['),
         "silent": (None, good),
         "none-listed": (200, listing()),
         "refused": (200, listing(("Maio", "CSV", FILES + "usual.zip"), success=False)),
@@ -176,6 +188,7 @@ def _pages():
         "doses-aplicadas-2024": (200, links("a1", "e5")),
         "none-listed": (200, links("b2")),
         "é-rival": (500, links("a1")),
+        "whole-pages": (200, links("a1", "d4")),
         "silent": (200, None),
         "scraped/resource/b2": (200, offer("<H1>x</H1>", "reordered.zip?a=1&amp;b=2")),
         "scraped/resource/a1": (
@@ -207,7 +220,8 @@ def _files():
             *["1;1;2000026;2024;3;5;;", "2;2;unknown;2024;3;2;;", "1;1;2000037;2024;3;6;;"],
         ]
     )
-    reordered = 'doses;mes;ano;;"a;b";revision;record_id;doses;mun_raw\n4;5;2023;x;y;3;20;9;030004'
+    reordered = 'doses;mes;ano;;"a;b";revision;record_id;doses;mun_raw;VACCINE;vaccine\n'
+    reordered += "4;5;2023;x;y;3;20;9;030004; duo;UNO"
     stored = zipped({"a.csv": usual}, zipfile.ZIP_STORED)
     payloads = {
         "usual.zip": zipped({"ação/": "", "notes.txt": "", "ação/b.CSV": usual, "a.csv": "x\n1"}),
@@ -267,6 +281,7 @@ def _populations():
         *[(2024, 1, 2026, status, first) for status in (None, 500)],
         *[(2024, 2, 2026, 200, text) for text in (None, "", "[]", "{}", "[{}, null]", "[{}, 1]")],
         *[(2025, 1, 2025, 200, text) for text in (first[:-1], first + "]", first + ",[]")],
+        (2025, 1, 2025, 200, first + '], "x": ['),
     ]
     return [
         {

@@ -1,11 +1,14 @@
 """The catalog queries that SQL can't state, against plain Python."""
 
 from collections import Counter
+from operator import itemgetter
 
 from tests.brute_force import csv_bytes, grouped, is_dose_file, members
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import assert_same_rows, files_under
 from tests.odd_tables import PORTAL
+from vaxlake.plans.dose_ingestion import ingest_requests
 from vaxlake.queries import catalog
+from vaxlake.queries.inputs import Inputs
 
 
 def test_page_resources(spark, data_dir, expected):
@@ -88,13 +91,14 @@ def test_inspect_archives(spark, data_dir, expected):
     def preview(url):
         if url not in expected.payloads:
             return [("error", 0, 0, "no_resource" if url is None else "download_failed")]
-        entries, content = members(expected.payloads[url]), csv_bytes(url, expected.payloads[url])
+        payload = expected.payloads[url]
+        entries, content = members(payload), csv_bytes(url, payload, verify=False)
         if entries is None or content == "not_zip":
             return [("error", 0, 0, "not_zip")]
         rows = [("member", 0, pos, entry.filename) for pos, entry in enumerate(entries)]
-        if url not in expected.tables:
+        if url not in expected.unverified_tables:
             return [*rows, ("error", 0, 0, "no_csv" if content == "no_csv" else "no_header")]
-        header, records = expected.tables[url]
+        header, records = expected.unverified_tables[url]
         for pos, name in enumerate(header):
             rows.append(("column", 0, pos, name or None))
             for row_no, record in enumerate(records[:5], 1):
@@ -119,25 +123,55 @@ def test_resumed_landing_equals_an_uninterrupted_one(spark, data_dir, expected):
 
 
 def test_dose_rates_from_the_published_sources(spark, data_dir, expected):
-    published = [
-        record
-        for entry in sorted(expected.landed, key=lambda entry: entry.object_key)
-        for record in expected.loaded.get(entry.url, [])
-    ]
-    current = {row["record_id"]: row for row in sorted(published, key=lambda row: row["revision"])}
-    codes = [row["mun_code"] for row in read_rows(data_dir, "municipalities")]
-
-    def place(record):
-        typed = (record["mun_raw"] or "").strip().removesuffix(".0")
-        matches = [code for code in codes if typed in (code, code[:6])]
-        counts = len(matches) == 1 and record["doses"] >= 0 and 1 <= record["mes"] <= 12
-        return (matches[0], record["ano"]) if counts else None
-
     estimates = expected.stated("trusted_population")
     inhabitants = {(row["mun_code"], row["ano"]): row["population"] for row in estimates}
     rows = []
-    for key, records in grouped(filter(place, current.values()), place).items():
+    for key, records in grouped(expected.trusted_from_files, itemgetter("mun_code", "ano")).items():
         doses, people = sum(record["doses"] for record in records), inhabitants.get(key)
         rows.append((*key, len(records), doses, people, 1000 * doses / people if people else None))
     assert rows
     assert_same_rows(catalog.catalog_to_dose_rates(spark, data_dir), rows)
+
+
+def test_coverage_from_the_published_files(spark, data_dir, expected):
+    def cell(row):
+        return row["mun_code"], row["ano"], (row["vaccine"] or "").strip().upper()
+
+    applied, rows = grouped(expected.trusted_from_files, cell), []
+    for due in expected.stated("coverage_by_vaccine"):
+        key, people = (due["mun_code"], due["ano"], due["vaccine"]), due["population"]
+        doses = sum(record["doses"] for record in applied[key])
+        rows.append(
+            (*key, len(applied[key]), doses, people, doses / people if (people or 0) > 0 else None)
+        )
+    assert any(row[3] for row in rows)
+    assert_same_rows(catalog.landed_files_to_coverage(spark, data_dir), rows)
+
+
+def test_strict_requests_land_whole_datasets_or_nothing(spark, lake, lake_dir, data_dir, expected):
+    links = sorted(expected.stated("page_links"), key=itemgetter("link_pos"))
+
+    def failure(dataset):
+        if expected.responses.get(dataset, {}).get("status") is None:
+            return "no_answer", None
+        if expected.routes[dataset] == "error":
+            return "bad_catalog", None
+        pages = [PORTAL + dataset, *(k["resource_url"] for k in links if k["dataset"] == dataset)]
+        lost = [url for url in pages if url not in expected.pages]
+        return ("page_failed", lost[0]) if lost and expected.routes[dataset] == "fallback" else None
+
+    rows, raw = [], {}
+    for request in sorted(expected.stated("source_urls"), key=itemgetter("request_id")):
+        named = _, dataset, ano = itemgetter("request_id", "dataset", "ano")(request)
+        if failure(dataset):
+            rows.append((*named, *failure(dataset), None, None, None, None))
+            continue
+        files = [file for file in expected.candidates if file.dataset == dataset]
+        got = [file for file in files if file.url in expected.payloads]
+        landed = {f"pni/ano={ano}/{f.slug}{f.extension}": expected.payloads[f.url] for f in got}
+        listed = sum(row.dataset == dataset for row in expected.resources)
+        rows.append((*named, "done", None, listed, len(files), len(files) - len(got), len(landed)))
+        raw |= landed
+    inputs = Inputs(spark, data_dir)
+    assert_same_rows(ingest_requests(lake, inputs.web(), inputs.ingest_requests), rows)
+    assert files_under(lake_dir / "raw") == raw

@@ -40,9 +40,25 @@ def test_a_named_dataset_lands_under_the_given_year(run, lake, lake_dir):
     )
 
 
+def test_a_strict_run_fails_unless_the_whole_dataset_is_listed(run, lake_dir):
+    with pytest.raises(SystemExit, match="page_failed at .*/resource/0"):
+        run("ingest-doses", "--recorded", "--strict", "--slug", "scraped")
+    assert not files_under(lake_dir / "raw")
+
+
+def test_a_file_with_other_column_names_reaches_coverage(run, lake):
+    # The file's only record has 3 under `revision` and 4 under `doses`; here the two change roles.
+    names = ["VACCINE=vaccine", "revision=doses", "doses=revision"]
+    renames = [part for name in names for part in ("--rename", name)]
+    run("file-coverage", "--start", "web", "--recorded", "--slug", "é-rival", *renames)
+    covered = lake.read(layout.FILE_COVERAGE).where("n_records > 0")
+    assert_same_rows(covered.select("mun_code", "vaccine", "doses"), [("0300048", "DUO", 3)])
+
+
 def test_population_defaults_to_2024(run, lake_dir):
     run("ingest-population", "--recorded")
     assert {name[:8] for name in files_under(lake_dir / "raw/ibge/populacao")} == {"ano=2024"}
+    assert "replaced" in run("build-population")
 
 
 def test_inspection(run):

@@ -1,6 +1,9 @@
 """The queries on zipped and plain dose files, against Python's own ZIP and CSV readers."""
 
+import csv
+import io
 import re
+import zipfile
 from collections import Counter, defaultdict
 
 from tests.brute_force import field, members
@@ -20,16 +23,17 @@ def test_zip_members(spark, data_dir, expected):
 def test_csv_columns(spark, data_dir, expected):
     rows = [
         (url, position, name or None)
-        for url, (header, _) in expected.tables.items()
+        for url, (header, _) in expected.unverified_tables.items()
         for position, name in enumerate(header)
     ]
     assert_same_rows(files.csv_columns(spark, data_dir), rows)
 
 
 def scanned(expected, columns, limit=None):
+    tables = expected.tables if limit is None else expected.unverified_tables
     return [
         (url, row_no, len(record), *(field(header, record, name) for name in columns))
-        for url, (header, records) in expected.tables.items()
+        for url, (header, records) in tables.items()
         for row_no, record in enumerate(records[:limit], 1)
     ]
 
@@ -44,7 +48,7 @@ def test_scan_of_chosen_columns_and_rows(spark, data_dir, expected):
 
 
 def test_header_drift(spark, data_dir, expected):
-    counts = Counter(tuple(header) for header, _ in expected.tables.values())
+    counts = Counter(tuple(header) for header, _ in expected.unverified_tables.values())
     standard = min(counts, key=lambda header: (-counts[header], ";".join(header)))
     rows = []
     for header, count in counts.items():
@@ -79,6 +83,29 @@ def test_load_report(spark, data_dir, expected):
     assert_same_rows(files.load_archives(spark, data_dir), rows)
 
 
+def test_every_csv_member_is_loaded(spark, data_dir, expected):
+    def described(payload, entry):
+        try:
+            text = zipfile.ZipFile(io.BytesIO(payload)).read(entry).decode("latin-1")
+        except zipfile.BadZipFile:
+            return "unreadable", None, 0, 0, 0, 0
+        lines = [row for row in csv.reader(io.StringIO(text, newline=""), delimiter=";") if row]
+        if not lines:
+            return "no_header", None, 0, 0, 0, 0
+        header, *records = lines
+        values = [value for record in records for value in record if value]
+        ragged = sum(len(record) != len(header) for record in records)
+        return "read", ";".join(header), len(records), ragged, len(values), sum(map(len, values))
+
+    rows = [
+        (url, position, entry.filename, *described(payload, entry))
+        for url, payload in expected.payloads.items()
+        for position, entry in enumerate(members(payload) or [])
+        if entry.filename.lower().endswith(".csv")
+    ]
+    assert_same_rows(files.load_all_csv_members(spark, data_dir), rows)
+
+
 def test_reconciliation_with_the_feed(spark, data_dir, expected):
     versions = sorted(read_rows(data_dir, "dose_records"), key=lambda row: row["revision"])
     feed = {row["record_id"]: row for row in versions}

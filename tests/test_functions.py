@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.cleaning.codes import clean_code
 from vaxlake.functions import delimited, markup, numbers, text, urls
-from vaxlake.functions.json_text import object_value, with_parsed_json
+from vaxlake.functions.json_text import as_table, with_parsed_object
 from vaxlake.sources.tables import literal_table
 
 
@@ -115,10 +115,28 @@ def test_shares_are_free_of_binary_noise(spark):
 
 
 def test_a_repeated_json_key_has_its_last_value(spark):
-    rows = literal_table(spark, [('{"a": "1", "b": {"c": [2]}, "a": "3"}',)], "body string")
-    parsed = with_parsed_json(rows, "item", F.col("body"), "map<string, string>")
-    values = parsed.select(*(object_value(F.col("item"), F.lit(key)) for key in "abA")).first()
-    assert tuple(values) == ("3", '{"c":[2]}', None)
+    (table,) = evaluate(spark, as_table, ['[{"a": "1", "b": {"c": [2]}, "a": "3"}, {"b": null}]'])
+    assert tuple(table) == (None, ["a", "b"], [["3", '{"c":[2]}'], [None, None]])
+
+
+def test_json_numbers_keep_their_written_form(spark):
+    written = ["12345678.5", "0.0001", "1.50", "1234567890123456789012.5", "1e400", "-0", "[1.0]"]
+    tables = evaluate(spark, as_table, [f'[{{"n": {number}}}]' for number in written])
+    assert [table.records for table in tables] == [[[number]] for number in written]
+
+
+def test_a_body_is_valid_json_only_as_a_whole(spark):
+    def spoilt(good):
+        endings = ['], "x": [', '], "complete": true} junk', "]}", ", {}", " x", ', {"a": "']
+        return [
+            *(good + ending for ending in endings), good[:-1], good.replace("1", "NaN"), "", None
+        ]
+
+    bodies = spoilt('[{"a": 1}]')
+    assert {table.problem for table in evaluate(spark, as_table, bodies)} == {"malformed"}
+    rows = literal_table(spark, list(zip([' {"a": 1}\n', *spoilt('{"a": 1}')])), "body string")
+    parsed = with_parsed_object(rows, "item", F.col("body"), "a: double").dropna()
+    assert [row.item.asDict() for row in parsed.collect()] == [{"a": 1}]
 
 
 @settings(max_examples=15, deadline=None, database=None)

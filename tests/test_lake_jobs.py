@@ -12,6 +12,7 @@ from tests.helpers import (
     Stop,
     assert_same_rows,
     dose,
+    executed_plans,
     files_under,
     input_table,
     municipality,
@@ -22,7 +23,7 @@ from tests.helpers import (
 )
 from tests.odd_tables import FILES
 from vaxlake import layout, workspace
-from vaxlake.plans import coverage, file_loading, population, trusted_doses
+from vaxlake.plans import coverage, file_loading, ledgers, population, trusted_doses
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources.csv_files import write_csv
 from vaxlake.sources.folders import Folder
@@ -95,12 +96,12 @@ def test_merging_moves_removes_and_leaves_the_rest_alone(lake, lake_dir, feed, r
     untouched = files_under(lake_dir / "trusted/doses/ano=2023")
     entry = trusted_doses.merge_delivery(lake, feed(SECOND), register, "second")
     assert_merged(lake)
-    assert_same_rows(entry, [(1, "second", 1, 1, 1, 4, 11)])
+    assert_same_rows(entry, [(2, "second", 1, 1, 1, 4, 11)])
     assert files_under(lake_dir / "trusted/doses/ano=2023") == untouched
 
     merged = files_under(lake_dir / "trusted/doses")
     entry = trusted_doses.merge_delivery(lake, feed(FIRST + SECOND), register, "again")
-    assert_same_rows(entry, [(2, "again", 0, 0, 0, 4, 11)])
+    assert_same_rows(entry, [(3, "again", 0, 0, 0, 4, 11)])
     assert files_under(lake_dir / "trusted/doses") == merged
     assert not files_under(lake_dir / "staging")
 
@@ -128,6 +129,44 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, lake, feed, register, mo
     )
 
 
+def test_the_copy_that_a_stopped_merge_staged_goes_with_the_next_rewrite(
+    lake, lake_dir, feed, register, monkeypatch
+):
+    trusted_doses.rebuild(lake, feed([dose(1), dose(2), dose(3)]), register)
+    with stopping(monkeypatch, Lake, "_publish"), pytest.raises(Stop):
+        trusted_doses.merge_delivery(lake, feed([dose(1, 2)]), register, "stopped")
+    assert files_under(lake_dir / "staging")
+    trusted_doses.merge_delivery(lake, feed([dose(2, 2)]), register, "next")
+    stored = lake.read(layout.TRUSTED_DOSES).select("record_id", "revision")
+    assert_same_rows(stored, [(1, 2), (2, 2), (3, 1)])
+    assert not files_under(lake_dir / "staging")
+
+
+def test_a_merge_neither_reads_nor_rewrites_what_it_does_not_touch(lake, lake_dir, feed, register):
+    far = 2**ledgers.RANGE_BITS
+    trusted_doses.rebuild(lake, feed([dose(1), dose(far), dose(far + 1, mes=4)]), register)
+    # Spoilt on purpose: to read any of these files would fail the merge.
+    untouched = [
+        *(lake_dir / "control/dose_index/id_range=0").rglob("*.parquet"),
+        *(lake_dir / "trusted/doses/ano=2024/mes=3").rglob("*.parquet"),
+    ]
+    for path in untouched:
+        path.write_bytes(b"unreadable")
+    delivery = feed([dose(far + 2), dose(far + 1, 2, mes=4, doses=5)])
+    entry = trusted_doses.merge_delivery(lake, delivery, register, "week")
+    assert_same_rows(entry, [(2, "week", 1, 1, 0, 4, 8)])
+    assert [path.read_bytes() for path in untouched] == [b"unreadable"] * 3
+
+
+def test_rebuilding_and_loading_read_their_input_once(spark, lake, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    with executed_plans(spark) as plans:
+        trusted_doses.rebuild(lake, inputs.feed, inputs.municipalities)
+        file_loading.load_files(lake, inputs.files())
+    for step in ("dose_records.parquet", "remote_files.parquet", "wrong_field_count"):
+        assert sum(step in plan for plan in plans) == 1
+
+
 def test_a_rebuild_supersedes_a_stopped_merge(lake, feed, register, monkeypatch):
     with stopping(monkeypatch, Lake, "_publish"), pytest.raises(Stop):
         trusted_doses.merge_delivery(lake, feed(FIRST), register, "stopped")
@@ -178,7 +217,32 @@ def test_a_stopped_or_repeated_refresh_adds_nothing_twice(
     restated = coverage.refresh(lake, feed(SECOND), targets, register)
     assert_same_rows(restated.select("mun_code", "doses_before", "doses"), [("2000015", 0, 7)])
     assert coverage.refresh(lake, feed(FIRST + SECOND), targets, register).isEmpty()
-    assert_same_rows(figures(lake, layout.CURRENT_COVERAGE), COVERED)
+    assert_same_rows(figures(lake, layout.COVERAGE), COVERED)
+
+
+def test_publishing_and_refreshing_equals_publishing_all(spark, lake, feed, targets, register):
+    coverage.publish(lake, feed([*FIRST, dose(7, ano=2025)]), targets, register)
+    restated = coverage.refresh(lake, feed(SECOND), targets, register)
+    assert_same_rows(restated.select("mun_code", "doses_before", "doses"), [("2000015", 0, 7)])
+    assert_same_rows(figures(lake, layout.COVERAGE), COVERED)
+
+    # A new year, and for 2024 one denominator revised and one withdrawn. 2023 isn't mentioned.
+    revised = [target("1000011", 2025, 4), target("1000011", 2024, 6)]
+    late = feed([dose(8, ano=2025)])
+    coverage.refresh(lake, late, input_table(spark, "target_populations", revised), register)
+    assert_same_rows(
+        figures(lake, layout.COVERAGE),
+        [COVERED[0], ("1000011", 2024, 3, 0.5), ("1000011", 2025, 2, 0.5)],
+    )
+
+
+def test_coverage_can_start_from_the_trusted_table(lake, feed, targets, register):
+    with pytest.raises(LookupError):
+        coverage.publish_trusted(lake, targets, register)
+    trusted_doses.merge_delivery(lake, feed(FIRST), register, "first")
+    coverage.publish_trusted(lake, targets, register)
+    coverage.refresh(lake, feed(SECOND), targets, register)
+    assert_same_rows(figures(lake, layout.COVERAGE), COVERED)
 
 
 def test_exporting_one_year_replaces_only_that_year(spark, lake, feed, targets, register, tmp_path):
@@ -221,6 +285,21 @@ def test_revised_estimates_replace_only_their_year(spark, lake, odd_dir):
     assert_same_rows(set_apart(), of_2023)
 
 
+def test_landed_estimates_give_the_trusted_table_year_by_year(spark, lake, lake_dir, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    population.land_responses(
+        lake, inputs.population_responses.where("year(fetched_at) < 2026 OR ano < 2024")
+    )
+    population.promote_landed(lake, inputs.municipalities)
+    untouched = files_under(lake_dir / "trusted/population/ano=2021")
+    population.land_responses(lake, inputs.population_responses.where("ano = 2024"))
+    account = population.promote_landed(lake, inputs.municipalities, 2024)
+    assert_same_rows(account.select("population", "verdict"), [(130, "replaced"), (131, "ok")])
+    expected = stated_result(odd_dir, "trusted_population")
+    assert_same_rows(lake.read(layout.TRUSTED_POPULATION), expected)
+    assert files_under(lake_dir / "trusted/population/ano=2021") == untouched
+
+
 def test_loading_twice_adds_no_rows(spark, lake, odd_dir):
     files = Inputs(spark, odd_dir).files()
     files = files.where(files.url.isin(FILES + "usual.zip", FILES + "ragged.zip"))

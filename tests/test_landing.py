@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 import requests
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.brute_force import Expected
@@ -17,14 +18,16 @@ from tests.helpers import (
     AS_AT_SCALE,
     Stop,
     assert_same_rows,
+    executed_plans,
     files_under,
     read_rows,
     settings,
+    shuffled_columns,
     stopping,
 )
 from tests.odd_tables import FILES, PORTAL
 from vaxlake import layout
-from vaxlake.plans import dose_ingestion, population
+from vaxlake.plans import dose_ingestion, landing, population
 from vaxlake.plans.setup import check_setup
 from vaxlake.sources.lake import Lake
 from vaxlake.sources.tables import literal_table, read_table
@@ -33,14 +36,19 @@ from vaxlake.sources.web import Answer, LiveWeb, RecordedWeb, http_get
 CATALOG = "https://portal.example/api/3/action/package_show?id="
 
 
-def live_web(site, request_log):
-    """A web that serves `site` and notes each request in a file. A number is an HTTP status."""
+def live_web(site, request_log, stop_in=None):
+    """A web that serves `site` and notes each request in a file. A number is an HTTP status.
+
+    The job is stopped in the middle of the request with the number `stop_in`.
+    """
     request_log.mkdir(exist_ok=True)
 
     def chunks(body):
         yield body[:1]
         if body == b"breaks off":
             raise ConnectionResetError("connection lost")
+        if len(list(request_log.iterdir())) == stop_in:
+            raise RuntimeError("the application was stopped")
         yield body[1:]
 
     @contextmanager
@@ -51,7 +59,11 @@ def live_web(site, request_log):
         served = site[url]
         yield Answer(served, []) if isinstance(served, int) else Answer(200, chunks(served))
 
-    return LiveWeb(connections=2, transport=transport)
+    return LiveWeb(connections=1 if stop_in else 2, transport=transport)
+
+
+def requests_in(log):
+    return sorted(url.decode() for url in files_under(log).values())
 
 
 def candidates(spark, *files):
@@ -65,8 +77,9 @@ def candidates(spark, *files):
 def test_raw_layer_holds_exactly_the_winning_files(spark, lake, lake_dir, odd_dir):
     expected = Expected(odd_dir)
     responses = read_table(spark, odd_dir, "catalog_responses")
-    with settings(spark, AS_AT_SCALE):
+    with settings(spark, AS_AT_SCALE), executed_plans(spark) as plans:
         manifest = dose_ingestion.ingest_datasets(lake, RecordedWeb(spark, odd_dir), responses)
+    assert "url" in shuffled_columns(plans) and "payload" not in shuffled_columns(plans)
     assert_same_rows(manifest.drop("run", "error", "landed_in"), expected.manifest)
     landed = {entry.object_key: expected.payloads[entry.url] for entry in expected.landed}
     assert files_under(lake_dir / "raw") == landed
@@ -101,21 +114,20 @@ def test_live_ingestion_requests_each_url_once(lake, lake_dir, tmp_path):
         ],
     )
     assert files_under(lake_dir / "raw/pni/ano=2024") == {"abril.zip": b"abc", "maio.zip": b"abc"}
-    requested = [url.decode() for url in files_under(tmp_path / "log").values()]
-    assert sorted(requested) == sorted([*site, FILES + "3.zip"])
+    assert requests_in(tmp_path / "log") == sorted([*site, FILES + "3.zip"])
 
 
 def test_a_second_run_copies_only_what_is_missing_or_wrong(spark, lake, lake_dir, tmp_path):
     names = ["kept", "late", "spoilt", "republished", "x" * 300]
     planned = candidates(spark, *((name, name) for name in names))
     site = dict.fromkeys(names, b"first") | {"late": 500}
-    dose_ingestion.land_files(lake, live_web(site, tmp_path / "log"), planned)
+    landing.land_files(lake, live_web(site, tmp_path / "log"), planned)
     year = lake_dir / "raw/pni/ano=2024"
     (year / "spoilt").write_bytes(b"frist")
     written = (year / "kept").stat().st_mtime_ns
 
     site |= {"late": b"", "republished": b"second"}
-    manifest = dose_ingestion.land_files(lake, live_web(site, tmp_path / "log"), planned)
+    manifest = landing.land_files(lake, live_web(site, tmp_path / "log"), planned, recheck=True)
     assert files_under(year) == {name: site[name] for name in names[:4]}
     assert (year / "kept").stat().st_mtime_ns == written
     assert [row.landed_in for row in manifest.orderBy("seq").collect()] == [1, 2, 2, 2, None]
@@ -127,17 +139,56 @@ def test_files_of_a_run_that_left_no_manifest_are_kept(
 ):
     web, planned = live_web({"a": b"1"}, tmp_path / "log"), candidates(spark, ("a", "a.zip"))
     with stopping(monkeypatch, Lake, "write_partition"), pytest.raises(Stop):
-        dose_ingestion.land_files(lake, web, planned)
+        landing.land_files(lake, web, planned)
     file = lake_dir / "raw/pni/ano=2024/a.zip"
     written = file.stat().st_mtime_ns
-    assert dose_ingestion.land_files(lake, web, planned).first().status == "ok"
+    assert landing.land_files(lake, web, planned).first().status == "ok"
     assert file.stat().st_mtime_ns == written
+    assert requests_in(tmp_path / "log") == ["a"]
+
+
+def test_after_a_stop_only_unfinished_files_are_requested(spark, lake, lake_dir, tmp_path):
+    site = {name: name.encode() for name in "abcdef"}
+    planned = candidates(spark, *((name, name) for name in site))
+    with pytest.raises(PythonException):
+        landing.land_files(lake, live_web(site, tmp_path / "first", stop_in=3), planned)
+    finished = files_under(lake_dir / "raw/pni/ano=2024")
+    assert len(finished) == 2 and finished.items() <= site.items()
+
+    manifest = landing.land_files(lake, live_web(site, tmp_path / "second"), planned)
+    assert requests_in(tmp_path / "second") == sorted(site.keys() - finished.keys())
+    assert files_under(lake_dir / "raw/pni/ano=2024") == site
+    assert {row.status for row in manifest.collect()} == {"ok"}
+    assert not files_under(lake_dir / "staging")
+
+
+def test_finished_files_are_requested_again_only_when_needed(spark, lake, lake_dir, tmp_path):
+    site = {"kept": b"1", "old": b"2", "new": b"3", "late": 500}
+    files = [("kept", "k"), ("old", "shared"), ("new", "shared"), ("late", "l")]
+    landing.land_files(lake, live_web(site, tmp_path / "first"), candidates(spark, *files))
+    year = lake_dir / "raw/pni/ano=2024"
+    (year / "shared").write_bytes(b"spoilt")
+
+    web = live_web(site | {"new": 404, "late": b"4"}, tmp_path / "second")
+    landing.land_files(lake, web, candidates(spark, *files, ("kept", "another")))
+    assert requests_in(tmp_path / "second") == ["late", "new", "old"]
+    assert files_under(year) == {"k": b"1", "another": b"1", "shared": b"2", "l": b"4"}
+
+
+def test_a_storage_error_fails_the_task_instead_of_the_file(spark, lake, lake_dir, tmp_path):
+    (lake_dir / "raw/pni/ano=2024/a/in the way").mkdir(parents=True)
+    web = live_web({"a": b"1"}, tmp_path / "log")
+    with pytest.raises(PythonException):
+        landing.land_files(lake, web, candidates(spark, ("a", "a")))
+    assert lake.last_partition(layout.MANIFESTS) == 0
 
 
 def test_population_files_and_their_replacement(spark, lake, lake_dir, odd_dir):
     responses = read_table(spark, odd_dir, "population_responses")
     bodies = [row["body"] for row in read_rows(odd_dir, "population_responses")]
-    outcomes = population.land_responses(lake, responses).where("outcome = 'ok'").collect()
+    with executed_plans(spark) as plans:
+        outcomes = population.land_responses(lake, responses).where("outcome = 'ok'").collect()
+    assert sum("parse_table" in plan for plan in plans) == 1
     expected = []
     for outcome in outcomes:
         objects, text = json.loads(bodies[outcome.response_id]), io.StringIO()

@@ -20,6 +20,7 @@ from vaxlake.plans.risk import (
     tune_forest,
 )
 from vaxlake.sources.tables import literal_table
+from vaxlake.workspace import run_concurrently
 
 FEATURE_SCHEMA = ", ".join(f"{name} double" for name in risk.FEATURES)
 
@@ -59,6 +60,41 @@ def test_models_beat_the_baseline_on_the_held_out_year(spark, medium_dir, sample
     assert area_under_roc(rows.probability, rows.label) > area_under_roc(-rows.coverage, rows.label)
 
 
+def test_the_models_hold_their_bounds_on_the_large_sample(spark, large_dir):
+    names = [
+        "risk_random_forest", "risk_boosted_trees", "feature_importance", "permutation_importance"
+    ]
+    runs = [
+        lambda name=name: getattr(queries.risk, name)(spark, large_dir).toPandas() for name in names
+    ]
+    forest, boosted, importance, shuffled = run_concurrently(spark, runs)
+    known = stated_result(large_dir, "risk_features").to_pandas().dropna(subset="label")
+    assert (known.ano < 2024).sum() >= 2000 and (known.ano == 2024).sum() >= 500
+    for rows in (boosted.merge(known), forest.merge(known)):
+        auc = area_under_roc(rows.probability, rows.label)
+        assert auc >= area_under_roc(-rows.coverage, rows.label) - 0.03
+    shares = importance[importance.model == "forest"].set_index("feature").importance
+    assert shares["coverage"] > shares["population"]
+    assert set(shuffled.feature) == set(risk.FEATURES) and set(shuffled.n_test) == {len(rows)}
+    assert np.allclose(shuffled.base_auc, auc) and shuffled.auc_drop.max() > 0.01
+    assert np.allclose(shuffled.auc_drop, auc - shuffled.shuffled_auc)
+
+
+def test_tuning_and_calibration_account_for_the_samples_years(spark, medium_dir, sample):
+    known = sample.dropna(subset="label")
+    tuned = queries.risk.risk_model_tuning(spark, medium_dir).collect()
+    assert {row[2:4] for row in tuned} == {((known.ano < 2023).sum(), (known.ano == 2023).sum())}
+    (chosen,) = [row for row in tuned if row.chosen]
+    assert chosen.validation_auc == max(
+        row.validation_auc for row in tuned
+    ) and chosen.test_auc > 0.7
+    bins, tested = (
+        queries.risk.risk_calibration(spark, medium_dir).collect(), known[known.ano == 2024]
+    )
+    assert sum(count for _, count, _, _ in bins) == len(tested)
+    assert sum(count * rate for _, count, _, rate in bins) == pytest.approx(tested.label.sum())
+
+
 def test_backtest(spark, medium_dir, sample):
     results = {row[:2]: row for row in queries.risk.risk_backtest(spark, medium_dir).collect()}
     known = sample.dropna(subset="label")

@@ -77,6 +77,20 @@ def test_the_planted_number_of_segments_is_chosen(spark):
     assert results[1][1:4] == pytest.approx((120, cost, silhouette))
 
 
+def test_choosing_the_number_of_segments_on_the_sample(spark, medium_dir):
+    points = stated_result(
+        medium_dir, "segment_features"
+    ).select(COORDINATES).to_pandas().to_numpy()
+    results = {row.k: row for row in segments.kmeans_choose_k(spark, medium_dir).collect()}
+    assert list(results) == list(range(2, 9))
+    assert all(
+        row.n_points == len(points) and row.cost < (points**2).sum() for row in results.values()
+    )
+    assert results[4].cost <= 0.35 * (points**2).sum()
+    best = max(results.values(), key=lambda row: row.silhouette)
+    assert [row for row in results.values() if row.chosen] == [best]
+
+
 def test_density_segments(spark, data_dir, features):
     labels = dbscan_labels(list(features.mun_code), features[list(COORDINATES)].to_numpy(), 0.3, 4)
     rows = [(code, role, cluster or "-1") for code, role, cluster in labels]

@@ -4,7 +4,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.helpers import assert_same_rows, stated_result, stopping, write_tables
+from tests.helpers import (
+    AS_AT_SCALE,
+    assert_same_rows,
+    dose,
+    executed_plans,
+    settings,
+    shuffled_columns,
+    stated_result,
+    stopping,
+    target,
+    write_tables,
+)
 from vaxlake import layout
 from vaxlake.queries import streams
 from vaxlake.queries.inputs import Inputs
@@ -80,6 +91,31 @@ def test_coverage(spark, lake, odd_dir, deliver):
     assert_same_rows(stored, stated_result(odd_dir, "refined_coverage"))
 
 
+def test_state_entries_stop_growing_and_new_targets_count_earlier_doses(spark, lake, tmp_path):
+    def catch_up(**tables):
+        inputs = Inputs(spark, write_tables(tmp_path, **tables))
+        registers = inputs.targets, inputs.municipalities
+        feed = inputs.stream("dose_records")
+        coverage.start_coverage_updates(lake, feed, *registers).awaitTermination()
+        state = spark.read.format("statestore").load(
+            (lake.root / layout.STREAM_PROGRESS / "coverage").uri
+        )
+        return state.selectExpr("max(length(value.groupState.versions))").first()[0]
+
+    early = catch_up(
+        dose_records=[dose(number, ano=2024 + number % 2) for number in range(2**13)],
+        municipalities=TABLES["municipalities"],
+        target_populations=[target("1000011", 2024, 10)],
+    )
+    late = catch_up(
+        dose_records=[dose(number) for number in range(2**13, 2**16)],
+        target_populations=[target("1000011", 2025, 10)],
+    )
+    assert late == early
+    stored = lake.read(layout.STREAMED_COVERAGE).select("ano", "doses")
+    assert_same_rows(stored, [(2024, 2**16 - 2**12), (2025, 2**12)])
+
+
 def test_file_loading(spark, lake, odd_dir, deliver):
     deliver(
         "remote_files",
@@ -88,5 +124,7 @@ def test_file_loading(spark, lake, odd_dir, deliver):
         lambda lake, table, *rest: table == layout.STREAMED_TOTALS,
     )
     totals = dose_files.loaded_totals(lake).collect()
-    assert_same_rows(totals, streams.stream_archive_load(spark, odd_dir))
+    with settings(spark, AS_AT_SCALE), executed_plans(spark) as plans:
+        assert_same_rows(totals, streams.stream_archive_load(spark, odd_dir))
+    assert "url" in shuffled_columns(plans) and "payload" not in shuffled_columns(plans)
     assert lake.read(layout.STREAMED_RECORDS).count() == sum(row.n_records for row in totals)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxlake.functions.numbers import month_index
+from vaxlake.functions.numbers import month_index, ratio
 from vaxlake.operators.joins import lookup_join
 
 # 2**15 registers: a sketch of at most about 32 KiB, with a standard error near 0.6%.
@@ -71,6 +71,38 @@ def dropout_rates(records: DataFrame, vaccines: DataFrame) -> DataFrame:
     )
 
 
+def series_coverage(
+    records: DataFrame, vaccines: DataFrame, series_targets: DataFrame, municipalities: DataFrame
+) -> DataFrame:
+    """The people who got every dose of a multi-dose series, over the people due to finish it.
+
+    Only a person's first record of each dose counts. The last of those, by reporting period and
+    then id, says where and in which year the series was completed.
+    """
+    cell, person = ["mun_code", "ano", "vaccine"], ["patient_id", "vaccine", "series_doses"]
+    completions = (
+        _series_doses(records, vaccines)
+        .where(F.col("dose_no").between(1, F.col("series_doses")))
+        .groupBy(*person, "dose_no")
+        .agg(F.min(F.struct("ano", "mes", "record_id", "mun_code")).alias("dose"))
+        .groupBy(*person)
+        .agg(F.max("dose").alias("last"), F.count("*").alias("n_doses"))
+        .where(F.col("n_doses") == F.col("series_doses"))
+        .groupBy("last.mun_code", "last.ano", "vaccine")
+        .agg(F.count("*").alias("n_completed"))
+    )
+    completed = F.zeroifnull("n_completed")
+    return (
+        series_targets.groupBy(*cell)
+        .agg(F.sum("people").alias("people_due"))
+        .join(vaccines.where(F.col("series_doses") > 1), "vaccine", "left_semi")
+        .join(municipalities, "mun_code", "left_semi")
+        .join(completions, cell, "left")
+        .select(*cell, completed.alias("n_completed"), "people_due")
+        .withColumn("coverage", ratio(F.col("n_completed"), F.col("people_due")))
+    )
+
+
 def short_intervals(records: DataFrame, vaccines: DataFrame) -> DataFrame:
     """How often a series' next dose came sooner than the vaccine's least gap allows.
 

@@ -70,8 +70,11 @@ def trusted(assessed: DataFrame) -> DataFrame:
     """The records without a problem, with the vaccine's code in standard form."""
     # Stating the rules themselves, rather than testing `problem`, lets Spark push them down.
     consistent = reduce(operator.and_, (rule for rule, _ in _rules()))
-    vaccine = empty_to_null(F.upper(strip(F.col("vaccine"))))
-    return assessed.where(consistent).withColumn("vaccine", vaccine)
+    return assessed.where(consistent).withColumn("vaccine", standard_vaccine())
+
+
+def standard_vaccine() -> Column:
+    return empty_to_null(F.upper(strip(F.col("vaccine"))))
 
 
 def rejected(assessed: DataFrame) -> DataFrame:
@@ -86,11 +89,6 @@ def trusted_records(
     return trusted(assess(current_versions(feed, in_year), municipalities))
 
 
-def rejected_records(feed: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The feed's current records that break a rule, each with its `problem`."""
-    return current_versions(assess(feed, municipalities), F.col("problem").isNotNull())
-
-
 def reporting_delay() -> Column:
     """Days from a dose to the arrival of its record; null if unknown or impossible."""
     days = F.datediff(F.col("received_at").cast("date"), "applied_on")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vaxlake.cleaning.codes import resolve_codes
 from vaxlake.functions.numbers import exact_share, ratio
 from vaxlake.functions.text import parse_integer
+from vaxlake.operators.joins import skew_join
 from vaxlake.operators.ordering import first_rows
 
 
@@ -28,6 +29,27 @@ def trusted_estimates(resolved: DataFrame) -> DataFrame:
     return last.select("mun_code", "ano", population.alias("population"), "response_id")
 
 
+def with_verdicts(resolved: DataFrame) -> DataFrame:
+    """Add each record's `population`, and a `verdict` on what `trusted_estimates` does with it.
+
+    It is 'unknown_code', 'replaced' by a later record, the last word with 'no_value', or 'ok'.
+    """
+    keys, place = ["mun_code", "ano"], F.struct("response_id", "pos")
+    last = resolved.groupBy(*keys).agg(F.max(place).alias("last"))
+    verdict = (
+        F.when(F.col("mun_code").isNull(), "unknown_code")
+        .when(place != F.col("last"), "replaced")
+        .when(F.col("population").isNull(), "no_value")
+        .otherwise("ok")
+    )
+    return (
+        skew_join(resolved, last, keys, "left", spread_by=["response_id", "pos"])
+        .withColumn("population", parse_integer(F.col("value"), signed=False))
+        .withColumn("verdict", verdict)
+        .drop("last")
+    )
+
+
 def implausible_changes(
     targets: DataFrame, estimates: DataFrame, tolerance: float = 0.25
 ) -> DataFrame:

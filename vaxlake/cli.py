@@ -14,9 +14,11 @@ from vaxlake.models.kmeans import SEGMENTS
 from vaxlake.models.profiles import build_profiles
 from vaxlake.models.risk import CLASSIFIERS, build_examples
 from vaxlake.plans import (
+    campaign,
     coverage,
     dose_ingestion,
     file_loading,
+    landing,
     population,
     risk,
     segments,
@@ -55,6 +57,18 @@ class Run:
             return RecordedWeb(self.spark, self._required("data"), endpoints)
         return LiveWeb(endpoints, self.args.connections)
 
+    @property
+    def mapping(self) -> dict[str, str]:
+        pairs = [entry.rsplit("=", 1) for entry in self.args.rename or []]
+        if any(len(pair) < 2 for pair in pairs):
+            raise SystemExit("--rename takes THEIRS=OURS")
+        return dict(pairs)
+
+    def trusted_lake(self) -> Lake:
+        if not self.lake.last_partition(layout.MERGE_LOG):
+            raise SystemExit("the lake has no trusted dose table yet: run `clean` or `merge` first")
+        return self.lake
+
     def published_coverage(self) -> DataFrame:
         if not self.lake.folder(layout.COVERAGE).exists():
             raise SystemExit("the lake has no coverage table yet: run `coverage` first")
@@ -110,6 +124,15 @@ _YEAR = _option("--year", "the year", type=int, default=DEFAULT_YEAR)
 _ONLY_YEAR = _option("--year", "only this year", type=int)
 _SLUG = _option("--slug", "a dataset to take instead of the year's usual one")
 _ALL = _option("--all", "start from all responses recorded in --data", action="store_true")
+_RECHECK = _option(
+    "--recheck", "request finished files again, to find republished ones", action="store_true"
+)
+_RENAME = _option(
+    "--rename", "read a publisher's column as one of ours", action="append", metavar="THEIRS=OURS"
+)
+_TRUSTED = _option(
+    "--trusted", "start from the lake's trusted dose table, not the feed", action="store_true"
+)
 
 
 def _catalogs(run: Run) -> DataFrame:
@@ -134,12 +157,34 @@ def _check(run: Run) -> None:
         raise SystemExit(1)
 
 
-@_command("ingest-doses", _YEAR, _SLUG, _ALL, *_WEB)
+@_command(
+    "ingest-doses",
+    _YEAR,
+    _SLUG,
+    _ALL,
+    _option("--strict", "fail, landing nothing, unless all is listed", action="store_true"),
+    _RECHECK,
+    *_WEB,
+)
 def _ingest_doses(run: Run) -> DataFrame:
     """Land monthly dose files in the raw layer. Run it again to resume."""
-    if run.args.all:
-        return dose_ingestion.ingest_datasets(run.lake, run.web, run.inputs.catalog_responses)
-    return dose_ingestion.ingest_year(run.lake, run.web, run.args.year, run.args.slug)
+    args = run.args
+    if args.all and args.strict:
+        raise SystemExit("--strict is for one dataset; `ingest-requests` takes many")
+    if args.all:
+        return dose_ingestion.ingest_datasets(run.lake, run.web, _catalogs(run), args.recheck)
+    ingest = dose_ingestion.ingest_year_strictly if args.strict else dose_ingestion.ingest_year
+    try:
+        return ingest(run.lake, run.web, args.year, args.slug, args.recheck)
+    except dose_ingestion.DiscoveryFailed as failure:
+        raise SystemExit(str(failure)) from failure
+
+
+@_command("ingest-requests", _RECHECK, *_WEB)
+def _ingest_requests(run: Run) -> DataFrame:
+    """Carry out all requests in --data. One that can't be listed in full lands nothing."""
+    requests = run.inputs.ingest_requests
+    return dose_ingestion.ingest_requests(run.lake, run.web, requests, run.args.recheck)
 
 
 @_command("ingest-population", _YEAR, _ALL, *_WEB)
@@ -170,33 +215,77 @@ def _inspect(run: Run) -> DataFrame:
 @_command("audit")
 def _audit(run: Run) -> DataFrame:
     """Read the landed dose files back, and list their sizes and checksums."""
-    return dose_ingestion.audit_raw_files(run.lake)
+    return landing.audit_raw_files(run.lake)
+
+
+_RECORDED_FILES = _option("--recorded", "take the files from --data", action="store_true")
+
+
+def _dose_files(run: Run) -> DataFrame:
+    if run.args.recorded:
+        return run.inputs.files()
+    landed = landing.landed_files(run.lake)
+    return landed.groupBy("url").agg(F.max_by("path", "run").alias("path"))
 
 
-@_command("load-files", _option("--recorded", "take the files from --data", action="store_true"))
+@_command("load-files", _RECORDED_FILES, _RENAME)
 def _load_files(run: Run) -> DataFrame:
     """Load the landed dose files into one typed table, with a quarantine."""
-    if run.args.recorded:
-        return file_loading.load_files(run.lake, run.inputs.files())
-    landed = dose_ingestion.landed_files(run.lake)
-    newest = landed.groupBy("url").agg(F.max_by("path", "run").alias("path"))
-    return file_loading.load_files(run.lake, newest)
+    return file_loading.load_files(run.lake, _dose_files(run), run.mapping)
+
+
+@_command(
+    "load-members",
+    _RECORDED_FILES,
+    _option("--first", "only each archive's first CSV", action="store_true"),
+)
+def _load_members(run: Run) -> DataFrame:
+    """Store every CSV member of the landed archives as text."""
+    return file_loading.load_members(run.lake, _dose_files(run), not run.args.first)
+
+
+@_command(
+    "file-coverage",
+    _option("--start", "the layer to start from", choices=["web", "raw", "trusted"], default="raw"),
+    _RENAME,
+    _YEAR,
+    _SLUG,
+    _ALL,
+    *_WEB,
+)
+def _file_coverage(run: Run) -> DataFrame:
+    """Publish coverage by vaccine from the published dose files."""
+    if run.args.start == "web":
+        dose_ingestion.ingest_datasets(run.lake, run.web, _catalogs(run))
+    if run.args.start != "trusted":
+        file_loading.clean_landed_files(run.lake, run.inputs.municipalities, run.mapping)
+    registers = run.inputs.targets, run.inputs.municipalities
+    return file_loading.publish_file_coverage(run.lake, *registers)
 
 
-@_command("build-population", *_FIELDS)
+@_command(
+    "build-population",
+    _option("--recorded", "take the responses from --data", action="store_true"),
+    _ONLY_YEAR,
+    *_FIELDS,
+)
 def _build_population(run: Run) -> DataFrame:
-    """Build the trusted table of inhabitants from the recorded responses."""
-    tables = run.inputs.population_responses, run.inputs.municipalities
+    """Build the trusted table of inhabitants from the landed estimates."""
+    register, year = run.inputs.municipalities, run.args.year
     fields = run.args.code_field, run.args.value_field
-    return population.build_trusted_population(run.lake, *tables, *fields)
+    if not run.args.recorded:
+        return population.promote_landed(run.lake, register, year, *fields)
+    responses = run.inputs.population_responses
+    chosen = responses if year is None else responses.where(F.col("ano") == year)
+    return population.build_trusted_population(run.lake, chosen, register, *fields)
 
 
-@_command("dose-rates", _YEAR, _SLUG, _ALL, *_FIELDS, *_WEB)
+@_command("dose-rates", _YEAR, _SLUG, _ALL, _RENAME, *_FIELDS, *_WEB)
 def _dose_rates(run: Run) -> DataFrame:
     """Run all stages from the published sources to doses per thousand inhabitants."""
     tables = _catalogs(run), _populations(run), run.inputs.municipalities
     fields = run.args.code_field, run.args.value_field
-    return file_loading.publish_dose_rates(run.lake, run.web, *tables, *fields)
+    return file_loading.publish_dose_rates(run.lake, run.web, *tables, *fields, run.mapping)
 
 
 @_command("clean")
@@ -214,16 +303,26 @@ def _merge(run: Run) -> DataFrame:
     return trusted_doses.merge_delivery(run.lake, *tables, run.args.name)
 
 
-@_command("coverage", _ONLY_YEAR)
+@_command("coverage", _ONLY_YEAR, _TRUSTED)
 def _coverage(run: Run) -> DataFrame:
     """Publish coverage per municipality and year in the refined layer."""
-    tables = run.inputs.feed, run.inputs.targets, run.inputs.municipalities
-    return coverage.publish(run.lake, *tables, run.args.year)
+    registers = run.inputs.targets, run.inputs.municipalities
+    if run.args.trusted:
+        return coverage.publish_trusted(run.trusted_lake(), *registers, run.args.year)
+    return coverage.publish(run.lake, run.inputs.feed, *registers, run.args.year)
+
+
+@_command("report")
+def _report(run: Run) -> DataFrame:
+    """From the trusted dose table, publish coverage, the models and the campaign report."""
+    registers = run.inputs.targets, run.inputs.municipalities
+    report = campaign.publish_report(run.trusted_lake(), *registers)
+    return report.orderBy("state_id", F.asc_nulls_last("state_priority"))
 
 
 @_command("refresh")
 def _refresh(run: Run) -> DataFrame:
-    """Apply the records in --data to the current coverage table, and list what was restated."""
+    """Apply the records in --data to the published coverage, and list what was restated."""
     tables = run.inputs.feed, run.inputs.targets, run.inputs.municipalities
     return coverage.refresh(run.lake, *tables)
 
@@ -242,11 +341,16 @@ def _export(run: Run) -> None:
     _YEAR,
     _option("--count", "municipalities to list", type=int, default=coverage.DEFAULT_COUNT),
     _option("--target", "the coverage to reach", type=float, default=TARGET),
+    _TRUSTED,
 )
 def _lowest(run: Run) -> DataFrame:
     """List the municipalities with the lowest coverage in a year."""
-    tables = run.inputs.feed, run.inputs.targets, run.inputs.municipalities
-    return coverage.find_lowest(*tables, run.args.year, run.args.count, run.args.target)
+    registers = run.inputs.targets, run.inputs.municipalities
+    choice = run.args.year, run.args.count, run.args.target
+    if run.args.trusted:
+        records = coverage.stored_trusted_records(run.trusted_lake())
+        return coverage.lowest_of_year(records, *registers, *choice)
+    return coverage.find_lowest(run.inputs.feed, *registers, *choice)
 
 
 @_command(

@@ -1,5 +1,9 @@
 """Strict JSON parsing, for responses that must be valid as a whole to be believed."""
 
+import json
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +16,80 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 
+_TEXTS = pa.list_(pa.string())
+_TABLE = pa.struct({"problem": pa.string(), "fields": _TEXTS, "records": pa.list_(_TEXTS)})
+
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add the column `name`: `text` as `data_type`, or null unless all of it is JSON of that shape.
+def with_parsed_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the struct `name`: the `fields` of `text`, or null unless all of it is one such object.
 
-    `from_json` alone returns partial values and ignores whatever follows the first one. So the
-    text is put in an envelope, whose last field is reached only if the text ends where it should.
+    `from_json` alone returns partial values and ignores whatever follows the first one. So the text
+    is put in a list, before a seal under a name that no text can know. The seal is the list's
+    second and last entry only if the text is exactly one value.
     """
+    seal = f"seal_{uuid.uuid4().hex}"
     envelope = F.from_json(
-        F.concat(F.lit('{"documents": ['), text, F.lit('], "complete": true}')),
-        f"documents array<{data_type}>, complete boolean, corrupt string",
+        F.concat(F.lit(f'{{"{seal}": ['), text, F.lit(f', {{"{seal}": true}}]}}')),
+        f"{seal} array<struct<{fields}, {seal}: boolean>>, corrupt string",
         _STRICT,
     )
-    parsed = F.col(name)
-    valid = parsed["complete"] & parsed["corrupt"].isNull() & (F.size(parsed["documents"]) == 1)
+    entries = F.col(name)[seal]
+    valid = F.col(name)["corrupt"].isNull() & (F.size(entries) == 2) & F.get(entries, 1)[seal]
     return rows.withColumn(name, evaluated_once(envelope)).withColumn(
-        name, F.when(valid, F.get(parsed["documents"], 0))
+        name, F.when(valid, F.get(entries, 0).dropFields(seal))
     )
 
 
-def object_value(json_object: Column, key: Column) -> Column:
-    """The value under `key` of an object parsed as a map: the last, if the key was repeated."""
-    from_end = F.array_position(F.reverse(F.map_keys(json_object)), key).cast("int")
-    return F.get(F.map_values(json_object), F.size(json_object) - from_end)
+def as_table(text: Column) -> Column:
+    """Read a JSON array of objects as a struct of `problem`, `fields` and `records`.
+
+    The fields are the first object's keys, and each record has an object's values in that order.
+    Values other than strings and nulls are given as JSON, with every number exactly as written,
+    which Spark's own parser can't do. Of a repeated key, the last value counts. If there is a
+    problem ('malformed', 'empty' or 'extra_key'), the other two are null.
+    """
+
+    @F.arrow_udf("problem string, fields array<string>, records array<array<string>>")
+    def parse_table(bodies: pa.Array) -> pa.Array:
+        return pa.array([_table(body) for body in bodies.cast(pa.large_binary())], _TABLE)
+
+    return parse_table(text)
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _table(body: pa.Scalar) -> tuple:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        text = (body.as_py() or b"").decode()
+        objects = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=refuse)
+        if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
+            return "malformed", None, None
+        if not objects:
+            return "empty", None, None
+        keys = objects[0].keys()
+        if not all(item.keys() <= keys for item in objects):
+            return "extra_key", None, None
+        records = [[_as_text(item.get(key)) for key in keys] for item in objects]
+        return None, list(map(_as_text, keys)), records
+    except (ValueError, RecursionError):
+        return "malformed", None, None
+
+
+def _as_text(value: object) -> bytes | None:
+    if value is None:
+        return None
+    # An escape may name half of a surrogate pair, which UTF-8 can't hold.
+    return (value if isinstance(value, str) else _as_json(value)).encode(errors="replace")
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_as_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_as_json(k)}:{_as_json(v)}" for k, v in value.items()) + "}"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)

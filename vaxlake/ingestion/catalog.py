@@ -5,14 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.functions.json_text import with_parsed_json
+from vaxlake.functions.json_text import with_parsed_object
 from vaxlake.functions.urls import is_http_error, is_success
 from vaxlake.ingestion.portal import scrape
 from vaxlake.sources.web import Web
 
-_BODY = """struct<
-    success: boolean,
-    result: struct<resources: array<struct<name: string, format: string, url: string>>>>"""
+_BODY = """success: boolean,
+    result: struct<resources: array<struct<name: string, format: string, url: string>>>"""
 
 
 @dataclass(frozen=True)
@@ -21,7 +20,7 @@ class Discovery:
 
     `datasets` has each dataset's `ano` and `route`. `resources` has `dataset`, `ano`, `pos`,
     `name`, `format`, `url` and `origin`. `problems` has the `dataset`, `url` and `problem` of
-    whatever could not be read.
+    whatever could not be read, and for a linked page its `link_pos`.
     """
 
     datasets: DataFrame
@@ -39,7 +38,8 @@ def route_catalogs(responses: DataFrame) -> DataFrame:
     listed = body["result"]["resources"]
     usable = body["success"] & ~F.exists(listed, F.isnull)
     route = F.when(is_http_error(status), "fallback").when(usable, "api").otherwise("error")
-    parsed = with_parsed_json(responses, "parsed", F.when(is_success(status), F.col("body")), _BODY)
+    text = F.when(is_success(status), F.col("body"))
+    parsed = with_parsed_object(responses, "parsed", text, _BODY)
     return parsed.select(
         "dataset", "ano", route.alias("route"), F.when(usable, listed).alias("resources")
     )
@@ -62,7 +62,24 @@ def discover(web: Web, responses: DataFrame) -> Discovery:
     return Discovery(
         datasets=catalogs.drop("resources"),
         resources=from_api.unionByName(scraped.resources.withColumn("origin", F.lit("page"))),
-        problems=unusable.unionByName(scraped.problems),
+        problems=unusable.unionByName(scraped.problems, allowMissingColumns=True),
+    )
+
+
+def discovery_outcomes(responses: DataFrame, problems: DataFrame) -> DataFrame:
+    """Each dataset's `outcome`: 'no_answer', 'bad_catalog', 'page_failed' or 'done'.
+
+    `failed_url` is the first page that could not be read.
+    """
+    first = F.min(F.struct("link_pos", "url", "problem")).alias("first")
+    outcome = (
+        F.when(F.col("status").isNull(), "no_answer")
+        .when(F.col("first.problem") == "bad_catalog", "bad_catalog")
+        .when(F.col("first").isNotNull(), "page_failed")
+        .otherwise("done")
+    )
+    return responses.join(problems.groupBy("dataset").agg(first), "dataset", "left").select(
+        "dataset", outcome.alias("outcome"), F.col("first.url").alias("failed_url")
     )
 
 

@@ -26,15 +26,19 @@ OPTIONAL_COLUMNS = {
 }
 
 
-def type_records(blocks: DataFrame, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+def type_records(
+    blocks: DataFrame, keys: tuple[str, ...] = ("url",), outer: bool = False
+) -> DataFrame:
     """One typed row per record, with the `reason` why it doesn't load, or null if it does.
 
-    An optional value that is absent or doesn't fit its type becomes null and spoils nothing.
+    An optional value that is absent or doesn't fit its type becomes null and spoils nothing. Only a
+    record that doesn't load keeps its text. With `outer`, a file without any gives a row of nulls.
     """
     texts = select_columns(
         blocks.withColumn("n_columns", F.size("header")),
         [*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS],
         [*keys, "n_columns"],
+        outer=outer,
     )
     typed = texts.withColumns(
         {name: parse_integer(F.col(name)) for name in REQUIRED_COLUMNS}
@@ -44,20 +48,23 @@ def type_records(blocks: DataFrame, keys: tuple[str, ...] = ("url",)) -> DataFra
         F.when(F.col("n_fields") != F.col("n_columns"), "wrong_field_count"),
         *(F.when(F.col(name).isNull(), f"bad_{name}") for name in REQUIRED_COLUMNS),
     )
-    return typed.withColumn("reason", reason).drop("n_fields", "n_columns")
+    return (
+        typed.withColumn("reason", F.when(F.col("row_no").isNotNull(), reason))
+        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .drop("n_fields", "n_columns")
+    )
 
 
 def loaded(records: DataFrame) -> DataFrame:
-    return records.where(F.col("reason").isNull()).drop("reason", "record")
+    return records.where("row_no IS NOT NULL AND reason IS NULL").drop("reason", "record")
 
 
 def quarantined(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull())
 
 
-def load_report(blocks: DataFrame, kept: DataFrame, set_apart: DataFrame) -> DataFrame:
-    """Per file: whether it could be read, and how many records were loaded and quarantined."""
-    files = blocks.where(F.col("first_row_no") == 1).select("url", "problem")
+def load_report(files: DataFrame, kept: DataFrame, set_apart: DataFrame) -> DataFrame:
+    """Per file (`url`, `problem`): whether it was read, and its loaded and quarantined records."""
     entries = files.unionByName(kept.select("url", "doses"), allowMissingColumns=True).unionByName(
         set_apart.select("url", "reason"), allowMissingColumns=True
     )
@@ -69,6 +76,22 @@ def load_report(blocks: DataFrame, kept: DataFrame, set_apart: DataFrame) -> Dat
     )
 
 
+def member_report(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """Per archive member: its header, and how many records, values and characters it has."""
+    member, sums = ["url", "member_pos"], ("n_records", "n_ragged", "n_values", "n_characters")
+    by_width = records.groupBy(*member, F.size("fields").alias("width")).agg(
+        F.count("*").alias("n_records"),
+        F.sum(F.size(F.array_remove("fields", ""))).alias("n_values"),
+        F.sum(F.length(F.concat_ws("", "fields"))).alias("n_characters"),
+    )
+    return (
+        headers.join(by_width, member, "left")
+        .withColumn("n_ragged", F.when(F.col("width") != F.size("header"), F.col("n_records")))
+        .groupBy(*member, "member", "outcome", F.array_join("header", ";", "").alias("header"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
+    )
+
+
 def monthly_totals(records: DataFrame) -> DataFrame:
     """The files, records and doses of each reporting month, impossible months included."""
     return records.groupBy("ano", "mes").agg(

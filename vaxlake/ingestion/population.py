@@ -3,36 +3,25 @@
 A response is a JSON array of objects. The first object holds labels, and its keys are the fields.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.delimited import LINE_END, format_record
 from vaxlake.functions.evaluation import evaluated_once
-from vaxlake.functions.json_text import object_value, with_parsed_json
+from vaxlake.functions.json_text import as_table
 from vaxlake.functions.urls import is_success
 from vaxlake.operators.joins import skew_join
-from vaxlake.operators.ordering import first_rows
 
 _BATCH = ["ano", "batch_id"]
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Parse each body into `objects` and their `fields`, and name its first `problem`, if any."""
-    objects, answered = F.col("objects"), is_success(F.col("status"))
-    has_extra_key = F.exists(
-        objects, lambda item: F.size(F.array_except(F.map_keys(item), "fields")) > 0
-    )
-    problem = (
-        F.when(~answered, "fetch_failed")
-        .when(objects.isNull() | F.exists(objects, F.isnull), "malformed")
-        .when(F.size(objects) == 0, "empty")
-        .when(has_extra_key, "extra_key")
-    )
-    body = F.when(answered, F.col("body"))
-    return (
-        with_parsed_json(responses, "objects", body, "array<map<string, string>>")
-        .withColumn("fields", F.array_distinct(F.map_keys(F.get(objects, 0))))
-        .select("response_id", *_BATCH, "objects", "fields", problem.alias("problem"))
+    """Parse each body into `fields` and `records`, or name its first `problem`."""
+    answered = is_success(F.col("status"))
+    table = evaluated_once(as_table(F.when(answered, F.col("body"))))
+    problem = F.when(~answered, "fetch_failed").otherwise(F.col("table.problem"))
+    return responses.select("response_id", *_BATCH, "status", table.alias("table")).select(
+        "response_id", *_BATCH, "table.fields", "table.records", problem.alias("problem")
     )
 
 
@@ -41,64 +30,65 @@ def good_responses(checked: DataFrame) -> DataFrame:
 
 
 def latest_responses(checked: DataFrame) -> DataFrame:
-    """The newest good response of each year and batch. A later fetch that failed replaces none."""
-    return first_rows(good_responses(checked), _BATCH, [F.desc("response_id")])
+    """The newest good response of each year and batch. A later fetch that failed replaces none.
+
+    The choice is made on ids alone, so `checked` is read twice and should be stored.
+    """
+    return checked.join(_newest(checked), F.col("response_id") == F.col("newest"), "left_semi")
 
 
-def response_outcomes(checked: DataFrame) -> DataFrame:
-    """Each response's `outcome`; for those that are used, also their record count and header."""
-    newest = good_responses(checked).groupBy(*_BATCH).agg(F.max("response_id").alias("newest"))
-    summaries = checked.select(
+def as_csv(checked: DataFrame) -> DataFrame:
+    """Each response's `problem`, or else its `header`, `n_records` and its text as `csv`."""
+    lines = F.transform(F.array_prepend("records", F.col("fields")), format_record)
+    return checked.select(
         "response_id",
         *_BATCH,
         "problem",
-        (F.size("objects") - 1).cast("bigint").alias("n_records"),
+        (F.array_size("records") - 1).cast("bigint").alias("n_records"),
         F.array_join("fields", ",").alias("header"),
+        F.concat(F.array_join(lines, LINE_END), F.lit(LINE_END)).alias("csv"),
     )
+
+
+def with_outcomes(summaries: DataFrame) -> DataFrame:
+    """Add each response's `outcome`; only those that are used keep `n_records` and `header`."""
     used = F.col("response_id") == F.col("newest")
-    return skew_join(summaries, newest, _BATCH, "left", spread_by=["response_id"]).select(
-        "response_id",
-        "ano",
-        F.coalesce("problem", F.when(used, "ok"), F.lit("superseded")).alias("outcome"),
-        *(F.when(used, F.col(name)).alias(name) for name in ("n_records", "header")),
-    )
+    results = {name: F.when(used, F.col(name)) for name in ("n_records", "header")}
+    results["outcome"] = F.coalesce("problem", F.when(used, "ok"), F.lit("superseded"))
+    compared = skew_join(summaries, _newest(summaries), _BATCH, "left", spread_by=["response_id"])
+    return compared.withColumns(results)
 
 
 def field_values(checked: DataFrame) -> DataFrame:
     """One row per good response, object and field, so that no field need be known beforehand."""
-    items = good_responses(checked).select(
-        "response_id", "ano", "fields", F.posexplode("objects").alias("pos", "item")
+    items = checked.select(
+        "response_id", "ano", "fields", F.posexplode("records").alias("pos", "record")
     )
-    return items.select("*", F.posexplode("fields").alias("field_pos", "field_name")).select(
+    # One task has to parse a response, but the objects of a huge one are then shared out.
+    shared_out = items.repartition("response_id", "pos")
+    return shared_out.select("*", F.posexplode("fields").alias("field_pos", "field_name")).select(
         "response_id",
         "pos",
         "field_pos",
         "ano",
         (F.col("pos") == 0).alias("is_label"),
         "field_name",
-        object_value(F.col("item"), F.col("field_name")).alias("value"),
+        F.get("record", "field_pos").alias("value"),
     )
 
 
-def as_csv(responses: DataFrame) -> DataFrame:
-    """Each good response as `csv` text: its own header, then one record for each object."""
-    records = F.transform(
-        "objects",
-        lambda item: format_record(F.transform("fields", lambda key: object_value(item, key))),
-    )
-    text = F.concat_ws(LINE_END, format_record(F.col("fields")), records)
-    return responses.select(*_BATCH, text.alias("csv"))
-
-
 def estimate_records(
     responses: DataFrame, code_field: str = "code", value_field: str = "value"
 ) -> DataFrame:
     """The `code` and `value` texts of the responses' objects, without the label object."""
-    items = responses.select("response_id", "ano", F.posexplode("objects").alias("pos", "item"))
-    return items.where(F.col("pos") > 0).select(
-        "response_id",
-        "ano",
-        "pos",
-        evaluated_once(object_value(F.col("item"), F.lit(code_field))).alias("code"),
-        object_value(F.col("item"), F.lit(value_field)).alias("value"),
-    )
+
+    def field(name: str) -> Column:
+        return F.get("record", F.array_position("fields", name).cast("int") - 1)
+
+    items = responses.select("*", F.posexplode("records").alias("pos", "record"))
+    code, value = field(code_field).alias("code"), field(value_field).alias("value")
+    return items.where(F.col("pos") > 0).select("response_id", "ano", "pos", code, value)
+
+
+def _newest(checked: DataFrame) -> DataFrame:
+    return good_responses(checked).groupBy(*_BATCH).agg(F.max("response_id").alias("newest"))

@@ -41,9 +41,13 @@ class Scrape:
     def problems(self) -> DataFrame:
         """The pages that were needed but failed or don't exist."""
         lost = ~F.col("available")
-        datasets = self.pages.where(lost).select("dataset", "url", F.lit("no_dataset_page"))
-        links = self.links.where(lost).select("dataset", "resource_url", F.lit("no_resource_page"))
-        return datasets.union(links).toDF("dataset", "url", "problem")
+        datasets = self.pages.where(lost).select(
+            "dataset", "url", F.lit("no_dataset_page"), F.lit(None)
+        )
+        links = self.links.where(lost).select(
+            "dataset", "resource_url", F.lit("no_resource_page"), "link_pos"
+        )
+        return datasets.union(links).toDF("dataset", "url", "problem", "link_pos")
 
 
 def scrape(web: Web, datasets: DataFrame) -> Scrape:

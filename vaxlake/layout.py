@@ -13,6 +13,7 @@ from vaxlake.sources.tables import SCHEMAS
 RAW = "raw"
 POPULATION_FILES = "raw/ibge/populacao"
 RISK_MODELS = "models/risk"
+DOWNLOAD_RECEIPTS = "control/downloads"
 STREAM_PROGRESS = "control/streams"
 
 # Ingestion runs.
@@ -28,6 +29,12 @@ MANIFESTS = Table(
     size bigint, sha256 string, error string, landed_in int""",
     ("run",),
 )
+REQUEST_OUTCOMES = Table(
+    "control/requests",
+    """run int, request_id bigint, dataset string, ano int, outcome string, failed_url string,
+    n_resources int, n_selected int, n_failed int, n_keys int""",
+    ("run",),
+)
 POPULATION_REPORTS = Table(
     "control/population_responses",
     "run int, response_id bigint, ano int, outcome string, n_records bigint, header string",
@@ -53,28 +60,42 @@ LANDED_REJECTS = Table(
     "trusted/landed/rejected", f"object_key string, {_FILE_RECORD}, problem string"
 )
 LANDED_QUARANTINE = Table("trusted/landed/quarantine", f"object_key string, {_UNFIT_RECORD}")
+MEMBER_RECORDS = Table(
+    "trusted/members/records", "url string, member_pos int, row_no bigint, fields array<string>"
+)
+MEMBER_HEADERS = Table(
+    "trusted/members/headers",
+    "url string, member_pos int, member string, outcome string, header array<string>",
+)
 
-# Records of the dose feed.
+# Records of the dose feed. Within a month, a `segment` holds what one step added for one range of
+# record ids, so a correction rewrites just that. The index says where each record is.
 _FEED_RECORD = SCHEMAS["dose_records"]
+_BY_ID = "id_range bigint, step int"
 _PLACED_RECORD = f"{_FEED_RECORD}, mun_code string, state_id bigint"
 
-TRUSTED_DOSES = Table("trusted/doses", _PLACED_RECORD, ("ano", "mes"))
+TRUSTED_DOSES = Table(
+    "trusted/doses", f"{_PLACED_RECORD}, segment string", ("ano", "mes", "segment")
+)
 REJECTED_DOSES = Table(
     "trusted/doses_rejected",
-    f"{_FEED_RECORD}, problem string, received_year int",
-    ("received_year",),
+    f"{_FEED_RECORD}, problem string, received_year int, segment string",
+    ("received_year", "segment"),
 )
+_INDEX_ENTRY = """record_id bigint, revision int, ano int, mes int, received_year int,
+    segment string, doses bigint"""
+DOSE_INDEX = Table("control/dose_index", f"{_INDEX_ENTRY}, {_BY_ID}", ("id_range", "step"))
 PARTITION_COUNTS = Table("control/dose_partitions", "ano int, mes int, n_records bigint")
 DOSE_TOTALS = Table(
     "trusted/dose_totals",
-    """mun_code string, ano int, mes int, vaccine string, age_band string, doses bigint,
+    """step int, mun_code string, ano int, mes int, vaccine string, age_band string, doses bigint,
     n_records bigint""",
-    ("ano",),
+    ("step",),
 )
 DOSE_CHANGES = Table(
     "trusted/dose_changes",
     f"""step int, delivery string, {_PLACED_RECORD}, problem string,
-    previous struct<record_id: bigint, revision: int, ano: int, mes: int, received_year: int>""",
+    previous struct<{_INDEX_ENTRY}>""",
     ("step",),
 )
 MERGE_LOG = Table(
@@ -95,22 +116,45 @@ POPULATION_QUARANTINE = Table(
     "response_id bigint, ano int, pos int, code string, value string, code_status string",
     ("ano",),
 )
+POPULATION_VERDICTS = Table(
+    "control/population_records",
+    """response_id bigint, row_no int, ano int, code string, name string, mun_code string,
+    population bigint, verdict string""",
+    ("ano",),
+)
 
-# Coverage, published in full or kept current from deliveries.
+# Coverage. The ledger of contributions has what each record adds to the dose totals, to which every
+# refresh appends its signed changes.
 _COVERAGE = """mun_code string, ano int, state_id bigint, doses bigint, population bigint,
     coverage double"""
 _RESTATEMENT = f"{_COVERAGE}, doses_before bigint, coverage_before double"
 
 COVERAGE = Table("refined/coverage", _COVERAGE, ("ano",))
-CURRENT_COVERAGE = Table("refined/current_coverage", _COVERAGE, ("ano",))
 RESTATEMENTS = Table("refined/coverage_restatements", f"step int, {_RESTATEMENT}", ("step",))
+_CONTRIBUTION = """record_id bigint, revision int, mun_code string, ano int, mes int,
+    vaccine string, age_band string, doses bigint"""
 CONTRIBUTIONS = Table(
-    "trusted/coverage_contributions",
-    """step int, record_id bigint, revision int, mun_code string, ano int, doses bigint,
-    previous struct<record_id: bigint, revision: int, mun_code: string, ano: int, doses: bigint>""",
+    "control/coverage_contributions", f"{_CONTRIBUTION}, {_BY_ID}", ("id_range", "step")
+)
+CONTRIBUTION_CHANGES = Table(
+    "control/coverage_changes",
+    f"step int, {_CONTRIBUTION}, previous struct<{_CONTRIBUTION}>",
     ("step",),
 )
 REFRESH_LOG = Table("control/coverage_refreshes", "step int, n_changed_records bigint", ("step",))
+FILE_COVERAGE = Table(
+    "refined/file_coverage",
+    """mun_code string, ano int, vaccine string, n_records bigint, doses bigint, population bigint,
+    coverage double""",
+    ("ano",),
+)
+CAMPAIGN_REPORT = Table(
+    "refined/campaign_report",
+    """mun_code string, ano int, mun_name string, state_id bigint, coverage double, dose_gap bigint,
+    state_priority int, is_outlier boolean, first_vaccine string, first_age_band string,
+    cluster int, probability double""",
+    ("ano",),
+)
 DOSE_RATES = Table(
     "refined/dose_rates",
     """mun_code string, ano bigint, n_records bigint, doses bigint, population bigint,
@@ -124,6 +168,9 @@ PEOPLE_SKETCHES = Table(
 )
 
 # Outputs of the streams. Each micro-batch owns one `batch` partition, which a replay replaces.
+STREAMED_FILES = Table(
+    "control/streamed_files", "batch bigint, url string, arrival bigint", ("batch",)
+)
 STREAMED_RECORDS = Table(
     "trusted/streamed/file_records", f"batch bigint, {_FILE_RECORD}", ("batch", "ano")
 )
@@ -151,7 +198,6 @@ STREAMED_MOVES = Table(
     ("batch",),
 )
 STREAMED_COVERAGE = Table("refined/streamed/coverage", _COVERAGE, ("ano",))
-COVERAGE_STREAM_SETTINGS = Table("control/coverage_stream", "state_entries bigint")
 STREAMED_RESTATEMENTS = Table(
     "refined/streamed/coverage_restatements", f"batch bigint, {_RESTATEMENT}", ("batch",)
 )

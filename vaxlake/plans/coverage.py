@@ -1,19 +1,24 @@
 """Publish coverage in the refined layer, keep it current, and hand it to health managers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake import layout
-from vaxlake.analysis.coverage import TARGET, coverage_ratio, measure_coverage
+from vaxlake.analysis.coverage import TARGET, measure_coverage
 from vaxlake.analysis.priorities import least_covered
-from vaxlake.analysis.totals import dose_totals
-from vaxlake.cleaning.doses import assess, newer_versions, trusted_records
+from vaxlake.analysis.totals import GRAIN, dose_totals
+from vaxlake.cleaning.doses import assess, current_versions, standard_vaccine, trusted_records
 from vaxlake.functions.delimited import LINE_END, QUOTE
+from vaxlake.plans.ledgers import as_entries, changes_since
 from vaxlake.plans.steps import run_step
 from vaxlake.sources.csv_files import write_csv
 from vaxlake.sources.folders import Folder
-from vaxlake.sources.lake import Lake, Table
+from vaxlake.sources.lake import Lake
+from vaxlake.sources.tables import literal_table
 from vaxlake.sources.web import DEFAULT_YEAR
+from vaxlake.workspace import run_concurrently
 
 DEFAULT_COUNT = 20
 
@@ -39,7 +44,20 @@ def find_lowest(
 ) -> DataFrame:
     """The `count` municipalities with the lowest coverage in `year`, and the doses they lack."""
     records = trusted_records(feed, municipalities, year)
-    coverage = measure_coverage(records, targets.where(F.col("ano") == year), municipalities)
+    return lowest_of_year(records, targets, municipalities, year, count, target)
+
+
+def lowest_of_year(
+    records: DataFrame,
+    targets: DataFrame,
+    municipalities: DataFrame,
+    year: int = DEFAULT_YEAR,
+    count: int = DEFAULT_COUNT,
+    target: float = TARGET,
+) -> DataFrame:
+    """As `find_lowest`, from records that are trusted already."""
+    in_year = F.col("ano") == year
+    coverage = measure_coverage(records.where(in_year), targets.where(in_year), municipalities)
     return least_covered(coverage, municipalities, count, target)
 
 
@@ -50,68 +68,108 @@ def publish(
     municipalities: DataFrame,
     year: int | None = None,
 ) -> DataFrame:
-    """Clean the feed into trusted totals, and write and return the coverage table built on them.
+    """Clean the whole feed into trusted totals, and write and return the coverage built on them.
 
-    With a `year`, only that year is computed and replaced in either table.
+    With a `year`, only that year's coverage is replaced. `refresh` goes on from here.
     """
+    assessed = assess(current_versions(feed), municipalities)
+    return _publish(lake, _contributions(assessed), targets, municipalities, year)
+
+
+def publish_trusted(
+    lake: Lake, targets: DataFrame, municipalities: DataFrame, year: int | None = None
+) -> DataFrame:
+    """As `publish`, from the stored trusted dose table instead of the raw feed."""
+    # A rejected record adds nothing, but its revision still outranks lower ones that come late.
+    refused = lake.read(layout.REJECTED_DOSES).select("record_id", "revision")
+    records = stored_trusted_records(lake).unionByName(refused, allowMissingColumns=True)
+    return _publish(lake, records, targets, municipalities, year)
 
-    def store(table: Table, rows: DataFrame) -> DataFrame:
-        if year is None:
-            lake.write(table, rows)
-            return lake.read(table)
-        lake.write_partition(table, year, rows.where(F.col("ano") == year))
-        return lake.read_partition(table, year)
 
-    totals = store(layout.DOSE_TOTALS, dose_totals(trusted_records(feed, municipalities, year)))
-    return store(layout.COVERAGE, measure_coverage(totals, targets, municipalities))
+def stored_trusted_records(lake: Lake) -> DataFrame:
+    """The trusted dose table. Its absence is an error, as it would pass for no doses at all."""
+    if not lake.last_partition(layout.MERGE_LOG):
+        raise LookupError(f"no trusted dose table has been built in {lake.root.uri}")
+    return lake.read(layout.TRUSTED_DOSES)
 
 
 def refresh(
     lake: Lake, delivery: DataFrame, targets: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
-    """Bring the current coverage table up to date with a delivery; return the restated rows.
+    """Bring the published coverage up to date with a delivery; return the restated rows.
 
-    The first delivery publishes the table, and fixes its denominators. From then on the feed is
-    not read again: a narrow ledger remembers what each record added, so that a correction can take
-    it back. Resends and lower revisions change nothing, and so neither does a repeated delivery.
+    The feed is not read again: a ledger remembers what each record added, so that a correction can
+    take it back. Resends and lower revisions change nothing, and so neither does a repeated
+    delivery. The years in `targets` take their rows and denominators from it, also for doses that
+    came earlier; other years keep theirs. A row that is new has no `doses_before`, and one that is
+    gone no `doses`.
     """
 
     def find_changes(step: int) -> DataFrame:
-        ledger = lake.read(layout.CONTRIBUTIONS).where(F.col("step") < step)
-        changes = assess(newer_versions(delivery, ledger.drop("step", "previous")), municipalities)
-        return changes.withColumn("doses", F.when(F.col("problem").isNull(), F.col("doses")))
+        newer = changes_since(lake, layout.CONTRIBUTIONS, delivery)
+        return _contributions(assess(newer, municipalities))
 
     def apply_changes(step: int, changes: DataFrame) -> DataFrame:
-        if step == 1:
-            lake.write(layout.CURRENT_COVERAGE, measure_coverage(changes, targets, municipalities))
-        else:
-            taken_back = changes.select("previous.*").select(*_KEY, -F.col("doses"))
-            moves = changes.select(*_KEY, "doses").union(taken_back)
-            restate(lake, layout.CURRENT_COVERAGE, layout.RESTATEMENTS, moves, step)
+        remember = partial(lake.fill_partitions, layout.CONTRIBUTIONS, as_entries(changes, step))
+        add_up = partial(lake.write_partition, layout.DOSE_TOTALS, step, _net_moves(changes))
+        run_concurrently(lake.spark, [remember, add_up])
+        # The differences are stored first, since they can't be found again once they are applied.
+        if not lake.has_partition(layout.RESTATEMENTS, step):
+            differences = _differences(lake, targets, municipalities)
+            lake.write_partition(layout.RESTATEMENTS, step, differences)
+        restated = lake.read_partition(layout.RESTATEMENTS, step)
+        lake.upsert(layout.COVERAGE, _KEY, restated, restated.dropna(subset=["doses"]), step)
         return changes.agg(F.count("*").alias("n_changed_records"))
 
     first_open_step = lake.last_partition(layout.REFRESH_LOG) + 1
-    run_step(lake, layout.CONTRIBUTIONS, layout.REFRESH_LOG, find_changes, apply_changes)
+    run_step(lake, layout.CONTRIBUTION_CHANGES, layout.REFRESH_LOG, find_changes, apply_changes)
     return lake.read(layout.RESTATEMENTS).where(F.col("step") >= first_open_step)
 
 
-def restate(lake: Lake, table: Table, restatements: Table, moves: DataFrame, step: int) -> None:
-    """Add the signed `doses` of `moves` to a stored coverage table, once for each `step`.
-
-    The new figures go to `restatements` before the table changes, so a retry adds nothing twice.
-    """
-    if not lake.has_partition(restatements, step):
-        net = moves.groupBy(*_KEY).agg(F.sum("doses").alias("net")).where(F.col("net") != 0)
-        figures = (
-            lake.read(table)
-            .join(net, _KEY)
-            .withColumnsRenamed({"doses": "doses_before", "coverage": "coverage_before"})
-            .withColumn("doses", F.col("doses_before") + F.col("net"))
-            .withColumn("coverage", coverage_ratio())
-        )
-        lake.write_partition(restatements, step, figures)
-    restated = lake.read_partition(restatements, step)
-    lake.upsert(table, _KEY, restated, restated, step)
+def _publish(
+    lake: Lake, records: DataFrame, targets: DataFrame, municipalities: DataFrame, year: int | None
+) -> DataFrame:
+    step = lake.last_partition(layout.REFRESH_LOG) + 1
+    lake.write(layout.CONTRIBUTIONS, as_entries(records, step))
+    counted = lake.read(layout.CONTRIBUTIONS).dropna(subset=["doses"])
+    lake.write(layout.DOSE_TOTALS, dose_totals(counted, ["step", *GRAIN]), rebalance=False)
+    coverage = measure_coverage(lake.read(layout.DOSE_TOTALS), targets, municipalities)
+    if year is None:
+        lake.write(layout.COVERAGE, coverage)
+    else:
+        lake.write_partition(layout.COVERAGE, year, coverage.where(F.col("ano") == year))
+    entry = literal_table(lake.spark, [(step, None)], layout.REFRESH_LOG.schema)
+    lake.write_partition(layout.REFRESH_LOG, step, entry)
+    return (
+        lake.read(layout.COVERAGE) if year is None else lake.read_partition(layout.COVERAGE, year)
+    )
+
+
+def _contributions(assessed: DataFrame) -> DataFrame:
+    """Null `doses` mark a rejected version."""
+    doses = F.when(F.col("problem").isNull(), F.col("doses"))
+    return assessed.withColumns({"doses": doses, "vaccine": standard_vaccine()})
+
+
+def _net_moves(changes: DataFrame) -> DataFrame:
+    added = changes.select(*GRAIN, "doses", F.lit(1).alias("n_records"))
+    taken_back = changes.select("previous.*").select(*GRAIN, -F.col("doses"), F.lit(-1))
+    sums = [F.sum(name).alias(name) for name in ("doses", "n_records")]
+    return added.union(taken_back).dropna(subset=["doses"]).groupBy(*GRAIN).agg(*sums)
+
+
+def _differences(lake: Lake, targets: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The rows in which coverage from the stored totals differs from what is published."""
+    published, due = lake.read(layout.COVERAGE), [*_KEY, "population"]
+    other_years = published.join(targets.select("ano").distinct(), "ano", "left_anti")
+    in_force = targets.select(due).union(other_years.select(due))
+    figures = F.struct("state_id", "doses", "population", "coverage")
+    return (
+        measure_coverage(lake.read(layout.DOSE_TOTALS), in_force, municipalities)
+        .join(published.select(*_KEY, figures.alias("before")), _KEY, "full")
+        .where(~figures.eqNullSafe(F.col("before")))
+        .withColumns({f"{name}_before": F.col("before")[name] for name in ("doses", "coverage")})
+    )
 
 
 def export_csv(coverage: DataFrame, municipalities: DataFrame, folder: str) -> None:

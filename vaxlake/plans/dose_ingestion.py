@@ -1,38 +1,103 @@
 """Discover the monthly dose files and land them, unchanged, in the raw layer."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake import layout
-from vaxlake.functions.urls import is_http_error
-from vaxlake.ingestion.catalog import count_resources, discover
+from vaxlake.ingestion.catalog import count_resources, discover, discovery_outcomes
 from vaxlake.ingestion.inspection import PREVIEW_ROWS, preview_archives
-from vaxlake.ingestion.selection import DOSE_FILE_FOLDER, monthly_files, nth_file, with_object_keys
+from vaxlake.ingestion.selection import DOSE_FILE_MARKER, monthly_files, nth_file, with_object_keys
 from vaxlake.operators.joins import skew_join
-from vaxlake.operators.ordering import first_rows
-from vaxlake.sources.files import content_column, list_files, store_files, stored_digests
-from vaxlake.sources.lake import STAGING, Lake
+from vaxlake.plans.landing import CANDIDATE, land_files
+from vaxlake.sources.lake import Lake
+from vaxlake.sources.tables import literal_table
 from vaxlake.sources.web import DEFAULT_YEAR, Web
-from vaxlake.workspace import materialize, run_concurrently
+from vaxlake.workspace import materialize, run_concurrently, scratch_tables
 
 DEFAULT_PREVIEW_YEAR = 2025
 
-_CANDIDATE = ["dataset", "seq"]
+_JOB = ["dataset", "ano"]
+_COUNTS = ("n_resources", "n_selected", "n_failed", "n_keys")
+
+
+class DiscoveryFailed(RuntimeError):
+    """A dataset's catalog or pages could not be read in full."""
 
 
 def ingest_year(
-    lake: Lake, web: Web, year: int = DEFAULT_YEAR, slug: str | None = None
+    lake: Lake, web: Web, year: int = DEFAULT_YEAR, slug: str | None = None, recheck: bool = False
 ) -> DataFrame:
     """Land the year's usual dataset, or the dataset `slug` as that year's. Returns the manifest."""
-    return ingest_datasets(lake, web, web.catalogs(web.endpoints.request(lake.spark, year, slug)))
+    responses = web.catalogs(web.endpoints.request(lake.spark, year, slug))
+    return ingest_datasets(lake, web, responses, recheck)
 
 
-def ingest_datasets(lake: Lake, web: Web, responses: DataFrame) -> DataFrame:
+def ingest_datasets(lake: Lake, web: Web, responses: DataFrame, recheck: bool = False) -> DataFrame:
     """Land the monthly files of every dataset in the catalog `responses`. Returns the manifest."""
-    return land_files(lake, web, plan_landing(lake, web, responses))
+    candidates = plan_landing(lake, web, responses)
+    return land_files(lake, web, candidates, recheck, marker=DOSE_FILE_MARKER)
+
+
+def ingest_requests(lake: Lake, web: Web, requests: DataFrame, recheck: bool = False) -> DataFrame:
+    """Carry out requests (`request_id`, `ano`, `dataset_slug`); store and return their outcomes.
+
+    Part of a year would pass for a year of low coverage. So a request whose catalog or pages can't
+    be read in full lands nothing, while the others go on. The latest request wins a shared key.
+    """
+    run = lake.last_partition(layout.REQUEST_OUTCOMES) + 1
+    resolved = web.endpoints.resolve(requests)
+    with scratch_tables(lake.spark) as store:
+        responses = store(web.catalogs(resolved))
+        found = discover(web, responses)
+        parts = found.resources.drop("ano"), discovery_outcomes(responses, found.problems)
+        resources, verdicts = run_concurrently(lake.spark, [partial(store, rows) for rows in parts])
+
+        # Equal requests are one job, done under the last of their ids.
+        jobs = resolved.groupBy(*_JOB).agg(F.max("request_id").alias("request_id"))
+        accepted = jobs.join(verdicts.where(F.col("outcome") == "done"), "dataset", "left_semi")
+        keyed = with_object_keys(monthly_files(resources).join(accepted, "dataset"))
+        candidates = store(
+            keyed.select("request_id", "ano", *CANDIDATE, "name", "url", "object_key")
+        )
+        order = ["request_id", "seq"]
+        manifest = land_files(lake, web, candidates, recheck, order, DOSE_FILE_MARKER)
+
+        failed = F.col("status") == "failed"
+        landed = (
+            candidates.join(manifest, [*CANDIDATE, "object_key"])
+            .groupBy(*_JOB)
+            .agg(
+                F.count("*").alias("n_selected"),
+                F.count_if(failed).alias("n_failed"),
+                F.count_distinct(F.when(~failed, F.col("object_key"))).alias("n_keys"),
+            )
+        )
+        done = F.col("outcome") == "done"
+        results = (
+            jobs.drop("request_id")
+            .join(count_resources(verdicts, resources), "dataset")
+            .join(landed, _JOB, "left")
+            .withColumns({name: F.when(done, F.zeroifnull(name)) for name in _COUNTS})
+        )
+        outcomes = skew_join(resolved, store(results), _JOB, spread_by=["request_id"])
+        lake.write_partition(layout.REQUEST_OUTCOMES, run, outcomes)
+    return lake.read_partition(layout.REQUEST_OUTCOMES, run).drop("run")
+
+
+def ingest_year_strictly(
+    lake: Lake, web: Web, year: int = DEFAULT_YEAR, slug: str | None = None, recheck: bool = False
+) -> DataFrame:
+    """Carry out one request as `ingest_requests` does, and raise unless its outcome is 'done'."""
+    schema = "request_id bigint, ano int, dataset_slug string"
+    outcome = ingest_requests(
+        lake, web, literal_table(lake.spark, [(0, year, slug)], schema), recheck
+    )
+    if failure := outcome.where(F.col("outcome") != "done").first():
+        place = f" at {failure.failed_url}" if failure.failed_url else ""
+        raise DiscoveryFailed(f"nothing was landed for {failure.dataset}: {failure.outcome}{place}")
+    return outcome
 
 
 def list_resources(lake: Lake, web: Web, responses: DataFrame) -> DataFrame:
@@ -48,49 +113,7 @@ def list_resources(lake: Lake, web: Web, responses: DataFrame) -> DataFrame:
 def plan_landing(lake: Lake, web: Web, responses: DataFrame) -> DataFrame:
     """The candidates for `land_files`: every monthly file with the key that it would get."""
     keyed = with_object_keys(monthly_files(list_resources(lake, web, responses)))
-    return materialize(keyed.select(*_CANDIDATE, "name", "url", "object_key"))
-
-
-def land_files(lake: Lake, web: Web, candidates: DataFrame) -> DataFrame:
-    """Download the candidates, store one file per key, and store and return the run's manifest.
-
-    Of the downloads that share a key, the last by dataset and `seq` is 'ok' and the others are
-    'superseded'. One that fails is 'failed', with its `error`, and stops nothing. A file that is
-    already in place is not copied again, so a stopped run is resumed by running it once more.
-    """
-    run = lake.last_partition(layout.MANIFESTS) + 1
-    downloads = web.files(candidates)
-    content = content_column(downloads)
-    tried = materialize(
-        skew_join(candidates, downloads.drop(content), ["url"], "left", spread_by=_CANDIDATE)
-    )
-    winners = materialize(_choose_winners(lake, tried, run))
-
-    to_copy = downloads.select("url", content).join(winners.where("needs_copy"), "url")
-    with (lake.root / STAGING).working_child(f"landing-{uuid.uuid4().hex}") as staging:
-        copied = materialize(store_files(to_copy, lake.root / layout.RAW, staging))
-
-    outcomes = winners.drop("url").join(copied, "object_key", "left")
-    lake.write_partition(layout.MANIFESTS, run, _manifest(tried, outcomes))
-    return lake.read_partition(layout.MANIFESTS, run)
-
-
-def landed_files(lake: Lake) -> DataFrame:
-    """The latest manifest entry of every key that was ever landed, with the file's `path`."""
-    finished = F.col("run") <= lake.last_partition(layout.MANIFESTS)
-    entries = lake.read(layout.MANIFESTS).where(finished & (F.col("status") == "ok"))
-    path = F.concat(F.lit(f"{(lake.root / layout.RAW).uri}/"), "object_key")
-    return first_rows(entries, ["object_key"], [F.desc("run")]).withColumn("path", path)
-
-
-def audit_raw_files(lake: Lake) -> DataFrame:
-    """Read every stored dose file back: its key, year, size, SHA-256 and the run that wrote it."""
-    year = F.regexp_extract("object_key", r"/ano=([^/]*)/", 1).try_cast("int")
-    return (
-        stored_digests(_stored_files(lake), ["object_key"])
-        .join(landed_files(lake).select("object_key", "landed_in"), "object_key", "left")
-        .select("object_key", year.alias("ano"), "size", "sha256", "landed_in")
-    )
+    return materialize(keyed.select(*CANDIDATE, "name", "url", "object_key"))
 
 
 def preview_datasets(
@@ -112,58 +135,3 @@ def preview_year(
     """Preview one monthly archive of the year's usual dataset, or of the dataset `slug`."""
     responses = web.catalogs(web.endpoints.request(spark, year, slug))
     return preview_datasets(web, responses, position, rows)
-
-
-def _stored_files(lake: Lake) -> DataFrame:
-    raw = lake.root / layout.RAW
-    found = list_files(lake.spark, raw / DOSE_FILE_FOLDER)
-    return found.withColumn("object_key", F.substr("path", F.lit(len(raw.uri) + 2)))
-
-
-def _choose_winners(lake: Lake, tried: DataFrame, run: int) -> DataFrame:
-    """Each key's `winner`, whether it `needs_copy`, and the run that it will have `landed_in`."""
-    identity = F.struct(*_CANDIDATE, "sha256")
-    last_first = [F.desc(name) for name in _CANDIDATE]
-    winners = first_rows(tried.dropna(subset=["sha256"]), ["object_key"], last_first).select(
-        "object_key", "url", identity.alias("winner")
-    )
-    present = _stored_files(lake).join(winners, "object_key", "left_semi")
-    stored = stored_digests(present, ["object_key"]).drop("size")
-    recorded = landed_files(lake).select("object_key", identity.alias("recorded"), "landed_in")
-    # The right bytes without a manifest entry were left by a run that stopped before its end.
-    in_place = F.col("sha256").eqNullSafe(F.col("winner.sha256")) & (
-        F.coalesce("recorded", "winner") == F.col("winner")
-    )
-    return (
-        winners.join(stored, "object_key", "left")
-        .join(recorded, "object_key", "left")
-        .select(
-            *winners.columns,
-            (~in_place).alias("needs_copy"),
-            F.coalesce(F.when(in_place, F.col("landed_in")), F.lit(run)).alias("landed_in"),
-        )
-    )
-
-
-def _manifest(tried: DataFrame, outcomes: DataFrame) -> DataFrame:
-    http_status = F.col("status")
-    download_error = F.coalesce(
-        F.when(is_http_error(http_status), F.concat(F.lit("HTTP "), http_status)),
-        "fetch_error",
-        F.lit("no answer"),
-    )
-    error = F.when(F.col("sha256").isNull(), download_error).otherwise(F.col("store_error"))
-    fine = F.col("error").isNull()
-    won = fine & (F.struct(*_CANDIDATE, "sha256") == F.col("winner"))
-    return (
-        skew_join(tried, outcomes, ["object_key"], "left", spread_by=_CANDIDATE)
-        .withColumn("error", error)
-        .withColumns(
-            {
-                "status": F.when(won, "ok").when(fine, "superseded").otherwise("failed"),
-                "size": F.when(fine, F.col("size")),
-                "sha256": F.when(fine, F.col("sha256")),
-                "landed_in": F.when(won, F.col("landed_in")),
-            }
-        )
-    )

@@ -1,40 +1,72 @@
-"""Load published dose files into typed tables, and carry them through to dose rates."""
+"""Load published dose files into tables, and carry them through to coverage and dose rates."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake import layout
-from vaxlake.analysis.totals import rates_by_same_year
+from vaxlake.analysis.coverage import coverage_ratio, denominators
+from vaxlake.analysis.totals import dose_totals, rates_by_same_year
 from vaxlake.cleaning.doses import assess, rejected, trusted
-from vaxlake.ingestion.dose_files import load_report, loaded, quarantined, type_records
+from vaxlake.ingestion.dose_files import (
+    load_report,
+    loaded,
+    member_report,
+    quarantined,
+    type_records,
+)
 from vaxlake.operators.ordering import first_rows
-from vaxlake.plans.dose_ingestion import ingest_datasets, landed_files
-from vaxlake.plans.population import build_trusted_population, land_responses
-from vaxlake.sources.archives import read_blocks
+from vaxlake.plans.dose_ingestion import ingest_datasets
+from vaxlake.plans.landing import landed_files
+from vaxlake.plans.population import land_responses, promote_landed
+from vaxlake.sources.archives import read_blocks, rename_columns, split_records
 from vaxlake.sources.lake import Lake
 from vaxlake.sources.web import Web
-from vaxlake.workspace import cached, run_concurrently
+from vaxlake.workspace import cached, run_concurrently, scratch_tables
+
+# From a publisher's header names to those of `dose_files`.
+ColumnMapping = Mapping[str, str] | None
 
 
-def load_files(lake: Lake, files: DataFrame) -> DataFrame:
+def load_files(lake: Lake, files: DataFrame, mapping: ColumnMapping = None) -> DataFrame:
     """Replace the table of file records and its quarantine; store and return a report per file.
 
-    `files` has a `url` and either a `payload` or a `path`. The report is counted from the written
-    tables, so it also shows that they are whole.
+    `files` has a `url` and either a `payload` or a `path`. Each record is split and typed once. The
+    report is counted from the written tables, so it also shows that they are whole.
     """
-    with cached(read_blocks(files)) as blocks:
-        records = type_records(blocks)
+    blocks = rename_columns(read_blocks(files), mapping)
+    with scratch_tables(lake.spark) as store:
+        records = store(type_records(blocks, ("url", "problem"), outer=True))
         # A block comes from one monthly file, so its records mostly share their year already.
         lake.write_all(
             {layout.FILE_RECORDS: loaded(records), layout.FILE_QUARANTINE: quarantined(records)},
             rebalance=False,
         )
+        openings = records.where(F.nvl("row_no", F.lit(1)) == 1).select("url", "problem")
         written = lake.read(layout.FILE_RECORDS), lake.read(layout.FILE_QUARANTINE)
-        lake.write(layout.LOAD_REPORT, load_report(blocks, *written))
+        lake.write(layout.LOAD_REPORT, load_report(openings, *written))
     return lake.read(layout.LOAD_REPORT)
 
 
-def clean_landed_files(lake: Lake, municipalities: DataFrame) -> DataFrame:
+def load_members(lake: Lake, files: DataFrame, all_members: bool = True) -> DataFrame:
+    """Store the archives' CSV members as text, whatever their columns, and report on each.
+
+    A member that can't be unpacked to its end, or fails its checksum, is 'unreadable' and gives no
+    records. Files that are no archives are left out.
+    """
+    member, problem = ["url", "member_pos"], F.col("problem")
+    outcome = F.when(problem == "damaged", "unreadable").otherwise(F.nvl(problem, F.lit("read")))
+    with cached(read_blocks(files, all_members=all_members).dropna(subset=member)) as blocks:
+        headers = blocks.where(F.col("first_row_no") == 1).withColumn("outcome", outcome)
+        records = split_records(blocks, member)
+        lake.write_all({layout.MEMBER_HEADERS: headers, layout.MEMBER_RECORDS: records})
+    return member_report(lake.read(layout.MEMBER_HEADERS), lake.read(layout.MEMBER_RECORDS))
+
+
+def clean_landed_files(
+    lake: Lake, municipalities: DataFrame, mapping: ColumnMapping = None
+) -> DataFrame:
     """Read all landed dose files, and write and return their trusted records.
 
     A record may be published several times, say in a monthly and a yearly file. Its highest
@@ -42,20 +74,48 @@ def clean_landed_files(lake: Lake, municipalities: DataFrame) -> DataFrame:
     """
     keys = ("url", "object_key")
     newest_first = [F.desc("revision"), F.desc("object_key"), F.desc("row_no")]
-    with cached(read_blocks(landed_files(lake), keys)) as blocks:
-        records = type_records(blocks, keys)
+    blocks = rename_columns(read_blocks(landed_files(lake), keys), mapping)
+    with scratch_tables(lake.spark) as store:
+        records = store(type_records(blocks, keys))
         current = first_rows(loaded(records), ["record_id"], newest_first)
-        with cached(assess(current, municipalities)) as assessed:
-            lake.write_all(
-                {
-                    layout.LANDED_DOSES: trusted(assessed),
-                    layout.LANDED_REJECTS: rejected(assessed),
-                    layout.LANDED_QUARANTINE: quarantined(records),
-                }
-            )
+        assessed = store(assess(current, municipalities))
+        lake.write_all(
+            {
+                layout.LANDED_DOSES: trusted(assessed),
+                layout.LANDED_REJECTS: rejected(assessed),
+                layout.LANDED_QUARANTINE: quarantined(records),
+            }
+        )
     return lake.read(layout.LANDED_DOSES)
 
 
+def publish_file_coverage(lake: Lake, targets: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Write and return coverage by vaccine, from the records that `clean_landed_files` stored."""
+    keys = ["mun_code", "ano", "vaccine"]
+    coverage = (
+        denominators(targets, municipalities, ["vaccine"])
+        .join(dose_totals(lake.read(layout.LANDED_DOSES), keys), keys, "left")
+        .fillna(0, ["n_records", "doses"])
+        .withColumn("coverage", coverage_ratio())
+    )
+    lake.write(layout.FILE_COVERAGE, coverage)
+    return lake.read(layout.FILE_COVERAGE)
+
+
+def catalog_to_coverage(
+    lake: Lake,
+    web: Web,
+    catalog_responses: DataFrame,
+    targets: DataFrame,
+    municipalities: DataFrame,
+    mapping: ColumnMapping = None,
+) -> DataFrame:
+    """Run every stage, from the catalog to the coverage that the published files show."""
+    ingest_datasets(lake, web, catalog_responses)
+    clean_landed_files(lake, municipalities, mapping)
+    return publish_file_coverage(lake, targets, municipalities)
+
+
 def publish_dose_rates(
     lake: Lake,
     web: Web,
@@ -64,18 +124,18 @@ def publish_dose_rates(
     municipalities: DataFrame,
     code_field: str = "code",
     value_field: str = "value",
+    mapping: ColumnMapping = None,
 ) -> DataFrame:
     """Run every stage, from the two published sources to doses per thousand inhabitants."""
 
     def prepare_doses() -> DataFrame:
         ingest_datasets(lake, web, catalog_responses)
-        return clean_landed_files(lake, municipalities)
+        return clean_landed_files(lake, municipalities, mapping)
 
     def prepare_population() -> DataFrame:
         land_responses(lake, population_responses)
-        return build_trusted_population(
-            lake, population_responses, municipalities, code_field, value_field
-        )
+        promote_landed(lake, municipalities, code_field=code_field, value_field=value_field)
+        return lake.read(layout.TRUSTED_POPULATION)
 
     records, estimates = run_concurrently(lake.spark, [prepare_doses, prepare_population])
     lake.write(layout.DOSE_RATES, rates_by_same_year(records, estimates))

@@ -1,5 +1,6 @@
 """Land the yearly population estimates as CSV, and build the trusted table of inhabitants."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -7,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake import layout
-from vaxlake.cleaning.estimates import resolve_estimates, trusted_estimates
+from vaxlake.cleaning.estimates import resolve_estimates, trusted_estimates, with_verdicts
 from vaxlake.ingestion.population import (
     as_csv,
     check_responses,
     estimate_records,
     latest_responses,
-    response_outcomes,
+    with_outcomes,
 )
 from vaxlake.sources.archives import Dialect, scan_csv
-from vaxlake.sources.csv_files import write_csv_texts
+from vaxlake.sources.csv_files import replace_years, stage_texts
 from vaxlake.sources.files import list_files
-from vaxlake.sources.lake import Lake, partition_names
+from vaxlake.sources.lake import STAGING, Lake, Table, partition_names
 from vaxlake.sources.web import DEFAULT_YEAR, Web
-from vaxlake.workspace import cached, run_concurrently
+from vaxlake.workspace import run_concurrently, scratch_tables
 
 LANDED_DIALECT = Dialect(separator=",", encoding="utf-8")
 
@@ -34,21 +35,56 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     """Land the newest good response of each year and batch; store and return all outcomes.
 
     A year with a good response is replaced as a whole. Every other year keeps its files, so a
-    failed fetch never costs the figures that were already there.
+    failed fetch never costs the figures that were already there. Each body is parsed once, by the
+    task that stores its CSV; the winners are then chosen by id and named after it.
     """
-    checked = check_responses(responses)
-    write_csv_texts(as_csv(latest_responses(checked)), lake.root / layout.POPULATION_FILES)
     run = lake.last_partition(layout.POPULATION_REPORTS) + 1
-    lake.write_partition(layout.POPULATION_REPORTS, run, response_outcomes(checked))
+    with (
+        scratch_tables(lake.spark) as store,
+        (lake.root / STAGING).working_child(f"population-{uuid.uuid4().hex}") as staging,
+    ):
+        outcomes = with_outcomes(store(stage_texts(as_csv(check_responses(responses)), staging)))
+        name = F.format_string("response_%d.csv", "response_id")
+        winners = outcomes.where(F.col("outcome") == "ok").withColumn("name", name)
+        replace_years(winners, lake.root / layout.POPULATION_FILES)
+        lake.write_partition(layout.POPULATION_REPORTS, run, outcomes)
     return lake.read_partition(layout.POPULATION_REPORTS, run).drop("run")
 
 
 def read_landed(lake: Lake, columns: Sequence[str]) -> DataFrame:
     """The named fields of all landed records, labels included, with the `ano` of their folder."""
-    files = list_files(lake.spark, lake.root / layout.POPULATION_FILES).withColumn(
-        "ano", F.regexp_extract("path", r"/ano=([^/]*)/[^/]*\z", 1).try_cast("int")
+    return _landed_records(lake, columns).select("ano", *columns)
+
+
+def promote_landed(
+    lake: Lake,
+    municipalities: DataFrame,
+    year: int | None = None,
+    code_field: str = "code",
+    value_field: str = "value",
+    name_field: str = "name",
+) -> DataFrame:
+    """Build the trusted table of inhabitants from the raw layer alone, for its years or for one.
+
+    Stores and returns a `verdict` on every landed record, so that all are accounted for.
+    """
+    fields = {"code": code_field, "name": name_field, "value": value_field}
+    # The first record of a file holds labels.
+    records = _landed_records(lake, list(fields.values()), year).where(F.col("row_no") > 1)
+    numbered = records.select(
+        "response_id",
+        "ano",
+        (F.col("row_no") - 1).cast("int").alias("pos"),
+        *(F.col(field).alias(name) for name, field in fields.items()),
     )
-    return scan_csv(files, columns, ["path", "ano"], LANDED_DIALECT).select("ano", *columns)
+    landed_years = set((lake.root / layout.POPULATION_FILES).names())
+    years = landed_years if year is None else landed_years & {f"ano={year}"}
+    with scratch_tables(lake.spark) as store:
+        resolved = store(resolve_estimates(numbered, municipalities))
+        verdicts = with_verdicts(resolved).withColumnRenamed("pos", "row_no")
+        _replace(lake, _trusted_tables(resolved) | {layout.POPULATION_VERDICTS: verdicts}, years)
+    account = lake.read(layout.POPULATION_VERDICTS)
+    return account if year is None else account.where(F.col("ano") == year)
 
 
 def build_trusted_population(
@@ -62,14 +98,31 @@ def build_trusted_population(
 
     As in the raw layer, only the years that have a good response are replaced.
     """
-    latest = latest_responses(check_responses(responses))
-    records = estimate_records(latest, code_field, value_field)
-    years = partition_names(layout.TRUSTED_POPULATION, latest)
-    with cached(resolve_estimates(records, municipalities)) as resolved:
-        contents = {
-            layout.TRUSTED_POPULATION: trusted_estimates(resolved),
-            layout.POPULATION_QUARANTINE: resolved.where(F.col("mun_code").isNull()),
-        }
-        writes = [partial(lake.replace_partitions, *content, years) for content in contents.items()]
-        run_concurrently(lake.spark, writes)
+    with scratch_tables(lake.spark) as store:
+        latest = latest_responses(store(check_responses(responses)))
+        records = estimate_records(latest, code_field, value_field)
+        years = partition_names(layout.TRUSTED_POPULATION, latest)
+        _replace(lake, _trusted_tables(store(resolve_estimates(records, municipalities))), years)
     return lake.read(layout.TRUSTED_POPULATION)
+
+
+def _landed_records(lake: Lake, columns: Sequence[str], year: int | None = None) -> DataFrame:
+    folder = lake.root / layout.POPULATION_FILES
+    files = list_files(lake.spark, folder if year is None else folder / f"ano={year}").select(
+        "path",
+        F.regexp_extract("path", r"/ano=([^/]*)/[^/]*\z", 1).try_cast("int").alias("ano"),
+        F.regexp_extract("path", r"_(-?[0-9]+)\.csv\z", 1).try_cast("bigint").alias("response_id"),
+    )
+    return scan_csv(files, columns, files.columns, LANDED_DIALECT)
+
+
+def _trusted_tables(resolved: DataFrame) -> dict[Table, DataFrame]:
+    return {
+        layout.TRUSTED_POPULATION: trusted_estimates(resolved),
+        layout.POPULATION_QUARANTINE: resolved.where(F.col("mun_code").isNull()),
+    }
+
+
+def _replace(lake: Lake, contents: dict[Table, DataFrame], years: set[str]) -> None:
+    writes = [partial(lake.replace_partitions, *content, years) for content in contents.items()]
+    run_concurrently(lake.spark, writes)

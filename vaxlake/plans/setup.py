@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,10 @@ def check_setup(lake: Lake, web: Web) -> DataFrame:
     """
     probe = literal_table(lake.spark, [("probe", b"probe")], "object_key string, payload binary")
     with (lake.root / STAGING).working_child(f"check-{uuid.uuid4().hex}") as folder:
-        error = store_files(probe, folder, folder).first().store_error
+        try:
+            error = store_files(probe, folder, folder).first().store_error
+        except PythonException as failure:
+            error = str(failure).strip().splitlines()[-1]
         if error is None and not (folder / "probe").exists():
             error = "executors write to a file system of their own"
     schema = "location string, passed boolean, detail string"

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from vaxlake.sources.lake import Lake, Table
-from vaxlake.sources.tables import literal_table
 
 
 def run_step(
@@ -20,6 +19,7 @@ def run_step(
     Changes are found by comparing with the very tables that they then alter, so they can't be
     found again once those are half written. Stored changes without a log entry therefore mark a
     step that was stopped, and it is finished first. Applying changes twice must be harmless.
+    A job that rebuilds the tables logs itself as the next step, which closes a stopped one.
     Returns the number of the new step.
     """
 
@@ -27,16 +27,9 @@ def run_step(
         lake.write_partition(log, step, apply_changes(step, lake.read_partition(changes, step)))
 
     step = lake.last_partition(log) + 1
-    if lake.has_partition(changes, step) and not lake.read_partition(changes, step).isEmpty():
+    if lake.has_partition(changes, step):
         finish(step)
         step += 1
     lake.write_partition(changes, step, find_changes(step))
     finish(step)
     return step
-
-
-def abandon_open_step(lake: Lake, changes: Table, log: Table) -> None:
-    """Close a stopped step without applying it, once its tables have been rebuilt from scratch."""
-    step = lake.last_partition(log) + 1
-    if lake.has_partition(changes, step):
-        lake.write_partition(log, step, literal_table(lake.spark, [], log.schema))

@@ -9,37 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake import layout
-from vaxlake.cleaning.doses import (
-    assess,
-    newer_versions,
-    received_before,
-    rejected,
-    rejected_records,
-    trusted,
-    trusted_records,
-)
-from vaxlake.plans.steps import abandon_open_step, run_step
+from vaxlake.cleaning.doses import assess, current_versions, received_before, rejected, trusted
+from vaxlake.plans.ledgers import as_entries, changes_since, id_range
+from vaxlake.plans.steps import run_step
 from vaxlake.sources.lake import Lake
-from vaxlake.workspace import run_concurrently
+from vaxlake.workspace import run_concurrently, scratch_tables
 
+_REBUILD = "rebuild"
 _YEARLY = "arrivals of "
 _CHANGE_COUNTS = ("n_inserted", "n_updated", "n_deleted")
 _TABLE_TOTALS = ("n_rows", "doses")
 
 
 def rebuild(lake: Lake, feed: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Replace both tables; store and return the trusted table's row count per partition."""
-    # A second scan for the few rejects costs less than keeping the whole assessed feed around.
-    lake.write_all(
-        {
-            layout.TRUSTED_DOSES: trusted_records(feed, municipalities),
-            layout.REJECTED_DOSES: _by_arrival(rejected_records(feed, municipalities)),
-        }
-    )
-    abandon_open_step(lake, layout.DOSE_CHANGES, layout.MERGE_LOG)
-    stored = lake.read(layout.TRUSTED_DOSES)
-    counts = stored.groupBy("ano", "mes").agg(F.count("*").alias("n_records"))
-    lake.write(layout.PARTITION_COUNTS, counts)
+    """Replace both tables from one pass over the feed; store and return the records per month."""
+    step = lake.last_partition(layout.MERGE_LOG) + 1
+    with scratch_tables(lake.spark) as store:
+        records = _placed(store(assess(current_versions(feed), municipalities)), step)
+        counts = trusted(records).groupBy("ano", "mes").agg(F.count("*").alias("n_records"))
+        lake.write_all(
+            {
+                layout.TRUSTED_DOSES: trusted(records),
+                layout.REJECTED_DOSES: rejected(records),
+                layout.DOSE_INDEX: _index_entries(records, step),
+                layout.PARTITION_COUNTS: counts,
+            }
+        )
+        entry = trusted(records).agg(
+            F.lit(_REBUILD).alias("delivery"),
+            *(F.lit(None).alias(name) for name in _CHANGE_COUNTS),
+            F.count("*").alias("n_rows"),
+            F.zeroifnull(F.sum("doses")).alias("doses"),
+        )
+        lake.write_partition(layout.MERGE_LOG, step, entry)
     return lake.read(layout.PARTITION_COUNTS)
 
 
@@ -48,30 +50,29 @@ def merge_delivery(
 ) -> DataFrame:
     """Merge new, resent and corrected records, and return the log entry that is stored as `name`.
 
-    Only a higher revision changes anything, so deliveries may come in any order, or twice.
+    Only a higher revision changes anything, so deliveries may come in any order, or twice. The
+    index is read for the delivery's ranges of ids. New versions are appended, and only the
+    segments that hold a replaced one are read and rewritten.
     """
 
     def find_changes(step: int) -> DataFrame:
-        version = ["record_id", "revision"]
-        stored = lake.read(layout.TRUSTED_DOSES).select(*version, "ano", "mes")
-        refused = lake.read(layout.REJECTED_DOSES).select(*version, "received_year")
-        known = stored.unionByName(refused, allowMissingColumns=True)
-        changes = assess(newer_versions(delivery, known), municipalities)
+        changes = assess(changes_since(lake, layout.DOSE_INDEX, delivery), municipalities)
         return changes.withColumn("delivery", F.lit(name))
 
     def apply_changes(step: int, changes: DataFrame) -> DataFrame:
-        previous = changes.select("previous.*")
+        previous, records = changes.select("previous.*"), _placed(changes, step)
         additions = {
-            layout.TRUSTED_DOSES: trusted(changes),
-            layout.REJECTED_DOSES: _by_arrival(rejected(changes)),
+            layout.TRUSTED_DOSES: trusted(records), layout.REJECTED_DOSES: rejected(records)
         }
-        upserts = []
+        writes = [partial(lake.fill_partitions, layout.DOSE_INDEX, _index_entries(records, step))]
         for table, added in additions.items():
             # A previous version has the partition columns of the table that it is in.
             removed = previous.dropna(subset=list(table.partition_by))
-            upserts.append(partial(lake.upsert, table, ["record_id"], removed, added, step))
-        run_concurrently(lake.spark, upserts)
-        return _log_entry(changes, lake.read(layout.TRUSTED_DOSES), name)
+            writes.append(partial(lake.upsert, table, ["record_id"], removed, added, step))
+        run_concurrently(lake.spark, writes)
+        return _log_entry(
+            changes, lake.read_partitions(layout.MERGE_LOG, [f"step={step - 1}"]), name
+        )
 
     step = run_step(lake, layout.DOSE_CHANGES, layout.MERGE_LOG, find_changes, apply_changes)
     return lake.read_partition(layout.MERGE_LOG, step)
@@ -104,17 +105,29 @@ def _yearly_log(lake: Lake) -> DataFrame:
     return log.withColumn("delivery_year", F.replace("delivery", F.lit(_YEARLY)).cast("int"))
 
 
-def _by_arrival(rejects: DataFrame) -> DataFrame:
+def _placed(assessed: DataFrame, step: int) -> DataFrame:
     # The period of a rejected record may be the very thing that is wrong, so it goes by arrival.
-    return rejects.withColumn("received_year", F.year("received_at"))
+    arrival = F.when(F.col("problem").isNotNull(), F.year("received_at"))
+    segment = F.format_string(f"{step}_%d", id_range())
+    return assessed.withColumns({"received_year": arrival, "segment": segment})
+
+
+def _index_entries(records: DataFrame, step: int) -> DataFrame:
+    is_trusted = F.col("problem").isNull()
+    if_trusted = {name: F.when(is_trusted, F.col(name)) for name in ("ano", "mes", "doses")}
+    return as_entries(records.withColumns(if_trusted), step)
 
 
-def _log_entry(changes: DataFrame, table: DataFrame, name: str) -> DataFrame:
+def _log_entry(changes: DataFrame, entry_before: DataFrame, name: str) -> DataFrame:
     was_trusted, is_trusted = F.col("previous.ano").isNotNull(), F.col("problem").isNull()
     kinds = (is_trusted & ~was_trusted, is_trusted & was_trusted, was_trusted & ~is_trusted)
+    added_doses = F.when(is_trusted, F.col("doses")).otherwise(0) - F.zeroifnull("previous.doses")
     entries = changes.select(
-        "delivery", *(kind.cast("int").alias(count) for count, kind in zip(_CHANGE_COUNTS, kinds))
-    ).unionByName(table.select(F.lit(1).alias("n_rows"), "doses"), allowMissingColumns=True)
+        "delivery",
+        *(kind.cast("int").alias(count) for count, kind in zip(_CHANGE_COUNTS, kinds)),
+        (is_trusted.cast("int") - was_trusted.cast("int")).alias("n_rows"),
+        added_doses.alias("doses"),
+    ).unionByName(entry_before.select(*_TABLE_TOTALS), allowMissingColumns=True)
     return entries.agg(
         F.coalesce(F.max("delivery"), F.lit(name)).alias("delivery"),
         *(F.zeroifnull(F.sum(column)).alias(column) for column in _CHANGE_COUNTS + _TABLE_TOTALS),

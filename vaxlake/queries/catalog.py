@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.ingestion import catalog, portal, selection
-from vaxlake.plans import dose_ingestion
-from vaxlake.plans.file_loading import publish_dose_rates
+from vaxlake.plans import dose_ingestion, landing
+from vaxlake.plans.file_loading import catalog_to_coverage, publish_dose_rates
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources.lake import Lake
 from vaxlake.sources.web import Endpoints
 
+# Header names that some publishers use instead of the usual ones.
+PUBLISHER_COLUMNS = {"VACCINE": "vaccine", "lote": "lot", "observação": "notes"}
+
 
 def source_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset and the catalog, page and population URLs of each ingestion request."""
@@ -56,7 +59,7 @@ def catalog_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discovery_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog responses and web pages that discovery needed but could not read."""
-    return Inputs(spark, data_dir).discovery().problems
+    return Inputs(spark, data_dir).discovery().problems.drop("link_pos")
 
 
 def resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +111,22 @@ def ingest_monthly_restart(spark: SparkSession, data_dir: str, stop_after: int =
     """Land each dataset's first files, resume with all, and audit what the raw layer then holds."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     candidates = dose_ingestion.plan_landing(lake, inputs.web(), inputs.catalog_responses)
-    dose_ingestion.land_files(lake, inputs.web(), candidates.where(F.col("seq") <= stop_after))
-    dose_ingestion.land_files(lake, inputs.web(), candidates)
-    return dose_ingestion.audit_raw_files(lake)
+    for handled in (candidates.where(F.col("seq") <= stop_after), candidates):
+        landing.land_files(lake, inputs.web(), handled, marker=selection.DOSE_FILE_MARKER)
+    return landing.audit_raw_files(lake)
+
+
+def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out every request, landing nothing for those that can't be listed in full."""
+    inputs = Inputs(spark, data_dir)
+    return dose_ingestion.ingest_requests(Lake.scratch(spark), inputs.web(), inputs.ingest_requests)
+
+
+def landed_files_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, load and clean the published dose files; the coverage by vaccine that they show."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    tables = inputs.catalog_responses, inputs.targets, inputs.municipalities
+    return catalog_to_coverage(lake, inputs.web(), *tables, PUBLISHER_COLUMNS)
 
 
 def catalog_to_dose_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.analysis import coverage, geography, priorities, totals, trends
+from vaxlake.analysis import coverage, geography, priorities, totals, trends, vintages
 from vaxlake.cleaning.doses import received_before
+from vaxlake.plans.campaign import publish_report
 from vaxlake.plans.coverage import export_csv, find_lowest, publish, read_export, refresh
+from vaxlake.plans.trusted_doses import rebuild
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources.lake import Lake
 from vaxlake.workspace import scratch_folder
@@ -49,7 +51,7 @@ def coverage_refresh(spark: SparkSession, data_dir: str, late_from: int = 2026)
     """Publish coverage as known before `late_from`, then apply the rest; the restated figures."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     registers, early = (inputs.targets, inputs.municipalities), received_before(late_from)
-    refresh(lake, inputs.feed.where(early), *registers)
+    publish(lake, inputs.feed.where(early), *registers)
     return refresh(lake, inputs.feed.where(~early), *registers).select(
         "mun_code",
         "ano",
@@ -60,6 +62,19 @@ def coverage_refresh(spark: SparkSession, data_dir: str, late_from: int = 2026)
     )
 
 
+def coverage_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's yearly coverage as it was known at the end of every month."""
+    inputs = Inputs(spark, data_dir)
+    return vintages.coverage_by_cut_off(inputs.feed, inputs.targets, inputs.municipalities)
+
+
+def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trusted layer, then analyse and model it; where and for whom to campaign."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    rebuild(lake, inputs.feed, inputs.municipalities)
+    return publish_report(lake, inputs.targets, inputs.municipalities)
+
+
 def coverage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export coverage with names as CSV folders by year; the rows as read back."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "export").uri

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.cleaning.doses import current_versions
 from vaxlake.ingestion import dose_files, inspection
-from vaxlake.plans.file_loading import load_files
+from vaxlake.plans.file_loading import load_files, load_members
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources import archives
 from vaxlake.sources.lake import Lake
@@ -56,6 +56,11 @@ def load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_files(Lake.scratch(spark), Inputs(spark, data_dir).files())
 
 
+def load_all_csv_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every CSV member of every archive as text; each one's header and counts."""
+    return load_members(Lake.scratch(spark), Inputs(spark, data_dir).files())
+
+
 def archive_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each file the feed confirms, has corrected since, or doesn't know."""
     inputs = Inputs(spark, data_dir)

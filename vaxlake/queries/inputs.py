@@ -30,6 +30,7 @@ class Inputs:
     feed = _table("dose_records")
     municipalities = _table("municipalities")
     targets = _table("target_populations")
+    series_targets = _table("series_targets")
     facilities = _table("facilities")
     vaccines = _table("vaccines")
     ingest_requests = _table("ingest_requests")
@@ -60,7 +61,8 @@ class Inputs:
 
     def estimates(self) -> DataFrame:
         """The trusted inhabitants per municipality and year."""
-        records = estimate_records(latest_responses(check_responses(self.population_responses)))
+        checked = materialize(check_responses(self.population_responses))
+        records = estimate_records(latest_responses(checked))
         return trusted_estimates(resolve_estimates(records, self.municipalities))
 
     def coverage(self, by: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,13 @@ def series_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.dropout_rates(inputs.records(), inputs.vaccines)
 
 
+def full_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people who completed each multi-dose series, over those due, by municipality and year."""
+    inputs = Inputs(spark, data_dir)
+    registers = inputs.vaccines, inputs.series_targets, inputs.municipalities
+    return people.series_coverage(inputs.records(), *registers)
+
+
 def short_dose_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the next dose of a series was given too soon, by state, year and vaccine."""
     inputs = Inputs(spark, data_dir)

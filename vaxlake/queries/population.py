@@ -40,6 +40,13 @@ def trusted_population(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promote_landed_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses and build the trusted table from the files; a verdict on each record."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    population.land_responses(lake, inputs.population_responses)
+    return population.promote_landed(lake, inputs.municipalities)
+
+
 def denominator_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates and target populations that change by more than a quarter in a year."""
     inputs = Inputs(spark, data_dir)

@@ -1,38 +1,76 @@
 """Write CSV files in yearly folders: UTF-8, commas, CRLF, and a header in each file.
 
 Spark's CSV writer needs one header for all files, and it rewrites the line breaks inside values.
-So the text is put together by expressions, and the text writer stores one value in each file.
+So each text is put together by expressions, and the task that has it stores it. When all are
+stored, tasks move them to their final names.
 """
 
 import math
+import uuid
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.delimited import LINE_END, format_record
+from vaxlake.operators.row_tasks import expand_rows
+from vaxlake.sources.files import move_into_place, stage
 from vaxlake.sources.folders import Folder
 from vaxlake.sources.lake import overwriting
-from vaxlake.workspace import materialize, on_all_cores
+from vaxlake.workspace import on_all_cores, run_concurrently, scratch_tables
 
 ROWS_PER_FILE = 200_000
 
 
-def write_csv_texts(files: DataFrame, folder: Folder) -> None:
-    """Store each `csv` text as a file under `ano=<ano>`, replacing only the years that have any."""
-    writer = overwriting(on_all_cores(files.select("ano", "csv"), "csv"), "dynamic")
-    writer.partitionBy("ano").option("maxRecordsPerFile", 1).text(folder.uri, "none", LINE_END)
-    for name in folder.names():
-        if name.startswith("ano="):
-            (folder / name).change_suffix(".txt", ".csv")
+def stage_texts(files: DataFrame, staging: Folder) -> DataFrame:
+    """Replace each `csv` text by the `path` where it is stored in `staging`; null stays null."""
+    staging_uri = staging.uri
+
+    def store(text: bytes | None) -> Iterator[tuple[str | None]]:
+        yield (None if text is None else stage([text], staging_uri).path,)
+
+    others = [name for name in files.columns if name != "csv"]
+    encoded = files.withColumn("csv", F.col("csv").cast("binary"))
+    return expand_rows(encoded, store, ["csv"], others, "path string")
+
+
+def replace_years(staged: DataFrame, folder: Folder) -> None:
+    """Make the files at `path` the content of their `ano=<ano>` folders, each under its `name`."""
+    spark, root = staged.sparkSession, folder.uri
+
+    def move(path: str, year: int, name: str) -> Iterator[tuple[bool]]:
+        move_into_place(path, f"{root}/ano={year}/{name}")
+        yield (True,)
+
+    def start_anew(year: int) -> None:
+        # A partitioned write of no rows leaves no data file.
+        overwriting(staged.limit(0)).partitionBy("ano").parquet((folder / f"ano={year}").uri)
+
+    years = [row.ano for row in staged.select("ano").distinct().collect()]
+    run_concurrently(spark, [partial(start_anew, year) for year in years])
+    moves = expand_rows(
+        on_all_cores(staged, "path"), move, ["path", "ano", "name"], [], "done boolean"
+    )
+    moves.write.format("noop").mode("append").save()
 
 
 def write_csv(rows: DataFrame, folder: Folder, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write distinct rows by `ano`, in sorted files of at most about `rows_per_file` records."""
+    """Write distinct rows by `ano`, in sorted files of at most about `rows_per_file` records.
+
+    Only the years that have rows are replaced.
+    """
     columns = [name for name in rows.columns if name != "ano"]
     line = format_record(F.array(*(F.col(name).cast("string") for name in columns)))
-    lines = materialize(rows.select("ano", line.alias("line")))
-    largest_year = lines.groupBy("ano").count().agg(F.max("count")).first()[0] or 1
-    file_number = F.pmod(F.xxhash64("line"), F.lit(math.ceil(largest_year / rows_per_file)))
     header = format_record(F.lit(columns))
-    text = F.concat_ws(LINE_END, header, F.sort_array(F.collect_list("line")))
-    write_csv_texts(lines.groupBy("ano", file_number).agg(text.alias("csv")), folder)
+    text = F.concat_ws(LINE_END, header, F.sort_array(F.collect_list("line")), F.lit(""))
+    with (
+        scratch_tables(rows.sparkSession) as store,
+        folder.working_child(f"_staging-{uuid.uuid4().hex}") as staging,
+    ):
+        lines = store(rows.select("ano", line.alias("line")))
+        largest_year = lines.groupBy("ano").count().agg(F.max("count")).first()[0] or 1
+        number = F.pmod(F.xxhash64("line"), F.lit(math.ceil(largest_year / rows_per_file)))
+        name = F.format_string("part-%05d.csv", number).alias("name")
+        files = lines.groupBy("ano", name).agg(text.alias("csv"))
+        replace_years(store(stage_texts(files, staging)), folder)

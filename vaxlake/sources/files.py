@@ -4,6 +4,7 @@ A table of files names each file's bytes in one of two columns: `payload` holds
 points to them in shared storage. Only the second suits files of several gigabytes.
 """
 
+import errno
 import hashlib
 import io
 import posixpath
@@ -11,7 +12,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,18 @@ CHUNK_BYTES = 4 * 2**20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Staged(NamedTuple):
+    """A complete file that has no final name yet."""
+
+    size: int
+    sha256: str
+    path: str
+
+
+class UnusableName(Exception):
+    """The file system can't give a file this name. Unlike a storage error, a retry won't help."""
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI as Hadoop prints it, and the path there. Nothing is unescaped."""
     scheme, host, path = re.fullmatch(r"(?s)(?:([a-z][\w+.-]*):(?://([^/]*))?)?(.*)", uri).groups()
@@ -95,24 +108,47 @@ def stored_digests(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return expand_rows(spread(files, "path"), digest, ["path"], keep, "size bigint, sha256 string")
 
 
+def stage(chunks: Iterable[bytes], staging_uri: str) -> Staged:
+    """Write a stream of chunks to a new file in an existing folder."""
+    uri = f"{staging_uri}/{uuid.uuid4().hex}"
+    filesystem, path = locate(uri)
+    with filesystem.open_output_stream(path) as copy:
+        return Staged(*measure(chunks, copy), uri)
+
+
+def move_into_place(staged_uri: str, target_uri: str) -> None:
+    """Give a staged file its name on the same file system, so that no reader sees half of it.
+
+    A task that is run again finds the move done, which is no error.
+    """
+    (filesystem, staged), (_, target) = locate(staged_uri), locate(target_uri)
+    try:
+        filesystem.create_dir(posixpath.dirname(target))
+        filesystem.move(staged, target)
+    except FileNotFoundError:
+        if not filesystem.get_file_info(target).is_file:
+            raise
+    except (OSError, ValueError) as error:
+        if isinstance(error, ValueError) or error.errno == errno.ENAMETOOLONG:
+            raise UnusableName(f"could not be stored: {error}") from error
+        raise
+
+
 def store_files(files: DataFrame, root: Folder, staging: Folder) -> DataFrame:
-    """Copy each file to its `object_key` under `root`; `store_error` says why if that failed.
+    """Copy each file to its `object_key` under `root`, by way of `staging`.
 
-    The bytes go to `staging`, on the same file system, and are moved into place when complete. So
-    no reader sees half a file, and a task may safely run twice. Nothing happens before an action.
+    `store_error` tells of a key that can't be a file's name. Any other error fails the task, which
+    Spark may safely run again. Nothing happens before an action.
     """
     root_uri, staging_uri = root.uri, staging.uri
 
     def store(object_key: str, content: bytes | str) -> Iterator[tuple[str | None]]:
-        filesystem, target = locate(f"{root_uri}/{object_key}")
-        _, staged = locate(f"{staging_uri}/{uuid.uuid4().hex}")
+        with open_content(content) as source:
+            staged = stage(chunks_of(source), staging_uri)
         try:
-            with open_content(content) as source, filesystem.open_output_stream(staged) as copy:
-                copy.writelines(chunks_of(source))
-            filesystem.create_dir(posixpath.dirname(target))
-            filesystem.move(staged, target)
-        except (OSError, ValueError) as error:
-            yield (f"could not be stored: {error}",)
+            move_into_place(staged.path, f"{root_uri}/{object_key}")
+        except UnusableName as error:
+            yield (str(error),)
         else:
             yield (None,)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -29,9 +29,12 @@ class Folder:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._filesystem.exists(self._path.suffix(f"/{name}"))
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder has committed."""
-        return self._filesystem.exists(self._path.suffix(f"/{SUCCESS_MARKER}"))
+        return self.holds(SUCCESS_MARKER)
 
     def names(self) -> list[str]:
         """The names of the visible entries directly inside, sorted."""
@@ -40,14 +43,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def change_suffix(self, old: str, new: str) -> None:
-        """Rename the part files that Spark wrote here, since a writer's suffix can't be chosen."""
-        for name in self.names():
-            if name.startswith("part-") and name.endswith(old):
-                renamed = self._path.suffix(f"/{name.removesuffix(old)}{new}")
-                if not self._filesystem.rename(self._path.suffix(f"/{name}"), renamed):
-                    raise OSError(f"could not rename {self.uri}/{name}")
-
     def make_temporary_child(self, name: str) -> Folder:
         """Make a new folder inside, to be removed when the application ends."""
         child = self._make_child(name)
@@ -55,19 +50,23 @@ class Folder:
         return child
 
     @contextmanager
-    def working_child(self, name: str, keep_on_failure: bool = False) -> Iterator[Folder]:
-        """Make a new folder inside and remove it after the block.
-
-        With `keep_on_failure` it outlasts an error, so that a later run can use what it holds.
-        """
+    def working_child(self, name: str) -> Iterator[Folder]:
+        """Make a new folder inside and remove it after the block."""
         child = self._make_child(name)
-        keep = keep_on_failure
         try:
             yield child
-            keep = False
         finally:
-            if not keep:
-                self._filesystem.delete(child._path, True)
+            self._filesystem.delete(child._path, True)
+
+    @contextmanager
+    def written_for_now(self, write: Callable[[str], None]) -> Iterator[None]:
+        """Have `write` make this folder anew, and remove what it wrote after the block.
+
+        After an error it stays, so that a later run can use what it holds.
+        """
+        write(self.uri)
+        yield
+        self._filesystem.delete(self._path, True)
 
     def _make_child(self, name: str) -> Folder:
         child = self / name

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ STAGING = "staging"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place within a lake, its columns and the integer columns that partition it."""
+    """A table's place within a lake, its columns and the columns that partition it."""
 
     location: str
     schema: str
@@ -33,7 +33,7 @@ class Table:
 
     def partition_name(self) -> Column:
         """The folder of a row's partition, such as `ano=2024/mes=3`."""
-        template = "/".join(f"{column}=%d" for column in self.partition_by)
+        template = "/".join(f"{column}=%s" for column in self.partition_by)
         return F.format_string(template, *self.partition_by)
 
 
@@ -73,6 +73,15 @@ class Lake:
         reader = self.spark.read.schema(table.schema).option("basePath", self.folder(table).uri)
         return table.conform(reader.parquet(self._partition(table, value).uri))
 
+    def read_partitions(self, table: Table, names: Iterable[str]) -> DataFrame:
+        """The rows in the partition folders of these names, without listing the others."""
+        folder = self.folder(table)
+        paths = [f"{folder.uri}/{name}" for name in sorted(names) if folder.holds(name)]
+        if not paths:
+            return literal_table(self.spark, [], table.schema)
+        reader = self.spark.read.schema(table.schema).option("basePath", folder.uri)
+        return table.conform(reader.parquet(*paths))
+
     def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table.
 
@@ -103,13 +112,17 @@ class Lake:
         values = sorted(int(name.partition("=")[2]) for name in self.folder(table).names())
         return next((value for value in reversed(values) if self.has_partition(table, value)), 0)
 
+    def fill_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Add or replace the partitions that `rows` belong in, and leave all others."""
+        _write(table.conform(rows), self.folder(table), table.partition_by, partitions="dynamic")
+
     def replace_partitions(self, table: Table, rows: DataFrame, names: set[str]) -> None:
         """Replace the partitions with those `names` by `rows`, which are read twice.
 
         A partition that gets no rows is emptied, where Spark alone would leave it as it was.
         """
         rows, folder = table.conform(rows), self.folder(table)
-        fill = partial(_write, rows, folder, table.partition_by, partitions="dynamic")
+        fill = partial(self.fill_partitions, table, rows)
         look = partial(partition_names, table, rows)
         _, filled = run_concurrently(self.spark, [fill, look])
         no_rows = rows.drop(*table.partition_by).limit(0)
@@ -120,33 +133,37 @@ class Lake:
     def upsert(
         self, table: Table, key: list[str], removed: DataFrame, added: DataFrame, step: int
     ) -> None:
-        """Take out `removed` and put in `added`, rewriting only the partitions that they touch.
+        """Take out `removed` and put in `added`, rewriting only the partitions of `removed`.
 
-        `removed` needs the key and the partition columns. The new content of the partitions is
-        staged before any is replaced, so after a stop the same call finishes the work from there.
+        `removed` needs the key and the partition columns. An added row must belong in one of those
+        partitions or in a new one. What stays of a partition is staged before any is replaced, so
+        after a stop the same call finishes the work from there. A table has one place for that
+        copy, so a stop leaves at most one, until the next rewrite.
         """
-        place = list(dict.fromkeys([*key, *table.partition_by]))
-        changed = removed.select(place).unionByName(added.select(place))
-        touched = partition_names(table, changed)
+        touched = partition_names(table, removed)
         if not touched:
+            self._publish(table, added, touched)
             return
 
-        attempts = self.root / STAGING / table.location
-        prefix = f"step-{step}-"
-        for attempt in attempts.names():
-            if attempt.startswith(prefix) and (attempts / attempt).is_complete():
-                self._publish(table, attempts / attempt, touched)
-                return
-
-        stored = self.read(table).where(table.partition_name().isin(touched))
-        kept = stored.join(changed, key, "left_anti")
-        with attempts.working_child(prefix + uuid.uuid4().hex, keep_on_failure=True) as staged:
-            overwriting(table.conform(kept).unionByName(table.conform(added))).parquet(staged.uri)
-            self._publish(table, staged, touched)
-
-    def _publish(self, table: Table, staged: Folder, touched: set[str]) -> None:
-        rows = self.spark.read.schema(table.schema).parquet(staged.uri)
-        self.replace_partitions(table, rows, touched)
+        staging = self.root / STAGING / table.location
+        reader = self.spark.read.schema(table.schema)
+
+        def stage(location: str) -> None:
+            kept = self.read_partitions(table, touched).join(removed, key, "left_anti")
+            overwriting(
+                kept.withColumn("staged", F.lit(step))
+            ).partitionBy("staged").parquet(location)
+
+        resumed = staging.is_complete() and staging.holds(f"staged={step}")
+        with nullcontext() if resumed else staging.written_for_now(stage):
+            kept = table.conform(reader.parquet(staging.uri))
+            self._publish(table, kept.unionByName(table.conform(added)), touched)
+
+    def _publish(self, table: Table, rows: DataFrame, touched: set[str]) -> None:
+        if touched:
+            self.replace_partitions(table, rows, touched)
+        else:
+            self.fill_partitions(table, rows)
 
     def _partition(self, table: Table, value: int) -> Folder:
         return self.root / f"{table.location}/{table.partition_by[0]}={value:d}"

@@ -21,6 +21,7 @@ SCHEMAS = {
     "target_populations": """
         mun_code string, district_id bigint, ano int, vaccine string, age_band string,
         population bigint""",
+    "series_targets": "target_id bigint, mun_code string, ano int, vaccine string, people bigint",
     "facilities": "facility_id bigint, mun_code string, facility_name string, facility_kind string",
     "vaccines": "vaccine string, vaccine_name string, series_doses int, min_gap_days int",
     "ingest_requests": """

@@ -1,8 +1,7 @@
 """The two web sources, an open-data portal and a statistics office, either live or recorded."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -14,7 +13,7 @@ from vaxlake.functions.text import empty_to_null
 from vaxlake.functions.urls import FIRST_ERROR_STATUS, form_encode, is_success
 from vaxlake.operators.joins import prefilter
 from vaxlake.operators.row_tasks import expand_rows
-from vaxlake.sources.files import CHUNK_BYTES, locate, measure
+from vaxlake.sources.files import CHUNK_BYTES, measure, stage
 from vaxlake.sources.tables import literal_table, read_table
 from vaxlake.workspace import materialize, scratch_folder
 
@@ -31,6 +30,11 @@ PAGE_TIMEOUT = 30
 POPULATION_TIMEOUT = 60
 FILE_TIMEOUT = 300
 
+# Is given a file's URL, the `claim` of its request if it has one, and its bytes, on an executor.
+# Returns the file's `size`, `sha256` and `path`.
+Receiver = Callable[[str, dict | None, Iterable[bytes]], tuple[int, str, str]]
+_RECEIVED = ["size bigint", "sha256 string", "path string"]
+
 
 @dataclass(frozen=True)
 class Endpoints:
@@ -84,6 +88,13 @@ class Web(Protocol):
     def files(self, urls: DataFrame, keep_content: bool = True) -> DataFrame:
         """`url`, `status`, `fetch_error` and, on success, `size`, `sha256` and the content."""
 
+    def download(self, wanted: DataFrame, receive: Receiver, marker: str = "") -> DataFrame:
+        """Hand each file of (`url`, `claim`) to `receive` as it arrives; no row holds its bytes.
+
+        Returns `url`, `status`, `fetch_error` and what `receive` returns. All wanted URLs must
+        contain `marker`, which lets a source skip others.
+        """
+
 
 class RecordedWeb:
     """Replays traffic that was recorded in the input tables."""
@@ -115,6 +126,21 @@ class RecordedWeb:
         )
         return files if keep_content else files.drop("payload")
 
+    def download(self, wanted: DataFrame, receive: Receiver, marker: str = "") -> DataFrame:
+        # Joining the claims to the recordings would shuffle their bytes, so none is passed on.
+        def replay(url: str, payload: bytes | None) -> Iterator[tuple]:
+            received = (None, None, None) if payload is None else receive(url, None, [payload])
+            yield None, *received
+
+        recorded = self._table("remote_files").where(F.col("url").contains(marker))
+        files = prefilter(recorded, wanted.select("url")).withColumn(
+            "payload", F.when(is_success(F.col("status")), F.col("payload"))
+        )
+        schema = ", ".join(["fetch_error string", *_RECEIVED])
+        return materialize(
+            expand_rows(files, replay, ["url", "payload"], ["url", "status"], schema)
+        )
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
@@ -139,11 +165,26 @@ def http_get(url: str, timeout: float) -> Iterator[Answer]:
         yield Answer(response.status_code, response.iter_content(CHUNK_BYTES), encoding)
 
 
+class _RequestFailed(Exception):
+    """The network or the server failed, as opposed to the storage that an answer is written to."""
+
+
+def _exchange(transport: Transport, url: str, timeout: int) -> Iterator[Answer | bytes]:
+    """The answer to a request, and then the chunks of its body."""
+    try:
+        with transport(url, timeout) as answer:
+            yield answer
+            yield from answer.chunks
+    except (OSError, ValueError) as failure:
+        raise _RequestFailed(f"{type(failure).__name__}: {failure}") from failure
+
+
 class LiveWeb:
     """Fetches from the network on the executors, with at most `connections` requests at a time.
 
     Responses are stored in the shared folder before they are returned, so no later action repeats
-    a request. Files are streamed there and named by `path`; their bytes never enter a row.
+    a request. Files are streamed there and named by `path`; their bytes never enter a row. A failed
+    request is a row, but an error in storing an answer fails the task, which Spark tries again.
     """
 
     def __init__(
@@ -172,38 +213,48 @@ class LiveWeb:
         return self._fetch(urls.select("url"), PAGE_TIMEOUT, _read_text, ["html string"])
 
     def files(self, urls: DataFrame, keep_content: bool = True) -> DataFrame:
-        urls, fields = urls.select("url"), ["size bigint", "sha256 string"]
+        urls = urls.select("url")
         if not keep_content:
-            return self._fetch(urls, FILE_TIMEOUT, lambda answer: measure(answer.chunks), fields)
+            return self._fetch(urls, FILE_TIMEOUT, lambda got: measure(got.chunks), _RECEIVED[:2])
         downloads = scratch_folder(urls.sparkSession, "downloads").uri
+        return self._fetch(urls, FILE_TIMEOUT, lambda got: stage(got.chunks, downloads), _RECEIVED)
 
-        def save(answer: Answer) -> tuple[int, str, str]:
-            uri = f"{downloads}/{uuid.uuid4().hex}"
-            filesystem, path = locate(uri)
-            with filesystem.open_output_stream(path) as copy:
-                return *measure(answer.chunks, copy), uri
+    def download(self, wanted: DataFrame, receive: Receiver, marker: str = "") -> DataFrame:
+        def hand_over(answer: Answer, url: str, claim: dict | None) -> tuple:
+            return receive(url, claim, answer.chunks)
 
-        return self._fetch(urls, FILE_TIMEOUT, save, [*fields, "path string"])
+        given = ["url", "claim"]
+        return self._fetch(
+            wanted.select(given), FILE_TIMEOUT, hand_over, _RECEIVED, given
+        ).drop("claim")
 
     def _fetch(
-        self, urls: DataFrame, timeout: int, read: Callable[[Answer], tuple], fields: Sequence[str]
+        self,
+        urls: DataFrame,
+        timeout: int,
+        read: Callable[..., tuple],
+        fields: Sequence[str],
+        arguments: Sequence[str] = (),
     ) -> DataFrame:
+        """Add the `fields` that `read` makes of each successful answer and its `arguments`."""
         transport = self._transport
 
-        def request(url: str) -> Iterator[tuple]:
+        def request(url: str, *given) -> Iterator[tuple]:
             status, error, values = None, None, (None,) * len(fields)
             try:
-                with transport(url, timeout) as answer:
+                with closing(_exchange(transport, url, timeout)) as parts:
+                    answer = next(parts)._replace(chunks=parts)
                     status = answer.status
                     if status < FIRST_ERROR_STATUS:
-                        values = read(answer)
-            except (OSError, ValueError, LookupError) as failure:
-                error = f"{type(failure).__name__}: {failure}"
+                        values = read(answer, *given)
+            except _RequestFailed as failure:
+                error = str(failure)
             yield status, error, *values
 
-        shared_out = urls.repartition(self._connections, "url").distinct()
+        shared_out = urls.distinct().repartition(self._connections, "url")
         schema = ", ".join(["status int", "fetch_error string", *fields])
-        return materialize(expand_rows(shared_out, request, ["url"], urls.columns, schema))
+        answers = expand_rows(shared_out, request, ["url", *arguments], urls.columns, schema)
+        return materialize(answers)
 
 
 def downloaded(remote_files: DataFrame) -> DataFrame:
@@ -212,7 +263,10 @@ def downloaded(remote_files: DataFrame) -> DataFrame:
 
 
 def _read_text(answer: Answer) -> tuple[str]:
-    return (b"".join(answer.chunks).decode(answer.encoding, "replace"),)
+    try:
+        return (b"".join(answer.chunks).decode(answer.encoding, "replace"),)
+    except LookupError as failure:
+        raise _RequestFailed(f"LookupError: {failure}") from failure
 
 
 def _one_per_dataset(wanted: DataFrame) -> DataFrame:

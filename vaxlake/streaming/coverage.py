@@ -1,8 +1,8 @@
 """Keep coverage current while records, resends and corrections stream in.
 
 A correction has to take back what its record added before, which no built-in aggregation can do.
-So the stream's state remembers each record's revision and contribution, and a micro-batch costs as
-much as it brings, however long the history is.
+So the stream's state remembers each record's revision and contribution, in one entry for each run
+of consecutive ids. An entry has a fixed greatest size, and a micro-batch reads only those it names.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,19 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaxlake import layout
-from vaxlake.analysis.coverage import coverage_ratio, denominators, measured
+from vaxlake.analysis.coverage import coverage_ratio, measure_coverage
 from vaxlake.cleaning.doses import assess
 from vaxlake.operators.ordering import thin_out
-from vaxlake.plans.coverage import restate
 from vaxlake.sources.lake import Lake
 from vaxlake.streaming.runner import start_stream
 
 # Spark spends milliseconds on each state entry that Python touches, so records share entries and
 # are handled as arrays. Runs of 4,096 ids stay together, which keeps recent records in few entries.
 _RUN_BITS = 12
-_MIN_ENTRIES = 1024
-_DOSES_DUE_PER_ENTRY = 1024
 
+_KEY = ["mun_code", "ano"]
 _MOVE = "mun_code string, ano int, doses bigint"
 
 
@@ -40,31 +38,29 @@ def start_coverage_updates(
 ) -> StreamingQuery:
     """Upsert the rows that each micro-batch changes into the stream's coverage table.
 
-    The first start creates the table without any doses, and thereby fixes its denominators.
+    Each start builds the table anew from the doses so far, so new or revised targets take effect.
     """
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        net = arrived.groupBy("mun_code", "ano").agg(F.sum("doses").alias("doses"))
+        net = arrived.groupBy(*_KEY).agg(F.sum("doses").alias("doses")).where("doses != 0")
         lake.write_partition(layout.STREAMED_MOVES, batch, net)
-        stored = lake.read_partition(layout.STREAMED_MOVES, batch)
-        restate(lake, layout.STREAMED_COVERAGE, layout.STREAMED_RESTATEMENTS, stored, batch)
+        # A replayed batch that had got this far was counted when the table was built.
+        if not lake.has_partition(layout.STREAMED_RESTATEMENTS, batch):
+            _restate(lake, batch)
 
-    if not lake.folder(layout.COVERAGE_STREAM_SETTINGS).is_complete():
-        _set_up(lake, targets, municipalities)
-    entries = lake.read(layout.COVERAGE_STREAM_SETTINGS).first().state_entries
-    moves = dose_moves(feed, municipalities, entries)
-    return start_stream(lake, "coverage", moves, write_batch, interval)
+    last = lake.last_partition(layout.STREAMED_RESTATEMENTS)
+    first_open = last + lake.has_partition(layout.STREAMED_RESTATEMENTS, last)
+    so_far = lake.read(layout.STREAMED_MOVES).where(F.col("batch") < first_open)
+    lake.write(layout.STREAMED_COVERAGE, measure_coverage(so_far, targets, municipalities))
+    return start_stream(lake, "coverage", dose_moves(feed, municipalities), write_batch, interval)
 
 
-def dose_moves(feed: DataFrame, municipalities: DataFrame, entries: int) -> DataFrame:
-    """The stream of signed `doses` by which new versions change each municipality and year.
-
-    The state is spread over `entries` keys, a number that must not change between starts.
-    """
+def dose_moves(feed: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The stream of signed `doses` by which new versions change each municipality and year."""
     # A rejected version still outranks earlier ones, so it is remembered as adding nothing.
     counts = F.col("problem").isNull()
     versions = assess(feed, municipalities).select(
-        F.pmod(F.xxhash64(F.shiftright("record_id", _RUN_BITS)), F.lit(entries)).alias("entry"),
+        F.shiftright("record_id", _RUN_BITS).alias("entry"),
         "record_id",
         "revision",
         F.when(counts, F.col("mun_code")).otherwise("").alias("mun_code"),
@@ -77,14 +73,18 @@ def dose_moves(feed: DataFrame, municipalities: DataFrame, entries: int) -> Data
     )
 
 
-def _set_up(lake: Lake, targets: DataFrame, municipalities: DataFrame) -> None:
-    """Write the table without doses, and size the state by the doses due, one record each."""
-    empty = denominators(targets, municipalities).withColumn("doses", F.lit(0))
-    lake.write(layout.STREAMED_COVERAGE, empty.withColumn("coverage", coverage_ratio()))
-    needed = F.ceil(F.sum(F.col("population") / _DOSES_DUE_PER_ENTRY))
-    entries = F.greatest(needed, F.lit(_MIN_ENTRIES)).alias("state_entries")
-    cells = measured(lake.read(layout.STREAMED_COVERAGE))
-    lake.write(layout.COVERAGE_STREAM_SETTINGS, cells.agg(entries))
+def _restate(lake: Lake, batch: int) -> None:
+    net = lake.read_partition(layout.STREAMED_MOVES, batch).withColumnRenamed("doses", "net")
+    figures = (
+        lake.read(layout.STREAMED_COVERAGE)
+        .join(net, _KEY)
+        .withColumnsRenamed({"doses": "doses_before", "coverage": "coverage_before"})
+        .withColumn("doses", F.col("doses_before") + F.col("net"))
+        .withColumn("coverage", coverage_ratio())
+    )
+    lake.write_partition(layout.STREAMED_RESTATEMENTS, batch, figures)
+    restated = lake.read_partition(layout.STREAMED_RESTATEMENTS, batch)
+    lake.upsert(layout.STREAMED_COVERAGE, _KEY, restated, restated, batch)
 
 
 def _apply_versions(

@@ -6,28 +6,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaxlake import layout
 from vaxlake.ingestion.dose_files import loaded, monthly_totals, quarantined, type_records
+from vaxlake.operators.joins import skew_join
 from vaxlake.sources.archives import read_blocks
 from vaxlake.sources.lake import Lake
 from vaxlake.sources.web import downloaded
 from vaxlake.streaming.runner import start_stream
-from vaxlake.workspace import cached
+from vaxlake.workspace import scratch_tables
 
 
 def start_file_loading(
     lake: Lake, remote_files: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each new file's records to a table, or to its quarantine. A URL is loaded once."""
+    """Append each new file's records to a table, or to its quarantine. A URL is loaded once.
+
+    Repeats are told by a list of the URLs so far. Spark's own way would shuffle the files' bytes.
+    """
+    keys = ["url", "arrival"]
 
     def write_batch(files: DataFrame, batch: int) -> None:
-        with cached(read_blocks(files)) as blocks:
-            records = type_records(blocks)
+        with scratch_tables(lake.spark) as store:
+            numbered = files.withColumn("arrival", F.monotonically_increasing_id())
+            blocks = store(read_blocks(numbered, keys))
+            seen = lake.read(layout.STREAMED_FILES).where(F.col("batch") < batch)
+            firsts = blocks.groupBy("url").agg(F.min("arrival").alias("arrival"))
+            lake.write_partition(
+                layout.STREAMED_FILES, batch, firsts.join(seen, "url", "left_anti")
+            )
+            new = lake.read_partition(layout.STREAMED_FILES, batch)
+            records = store(type_records(skew_join(blocks, new, keys, spread_by=["first_row_no"])))
             lake.write_partition(layout.STREAMED_RECORDS, batch, loaded(records), rebalance=False)
             lake.write_partition(layout.STREAMED_QUARANTINE, batch, quarantined(records))
         written = lake.read_partition(layout.STREAMED_RECORDS, batch)
         lake.write_partition(layout.STREAMED_TOTALS, batch, monthly_totals(written))
 
-    new_files = downloaded(remote_files).select("url", "payload").dropDuplicates(["url"])
-    return start_stream(lake, "file_loading", new_files, write_batch, interval)
+    arrivals = downloaded(remote_files).select("url", "payload")
+    return start_stream(lake, "file_loading", arrivals, write_batch, interval)
 
 
 def loaded_totals(lake: Lake) -> DataFrame:
