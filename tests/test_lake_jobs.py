@@ -118,7 +118,7 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, lake, feed, register, mo
         trusted_doses.merge_delivery(lake, feed(SECOND), register, "second")
     if moment == "while publishing":
         # The worst case: a partition's old files are gone and its new ones not yet there.
-        lost = lake.folder(table) / "ano=2024/mes=3"
+        lost = lake.folder(table) / "ano=2024/mes=4/segment=1_0"
         overwriting(spark.range(0).toDF("record_id")).parquet(lost.uri)
 
     trusted_doses.merge_delivery(lake, feed([]), register, "third")
@@ -129,13 +129,15 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, lake, feed, register, mo
     )
 
 
-def test_the_copy_that_a_stopped_merge_staged_goes_with_the_next_rewrite(
-    lake, lake_dir, feed, register, monkeypatch
+def test_a_staged_copy_restores_a_lost_segment_and_goes_with_the_next_rewrite(
+    spark, lake, lake_dir, feed, register, monkeypatch
 ):
     trusted_doses.rebuild(lake, feed([dose(1), dose(2), dose(3)]), register)
     with stopping(monkeypatch, Lake, "_publish"), pytest.raises(Stop):
         trusted_doses.merge_delivery(lake, feed([dose(1, 2)]), register, "stopped")
-    assert files_under(lake_dir / "staging")
+    # Records 2 and 3 are now only in the staged copy.
+    lost = lake.folder(layout.TRUSTED_DOSES) / "ano=2024/mes=3/segment=1_0"
+    overwriting(spark.range(0).toDF("record_id")).parquet(lost.uri)
     trusted_doses.merge_delivery(lake, feed([dose(2, 2)]), register, "next")
     stored = lake.read(layout.TRUSTED_DOSES).select("record_id", "revision")
     assert_same_rows(stored, [(1, 2), (2, 2), (3, 1)])

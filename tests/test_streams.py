@@ -91,7 +91,9 @@ def test_coverage(spark, lake, odd_dir, deliver):
     assert_same_rows(stored, stated_result(odd_dir, "refined_coverage"))
 
 
-def test_state_entries_stop_growing_and_new_targets_count_earlier_doses(spark, lake, tmp_path):
+def test_state_entries_stop_growing_and_new_targets_count_earlier_doses(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+
     def catch_up(**tables):
         inputs = Inputs(spark, write_tables(tmp_path, **tables))
         registers = inputs.targets, inputs.municipalities
