@@ -75,19 +75,24 @@ def test_other_kinds_of_tokenizer_are_refused_for_counting(spark):
         count_tokens(frame(spark, ["text"]), WORD_BPE)
 
 
-def test_a_full_memo_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 200)
+@pytest.mark.parametrize("memo_bits", [2, 7, 16])
+def test_the_memo_is_right_however_small_and_spares_work_when_large(monkeypatch, memo_bits):
+    monkeypatch.setattr(pieces, "MEMO_BITS", memo_bits)
     computed = []
 
-    def lengths(new):
+    def as_bytes(new):
         computed.extend(new)
-        return pa.array(map(len, new), pa.int32())
+        return np.frombuffer("".join(new).encode(), np.uint8), np.array([*map(len, new)], int)
 
-    memo = pieces.PieceMemo(lengths)
-    words = list(dict.fromkeys(prose(0, 500).split()))
-    for _ in range(3):
-        assert memo.look_up(pa.array(words, pa.large_binary())).to_pylist() == [*map(len, words)]
-    assert (computed.count(words[0]), computed.count(words[-1])) == (1, 3)
+    memo = pieces.PieceMemo(as_bytes)
+    alike = " ".join(
+        "x" * size + end for size in (6, 14, 21, 22, 23, 255) for end in ("", "\0", "y")
+    )
+    for seed in range(20):
+        texts = [prose(seed, 50, 100), "", alike * (seed % 10 == 3)]
+        numbers, edges = memo.look_up(pieces.cut_pieces(pa.array(texts)))
+        assert [bytes(numbers[a:b].tolist()).decode() for a, b in zip(edges, edges[1:])] == texts
+    assert (len(computed) < 200) == (memo_bits == 16)
 
 
 @pytest.mark.parametrize("bits", [1, 3, 8, 15, 16, 17, 31, 32])

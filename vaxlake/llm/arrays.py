@@ -30,16 +30,12 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        head = eight_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = mix(head ^ (lengths.astype(np.uint64) * _GOLDEN))
+        load, lengths = byte_loader(self.data), self.ends - self.starts
+        hashes = mix(load(self.starts, lengths) ^ (lengths.astype(np.uint64) * _GOLDEN))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            part = eight_at[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] ^ part)
+            hashes[longer] = mix(hashes[longer] ^ load(self.starts[longer] + done, left))
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
@@ -70,6 +66,13 @@ def split_words(data: np.ndarray, edges: np.ndarray) -> Words:
     return Words(data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, edges))
 
 
+def byte_loader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and lengths to those bytes, or their first eight, as 64-bit values."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return lambda starts, lengths: eight_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are a space, or one of tab to carriage return."""
     return (data == 0x20) | (data - np.uint8(0x09) <= 4)

@@ -4,17 +4,18 @@ import json
 import os
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from vaxlake.llm.arrays import binary_array, is_space, text_bytes
+from vaxlake.llm.arrays import binary_array, byte_loader, is_space, mix, offsets, ranges, text_bytes
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-# Every look-up hashes the remembered pieces again, so it should bring about as many new ones.
-LOOKUP_BYTES = 6 * 2**20
-REMEMBERED_BYTES = 16 * 2**20
+# A task remembers 2 ** MEMO_BITS pieces, and four times as many of their numbers: 96 MiB in all.
+MEMO_BITS = 21
+_KEY_WORDS = 3
 
 # The last but one byte in the UTF-8 form of every white space character outside ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -63,8 +64,21 @@ def stops_at_white_space(definition: str) -> bool:
     )
 
 
-def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before white space that follows a word; return the pieces and each text's bounds."""
+class Pieces(NamedTuple):
+    """The bytes between consecutive `cuts`. Text `i` has pieces `bounds[i]` to `bounds[i + 1]`."""
+
+    data: np.ndarray
+    cuts: np.ndarray
+    bounds: np.ndarray
+
+
+def whole_pieces(texts: pa.Array) -> Pieces:
+    """Each text as one piece."""
+    return Pieces(*text_bytes(texts), np.arange(len(texts) + 1))
+
+
+def cut_pieces(texts: pa.Array) -> Pieces:
+    """Cut before white space that follows a word."""
     data, edges = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_space(data[1:]) & (data[:-1] > 0x20)
@@ -72,28 +86,58 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[after_wide[_IN_WIDE_SPACE[data[after_wide - 2]]]] = False
     is_cut[edges] = True
     cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts), np.searchsorted(cuts, edges)
+    return Pieces(data, cuts, np.searchsorted(cuts, edges))
 
 
 class PieceMemo:
-    """The results of `compute` for the pieces that a task has seen, within a bounded memory."""
+    """Remembers the numbers that `compute` gives for short pieces, in a table of a fixed size.
+
+    `compute` returns the numbers of all the pieces in a row, and how many each has. A slot holds a
+    piece's very bytes, so a hit is never wrong; a newcomer just takes the slot over.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array]):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._compute = compute
-        self._pieces = pa.array([], pa.large_binary())
-        self._results = compute([])
-
-    def look_up(self, pieces: pa.Array) -> pa.Array:
-        """The result for each piece."""
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        found = [self._results]
-        for first in range(known, len(coded.dictionary), 4096):
-            new = coded.dictionary[first : first + 4096].to_numpy(zero_copy_only=False)
-            found.append(self._compute([piece.decode(errors="replace") for piece in new]))
-        results = pa.concat_arrays(found)
-        # Frequent pieces turn up early, so those seen first are the ones to remember.
-        _, edges = text_bytes(coded.dictionary)
-        room = np.searchsorted(edges[1:] + 4 * np.arange(len(results)), REMEMBERED_BYTES)
-        self._pieces, self._results = coded.dictionary[:room], results[:room]
-        return results.take(coded.indices[known:])
+        self._forget()
+
+    def look_up(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pieces in a row, and the offsets between the texts' numbers."""
+        keys, is_short = _keys(pieces)
+        hashes = mix(mix(mix(keys[0]) + keys[1]) + keys[2])
+        slots = (hashes >> np.uint64(64 - MEMO_BITS)).view(np.int64)
+        *held, places = self._slots.take(slots, axis=0).T
+        missed = np.flatnonzero(~np.logical_and.reduce([is_short, *map(np.equal, held, keys)]))
+
+        coded = binary_array(pieces.data, pieces.cuts).take(missed).dictionary_encode()
+        new = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers, counts = self._compute([piece.decode(errors="replace") for piece in new])
+        placed = (self._used + offsets(counts)[:-1]) << 32 | counts
+        places[missed] = placed[coded.indices.to_numpy()]
+        if fits := self._used + len(numbers) <= len(self._numbers):
+            self._numbers[self._used : self._used + len(numbers)] = numbers
+            self._used += len(numbers)
+            kept = missed[is_short[missed]]
+            kept = kept[np.unique(slots[kept], return_index=True)[1]]
+            self._slots[slots[kept]] = np.column_stack([*keys[:, kept], places[kept]])
+        known = self._numbers if fits else np.concatenate([self._numbers[: self._used], numbers])
+        if not fits:
+            self._forget()
+
+        starts, counts = places.view(np.int64) >> 32, places.view(np.int64) & (2**32 - 1)
+        return known[ranges(starts, counts)], offsets(counts)[pieces.bounds]
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((2**MEMO_BITS, _KEY_WORDS + 1), np.uint64)
+        self._numbers, self._used = np.zeros(4 * 2**MEMO_BITS, np.uint32), 0
+
+
+def _keys(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's first bytes and, in the last byte, its length; and whether that is all of it."""
+    load, starts, lengths = byte_loader(pieces.data), pieces.cuts[:-1], np.diff(pieces.cuts)
+    keys = np.zeros((_KEY_WORDS, len(starts)), np.uint64)
+    keys[0] = load(starts, lengths)
+    for word in range(1, _KEY_WORDS):
+        longer = np.flatnonzero(lengths > 8 * word)
+        keys[word, longer] = load(starts[longer] + 8 * word, lengths[longer] - 8 * word)
+    keys[-1] |= (lengths + 1).view(np.uint64) << np.uint64(56)
+    return keys, lengths < 8 * _KEY_WORDS

@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,7 @@ from tokenizers import Tokenizer
 
 from vaxlake.llm.arrays import offsets, slices
 from vaxlake.llm.columns import whole_text
-from vaxlake.llm.pieces import (
-    LOOKUP_BYTES,
-    PieceMemo,
-    cut_pieces,
-    read_tokenizer,
-    stops_at_white_space,
-)
+from vaxlake.llm.pieces import PieceMemo, cut_pieces, read_tokenizer, stops_at_white_space
 
 # How byte-level vocabularies write a space.
 _SPACE = "Ġ"
@@ -45,12 +40,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = piece_counter(Tokenizer.from_str(shared.value[0]), shared.value[1])
-        memo = PieceMemo(lambda pieces: pa.array(list(map(count, pieces)), pa.int32()))
+        memo = PieceMemo(
+            lambda new: (np.fromiter(map(count, new), np.uint32), np.ones(len(new), int))
+        )
         for texts in batches:
-            for part in slices(texts, LOOKUP_BYTES):
-                pieces, bounds = cut_pieces(texts[part])
-                before = offsets(memo.look_up(pieces).to_numpy())
-                yield pa.array(before[bounds[1:]] - before[bounds[:-1]])
+            for part in slices(texts):
+                counts, edges = memo.look_up(cut_pieces(texts[part]))
+                yield pa.array(np.diff(offsets(counts)[edges]))
 
     text = whole_text()
     return docs.withColumns(

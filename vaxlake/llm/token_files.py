@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vaxlake.llm.arrays import binary_array, offsets, slices, text_bytes
+from vaxlake.llm.arrays import SLICE_BYTES, slices
 from vaxlake.llm.bit_packing import PackedReader, PackedWriter, id_bits
 from vaxlake.llm.columns import whole_text
 from vaxlake.llm.pieces import (
-    LOOKUP_BYTES,
     PieceMemo,
     cut_pieces,
     read_tokenizer,
     stops_at_white_space,
+    whole_pieces,
 )
 from vaxlake.llm.storage import steps
 from vaxlake.operators.ordering import with_running_totals
@@ -64,7 +64,7 @@ def write_token_files(
     definition = read_tokenizer(tokenizer_path)
     bits = id_bits(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
     shared, root = spark.sparkContext.broadcast(definition), folder.uri
-    cut = cut_pieces if stops_at_white_space(definition) else _uncut
+    cut = cut_pieces if stops_at_white_space(definition) else whole_pieces
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -77,7 +77,7 @@ def write_token_files(
         with filesystem.open_output_stream(unfinished) as stream:
             writer = PackedWriter(stream, bits)
             for batch in chain([first], batches):
-                for part in slices(batch["text"], LOOKUP_BYTES):
+                for part in slices(batch["text"]):
                     writer.append(batch["doc_id"][part], *encode(batch["text"][part]))
             summary = (name, *writer.finish())
         filesystem.move(unfinished, target)
@@ -87,7 +87,7 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT)).first()[0] or 0
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / LOOKUP_BYTES))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / SLICE_BYTES))
     n_files = max(math.ceil(size / text_bytes_per_file), busy_cores, 1)
     ordered = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
     with steps(spark) as store:
@@ -130,14 +130,10 @@ def read_token_files(spark: SparkSession, location: str, with_ids: bool = True)
     return files.mapInArrow(read, schema + (", ids array<int>" if with_ids else ""))
 
 
-def _uncut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return binary_array(*text_bytes(texts)), np.arange(len(texts) + 1)
-
-
 def _document_encoder(tokenizer: Tokenizer, cut: Callable, end_id: int) -> Callable:
     """A function from texts to all their ids in a row, and how many each has."""
 
-    def encode_pieces(pieces: list[str]) -> pa.Array:
+    def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The library encodes each part of a pre-split input alone, at far less cost per call.
         groups = [pieces[first : first + 64] for first in range(0, len(pieces), 64)]
         ids, counts = [], [np.zeros(0, np.int64)]
@@ -145,15 +141,12 @@ def _document_encoder(tokenizer: Tokenizer, cut: Callable, end_id: int) -> Calla
             encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
-        edges = offsets(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(edges, np.array(ids, np.uint32))
+        return np.array(ids, np.uint32), np.concatenate(counts)
 
     memo = PieceMemo(encode_pieces)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        pieces, bounds = cut(texts)
-        lists = memo.look_up(pieces)
-        edges = lists.offsets.to_numpy()[bounds]
-        return np.insert(lists.values.to_numpy(), edges[1:], end_id), np.diff(edges) + 1
+        ids, edges = memo.look_up(cut(texts))
+        return np.insert(ids, edges[1:], end_id), np.diff(edges) + 1
 
     return encode
