@@ -18,13 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.llm.arrays import (
-    Words,
     changes,
     merge_spans,
+    mix,
     offsets,
     ranges,
     sequence_hashes,
@@ -33,7 +33,7 @@ from vaxlake.llm.arrays import (
     split_words,
     text_bytes,
 )
-from vaxlake.llm.columns import whole_text
+from vaxlake.llm.columns import indices, let, whole_text
 from vaxlake.llm.corpus_counts import count_blocks, with_corpus_counts
 from vaxlake.llm.storage import keep, steps
 from vaxlake.llm.suffix_automaton import (
@@ -43,15 +43,16 @@ from vaxlake.llm.suffix_automaton import (
     maximal_spans,
 )
 from vaxlake.sources.tables import literal_table
+from vaxlake.workspace import Store
 
 # The reference text whose automata are broadcast. In memory they take about sixty times as much.
 BROADCAST_BYTES = 2**18
-# Windows whose anchor occurs more often than this are sharded by their own hashes instead, so no
-# shard has more stretches than this.
+# Stretches whose anchor occurs more often than this are sharded by their own words instead, so no
+# shard has more distinct stretches than this.
 CROWDED_ANCHOR = 4096
 
 _ROW = ["doc_id", "text_hash"]
-_STRETCHES = "anchor long, words binary, doc_id long, text_hash long, start long"
+_STRETCHES = "anchor long, crowded boolean, words binary, doc_id long, text_hash long, start long"
 _SPANS = "doc_id long, text_hash long, start long, end long"
 _RESULT = """doc_id long, text string, n_words long, n_removed long,
     removed array<struct<start: long, end: long>>"""
@@ -82,7 +83,7 @@ def remove_repeated_passages(
     )
     with steps(docs.sparkSession) as store:
         stretches = store(_shared_stretches(texts, min_words, crowded_anchor))
-        reference = store(stretches.groupBy("anchor", "words").agg(F.count("*").alias("occurrences")))
+        stretches, reference = _shards(stretches, min_words, store)
         automata = _busiest_automata(reference, broadcast_bytes)
         busiest = F.broadcast(literal_table(docs.sparkSession, list(zip(automata)), "anchor long"))
         local = _match_broadcast(stretches.join(busiest, "anchor", "left_semi"), automata, min_words)
@@ -101,8 +102,6 @@ def remove_repeated_passages(
 class _Anchored(NamedTuple):
     """Each window's first word, text and anchor; and the anchors once for each place they lie."""
 
-    words: Words
-    hashes: np.ndarray
     starts: np.ndarray
     owners: np.ndarray
     anchors: np.ndarray
@@ -114,15 +113,15 @@ def _anchored(texts: pa.ChunkedArray, width: int) -> _Anchored:
     run = max(2 * width // 5, 1)
     choices = width - run + 1
     words = split_words(*text_bytes(texts))
-    hashes = words.hashes()
-    runs = sequence_hashes(hashes, run)
+    runs = sequence_hashes(words.hashes(), run)
     starts, counts = words.windows(width)
     anchors = sliding(runs, choices, np.minimum)[starts]
     by_start = np.zeros(len(runs) + choices - 1, np.uint64)
     by_start[starts + choices - 1] = anchors
     occurrences = runs[runs == sliding(by_start, choices, np.maximum)]
     owners = np.repeat(np.arange(len(texts)), counts)
-    return _Anchored(words, hashes, starts, owners, anchors, occurrences)
+    # Minima are small numbers, so they are scrambled again to spread evenly.
+    return _Anchored(starts, owners, mix(anchors), mix(occurrences))
 
 
 def _shared_stretches(texts: DataFrame, width: int, crowded_anchor: int) -> DataFrame:
@@ -132,12 +131,10 @@ def _shared_stretches(texts: DataFrame, width: int, crowded_anchor: int) -> Data
         return np.unique(_anchored(block["text"], width).occurrences, return_counts=True)
 
     def mark(block: pa.Table, totals: np.ndarray) -> pa.Table:
-        _, hashes, starts, owners, anchors, occurrences = _anchored(block["text"], width)
+        starts, owners, anchors, occurrences = _anchored(block["text"], width)
         distinct, _ = np.unique(occurrences, return_counts=True)
         is_new = changes(anchors)
         frequency = totals[np.searchsorted(distinct, anchors[is_new])][np.cumsum(is_new) - 1]
-        if (crowded := frequency > crowded_anchor).any():
-            anchors[crowded] = sequence_hashes(hashes, width)[starts[crowded]]
         firsts = np.flatnonzero(changes(anchors) | changes(owners))
         counts = np.diff(firsts, append=len(anchors))
         firsts, counts = firsts[frequency[firsts] > 1], counts[frequency[firsts] > 1]
@@ -147,6 +144,7 @@ def _shared_stretches(texts: DataFrame, width: int, crowded_anchor: int) -> Data
         firsts, counts = np.repeat(firsts, parts) + done, np.repeat(counts, parts) - done
         places = {
             "anchor": anchors[firsts].view(np.int64),
+            "crowded": frequency[firsts] > crowded_anchor,
             "start": firsts - np.searchsorted(owners, owners[firsts]),
             "n_words": np.minimum(counts, width) + width - 1,
         }
@@ -158,9 +156,44 @@ def _shared_stretches(texts: DataFrame, width: int, crowded_anchor: int) -> Data
         return listed.filter(np.diff(bounds) > 0)
 
     schema = """doc_id long, text_hash long, text string,
-        places array<struct<anchor: long, start: long, n_words: long>>"""
+        places array<struct<anchor: long, crowded: boolean, start: long, n_words: long>>"""
     marked = with_corpus_counts(texts, _ROW, count_blocks(texts), tally, mark, schema)
-    return marked.mapInArrow(_spell_stretches, _STRETCHES)
+    anchor = F.when(F.col("crowded"), F.xxhash64("words")).otherwise(F.col("anchor"))
+    return marked.mapInArrow(_spell_stretches, _STRETCHES).withColumn("anchor", anchor)
+
+
+def _shards(stretches: DataFrame, width: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """What to stream, and the reference of distinct `words` with their `occurrences`, by `anchor`.
+
+    A crowded stretch meets only its own copies. So that it also meets those that overlap it in
+    part, each distinct one is cut into single windows, which are sharded by their words too.
+    """
+    place = [F.max(name).alias(name) for name in (*_ROW, "start")]
+    grouped = stretches.groupBy("anchor", "crowded", "words")
+    distinct = store(grouped.agg(F.count("*").alias("occurrences"), *place))
+
+    def windows_of(words: Column) -> Column:
+        starts = indices(F.size(words) - width + 1)
+        return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, width)))
+
+    spelled = let(F.split(F.col("words").cast("string"), " "), windows_of)
+    windows = (
+        distinct.where("crowded")
+        .select("*", F.posexplode(spelled).alias("offset", "window"))
+        .select(
+            F.xxhash64(F.lit("window"), "window").alias("anchor"),
+            F.col("window").cast("binary").alias("words"),
+            "occurrences",
+            *_ROW,
+            (F.col("start") + F.col("offset")).alias("start"),
+        )
+    )
+    counted = windows.groupBy("anchor", "words").agg(F.sum("occurrences").alias("occurrences"))
+    without_copies = windows.where(F.col("occurrences") == 1).drop("occurrences")
+    return (
+        stretches.drop("crowded").unionByName(without_copies),
+        distinct.select(counted.columns).union(store(counted)),
+    )
 
 
 def _spell_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +208,7 @@ def _spell_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch(
                 {
                     "anchor": places.field("anchor"),
+                    "crowded": places.field("crowded"),
                     "words": words.joined(chosen, counts),
                     **{name: batch[name].take(owners) for name in _ROW},
                     "start": starts,
