@@ -43,6 +43,9 @@ LAYOUTS = {
     "bare": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div>",
     "table": f"""<table><tr><td>{LINKS}<td>{BODY}
         <tr><td><a href=x>Terms</a> | <a href=y>Help</a></table>""",
+    "opaque": f"""<div class="x1"><p>{OTHER}</p></div><div class="x2">{LINKS}</div>
+        <div class="x3">{BODY}</div><div class="x4"><h3>Readers say</h3><div><p>{OTHER}</p></div>
+        <div><p>{OTHER}</p></div></div><div class="x5">{OTHER}</div>""",
     "fragment": BODY,
 }
 

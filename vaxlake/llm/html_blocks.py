@@ -1,7 +1,8 @@
 """Cut HTML into its leaf blocks of text, and describe each by its tag path and its words."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -21,6 +22,9 @@ VOID_TAGS = frozenset(
 # Elements whose content is not text that the page shows.
 UNSHOWN_TAGS = "script style title textarea noscript noframes iframe template svg".split()
 
+# Elements that gather blocks which belong together.
+BOX_TAGS = frozenset("article aside center div footer form header main nav section td".split())
+
 # The marks of a tag path. Each is set by the tags named, or by these words in a class, id or role.
 MARKS = {
     "article": ("article", "article entry post story"),
@@ -42,7 +46,8 @@ MARKS = {
     "comment": ("", "comment reply replies respond discussion feedback"),
     "related": ("", "related recommended share sharing social tag trending popular"),
     "hidden": ("", "hidden"),
-    "heading": ("h1 h2 h3 h4 h5 h6", ""),
+    "title": ("h1", ""),
+    "heading": ("h2 h3 h4 h5 h6", ""),
     "paragraph": ("p", ""),
     "list": ("ul ol li dl dt dd", ""),
     "table": ("table tr td th caption", ""),
@@ -52,11 +57,11 @@ MARKS = {
     "link": ("a", ""),
 }
 BIT = {name: 1 << place for place, name in enumerate(MARKS)}
-# The marks before `heading` say what a part of the page is for.
-PURPOSES = BIT["heading"] - 1
+# The marks before `title` say what a part of the page is for.
+PURPOSES = BIT["title"] - 1
 
 WORD_BUCKETS = 32
-N_FEATURES = 2 * len(MARKS) + WORD_BUCKETS + 3
+N_FEATURES = 2 * len(MARKS) + WORD_BUCKETS + 8
 
 _TAG_BITS = {tag: BIT[name] for name, (tags, _) in MARKS.items() for tag in tags.split()}
 _WORD_BITS = {
@@ -94,12 +99,15 @@ class Block(NamedTuple):
     """A run of text between block-level tags.
 
     `path` has the marks of all elements around it, and `nearest` those of the closest one with a
-    purpose. `link_share` is the part of the text that lies in links.
+    purpose. `box` numbers the closest gathering element, which lies in `depth` - 1 others.
+    `link_share` is the part of the text that lies in links.
     """
 
     text: str
     path: int
     nearest: int
+    box: int
+    depth: int
     link_share: float
 
 
@@ -109,14 +117,14 @@ def leaf_blocks(html: str) -> list[Block]:
     Any string is accepted. As in a browser, end tags may be missing, and stray ones are ignored.
     """
     blocks: list[Block] = []
-    runs: list[tuple[str, int, int]] = []
-    stack, open_count = [("", 0, 0)], {}
+    runs: list[tuple] = []
+    stack, open_count = [("", 0, 0, 0, 0)], {}
 
     def close_to(depth: int) -> None:
         while len(stack) > depth:
             open_count[stack.pop()[0]] -= 1
 
-    for text, _, is_end, tag, attributes, bracket in _TOKEN.findall(html):
+    for number, (text, _, is_end, tag, attributes, bracket) in enumerate(_TOKEN.findall(html), 1):
         tag = tag.lower()
         if not tag or tag == "br":
             if shown := " " if tag else text or bracket:
@@ -136,8 +144,10 @@ def leaf_blocks(html: str) -> list[Block]:
             marks = _TAG_BITS.get(tag, 0)
             if attributes and tag not in ("html", "body"):
                 marks |= _attribute_marks(attributes)
-            _, path, nearest = stack[-1]
-            stack.append((tag, path | marks, marks & PURPOSES or nearest))
+            _, path, nearest, box, depth = stack[-1]
+            if tag in BOX_TAGS:
+                box, depth = number, depth + 1
+            stack.append((tag, path | marks, marks & PURPOSES or nearest, box, depth))
             open_count[tag] = open_count.get(tag, 0) + 1
     return blocks + _as_block(runs)
 
@@ -147,7 +157,7 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     blocks = [block for page in pages for block in page]
     if not blocks:
         return np.zeros((0, N_FEATURES), np.float32)
-    texts, paths, nearest, link_shares = zip(*blocks)
+    texts, paths, nearest, _, _, link_shares = zip(*blocks)
     marks = np.array([paths, nearest]).T[:, :, None] >> np.arange(len(MARKS)) & 1
     words = split_words(*text_bytes(pa.array(texts, pa.large_string())))
     n_words = np.diff(words.bounds)
@@ -156,13 +166,26 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     length = np.minimum(np.log1p(n_words) / 4, 1)
     ends_sentence = [text[-1] in ".!?。" for text in texts]
-    vectors = marks.reshape(len(blocks), -1), bags / n_words[:, None]
+    places = [place for page in pages for place in _places(page)]
+    vectors = marks.reshape(len(blocks), -1), places, bags / n_words[:, None]
     return np.column_stack([*vectors, length, link_shares, ends_sentence]).astype(np.float32)
 
 
-def _as_block(runs: Iterable[tuple[str, int, int]]) -> list[Block]:
+def _places(page: Sequence[Block]) -> Iterator[tuple]:
+    """For each block: how its path departs from the one before, and what its box holds."""
+    prose: Counter = Counter()
+    for block in page:
+        prose[block.box] += len(block.text) * (1 - block.link_share)
+    most = max(prose.values(), default=0) or 1
+    titled = {block.box for block in page if block.path & BIT["title"]}
+    for before, block in zip([*page[:1], *page], page):
+        moves = block.box != before.box, block.depth > before.depth, block.depth < before.depth
+        yield *moves, prose[block.box] / most, block.box in titled
+
+
+def _as_block(runs: Sequence[tuple]) -> list[Block]:
     decoded, path, nearest, size, in_links = [], -1, -1, 0, 0
-    for text, own_path, own_nearest in runs:
+    for text, own_path, own_nearest, _, _ in runs:
         decoded.append(text := unescape(text))
         if not text.isspace():
             # An inline element counts only if it holds the whole block.
@@ -172,7 +195,7 @@ def _as_block(runs: Iterable[tuple[str, int, int]]) -> list[Block]:
             size += len(text)
             in_links += len(text) if own_path & BIT["link"] else 0
     shown = " ".join("".join(decoded).split())
-    return [Block(shown, path, nearest & path, in_links / size)] if shown else []
+    return [Block(shown, path, nearest & path, *runs[0][3:], in_links / size)] if shown else []
 
 
 def _depth_after_implied_ends(tag: str, stack: list[tuple]) -> int:

@@ -15,7 +15,7 @@ LabelledPage = tuple[list[Block], list[bool]]
 
 # Marks the article's blocks on their way through the parser; a character for private use.
 _IN_ARTICLE = "\ue000"
-_STYLES = {"semantic": 0.35, "named": 0.2, "mixed": 0.2, "bare": 0.25}
+_STYLES = {"semantic": 0.3, "named": 0.2, "mixed": 0.2, "bare": 0.3}
 _PASSAGES = {"p": 14, "h2": 2, "li": 1, "td": 1, "blockquote": 1, "figcaption": 1, "div": 2}
 _BODIES = ('<div class="entry-content">{}</div>', '<div class="content">{}</div>')
 _TITLES = ("<header>{}</header>", '<div class="post-header">{}</div>')
@@ -40,6 +40,7 @@ class _Layout:
     def __init__(self, rng: random.Random, words: Sequence[str], style: str):
         self._rng, self._words, self._style = rng, words, style
         self._busy = rng.choice([0, 0.5, 1, 1, 1.3])
+        self._has_title = self._chance(0.75)
 
     def page(self) -> str:
         before = self._clutter(["notice", "header", "menu", "advert", "form", "sidebar"], 0.4)
@@ -61,8 +62,7 @@ class _Layout:
         )
 
     def _article(self, marked: bool = True) -> str:
-        has_title = self._chance(0.8 if marked else 0.6)
-        title = f"<h1>{self._text(1, 14, True)}</h1>" if has_title else ""
+        title = f"<h1>{self._text(1, 14, True)}</h1>" if self._has_title else ""
         count = self._rng.randint(1, self._rng.choices([2, 9, 100], [30, 67, 3])[0])
         inserts = ["advert", "related", "sidebar", "form", "notice", "menu", "hidden", "control"]
         insert_chance = 0.02 if self._style != "bare" else 0
@@ -70,7 +70,7 @@ class _Layout:
             self._passage(marked) + self._clutter(inserts, insert_chance) for _ in range(count)
         )
         if not marked:
-            return title + body
+            return title + self._maybe("<div>{}</div>", body, 0.2)
         if self._chance(0.25):
             body = self._rng.choice(_BODIES).format(body)
         if self._chance(0.3):
@@ -100,16 +100,31 @@ class _Layout:
         chosen = [purpose for purpose in purposes if self._chance(chance * self._busy)]
         if self._style == "bare":
             box = self._rng.choice(["<div>{}</div>", "<center>{}</center>"])
-            return "".join(box.format(self._links() + self._stray()) for _ in chosen[:2])
+            return "".join(box.format(self._unmarked(purpose)) for purpose in chosen[:3])
         self._rng.shuffle(chosen)
         return "".join(self._part(purpose, self._filling(purpose)) for purpose in chosen)
 
+    def _unmarked(self, purpose: str) -> str:
+        """Clutter without hints. Only where a title shows the article can it be prose too."""
+        if purpose == "menu" or not self._has_title or self._chance(0.35):
+            return self._links() + self._stray()
+        heading = f"<h3>{self._text(1, 4)}</h3>" if self._chance(0.4) else ""
+        if purpose == "comment":
+            return heading + self._repeat(
+                1, 5, lambda: f"<div>{self._stray()}{self._prose()}</div>"
+            )
+        body = self._prose() if self._chance(0.6) else self._text(3, 40)
+        return heading + body + (self._links() if self._chance(0.3) else "")
+
     def _filling(self, purpose: str) -> str:
         if purpose == "menu" and self._chance(0.8):
             return self._links()
         if purpose == "control" or self._chance(0.25):
             return self._text(1, 30)
-        heading = f"<h3>{self._text(1, 6)}</h3>" if self._chance(0.4) else ""
+        rank = 1 if self._chance(0.7 if purpose == "header" else 0.1) else 3
+        heading = f"<h{rank}>{self._text(1, 6)}</h{rank}>" if self._chance(0.5) else ""
+        if purpose == "header" and self._chance(0.5):
+            return heading + self._part("menu", self._links())
         if purpose in ("comment", "sidebar", "related", "advert") and self._chance(0.5):
             # These often look like small articles themselves.
             shell = self._rng.choice(_SHELLS).format(purpose)
