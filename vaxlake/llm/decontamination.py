@@ -116,7 +116,7 @@ def _leaks_of(items: DataFrame, matching: Matching) -> Column:
             for part in slices(texts, _SLICE_BYTES):
                 yield finder.search(texts[part])
 
-    return search(whole_text())
+    return search(F.make_valid_utf8(whole_text()))
 
 
 class Shingles(NamedTuple):

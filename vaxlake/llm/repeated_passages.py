@@ -86,7 +86,9 @@ def remove_repeated_passages(
         stretches, reference = _shards(stretches, min_words, store)
         automata = _busiest_automata(reference, broadcast_bytes)
         busiest = F.broadcast(literal_table(docs.sparkSession, list(zip(automata)), "anchor long"))
-        local = _match_broadcast(stretches.join(busiest, "anchor", "left_semi"), automata, min_words)
+        local = _match_broadcast(
+            stretches.join(busiest, "anchor", "left_semi"), automata, min_words
+        )
         routed = _match_routed(
             stretches.join(busiest, "anchor", "left_anti"),
             reference.join(busiest, "anchor", "left_anti"),
@@ -217,14 +219,16 @@ def _spell_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _busiest_automata(reference: DataFrame, max_bytes: int) -> dict[int, Automaton]:
-    """The automata, by anchor, of the shards with most stretches for their size, up to `max_bytes`."""
+    """The automata, by anchor, of the shards with the most stretches, up to `max_bytes` in all."""
     shards = reference.groupBy("anchor").agg(
         F.sum("occurrences").alias("uses"), F.sum(F.length("words") + 64).alias("size")
     )
     ranked = shards.where(F.col("size") <= max_bytes).orderBy(F.desc("uses"), "anchor")
     busiest = ranked.limit(max_bytes // 64).toArrow()
     fitting = busiest.filter(np.cumsum(busiest["size"].to_numpy()) <= max_bytes)
-    chosen = literal_table(reference.sparkSession, list(zip(fitting["anchor"].to_pylist())), "anchor long")
+    chosen = literal_table(
+        reference.sparkSession, list(zip(fitting["anchor"].to_pylist())), "anchor long"
+    )
     passages = sorted(reference.join(F.broadcast(chosen), "anchor", "left_semi").collect())
     return {
         anchor: build_automaton((bytes(row.words).split(b" "), row.occurrences) for row in shard)
@@ -284,7 +288,8 @@ def _spans(
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pandas(integer_object_nulls=True).tolist() for column in batch.columns))
+        columns = (column.to_pandas(integer_object_nulls=True) for column in batch.columns)
+        yield from zip(*(column.tolist() for column in columns))
 
 
 def _span_batches(spans: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,6 @@ from vaxlake.llm.storage import steps
 from vaxlake.operators.ordering import with_running_totals
 from vaxlake.sources.files import locate, open_content
 from vaxlake.sources.folders import Folder
-from vaxlake.workspace import on_all_cores
 
 TEXT_BYTES_PER_FILE = 256 * 2**20
 
@@ -126,7 +125,8 @@ def read_token_files(spark: SparkSession, location: str, with_ids: bool = True)
                     yield pa.record_batch(columns | ({"ids": lists} if with_ids else {}))
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    files = on_all_cores(read_manifest(spark, location).select("file", "start"), "file")
+    listed = read_manifest(spark, location).select("file", "start")
+    files = listed.repartition(spark.sparkContext.defaultParallelism)
     return files.mapInArrow(read, schema + (", ids array<int>" if with_ids else ""))
 
 
