@@ -17,7 +17,7 @@ from vaxlake.functions.geometry import Space, point_box
 from vaxlake.operators.components import NotConverged, connected_components
 from vaxlake.operators.joins import skew_join, with_group_aggregates
 from vaxlake.operators.ordering import first_rows
-from vaxlake.workspace import materialize
+from vaxlake.workspace import Store, materialize, scratch_tables
 
 MAX_DIMENSIONS = 4
 MAX_DEPTH = 40
@@ -56,7 +56,7 @@ class _Grid:
             .groupBy("cell")
             .agg(F.collect_list(F.struct("id", "point")).alias("witnesses"))
         )
-        return materialize(extents.join(witnesses, "cell"))
+        return extents.join(witnesses, "cell")
 
 
 def dbscan(
@@ -82,12 +82,13 @@ def dbscan(
     grid = _Grid(Space(len(coordinates)), radius, max(witnesses, min_points))
     points = rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point"))
 
-    cells = grid.summarise(points)
-    adjacent = materialize(_adjacent_cells(cells, grid))
-    fringe = materialize(_non_core_points(points, cells, adjacent, grid, min_points))
-    core = points.join(fringe, "id", "left_anti")
-    groups = _connect_cells(core, adjacent.where("cell < other"), grid, max_depth)
-    clustered = materialize(_name_clusters(core, groups, grid))
+    with scratch_tables(rows.sparkSession) as store:
+        cells = store(grid.summarise(points))
+        adjacent = store(_adjacent_cells(cells, grid))
+        fringe = materialize(_non_core_points(points, cells, adjacent, grid, min_points))
+        core = points.join(fringe, "id", "left_anti")
+        groups = _connect_cells(core, adjacent.where("cell < other"), grid, max_depth, store)
+        clustered = materialize(_name_clusters(core, groups, grid, store))
 
     in_reach = fringe.select("id", F.explode("neighbours").alias("neighbour")).join(
         clustered.withColumnRenamed("id", "neighbour"), "neighbour", "left"
@@ -141,7 +142,9 @@ def _non_core_points(
     )
 
 
-def _connect_cells(core: DataFrame, adjacent: DataFrame, grid: _Grid, max_depth: int) -> DataFrame:
+def _connect_cells(
+    core: DataFrame, adjacent: DataFrame, grid: _Grid, max_depth: int, store: Store
+) -> DataFrame:
     """The connected components of the cells, two being linked if core points of theirs are close.
 
     A pair of cells stays open only while its boxes are within reach, its witnesses are not, some
@@ -155,7 +158,8 @@ def _connect_cells(core: DataFrame, adjacent: DataFrame, grid: _Grid, max_depth:
     )
     known_links = undecided.select("a", "b").limit(0)
     for depth in range(max_depth):
-        compared = materialize(_compare_parts(undecided, grid.summarise(core, depth), grid, depth))
+        parts = store(grid.summarise(core, depth))
+        compared = store(_compare_parts(undecided, parts, grid, depth))
         groups = connected_components(compared.where("linked").select("a", "b").union(known_links))
         undecided = (
             compared.where("not linked")
@@ -187,7 +191,7 @@ def _compare_parts(undecided: DataFrame, parts: DataFrame, grid: _Grid, depth: i
     )
 
 
-def _name_clusters(core: DataFrame, groups: DataFrame, grid: _Grid) -> DataFrame:
+def _name_clusters(core: DataFrame, groups: DataFrame, grid: _Grid, store: Store) -> DataFrame:
     placed = core.select("id", grid.cell().cast("string").alias("node"))
     cells = (
         placed.groupBy("node")
@@ -198,5 +202,5 @@ def _name_clusters(core: DataFrame, groups: DataFrame, grid: _Grid) -> DataFrame
     named = with_group_aggregates(
         cells, ["component"], F.min("least").alias("cluster"), spread_by=["node"]
     )
-    named = materialize(named.select("node", "cluster"))
+    named = store(named.select("node", "cluster"))
     return skew_join(placed, named, ["node"], spread_by=["id"]).select("id", "cluster")
