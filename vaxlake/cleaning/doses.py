@@ -5,6 +5,7 @@ record's highest revision counts. If that one breaks a rule, no earlier revision
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +90,26 @@ def trusted_records(
     return trusted(assess(current_versions(feed, in_year), municipalities))
 
 
+def trusted_totals(
+    feed: DataFrame, municipalities: DataFrame, by: Sequence[str] = (), year: int | None = None
+) -> DataFrame:
+    """Rows whose `doses` add up as those of `trusted_records` do, per municipality, year and `by`.
+
+    Doses are summed under the codes as typed, so only those sums meet the register.
+    """
+    in_year = None if year is None else F.col("ano") == year
+    _, *of_values = (rule for rule, _ in _rules())
+    sums = (
+        current_versions(feed, in_year)
+        .where(reduce(operator.and_, of_values))
+        .groupBy("mun_raw", "ano", *by)
+        .agg(F.sum("doses").alias("doses"))
+    )
+    resolved = resolve_codes(sums, municipalities, "mun_raw", spread_by=["mun_raw"])
+    placed = resolved.where(F.col("mun_code").isNotNull())
+    return placed.withColumn("vaccine", standard_vaccine()) if "vaccine" in by else placed
+
+
 def reporting_delay() -> Column:
     """Days from a dose to the arrival of its record; null if unknown or impossible."""
     days = F.datediff(F.col("received_at").cast("date"), "applied_on")

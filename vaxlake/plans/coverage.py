@@ -9,7 +9,7 @@ from vaxlake import layout
 from vaxlake.analysis.coverage import TARGET, measure_coverage
 from vaxlake.analysis.priorities import least_covered
 from vaxlake.analysis.totals import GRAIN, dose_totals
-from vaxlake.cleaning.doses import assess, current_versions, standard_vaccine, trusted_records
+from vaxlake.cleaning.doses import assess, current_versions, standard_vaccine, trusted_totals
 from vaxlake.functions.delimited import LINE_END, QUOTE
 from vaxlake.plans.ledgers import as_entries, changes_since
 from vaxlake.plans.steps import run_step
@@ -43,8 +43,8 @@ def find_lowest(
     target: float = TARGET,
 ) -> DataFrame:
     """The `count` municipalities with the lowest coverage in `year`, and the doses they lack."""
-    records = trusted_records(feed, municipalities, year)
-    return lowest_of_year(records, targets, municipalities, year, count, target)
+    totals = trusted_totals(feed, municipalities, year=year)
+    return lowest_of_year(totals, targets, municipalities, year, count, target)
 
 
 def lowest_of_year(

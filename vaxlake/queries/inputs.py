@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaxlake.analysis.coverage import measure_coverage
 from vaxlake.analysis.inequality import with_indicators
-from vaxlake.cleaning.doses import assess, current_versions, trusted_records
+from vaxlake.cleaning.doses import assess, current_versions, trusted_records, trusted_totals
 from vaxlake.cleaning.estimates import resolve_estimates, trusted_estimates
 from vaxlake.ingestion.catalog import Discovery, discover
 from vaxlake.ingestion.population import check_responses, estimate_records, latest_responses
@@ -67,7 +67,8 @@ class Inputs:
 
     def coverage(self, by: Sequence[str] = ()) -> DataFrame:
         """Coverage per municipality, year and `by` group."""
-        return measure_coverage(self.records(), self.targets, self.municipalities, by)
+        totals = trusted_totals(self.feed, self.municipalities, by)
+        return measure_coverage(totals, self.targets, self.municipalities, by)
 
     def described_coverage(self) -> DataFrame:
         """Coverage with each municipality's name and indicators."""
