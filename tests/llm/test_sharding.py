@@ -4,9 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import AS_AT_SCALE, assert_same_rows, read_rows, settings
 from tests.llm.corpus import ODD_TEXTS, frame
-from vaxlake.llm import queries
+from vaxlake.llm import queries, sharding
 from vaxlake.llm.sharding import assign_shards, jump_hash, write_shards
 
 
@@ -68,6 +68,14 @@ def test_odd_rows_are_all_numbered_and_written(spark, tmp_path):
     assert_same_rows(stored.select(columns), sharded.select(columns))
 
 
+def test_a_crowded_key_gets_the_same_slots_from_many_tasks(spark, monkeypatch):
+    rows = [(i if i % 3 else None, f"text {i % 7}") for i in range(900)]
+    usual = assign_shards(frame(spark, rows), 4, ties=["text"]).collect()
+    monkeypatch.setattr(sharding, "MIN_CROWD", 50)
+    with settings(spark, AS_AT_SCALE):
+        assert_same_rows(assign_shards(frame(spark, rows), 4, ties=["text"]), usual)
+
+
 def test_empty_table_and_impossible_counts(spark):
     assert assign_shards(frame(spark, []), 40).collect() == []
     with pytest.raises(ValueError):

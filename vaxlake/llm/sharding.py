@@ -11,11 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxlake.llm.columns import column_named, spare_name
+from vaxlake.llm.columns import column_named
+from vaxlake.llm.storage import keep
+from vaxlake.operators.ordering import with_row_numbers
 
 # All shards together are numbered in about this many ranges, so no task sorts a whole shard.
 RANGES = 2**16
 MAX_SHARDS = 2**20
+# A range is too much for one task beyond this many rows, if that is also eight times its share.
+MIN_CROWD = 2**12
 
 # The multiplier of the 64-bit linear congruential generator in the published algorithm.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -27,28 +31,37 @@ def assign_shards(
     """Add each row's `shard`, and its `slot` there, gapless from 0; both replace such columns.
 
     Slots follow the hash of the key, which is a shuffled but repeatable order. The rows are
-    shuffled once, and their keys are read a second time, so `docs` must be repeatable.
+    shuffled once, and their keys are read a second time, so `docs` must be repeatable. Rows of a
+    key that is very frequent are numbered apart, by many tasks.
 
     Rows with equal keys, null among them, share a shard and take consecutive slots, ordered by the
     columns in `ties`. Texts play no part. An empty table gives no rows.
     """
-    part, before = spare_name(docs, "part"), spare_name(docs, "before")
-    code = _key_hash(column_named(key))
-    shard = shard_of(column_named(key), n_shards)
-    range_bits = max((RANGES // n_shards).bit_length() - 1, 1)
-    placed = docs.withColumns({"shard": shard, part: F.shiftright(code, 64 - range_bits)})
-    earlier = Window.partitionBy("shard").orderBy(part)
-    # At most max(RANGES, 2 * MAX_SHARDS) rows, whatever the size of the corpus.
-    first_slots = (
-        placed.groupBy("shard", part)
-        .agg(F.count("*").alias(before))
-        .withColumn(before, F.sum(before).over(earlier) - F.col(before))
-    )
-    within = Window.partitionBy("shard", part).orderBy(code, *map(column_named, ties))
-    slot = F.col(before) + F.row_number().over(within) - 1
-    numbered = placed.join(F.broadcast(first_slots), ["shard", part]).withColumn("slot", slot)
     others = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
-    return numbered.select(*map(column_named, others), "shard", "slot")
+    range_bits = max((RANGES // max(n_shards, 1)).bit_length() - 1, 1)
+    placed = docs.select(
+        F.struct(*map(column_named, others)).alias("row"),
+        shard_of(column_named(key), n_shards).alias("shard"),
+        _key_hash(column_named(key)).alias("code"),
+    ).withColumn("part", F.shiftright("code", 64 - range_bits))
+    cell, order = ["shard", "part"], ["code", *(F.col("row")[name] for name in ties)]
+
+    earlier = Window.partitionBy("shard").orderBy("part")
+    counts = placed.groupBy(*cell).agg(F.count("*").alias("n"))
+    ranges = keep(counts.withColumn("before", F.sum("n").over(earlier) - F.col("n")))
+    total, largest = ranges.agg(F.sum("n"), F.max("n")).first()
+    limit = max(MIN_CROWD, 8 * (total or 0) // (n_shards << range_bits))
+    # At most max(RANGES, 2 * MAX_SHARDS) rows, whatever the size of the corpus.
+    located = placed.join(F.broadcast(ranges), cell)
+    number = F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
+    numbered = located.where(F.col("n") <= limit).withColumn("number", number)
+    if total and largest > limit:
+        crowd = keep(
+            located.where(F.col("n") > limit).withColumn("id", F.monotonically_increasing_id())
+        )
+        sliced = with_row_numbers(crowd, cell, [*order, "id"], "number")
+        numbered = numbered.union(sliced.select(numbered.columns))
+    return numbered.select("row.*", "shard", (F.col("before") + F.col("number") - 1).alias("slot"))
 
 
 def shard_of(key: Column, n_shards: int) -> Column:
