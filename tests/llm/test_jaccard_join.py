@@ -110,7 +110,7 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     long, other = prose(1, 100_000), prose(2, 80)
     rows = [(9, long), (4, edited(long, 5, 99_000)), (None, long), (5, other), (5, other)]
     rows += [(5, "same id"), (6, None), (7, None), (None, "no id")]
-    docs = frame(spark, rows, clashing=True)
+    docs = frame(spark, rows + rows[-2:] * 200, clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], *rows[4:]])

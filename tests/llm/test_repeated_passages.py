@@ -75,6 +75,7 @@ def test_every_route_gives_the_brute_force_result(spark, options):
         *(" ".join(just.split()[part]) for part in (slice(20), slice(20, None))),
     ]
     rows = [*enumerate(texts), (None, page), (None, prose(6, 50)), *[(2**62 + 1, prose(7, 40))] * 2]
+    rows += [(None, prose(9, 36))] * 200
     with settings(spark, AS_AT_SCALE):
         assert_matches_brute_force(spark, [*rows, (2**62 + 1, prose(8, 40))], 35, **options)
 

@@ -14,29 +14,49 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.llm.arrays import binary_array, changes, text_bytes
+from vaxlake.llm.storage import steps
+from vaxlake.operators.ordering import first_rows
 
 # A task holds one block of texts at a time, with working arrays of some twenty times its size.
 BLOCK_BYTES = 4 * 2**20
 _MIN_BLOCK_BYTES = 2**18
 _BYTES_PER_ROW = 64
+_HEAP_ROWS, _MAX_HEAPS = 64, 4096
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def count_blocks(texts: DataFrame) -> int:
-    """How many blocks the `text` column should be dealt into."""
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 1
+def plan_blocks(texts: DataFrame, deal_by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows to deal, and how many blocks their `text` needs. `deal_by` tells rows apart.
+
+    Equal rows would crowd one block, so the largest heaps of them are first cut down to two rows,
+    which is enough to show that they repeat. Any other heap is a tiny share of all rows.
+    """
+    key = F.xxhash64(*deal_by)
+    size = F.octet_length("text") + _BYTES_PER_ROW
+    with steps(texts.sparkSession) as store:
+        heaps = store(
+            texts.groupBy(key.alias("key")).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+        )
+        total, most = heaps.agg(F.sum("size"), F.max("n")).first()
+        if total and most > _HEAP_ROWS:
+            largest = heaps.where(F.col("n") > _HEAP_ROWS).orderBy(F.desc("size")).take(_MAX_HEAPS)
+            heaped = key.isin([heap.key for heap in largest])
+            pairs = first_rows(texts.where(heaped), deal_by, deal_by, 2)
+            texts = texts.where(~heaped).union(pairs)
+            total -= sum(heap.size * (heap.n - 2) // heap.n for heap in largest)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(size / BLOCK_BYTES), min(math.ceil(size / _MIN_BLOCK_BYTES), 4 * cores))
+    busy_cores = min(math.ceil((total or 1) / _MIN_BLOCK_BYTES), 4 * cores)
+    return texts, max(math.ceil((total or 1) / BLOCK_BYTES), busy_cores)
 
 
 def with_corpus_counts(
     rows: DataFrame,
-    deal_by: Sequence[Column | str],
+    deal_by: Sequence[str],
     n_blocks: int,
     tally: Tally,
     finish: Callable[[pa.Table, np.ndarray], pa.Table],

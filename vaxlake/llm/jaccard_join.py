@@ -21,14 +21,12 @@ from vaxlake.llm.columns import column_named, spare_name, text_digest, whole_tex
 from vaxlake.llm.jaccard_prefixes import SUFFIX_COLUMNS, rare_first_sets
 from vaxlake.llm.storage import keep, steps
 from vaxlake.operators.components import connected_components
-from vaxlake.operators.joins import skew_join, with_group_aggregates
+from vaxlake.operators.joins import SALTS, skew_join, with_group_aggregates
 from vaxlake.operators.ordering import first_rows
 from vaxlake.workspace import Store
 
 # The texts that share a prefix shingle are compared in tiles of about this many on each side.
 TILE_TEXTS = 256
-# A set is sent to at most this many tasks, however many candidates it has.
-_SET_COPIES = 16
 
 
 class SimilarPairs(NamedTuple):
@@ -68,10 +66,9 @@ def drop_near_duplicates(
     order = [F.col("doc_id").asc_nulls_last(), "digest"]
     key = spare_name(docs, "row")
     winners = first_rows(classes.withColumn("group", group), ["group"], order)
-    kept = docs.withColumn(key, _row_key(text_digest(whole_text()))).join(
-        winners.select(_row_key(F.col("digest")).alias(key)), key, "left_semi"
-    )
-    return kept.dropDuplicates([key]).select(*map(column_named, docs.columns))
+    distinct = first_rows(docs.withColumn(key, _row_key(text_digest(whole_text()))), [key], [key])
+    kept = distinct.join(winners.select(_row_key(F.col("digest")).alias(key)), key, "left_semi")
+    return kept.select(*map(column_named, docs.columns))
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarPairs:
@@ -215,10 +212,13 @@ def _pairs_across_labels(entries: DataFrame, bound: Fraction, store: Store) -> D
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, bound: Fraction, carry=()) -> DataFrame:
-    """The pairs whose sets are similar enough, with their `jaccard`."""
+    """The pairs whose sets are similar enough, with their `jaccard`.
+
+    A set with many candidates is copied to several tasks, which share them.
+    """
     salted = pairs.withColumns(
         {
-            f"{end}_salt": F.pmod(F.xxhash64(other), F.lit(_SET_COPIES))
+            f"{end}_salt": F.pmod(F.xxhash64(other), F.lit(SALTS))
             for end, other in ("ab", "ba")
         }
     )

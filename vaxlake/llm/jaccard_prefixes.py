@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.llm.arrays import changes, offsets, ranges, sequence_hashes, split_words, text_bytes
-from vaxlake.llm.corpus_counts import count_blocks, with_corpus_counts
+from vaxlake.llm.corpus_counts import plan_blocks, with_corpus_counts
 
 # A suffix is summed up by the parity of its shingles in each of 64 times this many hash classes.
 SUFFIX_WORDS = 8
@@ -80,10 +80,9 @@ def rare_first_sets(
         columns = {"digest": digests, "n_shingles": np.diff(sets.bounds)}
         return pa.table(columns | _prefixes(sets, totals, threshold))
 
-    rows = texts.unionByName(chosen, allowMissingColumns=True)
-    return with_corpus_counts(
-        rows, ["doc_id", "digest"], count_blocks(texts), tally, finish, _SCHEMA
-    )
+    dealt, n_blocks = plan_blocks(texts, members.columns)
+    rows = dealt.unionByName(chosen, allowMissingColumns=True)
+    return with_corpus_counts(rows, members.columns, n_blocks, tally, finish, _SCHEMA)
 
 
 def _prefixes(sets: ShingleSets, totals: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:

@@ -34,7 +34,7 @@ from vaxlake.llm.arrays import (
     text_bytes,
 )
 from vaxlake.llm.columns import indices, let, whole_text
-from vaxlake.llm.corpus_counts import count_blocks, with_corpus_counts
+from vaxlake.llm.corpus_counts import plan_blocks, with_corpus_counts
 from vaxlake.llm.storage import keep, steps
 from vaxlake.llm.suffix_automaton import (
     Automaton,
@@ -159,7 +159,8 @@ def _shared_stretches(texts: DataFrame, width: int, crowded_anchor: int) -> Data
 
     schema = """doc_id long, text_hash long, text string,
         places array<struct<anchor: long, crowded: boolean, start: long, n_words: long>>"""
-    marked = with_corpus_counts(texts, _ROW, count_blocks(texts), tally, mark, schema)
+    dealt, n_blocks = plan_blocks(texts, _ROW)
+    marked = with_corpus_counts(dealt, _ROW, n_blocks, tally, mark, schema)
     anchor = F.when(F.col("crowded"), F.xxhash64("words")).otherwise(F.col("anchor"))
     return marked.mapInArrow(_spell_stretches, _STRETCHES).withColumn("anchor", anchor)
 
