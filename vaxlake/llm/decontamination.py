@@ -162,8 +162,8 @@ class LeakFinder:
         self._index = HammingIndex(prints, groups, matching.radius)
         before = offsets(shingles.weights)
         self._needed = np.full(len(self._lengths), np.inf)
-        weights = before[self._ends] - before[self._starts]
-        np.minimum.at(self._needed, groups, np.floor(matching.min_similarity * weights))
+        self._weights = before[self._ends] - before[self._starts]
+        np.minimum.at(self._needed, groups, np.floor(matching.min_similarity * self._weights))
         self._known = np.append(np.sort(shingles.hashes), ~np.uint64(0))
         # A small table of hash prefixes spares nearly all shingles the search among the known.
         self._shift = np.uint64(64 - (64 * len(self._known)).bit_length())
@@ -173,29 +173,47 @@ class LeakFinder:
     def search(self, texts: pa.Array) -> pa.Array:
         """Each text's leaks."""
         shingles = weighted_shingles(texts, self._matching.shingle_words)
-        best: list[dict] = [{} for _ in range(len(texts))]
-        for starts, ends, groups in self._windows(shingles):
+        hits, known = self._known_weights(shingles)
+        total = offsets(shingles.weights)
+        # For each text and item: the greatest similarity, then the earliest start, and the end.
+        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        least = self._matching.min_similarity, -math.inf, 0
+        for starts, ends, groups in self._windows(shingles, hits, known):
             prints = window_fingerprints(shingles.hashes, shingles.weights, starts, ends)
             windows, items, _ = self._index.search(prints, groups)
             starts, ends = starts[windows], ends[windows]
             owners = np.searchsorted(shingles.bounds, starts, "right") - 1
-            for text, item, start, end in zip(*(x.tolist() for x in (owners, items, starts, ends))):
-                record = best[text][item]["similarity"] if item in best[text] else 0
-                similarity = self._similarity(item, shingles.bag(start, end)) if record < 1 else 0
-                if similarity >= self._matching.min_similarity and similarity > record:
-                    first = start - int(shingles.bounds[text])
-                    after = first + end - start + self._matching.shingle_words - 1
-                    best[text][item] = dict(zip(_LEAK, (self._ids[item], first, after, similarity)))
-        return pa.array([list(leaks.values()) for leaks in best], pa.list_(pa.struct(_LEAK)))
-
-    def _windows(self, shingles: Shingles) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The item-sized windows with enough weight in known shingles, and their length groups."""
+            # The most promising window goes first, so that few of its neighbours need comparing.
+            common = np.minimum(known[ends] - known[starts], self._weights[items])
+            bounds = common / (self._weights[items] + total[ends] - total[starts] - common)
+            order = np.argsort(-bounds, kind="stable")
+            columns = (values[order].tolist() for values in (owners, items, starts, ends, bounds))
+            for text, item, start, end, bound in zip(*columns):
+                if (bound, -start, end) > (record := best[text].get(item, least)):
+                    found = self._similarity(item, shingles.bag(start, end)), -start, end
+                    if found > record:
+                        best[text][item] = found
+        overhang = self._matching.shingle_words - 1
+        leaks = [
+            [
+                (self._ids[item], -negated_start - origin, end - origin + overhang, similarity)
+                for item, (similarity, negated_start, end) in own.items()
+            ]
+            for own, origin in zip(best, shingles.bounds.tolist())
+        ]
+        return pa.array(leaks, pa.list_(pa.struct(_LEAK)))
+
+    def _known_weights(self, shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
+        """Where the shingles of any item occur, and the running total of their weights."""
         hits = np.flatnonzero(self._maybe_known[(shingles.hashes >> self._shift).view(np.int64)])
         suspects = shingles.hashes[hits]
         hits = hits[self._known[np.searchsorted(self._known, suspects)] == suspects]
-        known_weights = np.zeros(len(shingles.hashes), np.int64)
-        known_weights[hits] = shingles.weights[hits]
-        before = offsets(known_weights)
+        weights = np.zeros(len(shingles.hashes), np.int64)
+        weights[hits] = shingles.weights[hits]
+        return hits, offsets(weights)
+
+    def _windows(self, shingles: Shingles, hits: np.ndarray, before: np.ndarray) -> Iterator[tuple]:
+        """The item-sized windows with enough weight in known shingles, and their length groups."""
         owners = np.searchsorted(shingles.bounds, hits, "right") - 1
         opens, closes = shingles.bounds[owners], shingles.bounds[owners + 1]
         pending, count = [], 0
