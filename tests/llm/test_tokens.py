@@ -78,6 +78,7 @@ def test_other_kinds_of_tokenizer_are_refused_for_counting(spark):
 @pytest.mark.parametrize("memo_bits", [2, 7, 16])
 def test_the_memo_is_right_however_small_and_spares_work_when_large(monkeypatch, memo_bits):
     monkeypatch.setattr(pieces, "MEMO_BITS", memo_bits)
+    monkeypatch.setattr(pieces, "_PIECES_AT_ONCE", 25)
     computed = []
 
     def as_bytes(new):

@@ -16,6 +16,7 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 # A task remembers 2 ** MEMO_BITS pieces, and four times as many of their numbers: 96 MiB in all.
 MEMO_BITS = 21
 _KEY_WORDS = 3
+_PIECES_AT_ONCE = 2**18
 
 # The last but one byte in the UTF-8 form of every white space character outside ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -102,13 +103,21 @@ class PieceMemo:
 
     def look_up(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all pieces in a row, and the offsets between the texts' numbers."""
-        keys, is_short = _keys(pieces)
+        # Even a very long text is looked up a part at a time.
+        firsts = range(0, max(len(pieces.cuts) - 1, 1), _PIECES_AT_ONCE)
+        parts = (pieces.cuts[first : first + _PIECES_AT_ONCE + 1] for first in firsts)
+        found = (self._find(pieces.data[cuts[0] : cuts[-1]], cuts - cuts[0]) for cuts in parts)
+        numbers, counts = map(np.concatenate, zip(*found))
+        return numbers, offsets(counts)[pieces.bounds]
+
+    def _find(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, is_short = _keys(data, cuts)
         hashes = mix(mix(mix(keys[0]) + keys[1]) + keys[2])
         slots = (hashes >> np.uint64(64 - MEMO_BITS)).view(np.int64)
         *held, places = self._slots.take(slots, axis=0).T
         missed = np.flatnonzero(~np.logical_and.reduce([is_short, *map(np.equal, held, keys)]))
 
-        coded = binary_array(pieces.data, pieces.cuts).take(missed).dictionary_encode()
+        coded = binary_array(data, cuts).take(missed).dictionary_encode()
         new = coded.dictionary.to_numpy(zero_copy_only=False)
         numbers, counts = self._compute([piece.decode(errors="replace") for piece in new])
         placed = (self._used + offsets(counts)[:-1]) << 32 | counts
@@ -124,16 +133,16 @@ class PieceMemo:
             self._forget()
 
         starts, counts = places.view(np.int64) >> 32, places.view(np.int64) & (2**32 - 1)
-        return known[ranges(starts, counts)], offsets(counts)[pieces.bounds]
+        return known[ranges(starts, counts)], counts
 
     def _forget(self) -> None:
         self._slots = np.zeros((2**MEMO_BITS, _KEY_WORDS + 1), np.uint64)
         self._numbers, self._used = np.zeros(4 * 2**MEMO_BITS, np.uint32), 0
 
 
-def _keys(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+def _keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's first bytes and, in the last byte, its length; and whether that is all of it."""
-    load, starts, lengths = byte_loader(pieces.data), pieces.cuts[:-1], np.diff(pieces.cuts)
+    load, starts, lengths = byte_loader(data), cuts[:-1], np.diff(cuts)
     keys = np.zeros((_KEY_WORDS, len(starts)), np.uint64)
     keys[0] = load(starts, lengths)
     for word in range(1, _KEY_WORDS):
