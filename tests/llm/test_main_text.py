@@ -46,6 +46,8 @@ LAYOUTS = {
     "opaque": f"""<div class="x1"><p>{OTHER}</p></div><div class="x2">{LINKS}</div>
         <div class="x3">{BODY}</div><div class="x4"><h3>Readers say</h3><div><p>{OTHER}</p></div>
         <div><p>{OTHER}</p></div></div><div class="x5">{OTHER}</div>""",
+    "wrapped": f"""<form><div id="main"><nav>{LINKS}</nav><div class="story">{BODY}</div>
+        <div class="promo">{OTHER}</div></div></form>""",
     "fragment": BODY,
 }
 

@@ -20,6 +20,11 @@ _PASSAGES = {"p": 14, "h2": 2, "li": 1, "td": 1, "blockquote": 1, "figcaption":
 _BODIES = ('<div class="entry-content">{}</div>', '<div class="content">{}</div>')
 _TITLES = ("<header>{}</header>", '<div class="post-header">{}</div>')
 _LINKS = ("<li><a>{}</a></li>", "<a>{}</a> | ", "<div><a>{}</a></div>", "<td><a>{}</a></td>")
+_MISLEADING_WRAPPERS = (
+    "<form>{}</form>",
+    '<div id="main">{}</div>',
+    '<div class="content-sidebar-wrap">{}</div>',
+)
 _SHELLS = ("article", 'article class="{}"', 'div class="content"', 'div class="{}-content"', "li")
 _FALLBACK_WORDS = "some plain words to fill a page with when the crawl has none".split()
 
@@ -57,6 +62,8 @@ class _Layout:
                 article, beside = self._part("main", crumbs + article + beside), ""
             middle = self._stray() + article + beside + self._stray()
         body = self._maybe("<div>{}</div>", before + middle + after, 0.4)
+        if self._style != "bare" and self._has_title:
+            body = self._maybe(self._rng.choice(_MISLEADING_WRAPPERS), body, 0.2)
         return self._maybe(
             "<table><tr><td>{}</table>", body, 0.2 if self._style == "bare" else 0.02
         )
