@@ -16,6 +16,7 @@ from vaxlake.analysis.coverage import TARGET
 from vaxlake.functions.geometry import Space
 from vaxlake.models.profiles import COORDINATES, FEATURES, Scaling, standardise
 from vaxlake.models.training import SEED, in_fixed_order
+from vaxlake.operators.lloyd import fit_together
 from vaxlake.sources.tables import literal_table
 from vaxlake.workspace import cached, run_concurrently
 
@@ -81,15 +82,16 @@ def compare_segment_counts(
     """The `cost` and `silhouette` of a fit for each `k`; the highest silhouette is `chosen`."""
     spark = profiles.sparkSession
     with _training_points(_with_points(standardise(profiles))) as (training, size, distinct):
+        fits = fit_together(training, [k for k in counts if k < distinct], STARTS, seed)
 
         def evaluate(k: int) -> tuple[int, int, float, float]:
-            members = training.withColumn("cluster", _nearest(_best_centres(training, k, seed)))
+            members = training.withColumn("cluster", _nearest(fits[k]))
             variance = sum(F.var_pop(F.col("point")[axis]) for axis in range(_SPACE.dimensions))
             costs = members.groupBy("cluster").agg(F.count("*") * variance).collect()
             evaluator = ClusteringEvaluator(featuresCol="point", predictionCol="cluster")
             return k, size, sum(cost for _, cost in costs), evaluator.evaluate(members)
 
-        results = run_concurrently(spark, [partial(evaluate, k) for k in counts if k < distinct])
+        results = run_concurrently(spark, [partial(evaluate, k) for k in counts if k in fits])
     best = max(results, key=lambda result: (result[3], -result[0]), default=None)
     schema = "k int, n_points bigint, cost double, silhouette double, chosen boolean"
     return literal_table(spark, [(*result, result is best) for result in results], schema)
