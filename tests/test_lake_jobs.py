@@ -145,11 +145,11 @@ def test_a_staged_copy_restores_a_lost_segment_and_goes_with_the_next_rewrite(
 
 
 def test_a_merge_neither_reads_nor_rewrites_what_it_does_not_touch(lake, lake_dir, feed, register):
-    far = 2**ledgers.RANGE_BITS
+    far = 2 ** ledgers.RANGE_BITS[0]
     trusted_doses.rebuild(lake, feed([dose(1), dose(far), dose(far + 1, mes=4)]), register)
     # Spoilt on purpose: to read any of these files would fail the merge.
     untouched = [
-        *(lake_dir / "control/dose_index/id_range=0").rglob("*.parquet"),
+        *(lake_dir / "control/dose_index/range_bits=20/id_range=0").rglob("*.parquet"),
         *(lake_dir / "trusted/doses/ano=2024/mes=3").rglob("*.parquet"),
     ]
     for path in untouched:
@@ -160,12 +160,43 @@ def test_a_merge_neither_reads_nor_rewrites_what_it_does_not_touch(lake, lake_di
     assert [path.read_bytes() for path in untouched] == [b"unreadable"] * 3
 
 
-def test_rebuilding_and_loading_read_their_input_once(spark, lake, odd_dir):
-    inputs = Inputs(spark, odd_dir)
+def test_scattered_ids_make_few_files_and_are_still_found(
+    lake, lake_dir, feed, register, monkeypatch
+):
+    monkeypatch.setattr(ledgers, "_MAX_RANGES", 100)
+    scattered = [number * 7_000_003 for number in range(-500, 500)]
+    trusted_doses.rebuild(lake, feed([dose(0), dose(1)]), register)
+    trusted_doses.merge_delivery(lake, feed([dose(n, 2) for n in scattered]), register, "wide")
+    assert len(files_under(lake_dir / "control/dose_index")) <= 17
+    last = feed([dose(scattered[0], 3, doses=5), dose(scattered[-1], 1, doses=9)])
+    entry = trusted_doses.merge_delivery(lake, last, register, "narrow")
+    assert_same_rows(entry, [(3, "narrow", 0, 1, 0, 1001, 1005)])
+    assert lake.read(layout.TRUSTED_DOSES).count() == 1001
+
+
+def test_nothing_is_merged_into_a_half_rebuilt_table(lake, feed, register, monkeypatch):
+    with stopping(monkeypatch, Lake, "write", writes_to(layout.DOSE_INDEX)), pytest.raises(Stop):
+        trusted_doses.rebuild(lake, feed(FIRST), register)
+    with pytest.raises(RuntimeError, match="run it again"):
+        trusted_doses.merge_delivery(lake, feed(SECOND), register, "too soon")
+
+
+def test_rebuilding_reads_the_feed_once(spark, lake, feed, register):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    trusted_doses.rebuild(lake, feed(FIRST).mapInArrow(counting, feed([]).schema), register)
+    assert seen.value == len(FIRST)
+
+
+def test_loading_unpacks_and_types_each_file_once(spark, lake, odd_dir):
     with executed_plans(spark) as plans:
-        trusted_doses.rebuild(lake, inputs.feed, inputs.municipalities)
-        file_loading.load_files(lake, inputs.files())
-    for step in ("dose_records.parquet", "remote_files.parquet", "wrong_field_count"):
+        file_loading.load_files(lake, Inputs(spark, odd_dir).files())
+    for step in ("remote_files.parquet", "wrong_field_count"):
         assert sum(step in plan for plan in plans) == 1
 
 

@@ -68,10 +68,11 @@ MEMBER_HEADERS = Table(
     "url string, member_pos int, member string, outcome string, header array<string>",
 )
 
-# Records of the dose feed. Within a month, a `segment` holds what one step added for one range of
-# record ids, so a correction rewrites just that. The index says where each record is.
+# Records of the dose feed. Within a month, a `segment` holds records of one range of ids that came
+# together, so a correction rewrites just those. The index says where each record is.
 _FEED_RECORD = SCHEMAS["dose_records"]
-_BY_ID = "id_range bigint, step int"
+_BY_ID = "range_bits int, id_range bigint, step int"
+_LEDGER_PARTITIONS = ("range_bits", "id_range", "step")
 _PLACED_RECORD = f"{_FEED_RECORD}, mun_code string, state_id bigint"
 
 TRUSTED_DOSES = Table(
@@ -84,7 +85,7 @@ REJECTED_DOSES = Table(
 )
 _INDEX_ENTRY = """record_id bigint, revision int, ano int, mes int, received_year int,
     segment string, doses bigint"""
-DOSE_INDEX = Table("control/dose_index", f"{_INDEX_ENTRY}, {_BY_ID}", ("id_range", "step"))
+DOSE_INDEX = Table("control/dose_index", f"{_INDEX_ENTRY}, {_BY_ID}", _LEDGER_PARTITIONS)
 PARTITION_COUNTS = Table("control/dose_partitions", "ano int, mes int, n_records bigint")
 DOSE_TOTALS = Table(
     "trusted/dose_totals",
@@ -94,8 +95,8 @@ DOSE_TOTALS = Table(
 )
 DOSE_CHANGES = Table(
     "trusted/dose_changes",
-    f"""step int, delivery string, {_PLACED_RECORD}, problem string,
-    previous struct<{_INDEX_ENTRY}>""",
+    f"""{_BY_ID}, delivery string, {_PLACED_RECORD}, problem string, received_year int,
+    segment string, previous struct<{_INDEX_ENTRY}>""",
     ("step",),
 )
 MERGE_LOG = Table(
@@ -134,11 +135,11 @@ RESTATEMENTS = Table("refined/coverage_restatements", f"step int, {_RESTATEMENT}
 _CONTRIBUTION = """record_id bigint, revision int, mun_code string, ano int, mes int,
     vaccine string, age_band string, doses bigint"""
 CONTRIBUTIONS = Table(
-    "control/coverage_contributions", f"{_CONTRIBUTION}, {_BY_ID}", ("id_range", "step")
+    "control/coverage_contributions", f"{_CONTRIBUTION}, {_BY_ID}", _LEDGER_PARTITIONS
 )
 CONTRIBUTION_CHANGES = Table(
     "control/coverage_changes",
-    f"step int, {_CONTRIBUTION}, previous struct<{_CONTRIBUTION}>",
+    f"{_BY_ID}, {_CONTRIBUTION}, previous struct<{_CONTRIBUTION}>",
     ("step",),
 )
 REFRESH_LOG = Table("control/coverage_refreshes", "step int, n_changed_records bigint", ("step",))

@@ -11,14 +11,14 @@ from vaxlake.analysis.priorities import least_covered
 from vaxlake.analysis.totals import GRAIN, dose_totals
 from vaxlake.cleaning.doses import assess, current_versions, standard_vaccine, trusted_totals
 from vaxlake.functions.delimited import LINE_END, QUOTE
-from vaxlake.plans.ledgers import as_entries, changes_since
-from vaxlake.plans.steps import run_step
+from vaxlake.plans.ledgers import IdRanges, changes_since
+from vaxlake.plans.steps import begin_rebuild, run_step
 from vaxlake.sources.csv_files import write_csv
 from vaxlake.sources.folders import Folder
 from vaxlake.sources.lake import Lake
 from vaxlake.sources.tables import literal_table
 from vaxlake.sources.web import DEFAULT_YEAR
-from vaxlake.workspace import run_concurrently
+from vaxlake.workspace import cached, run_concurrently
 
 DEFAULT_COUNT = 20
 
@@ -106,11 +106,11 @@ def refresh(
     """
 
     def find_changes(step: int) -> DataFrame:
-        newer = changes_since(lake, layout.CONTRIBUTIONS, delivery)
+        newer = changes_since(lake, layout.CONTRIBUTIONS, delivery, step)
         return _contributions(assess(newer, municipalities))
 
     def apply_changes(step: int, changes: DataFrame) -> DataFrame:
-        remember = partial(lake.fill_partitions, layout.CONTRIBUTIONS, as_entries(changes, step))
+        remember = partial(lake.fill_partitions, layout.CONTRIBUTIONS, changes)
         add_up = partial(lake.write_partition, layout.DOSE_TOTALS, step, _net_moves(changes))
         run_concurrently(lake.spark, [remember, add_up])
         # The differences are stored first, since they can't be found again once they are applied.
@@ -129,15 +129,22 @@ def refresh(
 def _publish(
     lake: Lake, records: DataFrame, targets: DataFrame, municipalities: DataFrame, year: int | None
 ) -> DataFrame:
-    step = lake.last_partition(layout.REFRESH_LOG) + 1
-    lake.write(layout.CONTRIBUTIONS, as_entries(records, step))
-    counted = lake.read(layout.CONTRIBUTIONS).dropna(subset=["doses"])
-    lake.write(layout.DOSE_TOTALS, dose_totals(counted, ["step", *GRAIN]), rebalance=False)
-    coverage = measure_coverage(lake.read(layout.DOSE_TOTALS), targets, municipalities)
-    if year is None:
-        lake.write(layout.COVERAGE, coverage)
-    else:
-        lake.write_partition(layout.COVERAGE, year, coverage.where(F.col("ano") == year))
+    step = begin_rebuild(lake, layout.REFRESH_LOG)
+
+    def add_up(entries: DataFrame) -> None:
+        totals = dose_totals(entries.dropna(subset=["doses"])).withColumn("step", F.lit(step))
+        lake.write(layout.DOSE_TOTALS, totals, rebalance=False)
+        coverage = measure_coverage(lake.read(layout.DOSE_TOTALS), targets, municipalities)
+        if year is None:
+            lake.write(layout.COVERAGE, coverage)
+        else:
+            lake.write_partition(layout.COVERAGE, year, coverage.where(F.col("ano") == year))
+
+    def remember(entries: DataFrame) -> None:
+        lake.write(layout.CONTRIBUTIONS, IdRanges.of(entries).place(entries, step))
+
+    with cached(records.select("record_id", "revision", *GRAIN, "doses")) as entries:
+        run_concurrently(lake.spark, [partial(remember, entries), partial(add_up, entries)])
     entry = literal_table(lake.spark, [(step, None)], layout.REFRESH_LOG.schema)
     lake.write_partition(layout.REFRESH_LOG, step, entry)
     return (

@@ -1,30 +1,72 @@
 """Narrow tables that remember each record's current version, partitioned by ranges of ids.
 
-Ids grow with time, so a delivery touches few ranges and only those are read. Each step adds its own
-partition to a range and rewrites nothing; a rebuild starts the ledger afresh.
+Ids usually grow with time, so a delivery touches few ranges and only those are read. Each step adds
+partitions of its own and rewrites nothing; a rebuild starts the ledger afresh. A step with thinly
+scattered ids uses wider ranges, so no pattern of ids makes a flood of tiny files.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.cleaning.doses import newer_versions
 from vaxlake.sources.lake import Lake, Table
 
-# About a million consecutive ids make a range. Stored tables depend on this number.
-RANGE_BITS = 20
+# The ids of a range agree in all but so many bits. The narrowest holds about a million ids.
+RANGE_BITS = range(20, 64, 4)
+
+_MAX_RANGES = 2**18
+_FEW_RANGES = 16
+_MIN_ROWS_PER_RANGE = 2**14
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """The ranges that some rows' ids lie in, as narrow as a bounded list of them allows."""
+
+    bits: int
+    numbers: frozenset[int]
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> IdRanges:
+        for bits in RANGE_BITS:
+            counts = rows.groupBy(F.shiftright("record_id", bits)).count().take(_MAX_RANGES + 1)
+            if len(counts) <= _MAX_RANGES:
+                break
+        return cls(bits, frozenset(row[0] for row in counts), sum(row[1] for row in counts))
+
+    def widened(self, bits: int) -> set[int]:
+        return {number >> (bits - self.bits) for number in self.numbers}
 
+    def place(self, rows: DataFrame, step: int) -> DataFrame:
+        """Add the columns that partition a ledger, with the narrowest well-filled ranges."""
+        most = max(_FEW_RANGES, self.n_rows // _MIN_ROWS_PER_RANGE)
+        bits = next(b for b in RANGE_BITS if b >= self.bits and len(self.widened(b)) <= most)
+        id_range = F.shiftright("record_id", bits)
+        return rows.withColumns(
+            {"range_bits": F.lit(bits), "id_range": id_range, "step": F.lit(step)}
+        )
 
-def id_range() -> Column:
-    return F.shiftright("record_id", RANGE_BITS)
 
+def changes_since(lake: Lake, ledger: Table, delivery: DataFrame, step: int) -> DataFrame:
+    """The delivery's versions that outrank the ledger's, each with its `previous` entry or null.
 
-def as_entries(rows: DataFrame, step: int) -> DataFrame:
-    """Add the columns that place rows in a ledger."""
-    return rows.withColumns({"id_range": id_range(), "step": F.lit(step)})
+    They come with the columns that place them in the ledger at `step`.
+    """
+    ranges, folder = IdRanges.of(delivery), lake.folder(ledger)
+    touched = []
+    for width in folder.names():
+        bits = _value(width)
+        wanted, finer_by = ranges.widened(max(bits, ranges.bits)), max(ranges.bits - bits, 0)
+        names = (folder / width).names()
+        touched += [f"{width}/{name}" for name in names if _value(name) >> finer_by in wanted]
+    known = lake.read_partitions(ledger, touched).drop(*ledger.partition_by)
+    return ranges.place(newer_versions(delivery, known), step)
 
 
-def changes_since(lake: Lake, ledger: Table, delivery: DataFrame) -> DataFrame:
-    """The delivery's versions that outrank the ledger's, each with its `previous` entry or null."""
-    touched = delivery.select(id_range()).distinct().collect()
-    known = lake.read_partitions(ledger, [f"id_range={number}" for (number,) in touched])
-    return newer_versions(delivery, known.drop(*ledger.partition_by))
+def _value(partition_name: str) -> int:
+    return int(partition_name.partition("=")[2])

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from vaxlake.sources.lake import Lake, Table
 
+_REBUILDING = "_rebuilding_{}"
+
 
 def run_step(
     lake: Lake,
@@ -19,7 +21,6 @@ def run_step(
     Changes are found by comparing with the very tables that they then alter, so they can't be
     found again once those are half written. Stored changes without a log entry therefore mark a
     step that was stopped, and it is finished first. Applying changes twice must be harmless.
-    A job that rebuilds the tables logs itself as the next step, which closes a stopped one.
     Returns the number of the new step.
     """
 
@@ -27,9 +28,21 @@ def run_step(
         lake.write_partition(log, step, apply_changes(step, lake.read_partition(changes, step)))
 
     step = lake.last_partition(log) + 1
+    if lake.folder(log).holds(_REBUILDING.format(step)):
+        raise RuntimeError(f"a rebuild stopped before its entry in {log.location}; run it again")
     if lake.has_partition(changes, step):
         finish(step)
         step += 1
     lake.write_partition(changes, step, find_changes(step))
     finish(step)
     return step
+
+
+def begin_rebuild(lake: Lake, log: Table) -> int:
+    """The number of a step that replaces the tables as a whole, and so any step that was stopped.
+
+    Until the caller logs it, the tables may be half written, and `run_step` refuses to go on.
+    """
+    step = lake.last_partition(log) + 1
+    lake.folder(log).mark(_REBUILDING.format(step))
+    return step

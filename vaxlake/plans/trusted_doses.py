@@ -5,15 +5,15 @@ Either way, the trusted and the rejected table together hold every record exactl
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake import layout
 from vaxlake.cleaning.doses import assess, current_versions, received_before, rejected, trusted
-from vaxlake.plans.ledgers import as_entries, changes_since, id_range
-from vaxlake.plans.steps import run_step
+from vaxlake.plans.ledgers import IdRanges, changes_since
+from vaxlake.plans.steps import begin_rebuild, run_step
 from vaxlake.sources.lake import Lake
-from vaxlake.workspace import run_concurrently, scratch_tables
+from vaxlake.workspace import cached, run_concurrently
 
 _REBUILD = "rebuild"
 _YEARLY = "arrivals of "
@@ -23,15 +23,15 @@ _TABLE_TOTALS = ("n_rows", "doses")
 
 def rebuild(lake: Lake, feed: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Replace both tables from one pass over the feed; store and return the records per month."""
-    step = lake.last_partition(layout.MERGE_LOG) + 1
-    with scratch_tables(lake.spark) as store:
-        records = _placed(store(assess(current_versions(feed), municipalities)), step)
+    step = begin_rebuild(lake, layout.MERGE_LOG)
+    with cached(assess(current_versions(feed), municipalities)) as assessed:
+        records = _placed(IdRanges.of(assessed).place(assessed, step))
         counts = trusted(records).groupBy("ano", "mes").agg(F.count("*").alias("n_records"))
         lake.write_all(
             {
                 layout.TRUSTED_DOSES: trusted(records),
                 layout.REJECTED_DOSES: rejected(records),
-                layout.DOSE_INDEX: _index_entries(records, step),
+                layout.DOSE_INDEX: _index_entries(records),
                 layout.PARTITION_COUNTS: counts,
             }
         )
@@ -56,15 +56,16 @@ def merge_delivery(
     """
 
     def find_changes(step: int) -> DataFrame:
-        changes = assess(changes_since(lake, layout.DOSE_INDEX, delivery), municipalities)
-        return changes.withColumn("delivery", F.lit(name))
+        changes = assess(changes_since(lake, layout.DOSE_INDEX, delivery, step), municipalities)
+        return _beside_replaced(_placed(changes)).withColumn("delivery", F.lit(name))
 
     def apply_changes(step: int, changes: DataFrame) -> DataFrame:
-        previous, records = changes.select("previous.*"), _placed(changes, step)
+        previous = changes.select("previous.*")
         additions = {
-            layout.TRUSTED_DOSES: trusted(records), layout.REJECTED_DOSES: rejected(records)
+            layout.TRUSTED_DOSES: trusted(changes),
+            layout.REJECTED_DOSES: rejected(changes),
         }
-        writes = [partial(lake.fill_partitions, layout.DOSE_INDEX, _index_entries(records, step))]
+        writes = [partial(lake.fill_partitions, layout.DOSE_INDEX, _index_entries(changes))]
         for table, added in additions.items():
             # A previous version has the partition columns of the table that it is in.
             removed = previous.dropna(subset=list(table.partition_by))
@@ -105,17 +106,27 @@ def _yearly_log(lake: Lake) -> DataFrame:
     return log.withColumn("delivery_year", F.replace("delivery", F.lit(_YEARLY)).cast("int"))
 
 
-def _placed(assessed: DataFrame, step: int) -> DataFrame:
+def _placed(assessed: DataFrame) -> DataFrame:
     # The period of a rejected record may be the very thing that is wrong, so it goes by arrival.
     arrival = F.when(F.col("problem").isNotNull(), F.year("received_at"))
-    segment = F.format_string(f"{step}_%d", id_range())
+    segment = F.concat_ws("_", "step", "id_range")
     return assessed.withColumns({"received_year": arrival, "segment": segment})
 
 
-def _index_entries(records: DataFrame, step: int) -> DataFrame:
+def _beside_replaced(changes: DataFrame) -> DataFrame:
+    """Where a segment is rewritten anyway, add to it rather than start another small one."""
+    is_trusted, before = F.col("problem").isNull(), F.col("previous")
+    place = [*(F.when(is_trusted, F.col(name)) for name in ("ano", "mes")), F.col("received_year")]
+    stays = F.array(*place).eqNullSafe(F.array(before.ano, before.mes, before.received_year))
+    # A range of ids bounds the window.
+    rewritten = F.min(F.when(stays, before.segment)).over(Window.partitionBy(*place, "id_range"))
+    return changes.withColumn("segment", F.coalesce(rewritten, "segment"))
+
+
+def _index_entries(records: DataFrame) -> DataFrame:
     is_trusted = F.col("problem").isNull()
     if_trusted = {name: F.when(is_trusted, F.col(name)) for name in ("ano", "mes", "doses")}
-    return as_entries(records.withColumns(if_trusted), step)
+    return records.withColumns(if_trusted)
 
 
 def _log_entry(changes: DataFrame, entry_before: DataFrame, name: str) -> DataFrame:

@@ -32,6 +32,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._filesystem.exists(self._path.suffix(f"/{name}"))
 
+    def mark(self, name: str) -> None:
+        """Leave an empty entry of this name inside, for `holds` to find."""
+        self._filesystem.mkdirs(self._path.suffix(f"/{name}"))
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder has committed."""
         return self.holds(SUCCESS_MARKER)

@@ -183,4 +183,5 @@ def _write(
 
 def partition_names(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of the table that `rows` belong in."""
-    return {row[0] for row in rows.select(table.partition_name()).distinct().collect()}
+    places = rows.select(*table.partition_by).distinct()
+    return {row[0] for row in places.select(table.partition_name()).collect()}
