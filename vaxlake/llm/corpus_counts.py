@@ -25,7 +25,8 @@ from vaxlake.operators.ordering import first_rows
 BLOCK_BYTES = 4 * 2**20
 _MIN_BLOCK_BYTES = 2**18
 _BYTES_PER_ROW = 64
-_HEAP_ROWS, _MAX_HEAPS = 64, 4096
+_HEAP_ROWS = 64
+_MAX_HEAPS = 4096
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 

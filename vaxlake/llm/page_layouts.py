@@ -42,6 +42,8 @@ def composed_pages(texts: Sequence[str], count: int, seed: int = 0) -> list[Labe
 
 
 class _Layout:
+    """Draws the markup of one page."""
+
     def __init__(self, rng: random.Random, words: Sequence[str], style: str):
         self._rng, self._words, self._style = rng, words, style
         self._busy = rng.choice([0, 0.5, 1, 1, 1.3])
@@ -64,9 +66,8 @@ class _Layout:
         body = self._maybe("<div>{}</div>", before + middle + after, 0.4)
         if self._style != "bare" and self._has_title:
             body = self._maybe(self._rng.choice(_MISLEADING_WRAPPERS), body, 0.2)
-        return self._maybe(
-            "<table><tr><td>{}</table>", body, 0.2 if self._style == "bare" else 0.02
-        )
+        in_table = 0.2 if self._style == "bare" else 0.02
+        return self._maybe("<table><tr><td>{}</table>", body, in_table)
 
     def _article(self, marked: bool = True) -> str:
         title = f"<h1>{self._text(1, 14, True)}</h1>" if self._has_title else ""
@@ -89,13 +90,11 @@ class _Layout:
         """Where the markup names the article, even single words and whole links belong to it."""
         kind = self._rng.choices(list(_PASSAGES), list(_PASSAGES.values()))[0]
         if kind in ("li", "td"):
-            items = self._repeat(
-                1, 5, lambda: f"<{kind}>{self._text(1 if marked else 4, 20, True)}</{kind}>"
-            )
+            fewest = 1 if marked else 4
+            items = self._repeat(1, 5, lambda: f"<{kind}>{self._text(fewest, 20, True)}</{kind}>")
             return f"<ul>{items}</ul>" if kind == "li" else f"<table><tr>{items}</tr></table>"
-        short = kind in ("h2", "figcaption") or self._chance(
-            0.3 if marked else 0.15 * (kind == "p")
-        )
+        short_chance = 0.3 if marked else 0.15 * (kind == "p")
+        short = kind in ("h2", "figcaption") or self._chance(short_chance)
         text = self._text(1, 9, True) if short else self._text(10, 70, True)
         if marked and self._chance(0.05):
             text = f"<a>{text}</a>"
@@ -163,9 +162,8 @@ class _Layout:
         tags, names = (options.split() for options in MARKS[purpose])
         if tags and self._chance({"semantic": 1, "mixed": 0.5}.get(self._style, 0)):
             return f"<{tags[0]}>{inside}</{tags[0]}>"
-        prefix = self._rng.choices(
-            ["", "main-", "post-" * (purpose not in ("header", "main"))], [8, 1, 1]
-        )[0]
+        prefixes = ["", "main-", "" if purpose in ("header", "main") else "post-"]
+        (prefix,) = self._rng.choices(prefixes, [8, 1, 1])
         return f'<div class="{prefix}{self._rng.choice(names)}">{inside}</div>'
 
     def _text(self, fewest: int, most: int, in_article: bool = False) -> str:
