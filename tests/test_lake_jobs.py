@@ -144,6 +144,16 @@ def test_a_staged_copy_restores_a_lost_segment_and_goes_with_the_next_rewrite(
     assert not files_under(lake_dir / "staging")
 
 
+def test_a_merge_that_is_applied_twice_doubles_no_insert(lake, feed, register, monkeypatch):
+    trusted_doses.rebuild(lake, feed([dose(1), dose(2)]), register)
+    at_the_end = writes_to(layout.MERGE_LOG)
+    with stopping(monkeypatch, Lake, "write_partition", at_the_end), pytest.raises(Stop):
+        trusted_doses.merge_delivery(lake, feed([dose(1, 2), dose(3)]), register, "stopped")
+    trusted_doses.merge_delivery(lake, feed([]), register, "next")
+    stored = lake.read(layout.TRUSTED_DOSES).select("record_id", "revision", "segment")
+    assert_same_rows(stored, [(1, 2, "1_0"), (2, 1, "1_0"), (3, 1, "1_0")])
+
+
 def test_a_merge_neither_reads_nor_rewrites_what_it_does_not_touch(lake, lake_dir, feed, register):
     far = 2 ** ledgers.RANGE_BITS[0]
     trusted_doses.rebuild(lake, feed([dose(1), dose(far), dose(far + 1, mes=4)]), register)

@@ -147,9 +147,9 @@ def _publish(
         run_concurrently(lake.spark, [partial(remember, entries), partial(add_up, entries)])
     entry = literal_table(lake.spark, [(step, None)], layout.REFRESH_LOG.schema)
     lake.write_partition(layout.REFRESH_LOG, step, entry)
-    return (
-        lake.read(layout.COVERAGE) if year is None else lake.read_partition(layout.COVERAGE, year)
-    )
+    if year is None:
+        return lake.read(layout.COVERAGE)
+    return lake.read_partition(layout.COVERAGE, year)
 
 
 def _contributions(assessed: DataFrame) -> DataFrame:

@@ -80,10 +80,9 @@ def land_files(
             wanted = _claims(lost, lost)
 
         copied = store_files(winners.where("needs_copy"), raw, staging)
-        outcomes = winners.select(
-            "object_key", "winner", "landed_in"
-        ).join(copied, "object_key", "left")
-        lake.write_partition(layout.MANIFESTS, run, _manifest(tried, store(outcomes)))
+        chosen = winners.select("object_key", "winner", "landed_in")
+        outcomes = store(chosen.join(copied, "object_key", "left"))
+        lake.write_partition(layout.MANIFESTS, run, _manifest(tried, outcomes))
     return lake.read_partition(layout.MANIFESTS, run)
 
 

@@ -149,10 +149,11 @@ class Lake:
         reader = self.spark.read.schema(table.schema)
 
         def stage(location: str) -> None:
-            kept = self.read_partitions(table, touched).join(removed, key, "left_anti")
-            overwriting(
-                kept.withColumn("staged", F.lit(step))
-            ).partitionBy("staged").parquet(location)
+            # If this is a repeat, the partitions already hold the added rows.
+            changed = removed.select(key).union(added.select(key))
+            kept = self.read_partitions(table, touched).join(changed, key, "left_anti")
+            marked = kept.withColumn("staged", F.lit(step))
+            overwriting(marked).partitionBy("staged").parquet(location)
 
         resumed = staging.is_complete() and staging.holds(f"staged={step}")
         with nullcontext() if resumed else staging.written_for_now(stage):

@@ -224,9 +224,8 @@ class LiveWeb:
             return receive(url, claim, answer.chunks)
 
         given = ["url", "claim"]
-        return self._fetch(
-            wanted.select(given), FILE_TIMEOUT, hand_over, _RECEIVED, given
-        ).drop("claim")
+        answers = self._fetch(wanted.select(given), FILE_TIMEOUT, hand_over, _RECEIVED, given)
+        return answers.drop("claim")
 
     def _fetch(
         self,
