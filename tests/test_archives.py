@@ -84,12 +84,10 @@ def test_no_damage_to_an_archive_fails_the_scan(spark, tmp_path):
 def with_late_damage(n_bytes):
     """Archives of one text: with a wrong checksum, and with garbage in the compressed stream."""
     text = "n\n" + "".join(f"{n:07d}\n" for n in range(n_bytes // 8)) + "last\n"
-    deflated = zipped({"a.csv": text})
+    deflated, stored = zipped({"a.csv": text}), zipped({"a.csv": text}, zipfile.ZIP_STORED)
     end = deflated.rindex(b"PK\x01\x02")
     return {
-        f"checksum {n_bytes}": zipped(
-            {"a.csv": text}, zipfile.ZIP_STORED
-        ).replace(b"last", b"lost"),
+        f"checksum {n_bytes}": stored.replace(b"last", b"lost"),
         f"stream {n_bytes}": deflated[: end - 40] + b"\xff" * 40 + deflated[end:],
     }
 

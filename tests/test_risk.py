@@ -85,9 +85,8 @@ def test_tuning_and_calibration_account_for_the_samples_years(spark, medium_dir,
     tuned = queries.risk.risk_model_tuning(spark, medium_dir).collect()
     assert {row[2:4] for row in tuned} == {((known.ano < 2023).sum(), (known.ano == 2023).sum())}
     (chosen,) = [row for row in tuned if row.chosen]
-    assert chosen.validation_auc == max(
-        row.validation_auc for row in tuned
-    ) and chosen.test_auc > 0.7
+    assert chosen.validation_auc == max(row.validation_auc for row in tuned)
+    assert chosen.test_auc > 0.7
     bins, tested = (
         queries.risk.risk_calibration(spark, medium_dir).collect(), known[known.ano == 2024]
     )

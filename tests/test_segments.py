@@ -78,9 +78,8 @@ def test_the_planted_number_of_segments_is_chosen(spark):
 
 
 def test_choosing_the_number_of_segments_on_the_sample(spark, medium_dir):
-    points = stated_result(
-        medium_dir, "segment_features"
-    ).select(COORDINATES).to_pandas().to_numpy()
+    features = stated_result(medium_dir, "segment_features")
+    points = features.select(COORDINATES).to_pandas().to_numpy()
     results = {row.k: row for row in segments.kmeans_choose_k(spark, medium_dir).collect()}
     assert list(results) == list(range(2, 9))
     assert all(
