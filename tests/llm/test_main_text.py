@@ -100,9 +100,8 @@ def test_gradients_match_finite_differences():
 
 def test_accuracy_on_held_out_layouts_and_words(labeller):
     pages, labels = zip(*composed_pages([prose(9, 3000)], 300, seed=99))
-    found = lstm.scores(
-        labeller, block_features(pages), np.array([len(page) for page in pages])
-    ) > 0
+    lengths = np.array([len(page) for page in pages])
+    found = lstm.scores(labeller, block_features(pages), lengths) > 0
     assert (found == np.concatenate(labels)).mean() > 0.985
 
 

@@ -25,7 +25,7 @@ from vaxlake.operators.joins import SALTS, skew_join, with_group_aggregates
 from vaxlake.operators.ordering import first_rows
 from vaxlake.workspace import Store
 
-# The texts that share a prefix shingle are compared in tiles of about this many on each side.
+# The texts that share a prefix shingle are probed in tiles of about this many.
 TILE_TEXTS = 256
 
 
@@ -178,23 +178,28 @@ def _pairs_across_labels(entries: DataFrame, bound: Fraction, store: Store) -> D
     """All pairs `a` < `b` with unlike labels that pass the filters, once each, with their labels.
 
     At least one of the two lacks the label of the shingle's centre, so only such outsiders probe.
+    And the smaller of the two has the shingle early enough to match a text of its own size, so two
+    texts that have it later never meet. That spares the pages of one template from being paired.
     """
-    contested = store(
-        with_group_aggregates(
-            entries,
-            ["shingle"],
-            F.min(F.struct("entry.position", "entry.label"))["label"].alias("main_label"),
-            (F.min("entry.label") != F.max("entry.label")).alias("contested"),
-            F.ceil(F.count("*") / TILE_TEXTS).alias("n_tiles"),
-            spread_by=["entry.digest"],
-        ).where("contested")
+    size, label = F.col("entry.n_shingles"), F.col("entry.label")
+    early = _is_similar(F.col("entry.remaining") + 1, size, size, bound)
+    grouped = with_group_aggregates(
+        entries,
+        ["shingle"],
+        F.min(F.struct("entry.position", label))["label"].alias("main_label"),
+        (F.min(label) != F.max(label)).alias("contested"),
+        F.ceil(F.count_if(early) / TILE_TEXTS).alias("n_early"),
+        F.ceil(F.count_if(~early) / TILE_TEXTS).alias("n_late"),
+        spread_by=["entry.digest"],
     )
-    own_tile = F.pmod(F.xxhash64("entry.digest"), F.col("n_tiles"))
-    outsiders = contested.where(F.col("entry.label") != F.col("main_label"))
-    probes = outsiders.select(
-        "shingle",
-        F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"),
-        F.col("entry").alias("x"),
+    contested = store(grouped.where(F.col("contested") & (F.col("n_early") > 0)))
+
+    # The tiles of the early entries are numbered first.
+    draw, n_early, n_late = F.xxhash64("entry.digest"), F.col("n_early"), F.col("n_late")
+    own_tile = F.when(early, F.pmod(draw, n_early)).otherwise(n_early + F.pmod(draw, n_late))
+    probed_tiles = F.sequence(F.lit(0), n_early + F.when(early, n_late).otherwise(0) - 1)
+    probes = contested.where(label != F.col("main_label")).select(
+        "shingle", F.explode(probed_tiles).alias("tile"), F.col("entry").alias("x")
     )
     tiles = contested.select(
         "shingle", own_tile.alias("tile"), "main_label", F.col("entry").alias("y")
