@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaxlake.workspace import Store, materialize, scratch_tables
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Without this, Spark holds every shuffle of the corpus until a garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
 _changing_setting = threading.Lock()
 
 
 def keep(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared table that lasts as long as the application."""
-    with _shuffles_released(rows.sparkSession):
+    with default_setting(rows.sparkSession, *_SHUFFLE_CLEANUP):
         return materialize(rows)
 
 
@@ -24,21 +25,21 @@ def steps(spark: SparkSession) -> Iterator[Store]:
     with scratch_tables(spark) as store:
 
         def step(rows: DataFrame) -> DataFrame:
-            with _shuffles_released(spark):
+            with default_setting(spark, *_SHUFFLE_CLEANUP):
                 return store(rows)
 
         yield step
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Spark would otherwise hold every shuffle of the corpus until a garbage collection."""
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within the block, give a setting this value, unless the session has chosen one."""
     with _changing_setting:
-        ours = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        ours = spark.conf.get(key, None) is None
         if ours:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            spark.conf.set(key, value)
     try:
         yield
     finally:
         if ours:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+            spark.conf.unset(key)

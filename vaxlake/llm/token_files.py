@@ -28,13 +28,15 @@ from vaxlake.llm.pieces import (
     stops_at_white_space,
     whole_pieces,
 )
-from vaxlake.llm.storage import steps
+from vaxlake.llm.storage import default_setting, steps
 from vaxlake.operators.ordering import with_running_totals
 from vaxlake.sources.files import locate, open_content
 from vaxlake.sources.folders import Folder
 
 TEXT_BYTES_PER_FILE = 256 * 2**20
 
+# A batch is held several times over on its way to Python, beside the tokenizer and its memo.
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * SLICE_BYTES)
 _MANIFEST = "manifest"
 _FILE_COLUMNS = "file string, n_docs long, n_tokens long, first_doc_id long, last_doc_id long"
 # What a document adds to a file's tables, however short it is.
@@ -89,7 +91,7 @@ def write_token_files(
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / SLICE_BYTES))
     n_files = max(math.ceil(size / text_bytes_per_file), busy_cores, 1)
     ordered = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
-    with steps(spark) as store:
+    with steps(spark) as store, default_setting(spark, *_SMALL_BATCHES):
         files = store(ordered.mapInArrow(write, _FILE_COLUMNS))
         placed = with_running_totals(files, [], ["file"], end=F.col("n_tokens"))
         start = (F.col("end") - F.col("n_tokens")).alias("start")
