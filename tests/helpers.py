@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 from vaxlake.queries import sql
 from vaxlake.sources.tables import SCHEMAS
+from vaxlake.workspace import shared_folder
 
 # No broadcasts and no merging of small partitions: small data then takes the paths of large data.
 AS_AT_SCALE = {
@@ -49,6 +50,14 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tables_left(spark):
+    """Gives a list that, after the block, names what it has added to the shared folder."""
+    before, left = set(shared_folder(spark).names()), []
+    yield left
+    left += set(shared_folder(spark).names()) - before
+
+
 def arrow_table(name, rows):
     columns = (column.split() for column in SCHEMAS[name].split(","))
     return pa.Table.from_pylist(rows, pa.schema((key, _ARROW_TYPES[kind]) for key, kind in columns))

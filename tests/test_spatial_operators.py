@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from tests.brute_force import all_distances, component_labels, dbscan_labels, grouped
-from tests.helpers import AS_AT_SCALE, assert_only_equi_joins, assert_same_rows, settings
+from tests.helpers import (
+    AS_AT_SCALE,
+    assert_only_equi_joins,
+    assert_same_rows,
+    settings,
+    tables_left,
+)
 from vaxlake.operators import neighbours
 from vaxlake.operators.components import NotConverged, connected_components
 from vaxlake.operators.dbscan import dbscan
@@ -119,7 +125,9 @@ def test_dbscan_looks_closer_where_witnesses_do_not_decide(spark, bridged):
     points = slanted_lines(bridged)
     expected = dbscan_labels(range(len(points)), points, 0.3, 4)
     assert len({cluster for *_, cluster in expected}) == (1 if bridged else 2)
-    assert_same_rows(dbscan(*table_of(spark, points), 0.3, 4, witnesses=4), expected)
+    with tables_left(spark) as left:
+        assert_same_rows(dbscan(*table_of(spark, points), 0.3, 4, witnesses=4), expected)
+    assert len(left) == 2
 
 
 def test_dbscan_fails_rather_than_guess(spark):

@@ -17,7 +17,7 @@ from vaxlake.functions.geometry import Space, point_box
 from vaxlake.operators.components import NotConverged, connected_components
 from vaxlake.operators.joins import skew_join, with_group_aggregates
 from vaxlake.operators.ordering import first_rows
-from vaxlake.workspace import Store, materialize, scratch_tables
+from vaxlake.workspace import enclosed_tables, materialize
 
 MAX_DIMENSIONS = 4
 MAX_DEPTH = 40
@@ -82,13 +82,13 @@ def dbscan(
     grid = _Grid(Space(len(coordinates)), radius, max(witnesses, min_points))
     points = rows.select(F.col(key).alias("id"), F.array(*coordinates).alias("point"))
 
-    with scratch_tables(rows.sparkSession) as store:
-        cells = store(grid.summarise(points))
-        adjacent = store(_adjacent_cells(cells, grid))
-        fringe = materialize(_non_core_points(points, cells, adjacent, grid, min_points))
+    with enclosed_tables(rows.sparkSession) as result:
+        cells = materialize(grid.summarise(points))
+        adjacent = materialize(_adjacent_cells(cells, grid))
+        fringe = result(_non_core_points(points, cells, adjacent, grid, min_points))
         core = points.join(fringe, "id", "left_anti")
-        groups = _connect_cells(core, adjacent.where("cell < other"), grid, max_depth, store)
-        clustered = materialize(_name_clusters(core, groups, grid, store))
+        groups = _connect_cells(core, adjacent.where("cell < other"), grid, max_depth)
+        clustered = result(_name_clusters(core, groups, grid))
 
     in_reach = fringe.select("id", F.explode("neighbours").alias("neighbour")).join(
         clustered.withColumnRenamed("id", "neighbour"), "neighbour", "left"
@@ -142,9 +142,7 @@ def _non_core_points(
     )
 
 
-def _connect_cells(
-    core: DataFrame, adjacent: DataFrame, grid: _Grid, max_depth: int, store: Store
-) -> DataFrame:
+def _connect_cells(core: DataFrame, adjacent: DataFrame, grid: _Grid, max_depth: int) -> DataFrame:
     """The connected components of the cells, two being linked if core points of theirs are close.
 
     A pair of cells stays open only while its boxes are within reach, its witnesses are not, some
@@ -158,8 +156,8 @@ def _connect_cells(
     )
     known_links = undecided.select("a", "b").limit(0)
     for depth in range(max_depth):
-        parts = store(grid.summarise(core, depth))
-        compared = store(_compare_parts(undecided, parts, grid, depth))
+        parts = materialize(grid.summarise(core, depth))
+        compared = materialize(_compare_parts(undecided, parts, grid, depth))
         groups = connected_components(compared.where("linked").select("a", "b").union(known_links))
         undecided = (
             compared.where("not linked")
@@ -191,7 +189,7 @@ def _compare_parts(undecided: DataFrame, parts: DataFrame, grid: _Grid, depth: i
     )
 
 
-def _name_clusters(core: DataFrame, groups: DataFrame, grid: _Grid, store: Store) -> DataFrame:
+def _name_clusters(core: DataFrame, groups: DataFrame, grid: _Grid) -> DataFrame:
     placed = core.select("id", grid.cell().cast("string").alias("node"))
     cells = (
         placed.groupBy("node")
@@ -202,5 +200,5 @@ def _name_clusters(core: DataFrame, groups: DataFrame, grid: _Grid, store: Store
     named = with_group_aggregates(
         cells, ["component"], F.min("least").alias("cluster"), spread_by=["node"]
     )
-    named = store(named.select("node", "cluster"))
+    named = materialize(named.select("node", "cluster"))
     return skew_join(placed, named, ["node"], spread_by=["id"]).select("id", "cluster")

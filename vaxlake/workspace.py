@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 
@@ -23,6 +24,9 @@ CONCURRENT_JOBS = 8
 Result = TypeVar("Result")
 Store = Callable[[DataFrame], DataFrame]
 
+# The folder of the innermost `enclosed_tables` block that this thread is in.
+_enclosure: ContextVar[Folder | None] = ContextVar("enclosure", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -52,8 +56,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and pins anything that is not repeatable. Unlike a checkpoint, a table
     also tells the optimizer its true size and lets each reader skip the columns it doesn't need.
+    It lasts as long as the application, or as the `enclosed_tables` block that it is made in.
+    """
+    return _stored(rows, _table_folder(rows.sparkSession, _enclosure.get()))
+
+
+@contextmanager
+def enclosed_tables(spark: SparkSession) -> Iterator[Store]:
+    """After the block, remove all that this thread materialized in it, in operators too.
+
+    Gives a function for the block's results, whose tables last as if they were made outside it.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+    outer = _enclosure.get()
+    with shared_folder(spark).working_child(f"tables-{uuid.uuid4().hex}") as folder:
+        entered = _enclosure.set(folder)
+        try:
+            yield lambda rows: _stored(rows, _table_folder(spark, outer))
+        finally:
+            _enclosure.reset(entered)
 
 
 @contextmanager
@@ -63,6 +83,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _stored(rows, folder / uuid.uuid4().hex)
 
 
+def _table_folder(spark: SparkSession, enclosure: Folder | None) -> Folder:
+    return enclosure / uuid.uuid4().hex if enclosure else scratch_folder(spark, "table")
+
+
 def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.mode("append").parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
