@@ -5,7 +5,7 @@ return the columns that they were given. Nulls, empty texts and repeated rows ar
 stage's operator says, and an empty table passes through.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from vaxlake.llm.jaccard_join import drop_near_duplicates
 from vaxlake.llm.mixing import mix_sources, repeat_copies
 from vaxlake.llm.quality import assess_quality
 from vaxlake.llm.sharding import assign_shards
-from vaxlake.llm.storage import keep, steps
+from vaxlake.llm.storage import enclosed
 
 _READ_COLUMNS = ("doc_id", "text", "source")
 
@@ -64,13 +64,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table in a folder, through a Parquet table after each."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    *earlier, (_, last) = STAGES
-    with steps(spark) as store:
-        for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+    """Apply the stages to the `documents` table in a folder, through a Parquet table after each.
+
+    Once a stage's table is written, its working tables and the table before it are removed. So the
+    shared folder holds what one stage needs, and in the end only the result.
+    """
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return queries.read_corpus_table(spark, sf_dir)
+    *earlier, (_, stage) = stages
+    with enclosed(spark) as result:
+        return result(stage(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
 def _same_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

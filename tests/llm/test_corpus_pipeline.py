@@ -3,9 +3,11 @@ from collections import Counter
 import pyarrow as pa
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, tables_left
 from tests.llm.corpus import CLASHING, ODD_TEXTS, as_table, edited, prose, write_corpus
 from tests.llm.test_sharding import assert_gapless
+from tests.test_workspace import is_stored
+from vaxlake.llm.storage import keep
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
@@ -36,7 +38,24 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert taken.keys() <= set(clean) and max(taken.values()) == 2
     assert Counter(row[:3] for row in sharded) == taken
     assert_gapless(sharded)
-    assert_same_rows(corpus_pipeline.run(spark, data_dir), sharded)
+    with tables_left(spark) as left:
+        assert_same_rows(corpus_pipeline.run(spark, data_dir), sharded)
+    assert len(left) == 1
+
+
+def test_only_the_input_and_the_last_table_remain_when_a_stage_starts(spark, tmp_path, monkeypatch):
+    tables, remaining = [], []
+
+    def stage(spark, docs, sf_dir):
+        tables.append(docs)
+        remaining.append([place for place, table in enumerate(tables) if is_stored(table)])
+        tables.append(keep(docs))
+        return tables[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, as_table(["a text"])))
+    assert remaining == [[0], [0, 2], [0, 4], [0, 6]]
+    assert_same_rows(result, [(0, "a text", None)])
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vaxlake.functions.evaluation import evaluated_once
 from vaxlake.llm.columns import column_named, spare_name, text_digest, whole_text
 from vaxlake.llm.jaccard_prefixes import SUFFIX_COLUMNS, rare_first_sets
-from vaxlake.llm.storage import keep, steps
+from vaxlake.llm.storage import enclosed, keep, steps
 from vaxlake.operators.components import connected_components
 from vaxlake.operators.joins import SALTS, skew_join, with_group_aggregates
 from vaxlake.operators.ordering import first_rows
@@ -90,7 +90,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
 def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     bound = _as_fraction(shingle_words, threshold)
     texts = _texts(docs)
-    with steps(docs.sparkSession) as store:
+    with enclosed(docs.sparkSession) as result, steps(docs.sparkSession) as store:
         members = store(texts.drop("text"))
         sets = store(rare_first_sets(texts, members, shingle_words, bound))
         labelled = sets.withColumn("label", F.col("digest"))
@@ -108,7 +108,7 @@ def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
         rows = store(skew_join(members, classes, ["digest"], spread_by=["doc_id"]))
         first = F.min("doc_id").alias("first")
         component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-        return keep(
+        return result(
             with_group_aggregates(rows, ["label"], first, spread_by=["doc_id"]).select(
                 "doc_id", "n_shingles", component.alias("component_id"), "digest", "label"
             )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.llm.columns import WORD, spare_name, whole_text
-from vaxlake.llm.storage import keep, steps
+from vaxlake.llm.storage import enclosed, keep
 from vaxlake.operators.components import NotConverged
 from vaxlake.operators.ordering import with_running_totals
 
@@ -57,13 +57,13 @@ def mix_sources(
     source = F.col("source").cast("string")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
-    with steps(spark) as store:
-        sized = store(docs.select(source.alias("source"), size.alias("size"), draw.alias("draw")))
-        histogram = store(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
+    with enclosed(spark) as result:
+        sized = keep(docs.select(source.alias("source"), size.alias("size"), draw.alias("draw")))
+        histogram = keep(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
         plan = _plan(histogram, weights, budget, max_copies)
         tilts = solve_tilts(histogram, plan, max_copies)
         tilted = spark.createDataFrame(plan.append_column("tilt", pa.array(tilts)))
-        decided = keep(_with_cutoffs(sized, tilted, max_copies))
+        decided = result(_with_cutoffs(sized, tilted, max_copies))
 
     name = spare_name(docs, "plan")
     own = F.col(name)

@@ -3,10 +3,11 @@
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxlake.workspace import Store, materialize, scratch_tables
+from vaxlake.workspace import Store, enclosed_tables, materialize, scratch_tables
 
 # Without this, Spark holds every shuffle of the corpus until a garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
@@ -14,21 +15,27 @@ _changing_setting = threading.Lock()
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a shared table that lasts as long as the application."""
-    with default_setting(rows.sparkSession, *_SHUFFLE_CLEANUP):
-        return materialize(rows)
+    """Compute `rows` once into a shared table, until the application or `enclosed` block ends."""
+    return _step(materialize, rows)
 
 
 @contextmanager
 def steps(spark: SparkSession) -> Iterator[Store]:
     """Give a function like `keep` whose tables are removed after the block."""
     with scratch_tables(spark) as store:
+        yield partial(_step, store)
+
 
-        def step(rows: DataFrame) -> DataFrame:
-            with default_setting(spark, *_SHUFFLE_CLEANUP):
-                return store(rows)
+@contextmanager
+def enclosed(spark: SparkSession) -> Iterator[Store]:
+    """Remove all that is kept within the block, and give a function for results that outlast it."""
+    with enclosed_tables(spark) as result:
+        yield partial(_step, result)
 
-        yield step
+
+def _step(store: Store, rows: DataFrame) -> DataFrame:
+    with default_setting(rows.sparkSession, *_SHUFFLE_CLEANUP):
+        return store(rows)
 
 
 @contextmanager

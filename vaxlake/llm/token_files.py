@@ -28,7 +28,7 @@ from vaxlake.llm.pieces import (
     stops_at_white_space,
     whole_pieces,
 )
-from vaxlake.llm.storage import default_setting, steps
+from vaxlake.llm.storage import default_setting, enclosed, keep
 from vaxlake.operators.ordering import with_running_totals
 from vaxlake.sources.files import locate, open_content
 from vaxlake.sources.folders import Folder
@@ -91,8 +91,8 @@ def write_token_files(
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / SLICE_BYTES))
     n_files = max(math.ceil(size / text_bytes_per_file), busy_cores, 1)
     ordered = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
-    with steps(spark) as store, default_setting(spark, *_SMALL_BATCHES):
-        files = store(ordered.mapInArrow(write, _FILE_COLUMNS))
+    with enclosed(spark), default_setting(spark, *_SMALL_BATCHES):
+        files = keep(ordered.mapInArrow(write, _FILE_COLUMNS))
         placed = with_running_totals(files, [], ["file"], end=F.col("n_tokens"))
         start = (F.col("end") - F.col("n_tokens")).alias("start")
         placed.select(*files.columns, start).write.mode("append").parquet((folder / _MANIFEST).uri)
