@@ -5,6 +5,7 @@ return the columns that they were given. Nulls, empty texts and repeated rows ar
 stage's operator says, and an empty table passes through.
 """
 
+import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from vaxlake.llm.decontamination import flag_contamination
 from vaxlake.llm.jaccard_join import drop_near_duplicates
 from vaxlake.llm.mixing import mix_sources, repeat_copies
 from vaxlake.llm.quality import assess_quality
-from vaxlake.llm.sharding import assign_shards
+from vaxlake.llm.sharding import assign_shards, write_shards
 from vaxlake.llm.storage import enclosed
+from vaxlake.session import build_session
+from vaxlake.sources.folders import Folder
 
 _READ_COLUMNS = ("doc_id", "text", "source")
 
@@ -72,6 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _after(STAGES, spark, sf_dir)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of documents into training shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of `documents` and `benchmark`")
+    parser.add_argument("--out", required=True, help="new folder for the shards, as Parquet")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    # The writer would refuse too, but only after all the work.
+    if Folder(spark, arguments.out).exists():
+        parser.error(f"{arguments.out} already exists")
+    write_shards(run(spark, arguments.data), arguments.out)
+
+
 def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     if not stages:
         return queries.read_corpus_table(spark, sf_dir)
@@ -84,3 +100,7 @@ def _same_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
     """Choose rows with an operator, whose result columns must not replace any of the caller's."""
     aliases = [n if n in _READ_COLUMNS else f"carried_{i}" for i, n in enumerate(docs.columns)]
     return choose(docs.toDF(*aliases)).select(aliases).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

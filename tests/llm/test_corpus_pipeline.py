@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.helpers import assert_same_rows, tables_left
@@ -62,3 +63,15 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, as_table([])))
     assert result.collect() == []
     assert result.columns == ["doc_id", "text", "source", "shard", "slot"]
+
+
+def test_the_command_writes_shards_and_never_replaces_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    data_dir = write_corpus(tmp_path, as_table([prose(seed, 60) for seed in range(20)]))
+    out = str(tmp_path / "shards")
+    corpus_pipeline.main(["--data", data_dir, "--out", out])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data", data_dir, "--out", out])
+    written = spark.read.parquet(out).collect()
+    assert sorted(row.doc_id for row in written) == list(range(20))
+    assert_gapless(written)
