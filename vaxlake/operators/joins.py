@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaxlake.functions.names import spare_name
+
 # Adaptive execution splits a partition further if one salt of a key is still too much for a task.
 SALTS = 64
 _SALT = "_salt"
@@ -48,10 +50,11 @@ def lookup_join(
     """
     if fits_in_broadcast(register, measure=False):
         return facts.join(F.broadcast(register), list(keys), how)
-    copies = register.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = spare_name(facts, _SALT, register)
+    copies = register.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Any salt will do here, so the input partition can tell even exact copies of a row apart.
-    salted = _salted(facts, [*spread_by, F.spark_partition_id()])
-    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    salted = _salted(facts, salt, [*spread_by, F.spark_partition_id()])
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def skew_join(
@@ -69,10 +72,11 @@ def skew_join(
     """
     if fits_in_broadcast(other):
         return facts.join(F.broadcast(other), list(keys), how)
-    salted = _salted(facts, spread_by)
+    salt = spare_name(facts, _SALT, other)
+    salted = _salted(facts, salt, spread_by)
     # Without the hint, Spark would broadcast on the very estimate that was just distrusted.
-    copies = other.hint("merge").join(salted.select(*keys, _SALT).distinct(), list(keys))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    copies = other.hint("merge").join(salted.select(*keys, salt).distinct(), list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def with_group_aggregates(
@@ -82,9 +86,10 @@ def with_group_aggregates(
 
     Rows with a null key are left out.
     """
-    salted = _salted(rows, spread_by)
-    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set(_SALT).alias(_SALT))
-    return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
+    salt = spare_name(rows, _SALT)
+    salted = _salted(rows, salt, spread_by)
+    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set(salt).alias(salt))
+    return salted.join(groups.withColumn(salt, F.explode(salt)), [*keys, salt]).drop(salt)
 
 
 def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
@@ -118,5 +123,5 @@ def _may_expand(rows: DataFrame) -> bool:
     return bool(_EXPANDING_STEP.search(rows._jdf.queryExecution().optimizedPlan().treeString()))
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+def _salted(rows: DataFrame, salt: str, spread_by: Sequence[Column | str]) -> DataFrame:
+    return rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaxlake.functions.names import spare_name
 from vaxlake.workspace import materialize
 
 
@@ -21,9 +22,10 @@ def first_rows(
     Spark applies such a limit before the shuffle too, so a hot group sends only `count` rows from
     each task. Unlike `max_by` over a struct, this form lets unused columns be pruned at the scan.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    kept = rows.withColumn("_position", position).where(F.col("_position") <= count)
-    return kept.withColumnRenamed("_position", rank) if rank else kept.drop("_position")
+    position = spare_name(rows, "_position")
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    kept = rows.withColumn(position, number).where(F.col(position) <= count)
+    return kept.withColumnRenamed(position, rank) if rank else kept.drop(position)
 
 
 def thin_out(rows: DataFrame, by: Sequence[str], highest: str) -> DataFrame:
