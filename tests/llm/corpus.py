@@ -33,7 +33,7 @@ ODD_TEXTS = [
 # Names that the operators use for their results or while they work.
 CLASHING = """anchor before block copies copy count digest domain end found label leaks measures
     n_tokens n_words name part plan rate row shard size slot spans start target kept
-    _salt""".split()
+    _group _position _salt _slice""".split()
 
 
 def words_in(text):

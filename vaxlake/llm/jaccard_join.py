@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.evaluation import evaluated_once
-from vaxlake.llm.columns import column_named, spare_name, text_digest, whole_text
+from vaxlake.functions.names import spare_name
+from vaxlake.llm.columns import column_named, text_digest, whole_text
 from vaxlake.llm.jaccard_prefixes import SUFFIX_COLUMNS, rare_first_sets
 from vaxlake.llm.storage import enclosed, keep, steps
 from vaxlake.operators.components import connected_components

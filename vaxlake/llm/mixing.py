@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.llm.columns import WORD, spare_name, whole_text
+from vaxlake.functions.names import spare_name
+from vaxlake.llm.columns import WORD, whole_text
 from vaxlake.llm.storage import enclosed, keep
 from vaxlake.operators.components import NotConverged
 from vaxlake.operators.ordering import with_running_totals

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.evaluation import evaluated_once
-from vaxlake.llm.columns import WORD, column_named, indices, let, spare_name, whole_text, words_of
+from vaxlake.functions.names import spare_name
+from vaxlake.llm.columns import WORD, column_named, indices, let, whole_text, words_of
 from vaxlake.llm.storage import keep
 from vaxlake.operators.joins import skew_join
 
