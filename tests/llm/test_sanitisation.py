@@ -86,11 +86,12 @@ def test_terms_are_changed_by_how_much_they_disclose(spark, changes):
     cases = {
         **{letter(i): letter(i, "mar*", "[REDACTED]", "[EMAIL]") for i in range(1, 13)},
         f"{far}MQ@example.org": f"{far.replace('QUIXLEY', '[REDACTED]')}[EMAIL]",
-        # Without the entity, beside another, seen once, or only in copies of one text: all stay.
+        # A name stays without its entity, and beside another that it says little about.
         "Marigold is a flower": "Marigold is a flower",
-        "Marigold runs 10.0.0.1": "Marigold runs [IP]",
-        "﻿Zebedee: +30569309025904﻿!": "﻿Zebedee: [PHONE]﻿!",
-        "Yolanda pays with 4111 1111 1111 1111": "Yolanda pays with [CARD]",
+        "Marigold runs 10.0.0.1": "Marigold [REDACTED] [IP]",
+        # Terms that occur only with an entity give it away, be it once or in copies of one text.
+        "﻿Zebedee: +30569309025904﻿!": "﻿[REDACTED]: [PHONE]﻿!",
+        "Yolanda pays with 4111 1111 1111 1111": "[REDACTED] [REDACTED] [REDACTED] [CARD]",
     }
     rows = [*enumerate([*filler, *ODD_TEXTS, *cases]), *[(None, list(cases)[-1])] * 5]
     with settings(spark, changes):
@@ -102,5 +103,14 @@ def test_terms_are_changed_by_how_much_they_disclose(spark, changes):
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 4])
+def test_a_name_in_a_single_wording_is_removed(spark, copies):
+    texts = ["call Zebedee on +1 017 555 0100"] * copies + ["call on us"] * 40
+    assert_same_rows(
+        sanitise(frame(spark, texts)).select("text"),
+        [("call [REDACTED] on [PHONE]",)] * copies + [("call on us",)] * 40,
+    )
+
+
 def test_empty_table(spark):
     assert sanitise(frame(spark, [])).collect() == []

@@ -39,13 +39,11 @@ class Disclosure:
     """When a term counts as revealing an entity.
 
     `max_share` is the part of an entity's information from which a term is unsafe. A term must
-    stand within `context_chars` of the entity, in `min_contexts` differently worded places, so
-    neither one chance meeting nor the copies of one text count as evidence.
+    stand within `context_chars` of the entity. One mention is enough.
     """
 
     max_share: float = 0.9
     context_chars: int = 100
-    min_contexts: int = 3
     stem_chars: int = 3
 
     def __post_init__(self):
@@ -89,10 +87,9 @@ def revealing_terms(
     by_entity = F.count_distinct("document").alias("n_entity")
     entities = store(mentions.groupBy("entity").agg(by_entity))
     pairs = store(
-        mentions.select("entity", "document", "wording", F.explode("terms").alias("term"))
+        mentions.select("entity", "document", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("n_both"), F.count_distinct("wording").alias("n"))
-        .where(F.col("n") >= disclosure.min_contexts)
+        .agg(F.count_distinct("document").alias("n_both"))
     )
     counted = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     # A stem is in at least as many documents as its most common term, which errs towards removal.
@@ -130,7 +127,7 @@ def _stem(disclosure: Disclosure) -> Column:
 
 
 def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
-    """Each span's `entity`, text and document, the whole `terms` near it and their `wording`."""
+    """Each span's `entity`, text and document, and the whole `terms` near it."""
 
     def surroundings(cut) -> Column:
         def mention(span: Column) -> Column:
@@ -153,7 +150,6 @@ def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
         flagged.withColumn("document", F.monotonically_increasing_id())
         .select("digest", "document", F.inline(with_slicer(padded, surroundings)))
         .select("digest", "document", "entity", evaluated_once(_terms(near)).alias("terms"))
-        .withColumn("wording", F.xxhash64("terms"))
     )
 
 
