@@ -112,5 +112,16 @@ def test_a_name_in_a_single_wording_is_removed(spark, copies):
     )
 
 
+def test_a_name_far_from_its_address_is_removed(spark):
+    def letter(i, name="Quixley", address="mq@example.org"):
+        return f"{name} {prose(i, 200, 30)} {address}"
+
+    filler = [prose(i, 200, 30) for i in range(100, 160)]
+    assert_same_rows(
+        sanitise(frame(spark, [*map(letter, range(5)), *filler])).select("text"),
+        [(text,) for text in [*(letter(i, "[REDACTED]", "[EMAIL]") for i in range(5)), *filler]],
+    )
+
+
 def test_empty_table(spark):
     assert sanitise(frame(spark, [])).collect() == []

@@ -3,7 +3,7 @@
 Hiding an address is no use while the name that always stands beside it remains. Each value found is
 a protected entity c, which holds IC(c) = -log p(c) of information. A term t discloses
 PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that. The probabilities are shares of all documents, and
-p(c, t) counts those in which the term stands near the entity.
+p(c, t) counts those that hold both the term and the entity, however far apart.
 
 A term that discloses too large a share of an entity is cut to its first letters, if those are
 common enough to be safe, and is removed otherwise. That happens throughout each document that
@@ -18,16 +18,9 @@ from pyspark.sql import functions as F
 
 from vaxlake.functions.evaluation import evaluated_once
 from vaxlake.llm.columns import text_digest, whole_text
-from vaxlake.llm.personal_data import (
-    KINDS,
-    digits_of,
-    match_spans,
-    personal_spans,
-    replace_spans,
-    with_slicer,
-)
+from vaxlake.llm.personal_data import KINDS, digits_of, match_spans, personal_spans, replace_spans
 from vaxlake.llm.storage import keep, steps
-from vaxlake.operators.joins import skew_join
+from vaxlake.operators.joins import skew_join, with_group_aggregates
 from vaxlake.workspace import Store
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -38,17 +31,16 @@ REMOVED = "[REDACTED]"
 class Disclosure:
     """When a term counts as revealing an entity.
 
-    `max_share` is the part of an entity's information from which a term is unsafe. A term must
-    stand within `context_chars` of the entity. One mention is enough.
+    `max_share` is the part of an entity's information from which a term is unsafe. One mention is
+    enough, so a rare word that meets a rare entity by chance is changed too.
     """
 
     max_share: float = 0.9
-    context_chars: int = 100
     stem_chars: int = 3
 
     def __post_init__(self):
-        if not 0 < self.max_share <= 1 or min(self.context_chars, self.stem_chars) < 1:
-            raise ValueError("max_share must be in (0, 1], and contexts and stems can't be empty")
+        if not 0 < self.max_share <= 1 or self.stem_chars < 1:
+            raise ValueError("max_share must be in (0, 1], and stems can't be empty")
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -67,9 +59,12 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
         scanned.where(F.size("found") > 0).withColumn("digest", text_digest(F.col("text")))
     )
     with steps(docs.sparkSession) as store:
-        mentions = store(_mentions(flagged, disclosure.context_chars))
-        revealing = store(revealing_terms(texts, mentions, disclosure, store))
-        edits = keep(_edits_by_text(flagged, mentions, revealing, store))
+        n_documents = texts.count()
+        mentions = store(_mentions(flagged, store))
+        limits = _frequency_limits(mentions, n_documents, disclosure.max_share)
+        terms = store(_rare_terms(texts, flagged, limits, disclosure, store))
+        revealing = revealing_terms(terms, mentions, n_documents, disclosure, store)
+        edits = keep(_edits_by_text(revealing))
 
     edited = skew_join(flagged, edits, ["digest"], "left", spread_by=["doc_id"])
     rows = edited.unionByName(scanned.where(F.size("found") == 0), allowMissingColumns=True)
@@ -80,37 +75,27 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 
 def revealing_terms(
-    texts: DataFrame, mentions: DataFrame, disclosure: Disclosure, store: Store
+    terms: DataFrame, mentions: DataFrame, n_documents: int, disclosure: Disclosure, store: Store
 ) -> DataFrame:
-    """Each `entity` and `term` over the threshold, and whether the term's `stem_is_safe`."""
-    n_documents = texts.count()
-    by_entity = F.count_distinct("document").alias("n_entity")
-    entities = store(mentions.groupBy("entity").agg(by_entity))
-    pairs = store(
-        mentions.select("entity", "document", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("n_both"))
-    )
-    counted = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    # A stem is in at least as many documents as its most common term, which errs towards removal.
-    stemmed = store(
-        counted.select("term", _stem(disclosure).alias("stem"), F.col("count").alias("n_term"))
-    )
-    stems = stemmed.groupBy("stem").agg(F.max("n_term").alias("n_stem"))
-    candidates = store(stemmed.join(pairs.select("term").distinct(), "term", "left_semi"))
-    terms = store(skew_join(candidates, stems, ["stem"], spread_by=["term"]))
+    """Each `digest` and `term`, once for each entity it reveals, and whether its `stem_is_safe`."""
 
     def is_unsafe(n_both: Column, n_term: Column) -> Column:
         information = F.log(n_documents / F.col("n_entity"))
         disclosed = information + F.log(n_both / n_term)
         return (information > 0) & (disclosed >= disclosure.max_share * information)
 
-    scored = store(skew_join(pairs, terms, ["term"], spread_by=["entity"]))
+    # A term that would be safe even if it were in all of the entity's documents needs no count.
+    pairs = store(
+        skew_join(terms, mentions, ["digest"], spread_by=["term"]).where(
+            is_unsafe(F.col("n_entity"), F.col("n_term"))
+        )
+    )
+    n_both = F.sum("copies").alias("n_both")
     return (
-        skew_join(scored, entities, ["entity"], spread_by=["term"])
+        with_group_aggregates(pairs, ["entity", "term"], n_both, spread_by=["digest"])
         .where(is_unsafe(F.col("n_both"), F.col("n_term")))
         .select(
-            "entity",
+            "digest",
             "term",
             "stem",
             (~is_unsafe(F.col("n_entity"), F.col("n_stem"))).alias("stem_is_safe"),
@@ -126,52 +111,64 @@ def _stem(disclosure: Disclosure) -> Column:
     return F.substring("term", 1, disclosure.stem_chars)
 
 
-def _mentions(flagged: DataFrame, reach: int) -> DataFrame:
-    """Each span's `entity`, text and document, and the whole `terms` near it."""
+def _mentions(flagged: DataFrame, store: Store) -> DataFrame:
+    """Each text's `digest` with each `entity` in it, which `n_entity` documents mention.
 
-    def surroundings(cut) -> Column:
-        def mention(span: Column) -> Column:
-            is_number = span["kind"].isin("card", "phone")
-            value = F.when(is_number, digits_of(span["value"])).otherwise(F.lower(span["value"]))
-            # One character more shows whether the term at the far end is whole.
-            return F.struct(
-                text_digest(F.concat_ws(":", span["kind"], value)).alias("entity"),
-                cut(span["start"] - reach, span["start"] + 1).alias("before"),
-                cut(span["end"] + 1, span["end"] + reach + 2).alias("after"),
-            )
+    Entities that are in just the same texts have the same counts and are listed as one. So a long
+    directory of names and addresses doesn't pair every name with every address.
+    """
 
-        return F.transform("found", mention)
+    def entity(span: Column) -> Column:
+        is_number = span["kind"].isin("card", "phone")
+        value = F.when(is_number, digits_of(span["value"])).otherwise(F.lower(span["value"]))
+        return text_digest(F.concat_ws(":", span["kind"], value))
 
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    near = F.concat_ws(
-        " ", F.regexp_replace("before", f"^{TERM}", ""), F.regexp_replace("after", rf"{TERM}\z", "")
-    )
+    entities = F.explode(F.array_distinct(F.transform("found", entity))).alias("entity")
+    mentions = store(flagged.select("digest", entities).groupBy("digest", "entity").count())
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "digest")).alias(half) for half in ("high", "low"))
+    totals = F.struct(*halves).alias("texts"), F.sum("count").alias("n_entity")
     return (
-        flagged.withColumn("document", F.monotonically_increasing_id())
-        .select("digest", "document", F.inline(with_slicer(padded, surroundings)))
-        .select("digest", "document", "entity", evaluated_once(_terms(near)).alias("terms"))
+        with_group_aggregates(mentions, ["entity"], *totals, spread_by=["digest"])
+        .select("digest", F.col("texts").alias("entity"), "n_entity")
+        .distinct()
     )
 
 
-def _edits_by_text(
-    flagged: DataFrame, mentions: DataFrame, revealing: DataFrame, store: Store
+def _frequency_limits(mentions: DataFrame, n_documents: int, share: float) -> DataFrame:
+    """For each `digest`: a term in more than `limit` documents can reveal none of its entities."""
+    limit = F.ceil(F.pow(F.max("n_entity"), share) * n_documents ** (1 - share))
+    return mentions.groupBy("digest").agg(limit.alias("limit"))
+
+
+def _rare_terms(
+    texts: DataFrame, flagged: DataFrame, limits: DataFrame, disclosure: Disclosure, store: Store
 ) -> DataFrame:
-    """For each `digest` with any, the map of its terms that reveal its entities to replacements."""
-    at_risk = mentions.select("digest", "entity").distinct()
-    at_risk = store(
-        skew_join(at_risk, revealing.select("entity").distinct(), ["entity"], spread_by=["digest"])
-    )
-    chosen = skew_join(
-        flagged, at_risk.select("digest").distinct(), ["digest"], spread_by=["doc_id"]
+    """Each `digest` and its `copies`, with each `term` within its limit, the `stem` and counts."""
+    counted = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    # A stem is in at least as many documents as its most common term, which errs towards removal.
+    stemmed = store(
+        counted.select("term", _stem(disclosure).alias("stem"), F.col("count").alias("n_term"))
     )
-    terms = store(
-        chosen.select("digest", F.explode(_terms(F.col("text"))).alias("term")).distinct()
+    stems = stemmed.groupBy("stem").agg(F.max("n_term").alias("n_stem"))
+    listed = store(
+        flagged.select("digest", _terms(F.col("text")).alias("terms"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.first("terms").alias("terms"))
+        .join(limits.hint("merge"), "digest")
     )
+    held = listed.select("digest", "copies", "limit", F.explode("terms").alias("term"))
+    rare = stemmed.where(F.col("n_term") <= (listed.agg(F.max("limit")).first()[0] or 0))
+    candidates = store(rare.join(held.select("term").distinct(), "term", "left_semi"))
+    terms = store(skew_join(candidates, stems, ["stem"], spread_by=["term"]))
+    joined = skew_join(held, terms, ["term"], spread_by=["digest"])
+    return joined.where(F.col("n_term") <= F.col("limit")).drop("limit")
+
+
+def _edits_by_text(revealing: DataFrame) -> DataFrame:
+    """For each `digest` with any, the map of its terms that reveal its entities to replacements."""
     replacement = F.when(F.col("stem_is_safe"), F.concat("stem", F.lit("*"))).otherwise(REMOVED)
     return (
-        skew_join(terms, revealing, ["term"], spread_by=["digest"])
-        .join(at_risk, ["digest", "entity"], "left_semi")
-        .groupBy("digest", "term", "stem")
+        revealing.groupBy("digest", "term", "stem")
         .agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
         .groupBy("digest")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", replacement))).alias("edits"))
