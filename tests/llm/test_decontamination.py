@@ -9,7 +9,7 @@ from tests.helpers import assert_same_rows, plan_of, read_rows
 from tests.llm.corpus import ITEM, ODD_TEXTS, edited, frame, prose
 from vaxlake.llm import queries
 from vaxlake.llm.decontamination import Matching, flag_contamination, weighted_shingles
-from vaxlake.llm.simhash_index import HammingIndex
+from vaxlake.llm.simhash_index import MAX_RADIUS, HammingIndex
 
 
 def normal_words(text):
@@ -40,7 +40,6 @@ def leaks_plainly(text, items, matching):
             for start in starts
             if (score := similarity(window := words[start : start + len(item)], item))
             >= matching.min_similarity
-            and (simhash(window) ^ simhash(item)).bit_count() <= matching.radius
         ]
         if found:
             yield max(found, key=lambda leak: leak[3])
@@ -99,6 +98,19 @@ def test_leaks_match_brute_force_in_one_part_or_several(spark, matching, part_by
     )
 
 
+def test_similar_copies_are_found_however_far_their_fingerprints_are(spark):
+    items = [prose(seed, 21) for seed in range(1000)]
+    copies = [edited(item, 10) for item in items]
+    scores = [similarity(copy.split(), item.split()) for copy, item in zip(copies, items)]
+    similar = [i for i, score in enumerate(scores) if score >= Matching().min_similarity]
+    apart = (simhash(items[i].split()) ^ simhash(copies[i].split()) for i in similar)
+    assert any(bits.bit_count() > MAX_RADIUS for bits in apart)
+    result = flag_contamination(frame(spark, copies), frame(spark, items, ITEM))
+    assert_same_rows(
+        result.selectExpr("doc_id", "inline(leaks)"), [(i, i, 0, 21, scores[i]) for i in similar]
+    )
+
+
 def test_a_leak_at_the_end_of_a_very_long_text(spark):
     item = prose(1, 20)
     docs = frame(spark, [f"{prose(2, 500_000)} {item}"])

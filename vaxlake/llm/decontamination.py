@@ -1,9 +1,10 @@
 """Find benchmark items inside documents, also with other case or punctuation or a few edits.
 
 Every window of a document that is as long as some item is a possible leak. Its SimHash is looked up
-among the items of that length, in an index that returns all fingerprints within a radius. The exact
-weighted Jaccard similarity of the shingles then decides. A window is passed over only if so few of
-its shingles occur in any item that it can't reach the similarity.
+among the items of that length, in an index that returns all fingerprints within a radius. A similar
+window can lie outside any radius by chance, so it is also looked up by the items' rarest shingles,
+which misses none. The exact weighted Jaccard similarity of the shingles then decides. A window is
+passed over only if so few of its shingles occur in any item that it can't reach the similarity.
 
 Words are runs of letters, marks and digits, in lower case. A shingle weighs its length in bytes, so
 runs of short, common words count for little.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.functions.names import spare_name
 from vaxlake.llm.arrays import (
+    changes,
     merge_spans,
     offsets,
     ranges,
@@ -39,7 +41,7 @@ from vaxlake.operators.joins import skew_join
 
 # A benchmark is broadcast in parts that take about this much of a task's memory when indexed.
 PART_BYTES = 128 * 2**20
-_BYTES_PER_ITEM, _BYTES_PER_TEXT_BYTE = 12_000, 12
+_BYTES_PER_ITEM, _BYTES_PER_TEXT_BYTE = 12_000, 24
 
 _MAX_WORD_WEIGHT = 16
 _WINDOWS_AT_ONCE = 2**14
@@ -55,7 +57,7 @@ _LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double
 
 @dataclass(frozen=True)
 class Matching:
-    """A window is a leak if its fingerprint is within `radius` bits and it is similar enough."""
+    """A window is a leak if it is similar enough, within the index's `radius` in bits or not."""
 
     shingle_words: int = 3
     radius: int = 14
@@ -170,6 +172,8 @@ class LeakFinder:
         self._shift = np.uint64(64 - (64 * len(self._known)).bit_length())
         self._maybe_known = np.zeros(2 ** (64 - int(self._shift)), bool)
         self._maybe_known[self._known >> self._shift] = True
+        self._groups = groups
+        self._anchors, self._anchor_items = self._rarest_shingles()
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Each text's leaks."""
@@ -180,8 +184,7 @@ class LeakFinder:
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         least = self._matching.min_similarity, -math.inf, 0
         for starts, ends, groups in self._windows(shingles, hits, known):
-            prints = window_fingerprints(shingles.hashes, shingles.weights, starts, ends)
-            windows, items, _ = self._index.search(prints, groups)
+            windows, items = self._candidates(shingles, starts, ends, groups)
             starts, ends = starts[windows], ends[windows]
             owners = np.searchsorted(shingles.bounds, starts, "right") - 1
             # The most promising window goes first, so that few of its neighbours need comparing.
@@ -204,6 +207,43 @@ class LeakFinder:
         ]
         return pa.array(leaks, pa.list_(pa.struct(_LEAK)))
 
+    def _rarest_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes and their items: so many of each that a similar window must hold one."""
+        hashes, weights, _ = self._items
+        items = np.repeat(np.arange(len(self._ids)), self._ends - self._starts)
+        _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((counts[which], items))
+        before = offsets(weights[order])
+        # A window that lacks all the rarer shingles shares at most the weight from here on.
+        rest = before[self._ends[items]] - before[:-1]
+        needed = rest / self._weights[items] >= self._matching.min_similarity
+        hashes, items = hashes[order[needed]], items[needed]
+        order = np.argsort(hashes, kind="stable")
+        order = order[changes(hashes[order]) | changes(items[order])]
+        return hashes[order], items[order]
+
+    def _candidates(
+        self, shingles: Shingles, starts: np.ndarray, ends: np.ndarray, groups: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each window and item of its length with near fingerprints or a rare shingle in common."""
+        firsts, afters = merge_spans(starts, ends)
+        places = ranges(firsts, afters - firsts)
+        low = np.searchsorted(self._anchors, shingles.hashes[places])
+        counts = np.searchsorted(self._anchors, shingles.hashes[places], "right") - low
+        places, items = np.repeat(places, counts), self._anchor_items[ranges(low, counts)]
+        # In order of group and start, the windows of one length that cover a place are a run.
+        order, stride = np.lexsort((starts, groups)), len(shingles.hashes) + 1
+        keys = self._groups[items] * stride + places
+        first = np.searchsorted((groups * stride + ends)[order], keys, "right")
+        after = np.searchsorted((groups * stride + starts)[order], keys, "right")
+        firsts, afters = merge_spans(items << 32 | first, items << 32 | after)
+
+        prints = window_fingerprints(shingles.hashes, shingles.weights, starts, ends)
+        near, near_items, _ = self._index.search(prints[order], groups[order])
+        pairs = np.union1d(ranges(firsts, afters - firsts), near_items << 32 | near)
+        items, windows = np.divmod(pairs, 2**32)
+        return order[windows], items
+
     def _known_weights(self, shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
         """Where the shingles of any item occur, and the running total of their weights."""
         hits = np.flatnonzero(self._maybe_known[(shingles.hashes >> self._shift).view(np.int64)])
