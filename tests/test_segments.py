@@ -1,12 +1,14 @@
 """Segmentation, against numpy and on planted groups."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.brute_force import all_distances, dbscan_labels
 from tests.helpers import assert_same_rows, stated_result
 from vaxlake.models.kmeans import compare_segment_counts, fit_segments
 from vaxlake.models.profiles import COORDINATES, FEATURES
+from vaxlake.operators.lloyd import fit_together
 from vaxlake.plans.segments import assign, publish
 from vaxlake.queries import segments
 from vaxlake.sources.tables import literal_table
@@ -77,6 +79,16 @@ def test_the_planted_number_of_segments_is_chosen(spark):
     assert results[1][1:4] == pytest.approx((120, cost, silhouette))
 
 
+def test_a_small_far_group_among_many_points_gets_a_centre(spark):
+    groups = np.array([[0.0, 0, 0], [0, 1000, 0], [20, 0, 0], [24, 0, 0]])
+    points = np.repeat(groups, [15_000, 2, 15_000, 15_000], axis=0)
+    points += np.random.default_rng(4).normal(0, 0.1, points.shape)
+    table = spark.createDataFrame(pa.table({"point": points.tolist()}))
+    fitted = np.array(fit_together(table, [3], starts=4, seed=17)[3])
+    best = np.array([*groups[:2], groups[2:].mean(axis=0)])
+    assert np.linalg.norm(best[:, None] - fitted, axis=2).min(axis=1).max() < 0.5
+
+
 def test_choosing_the_number_of_segments_on_the_sample(spark, medium_dir):
     features = stated_result(medium_dir, "segment_features")
     points = features.select(COORDINATES).to_pandas().to_numpy()

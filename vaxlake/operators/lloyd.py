@@ -8,11 +8,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Starting centres are chosen, and first improved, on at most this many distinct points.
-SEEDING_POINTS = 2048
+# If there are no more points than this, all are fetched, and moving the centres takes no jobs.
+LOCAL_POINTS = 2048
 MAX_PASSES = 100
 TOLERANCE = 1e-4
 
@@ -26,11 +27,13 @@ def fit_together(
     """
     if not counts:
         return {}
-    drawn = points.distinct().orderBy(F.xxhash64(F.lit(seed), "point")).take(SEEDING_POINTS)
-    sample, generator = np.array([row.point for row in drawn]), np.random.default_rng(seed)
-    fits = [_seeded(sample, count, generator) for count in counts for _ in range(starts)]
+    fits = _seeded(points, [count for count in counts for _ in range(starts)], seed)
+    fetched = np.array([row.point for row in points.take(LOCAL_POINTS + 1)])
     for _ in range(MAX_PASSES):
-        totals = _cluster_totals(points, fits)
+        if len(fetched) <= LOCAL_POINTS:
+            totals = [_totals(fetched, centres) for centres in fits]
+        else:
+            totals = _cluster_totals(points, fits)
         moved = [_means(centres, sums) for centres, sums in zip(fits, totals)]
         settled = all(np.abs(new - old).max() <= TOLERANCE for new, old in zip(moved, fits))
         fits = moved
@@ -41,17 +44,38 @@ def fit_together(
     return {len(fits[number]): fits[number].tolist() for number in worst_first}
 
 
-def _seeded(sample: np.ndarray, count: int, generator: np.random.Generator) -> np.ndarray:
-    """K-Means++: each further centre is drawn by its squared distance from the nearest so far."""
-    centres = generator.choice(sample, 1)
-    while len(centres) < count:
-        gaps = _squared_distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, generator.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(MAX_PASSES):
-        centres, before = _means(centres, _totals(sample, centres)), centres
-        if np.array_equal(centres, before):
-            break
-    return centres
+def _seeded(points: DataFrame, counts: list[int], seed: int) -> list[np.ndarray]:
+    """K-Means++ over all points: each pass gives one more centre to every fit that lacks some."""
+    fits: list[list] = [[] for _ in counts]
+    for step in range(max(counts)):
+        short = {fit: np.array(fits[fit]) for fit, count in enumerate(counts) if step < count}
+        for fit, point in _drawn(points, short, [seed, step]).collect():
+            fits[fit].append(point)
+    return [np.array(centres) for centres in fits]
+
+
+def _drawn(points: DataFrame, fits: dict[int, np.ndarray], seeds: list[int]) -> DataFrame:
+    """For each fit, one point drawn by its squared distance from the nearest centre, if any.
+
+    Every point waits an exponential time at that rate, and the first to finish is taken.
+    """
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        generator = np.random.default_rng([*seeds, TaskContext.get().partitionId()])
+        for batch in batches:
+            some, winners, times = _coordinates(batch), [], []
+            for centres in fits.values():
+                gaps = _squared_distances(some, centres).min(axis=1) if len(centres) else 1.0
+                waits = np.full(len(some), np.inf)
+                np.divide(generator.exponential(size=len(some)), gaps, out=waits, where=gaps > 0)
+                winners.append(waits.argmin())
+                times.append(waits.min())
+            yield pa.record_batch(
+                {"fit": list(fits), "time": times, "point": batch["point"].take(winners)}
+            )
+
+    finishers = points.mapInArrow(race, "fit long, time double, point array<double>")
+    return finishers.groupBy("fit").agg(F.min_by("point", "time"))
 
 
 def _cluster_totals(points: DataFrame, fits: list[np.ndarray]) -> list[np.ndarray]:
@@ -59,7 +83,7 @@ def _cluster_totals(points: DataFrame, fits: list[np.ndarray]) -> list[np.ndarra
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            some = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            some = _coordinates(batch)
             values = np.vstack([_totals(some, centres) for centres in fits]).ravel()
             yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
@@ -68,6 +92,10 @@ def _cluster_totals(points: DataFrame, fits: list[np.ndarray]) -> list[np.ndarra
     return np.split(table, np.cumsum([len(centres) for centres in fits])[:-1])
 
 
+def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+
+
 def _totals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each centre: the number, squared distances and coordinates of its points, summed."""
     distances = _squared_distances(points, centres)
