@@ -147,6 +147,28 @@ def executed_plans(spark):
         plans.append(execution.physicalPlanDescription())
 
 
+@contextmanager
+def stage_measures(spark, measure):
+    """Gives a list that, after the block, holds the `measure` of each stage run within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+
+    earlier, measures = stages(), []
+    last = earlier.next().stageId() if earlier.hasNext() else -1
+    yield measures
+    newest_first = stages()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
+        measures.append(measure(stage))
+
+
+def shuffled_rows(spark):
+    return stage_measures(spark, lambda stage: stage.shuffleWriteRecords())
+
+
 def shuffled_columns(plans):
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
     return set(re.findall(r"(\w+)#", " ".join(inputs)))

@@ -17,6 +17,7 @@ from tests.helpers import (
     input_table,
     municipality,
     settings,
+    shuffled_rows,
     stated_result,
     stopping,
     target,
@@ -26,6 +27,7 @@ from vaxlake import layout, workspace
 from vaxlake.plans import coverage, file_loading, ledgers, population, trusted_doses
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources.csv_files import write_csv
+from vaxlake.sources.files import is_reachable
 from vaxlake.sources.folders import Folder
 from vaxlake.sources.lake import Lake, overwriting
 
@@ -170,6 +172,46 @@ def test_a_merge_neither_reads_nor_rewrites_what_it_does_not_touch(lake, lake_di
     assert [path.read_bytes() for path in untouched] == [b"unreadable"] * 3
 
 
+def test_a_few_corrections_shuffle_neither_the_table_nor_its_index(spark, lake, feed, register):
+    def records(first, end):
+        usual = feed([dose(0)]).drop("record_id", "lot")
+        ids = spark.range(first, end, numPartitions=1)
+        return ids.selectExpr("id AS record_id", "md5(string(id)) AS lot").crossJoin(usual)
+
+    far = 2 ** ledgers.RANGE_BITS[0]
+    trusted_doses.rebuild(lake, records(0, 50_000), register)
+    delivery = records(far, far + 1000).unionByName(feed([dose(7, 2, mes=4), dose(8, 2, doses=-1)]))
+    # The corrections fit in a broadcast, but not the whole delivery.
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}),
+        shuffled_rows(spark) as by_stage,
+    ):
+        entry = trusted_doses.merge_delivery(lake, delivery, register, "week")
+    assert 0 < max(by_stage) < 2000
+    assert_same_rows(entry, [(2, "week", 1000, 1, 1, 50_999, 50_999)])
+    stored = lake.read(layout.TRUSTED_DOSES)
+    assert_same_rows(stored.groupBy("mes", "revision").count(), [(3, 1, 50_998), (4, 2, 1)])
+    assert_same_rows(stored.where("record_id IN (7, 8)").select("record_id", "mes"), [(7, 4)])
+
+
+def test_thin_ranges_of_one_month_share_a_segment(lake, lake_dir, feed, register):
+    ids = [number << ledgers.RANGE_BITS[0] for number in range(10)]
+    trusted_doses.merge_delivery(lake, feed([dose(n) for n in ids]), register, "strays")
+    assert len(files_under(lake_dir / "trusted/doses")) == 1
+    trusted_doses.merge_delivery(lake, feed([dose(ids[-1], 2, mes=4)]), register, "correction")
+    stored = lake.read(layout.TRUSTED_DOSES).select("record_id", "mes")
+    assert_same_rows(stored, [*((n, 3) for n in ids[:-1]), (ids[-1], 4)])
+
+
+def test_merging_works_where_only_spark_reaches_the_lake(lake, feed, register, monkeypatch):
+    assert is_reachable(lake.root.uri) and not is_reachable("unheard://store/lake")
+    monkeypatch.setattr("vaxlake.sources.lake.is_reachable", lambda uri: False)
+    trusted_doses.rebuild(lake, feed([dose(1), dose(2)]), register)
+    trusted_doses.merge_delivery(lake, feed([dose(1, 2)]), register, "second")
+    stored = lake.read(layout.TRUSTED_DOSES).select("record_id", "revision")
+    assert_same_rows(stored, [(1, 2), (2, 1)])
+
+
 def test_scattered_ids_make_few_files_and_are_still_found(
     lake, lake_dir, feed, register, monkeypatch
 ):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vaxlake.cleaning.codes import resolve_codes
 from vaxlake.functions.text import empty_to_null, strip
-from vaxlake.operators.joins import prefilter
 from vaxlake.operators.ordering import first_rows
 
 
@@ -40,7 +39,7 @@ def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
 
     `previous` is a struct of the stored version that each replaces, or null for a new record.
     """
-    concerned = current_versions(prefilter(stored, delivery.select("record_id")))
+    concerned = current_versions(stored)
     previous = concerned.select("record_id", F.struct(*stored.columns).alias("previous"))
     return (
         current_versions(delivery)

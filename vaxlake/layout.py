@@ -68,8 +68,9 @@ MEMBER_HEADERS = Table(
     "url string, member_pos int, member string, outcome string, header array<string>",
 )
 
-# Records of the dose feed. Within a month, a `segment` holds records of one range of ids that came
-# together, so a correction rewrites just those. The index says where each record is.
+# Records of the dose feed. Within a month, a `segment` holds records of one range of ids, or of a
+# few thin ones, that came together, so a correction rewrites just those. The index says where each
+# record is.
 _FEED_RECORD = SCHEMAS["dose_records"]
 _BY_ID = "range_bits int, id_range bigint, step int"
 _LEDGER_PARTITIONS = ("range_bits", "id_range", "step")
@@ -96,7 +97,7 @@ DOSE_TOTALS = Table(
 DOSE_CHANGES = Table(
     "trusted/dose_changes",
     f"""{_BY_ID}, delivery string, {_PLACED_RECORD}, problem string, received_year int,
-    segment string, previous struct<{_INDEX_ENTRY}>""",
+    previous struct<{_INDEX_ENTRY}>""",
     ("step",),
 )
 MERGE_LOG = Table(

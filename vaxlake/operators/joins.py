@@ -6,7 +6,8 @@ not from a random number, so a task that is run again sends every row to the sam
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,14 @@ def prefilter(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     return rows
 
 
+def sparse_groups(rows: DataFrame, n_keys: Mapping[Hashable, int]) -> set:
+    """The groups of `rows` with the fewest short keys, as many as one broadcast has room for."""
+    most = _broadcast_threshold(rows) // _BYTES_PER_HASHED_KEY
+    groups = sorted(n_keys, key=n_keys.get)
+    totals = accumulate(n_keys[group] for group in groups)
+    return {group for group, total in zip(groups, totals) if total <= most}
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise if a key occurs twice, since joining on it would double rows."""
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()

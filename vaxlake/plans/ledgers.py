@@ -7,13 +7,16 @@ scattered ids uses wider ranges, so no pattern of ids makes a flood of tiny file
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.cleaning.doses import newer_versions
+from vaxlake.operators.joins import sparse_groups
 from vaxlake.sources.lake import Lake, Table
+from vaxlake.sources.tables import literal_table
 
 # The ids of a range agree in all but so many bits. The narrowest holds about a million ids.
 RANGE_BITS = range(20, 64, 4)
@@ -28,8 +31,7 @@ class IdRanges:
     """The ranges that some rows' ids lie in, as narrow as a bounded list of them allows."""
 
     bits: int
-    numbers: frozenset[int]
-    n_rows: int
+    n_rows: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> IdRanges:
@@ -37,14 +39,17 @@ class IdRanges:
             counts = rows.groupBy(F.shiftright("record_id", bits)).count().take(_MAX_RANGES + 1)
             if len(counts) <= _MAX_RANGES:
                 break
-        return cls(bits, frozenset(row[0] for row in counts), sum(row[1] for row in counts))
+        return cls(bits, dict(counts))
 
     def widened(self, bits: int) -> set[int]:
-        return {number >> (bits - self.bits) for number in self.numbers}
+        return {number >> (bits - self.bits) for number in self.n_rows}
+
+    def without(self, numbers: set[int]) -> IdRanges:
+        return IdRanges(self.bits, {n: self.n_rows[n] for n in self.n_rows.keys() - numbers})
 
     def place(self, rows: DataFrame, step: int) -> DataFrame:
         """Add the columns that partition a ledger, with the narrowest well-filled ranges."""
-        most = max(_FEW_RANGES, self.n_rows // _MIN_ROWS_PER_RANGE)
+        most = max(_FEW_RANGES, sum(self.n_rows.values()) // _MIN_ROWS_PER_RANGE)
         bits = next(b for b in RANGE_BITS if b >= self.bits and len(self.widened(b)) <= most)
         id_range = F.shiftright("record_id", bits)
         return rows.withColumns(
@@ -55,17 +60,31 @@ class IdRanges:
 def changes_since(lake: Lake, ledger: Table, delivery: DataFrame, step: int) -> DataFrame:
     """The delivery's versions that outrank the ledger's, each with its `previous` entry or null.
 
-    They come with the columns that place them in the ledger at `step`.
+    They come with the columns that place them in the ledger at `step`. Late corrections reach into
+    most old ranges with a few ids each. Of those ranges, only the entries concerned are shuffled.
     """
     ranges, folder = IdRanges.of(delivery), lake.folder(ledger)
-    touched = []
-    for width in folder.names():
+    stored = {width: (folder / width).names() for width in folder.names()}
+    sparse = sparse_groups(delivery, ranges.n_rows)
+    crowded = _overlapping(stored, ranges.without(sparse))
+    known = lake.read_partitions(ledger, crowded)
+    if others := _overlapping(stored, ranges) - crowded:
+        numbers = literal_table(lake.spark, [(number,) for number in sparse], "number bigint")
+        is_sparse = F.shiftright("record_id", ranges.bits) == F.col("number")
+        ids = delivery.select("record_id").join(F.broadcast(numbers), is_sparse, "left_semi")
+        entries = lake.read_partitions(ledger, others)
+        known = known.unionByName(entries.join(F.broadcast(ids), "record_id", "left_semi"))
+    return ranges.place(newer_versions(delivery, known.drop(*ledger.partition_by)), step)
+
+
+def _overlapping(stored: Mapping[str, list[str]], ranges: IdRanges) -> set[str]:
+    """Those of a ledger's folders, listed by width, that may hold ids of `ranges`."""
+    found = set()
+    for width, names in stored.items():
         bits = _value(width)
         wanted, finer_by = ranges.widened(max(bits, ranges.bits)), max(ranges.bits - bits, 0)
-        names = (folder / width).names()
-        touched += [f"{width}/{name}" for name in names if _value(name) >> finer_by in wanted]
-    known = lake.read_partitions(ledger, touched).drop(*ledger.partition_by)
-    return ranges.place(newer_versions(delivery, known), step)
+        found |= {f"{width}/{name}" for name in names if _value(name) >> finer_by in wanted}
+    return found
 
 
 def _value(partition_name: str) -> int:

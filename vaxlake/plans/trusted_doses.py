@@ -20,6 +20,9 @@ _YEARLY = "arrivals of "
 _CHANGE_COUNTS = ("n_inserted", "n_updated", "n_deleted")
 _TABLE_TOTALS = ("n_rows", "doses")
 
+# Ranges of ids that bring a month fewer rows than this share segments of about this size.
+_THIN_SEGMENT_ROWS = 2**15
+
 
 def rebuild(lake: Lake, feed: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Replace both tables from one pass over the feed; store and return the records per month."""
@@ -54,22 +57,25 @@ def merge_delivery(
     index is read for the delivery's ranges of ids. New versions are appended, and only the
     segments that hold a replaced one are read and rewritten.
     """
+    last_begun = lake.last_partition(layout.DOSE_CHANGES)
 
     def find_changes(step: int) -> DataFrame:
         changes = assess(changes_since(lake, layout.DOSE_INDEX, delivery, step), municipalities)
-        return _beside_replaced(_placed(changes)).withColumn("delivery", F.lit(name))
+        return _placed(changes).withColumn("delivery", F.lit(name))
 
     def apply_changes(step: int, changes: DataFrame) -> DataFrame:
+        changes = _in_segments(changes, step)
         previous = changes.select("previous.*")
         additions = {
             layout.TRUSTED_DOSES: trusted(changes),
             layout.REJECTED_DOSES: rejected(changes),
         }
         writes = [partial(lake.fill_partitions, layout.DOSE_INDEX, _index_entries(changes))]
+        repeat = step <= last_begun
         for table, added in additions.items():
             # A previous version has the partition columns of the table that it is in.
             removed = previous.dropna(subset=list(table.partition_by))
-            writes.append(partial(lake.upsert, table, ["record_id"], removed, added, step))
+            writes.append(partial(lake.upsert, table, ["record_id"], removed, added, step, repeat))
         run_concurrently(lake.spark, writes)
         return _log_entry(
             changes, lake.read_partitions(layout.MERGE_LOG, [f"step={step - 1}"]), name
@@ -113,14 +119,31 @@ def _placed(assessed: DataFrame) -> DataFrame:
     return assessed.withColumns({"received_year": arrival, "segment": segment})
 
 
-def _beside_replaced(changes: DataFrame) -> DataFrame:
-    """Where a segment is rewritten anyway, add to it rather than start another small one."""
+def _in_segments(changes: DataFrame, step: int) -> DataFrame:
+    """Give each change a `segment`, so that few small ones are started.
+
+    Where a segment is rewritten anyway, it is added to, and thin ranges of one month share theirs.
+    The choice is made on one count for each month and range, so no record is shuffled for it.
+    """
     is_trusted, before = F.col("problem").isNull(), F.col("previous")
-    place = [*(F.when(is_trusted, F.col(name)) for name in ("ano", "mes")), F.col("received_year")]
-    stays = F.array(*place).eqNullSafe(F.array(before.ano, before.mes, before.received_year))
-    # A range of ids bounds the window.
-    rewritten = F.min(F.when(stays, before.segment)).over(Window.partitionBy(*place, "id_range"))
-    return changes.withColumn("segment", F.coalesce(rewritten, "segment"))
+    place = F.array(*(F.when(is_trusted, F.col(name)) for name in ("ano", "mes")), "received_year")
+    stays = place.eqNullSafe(F.array(before.ano, before.mes, before.received_year))
+    rewritten = F.array_min(F.collect_set(F.when(stays, before.segment)))
+    located = changes.withColumn("place", F.array_join(place, "/", ""))
+    group, n_rows = ["place", "id_range"], F.col("n_rows")
+    in_id_order = Window.partitionBy("place").orderBy("id_range")
+    is_thin = n_rows < _THIN_SEGMENT_ROWS
+    pool = F.floor(F.sum(F.when(is_thin, n_rows)).over(in_id_order) / _THIN_SEGMENT_ROWS)
+    first_of_pool = F.min("id_range").over(Window.partitionBy("place", "pool"))
+    new = F.concat_ws("_", F.lit(step), F.when(is_thin, first_of_pool).otherwise(F.col("id_range")))
+    segments = (
+        located.groupBy(group)
+        .agg(F.count("*").alias("n_rows"), rewritten.alias("rewritten"))
+        .withColumn("pool", F.when(is_thin, pool))
+        .select(*group, F.coalesce("rewritten", new).alias("segment"))
+    )
+    chosen = changes.sparkSession.createDataFrame(segments.toArrow())
+    return located.join(F.broadcast(chosen), group, "left").drop("place")
 
 
 def _index_entries(records: DataFrame) -> DataFrame:

@@ -49,6 +49,15 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
+def is_reachable(uri: str) -> bool:
+    """Whether the functions here can open a URI. Hadoop knows more file systems than Arrow."""
+    try:
+        locate(uri)
+    except (OSError, ValueError, NotImplementedError):
+        return False
+    return True
+
+
 def content_column(files: DataFrame) -> str:
     return "payload" if "payload" in files.columns else "path"
 
@@ -134,6 +143,25 @@ def move_into_place(staged_uri: str, target_uri: str) -> None:
         raise
 
 
+def copy_folders(spark: SparkSession, names: Iterable[str], source: Folder, target: Folder) -> None:
+    """Copy the visible files of the named folders in `source` to the same places in `target`."""
+    source_uri, target_uri = source.uri, target.uri
+
+    def copy(name: str) -> Iterator[tuple[str]]:
+        filesystem, old = locate(f"{source_uri}/{name}")
+        _, new = locate(f"{target_uri}/{name}")
+        for entry in filesystem.get_file_info(fs.FileSelector(old, allow_not_found=True)):
+            if entry.is_file and not entry.base_name.startswith(("_", ".")):
+                filesystem.create_dir(new)
+                filesystem.copy_file(entry.path, unfinished := f"{new}/.{uuid.uuid4().hex}")
+                filesystem.move(unfinished, f"{new}/{entry.base_name}")
+                yield (entry.path,)
+
+    folders = literal_table(spark, [(name,) for name in names], "name string")
+    copied = expand_rows(folders, copy, ["name"], [], "path string")
+    copied.write.format("noop").mode("append").save()
+
+
 def store_files(files: DataFrame, root: Folder, staging: Folder) -> DataFrame:
     """Copy each file to its `object_key` under `root`, by way of `staging`.
 

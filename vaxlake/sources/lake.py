@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaxlake.sources.folders import Folder
+from vaxlake.operators.joins import sparse_groups
+from vaxlake.sources.files import copy_folders, is_reachable
+from vaxlake.sources.folders import SUCCESS_MARKER, Folder
 from vaxlake.sources.tables import literal_table
 from vaxlake.workspace import run_concurrently, scratch_folder
 
 STAGING = "staging"
 
+# When a partition is rewritten, its files below this size are combined.
+SMALL_FILE_BYTES = 2**19
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,7 +49,7 @@ def overwriting(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", partitions)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .option(_MARK_SUCCESS, "true")
     )
 
 
@@ -116,13 +123,20 @@ class Lake:
         """Add or replace the partitions that `rows` belong in, and leave all others."""
         _write(table.conform(rows), self.folder(table), table.partition_by, partitions="dynamic")
 
-    def replace_partitions(self, table: Table, rows: DataFrame, names: set[str]) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, names: set[str], grouped: DataFrame | None = None
+    ) -> None:
         """Replace the partitions with those `names` by `rows`, which are read twice.
 
+        `grouped` are further rows that come in runs of the same partition, and need no shuffle.
         A partition that gets no rows is emptied, where Spark alone would leave it as it was.
         """
         rows, folder = table.conform(rows), self.folder(table)
-        fill = partial(self.fill_partitions, table, rows)
+        arranged = rows.hint("rebalance", *table.partition_by)
+        if grouped is not None:
+            grouped = table.conform(grouped)
+            rows, arranged = rows.union(grouped), arranged.union(grouped)
+        fill = partial(_write, arranged, folder, table.partition_by, False, "dynamic")
         look = partial(partition_names, table, rows)
         _, filled = run_concurrently(self.spark, [fill, look])
         no_rows = rows.drop(*table.partition_by).limit(0)
@@ -131,38 +145,65 @@ class Lake:
         )
 
     def upsert(
-        self, table: Table, key: list[str], removed: DataFrame, added: DataFrame, step: int
+        self,
+        table: Table,
+        key: list[str],
+        removed: DataFrame,
+        added: DataFrame,
+        step: int,
+        may_repeat: bool = True,
     ) -> None:
         """Take out `removed` and put in `added`, rewriting only the partitions of `removed`.
 
         `removed` needs the key and the partition columns. An added row must belong in one of those
-        partitions or in a new one. What stays of a partition is staged before any is replaced, so
+        partitions or in a new one. The partitions' files are copied before any is replaced, so
         after a stop the same call finishes the work from there. A table has one place for that
         copy, so a stop leaves at most one, until the next rewrite.
+
+        Turn off `may_repeat` if this step was never begun and every stored key of `added` is in
+        `removed`. Large files that lose few rows are then rewritten without a shuffle.
         """
-        touched = partition_names(table, removed)
+        counts = removed.groupBy(*table.partition_by).count()
+        n_removed = dict(counts.select(table.partition_name(), "count").collect())
+        touched = set(n_removed)
         if not touched:
             self._publish(table, added, touched)
             return
 
         staging = self.root / STAGING / table.location
-        reader = self.spark.read.schema(table.schema)
-
-        def stage(location: str) -> None:
-            # If this is a repeat, the partitions already hold the added rows.
-            changed = removed.select(key).union(added.select(key))
-            kept = self.read_partitions(table, touched).join(changed, key, "left_anti")
-            marked = kept.withColumn("staged", F.lit(step))
-            overwriting(marked).partitionBy("staged").parquet(location)
-
+        stage = partial(self._copy_partitions, table, touched, step)
         resumed = staging.is_complete() and staging.holds(f"staged={step}")
         with nullcontext() if resumed else staging.written_for_now(stage):
-            kept = table.conform(reader.parquet(staging.uri))
-            self._publish(table, kept.unionByName(table.conform(added)), touched)
-
-    def _publish(self, table: Table, rows: DataFrame, touched: set[str]) -> None:
+            stored = self.spark.read.schema(table.schema).parquet(staging.uri)
+            changed, grouped = removed.select(key), None
+            if may_repeat:
+                # The partitions may already hold the added rows.
+                changed = changed.union(added.select(key))
+            elif sparse := sparse_groups(removed, n_removed):
+                loses_few = ~table.partition_name().isin(touched - sparse)
+                stays_whole = loses_few & (F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
+                few = F.broadcast(removed.where(loses_few).select(key))
+                grouped = stored.where(stays_whole).join(few, key, "left_anti")
+                stored = stored.where(~stays_whole)
+            kept = table.conform(stored.join(changed, key, "left_anti"))
+            self._publish(table, kept.union(table.conform(added)), touched, grouped)
+
+    def _copy_partitions(self, table: Table, names: set[str], step: int, location: str) -> None:
+        staging = Folder(self.spark, location)
+        # Copying bytes costs far less than decoding and encoding rows, which is the last resort.
+        as_bytes = is_reachable(location)
+        rows = self.read_partitions(table, [] if as_bytes else names)
+        writer = overwriting(rows.withColumn("staged", F.lit(step))).partitionBy("staged")
+        writer.option(_MARK_SUCCESS, "false").parquet(location)
+        if as_bytes:
+            copy_folders(self.spark, names, self.folder(table), staging / f"staged={step}")
+        staging.mark(SUCCESS_MARKER)
+
+    def _publish(
+        self, table: Table, rows: DataFrame, touched: set[str], grouped: DataFrame | None = None
+    ) -> None:
         if touched:
-            self.replace_partitions(table, rows, touched)
+            self.replace_partitions(table, rows, touched, grouped)
         else:
             self.fill_partitions(table, rows)
 
