@@ -24,6 +24,7 @@ from tests.helpers import (
     settings,
     shuffled_columns,
     stopping,
+    write_tables,
 )
 from tests.odd_tables import FILES, PORTAL
 from vaxlake import layout
@@ -90,6 +91,32 @@ def test_raw_layer_holds_exactly_the_winning_files(spark, lake, lake_dir, odd_di
     assert lake.read(layout.DISCOVERY_PROBLEMS).where("dataset = 'pageless'").count() == 1
 
 
+def test_recorded_files_are_written_once_and_share_their_receipts(
+    spark, lake, lake_dir, tmp_path, monkeypatch
+):
+    site = {f"url{number}": b"%d" % number for number in range(50)}
+    recorded = [{"url": url, "status": 200, "payload": body} for url, body in site.items()]
+    web = RecordedWeb(spark, write_tables(tmp_path / "web", remote_files=recorded))
+    planned = candidates(spark, *((url, url) for url in site), ("url0", "twin"))
+    store_files, staged = landing.store_files, {}
+
+    def noting_the_staged(*arguments):
+        paths = (path for path in (lake_dir / "staging").rglob("*") if path.is_file())
+        staged.update({path.read_bytes(): path.stat().st_ino for path in paths})
+        return store_files(*arguments)
+
+    monkeypatch.setattr(landing, "store_files", noting_the_staged)
+    with stopping(monkeypatch, Lake, "write_partition"), pytest.raises(Stop):
+        landing.land_files(lake, web, planned)
+    year = lake_dir / "raw/pni/ano=2024"
+    assert files_under(year) == site | {"twin": b"0"}
+    assert [url for url in site if (year / url).stat().st_ino != staged[site[url]]] == ["url0"]
+    assert len(files_under(lake_dir / layout.DOWNLOAD_RECEIPTS)) == 1
+
+    gone = RecordedWeb(spark, write_tables(tmp_path / "gone", remote_files=[]))
+    assert_same_rows(landing.land_files(lake, gone, planned).select("status"), [("ok",)] * 51)
+
+
 def test_live_ingestion_requests_each_url_once(lake, lake_dir, tmp_path):
     links = [f"/dataset/doses-aplicadas-2024/resource/{name}" for name in "abcda"]
     site = {

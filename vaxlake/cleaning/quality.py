@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StringType
 from vaxlake.cleaning.doses import reporting_delay
 from vaxlake.functions.numbers import first_day, month_index
 from vaxlake.functions.text import strip
+from vaxlake.operators.frequencies import value_frequencies
 from vaxlake.operators.joins import lookup_join, skew_join
 from vaxlake.workspace import materialize
 
@@ -23,49 +25,42 @@ SAME_DOSE = ["patient_id", "vaccine", "dose_no", "applied_on"]
 def profile_table(rows: DataFrame) -> DataFrame:
     """Each column's nulls, distinct values and top frequency; for text also blanks and length.
 
-    All columns are counted in one scan and one shuffle. Each value travels in a slot of its own
-    type, so nothing is turned into text and no two values are confused.
+    Columns of one type are counted together, so nothing is turned into text and no two values are
+    confused. Each type takes a scan of its own columns, so `rows` should be a stored table.
     """
-    fields = rows.schema.fields
-    slots = list(dict.fromkeys([StringType(), *(field.dataType for field in fields)]))
-    slot_names = [f"slot_{number}" for number in range(len(slots))]
-    index, count, text = F.col("_index"), F.col("count"), F.col(slot_names[0])
-
-    def slot_value(slot_type) -> Column:
-        choices = [
-            F.when(index == position, rows[position])
-            for position, field in enumerate(fields)
-            if field.dataType == slot_type
-        ]
-        return F.coalesce(*choices, F.lit(None).cast(slot_type))
-
-    all_indexes = F.explode(F.lit(list(range(len(fields))))).alias("_index")
-    frequencies = (
-        rows.select("*", all_indexes)
-        .groupBy(index, *(slot_value(slot).alias(name) for slot, name in zip(slots, slot_names)))
-        .count()
-    )
+    n_rows, positions = rows.count(), {}
+    for position, field in enumerate(rows.schema):
+        positions.setdefault(field.dataType, []).append(position)
+    of_one_type = (rows.select(*(rows[at] for at in group)) for group in positions.values())
+    return reduce(DataFrame.union, (_profile_columns(part, n_rows) for part in of_one_type))
+
+
+def _profile_columns(rows: DataFrame, n_rows: int) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    is_text = rows.schema[0].dataType == StringType()
+    text = value if is_text else F.lit(None).cast("string")
     # An empty table still has columns to report on.
-    no_rows = rows.sparkSession.range(1).select(all_indexes, F.lit(0).alias("count"))
-    is_null = F.least(F.lit(True), *map(F.isnull, slot_names))
-    is_text = F.lit([field.dataType == StringType() for field in fields])[index]
+    no_rows = rows.sparkSession.range(0, len(rows.columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("position"), F.lit(0).alias("count")
+    )
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, count)))
 
     return (
-        frequencies.unionByName(no_rows, allowMissingColumns=True)
-        .groupBy(index)
+        value_frequencies(rows, n_rows)
+        .unionByName(no_rows, allowMissingColumns=True)
+        .groupBy("position")
         .agg(
-            F.lit(rows.columns)[index].alias("column_name"),
+            F.lit(rows.columns)[F.col("position")].alias("column_name"),
             F.sum(count).alias("n_rows"),
-            rows_where(is_null).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
-            F.zeroifnull(F.max(F.when(~is_null, count))).alias("top_count"),
-            F.when(is_text, rows_where(strip(text) == "")).alias("n_blank"),
+            rows_where(value.isNull()).alias("n_null"),
+            F.count(value).alias("n_distinct"),
+            F.zeroifnull(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
+            F.when(F.lit(is_text), rows_where(strip(text) == "")).alias("n_blank"),
             F.max(F.length(text)).alias("max_length"),
         )
-        .drop("_index")
+        .drop("position")
     )
 
 

@@ -1,6 +1,7 @@
 """Run a small piece of Python I/O for each row, on the executors."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from itertools import islice
 
 import pyarrow as pa
@@ -18,11 +19,13 @@ def expand_rows(
     arguments: Sequence[str],
     keep: Sequence[str],
     schema: str,
+    per_batch: Callable[[], AbstractContextManager] = nullcontext,
 ) -> DataFrame:
     """Call `function` with each row's `arguments`; each tuple that it yields becomes a row.
 
     The result has the `keep` columns followed by `schema`. Results are passed on as they come, so
-    a function may yield more than fits in memory, which a Python table function may not.
+    a function may yield more than fits in memory, which a Python table function may not. The calls
+    for each Arrow batch of rows are made within the context that `per_batch` gives.
     """
     added = StructType.fromDDL(schema)
     added_types = to_arrow_schema(added).types
@@ -37,10 +40,11 @@ def expand_rows(
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending = results(batch)
-            while chunk := list(islice(pending, RESULTS_PER_BATCH)):
-                origins, *values = zip(*chunk)
-                kept = [batch.column(name).take(pa.array(origins)) for name in keep]
-                yield pa.record_batch(kept + list(map(pa.array, values, added_types)), names=names)
+            with per_batch():
+                while chunk := list(islice(pending, RESULTS_PER_BATCH)):
+                    origins, *values = zip(*chunk)
+                    kept = [batch.column(name).take(pa.array(origins)) for name in keep]
+                    yield pa.record_batch([*kept, *map(pa.array, values, added_types)], names=names)
 
     needed = rows.select(*dict.fromkeys([*keep, *arguments]))
     return needed.mapInArrow(expand, StructType([*(rows.schema[name] for name in keep), *added]))

@@ -79,12 +79,14 @@ def clean_landed_files(
         records = store(type_records(blocks, keys))
         current = first_rows(loaded(records), ["record_id"], newest_first)
         assessed = store(assess(current, municipalities))
+        # A task reads a full share of the stored records, so its files are large as they are.
         lake.write_all(
             {
                 layout.LANDED_DOSES: trusted(assessed),
                 layout.LANDED_REJECTS: rejected(assessed),
                 layout.LANDED_QUARANTINE: quarantined(records),
-            }
+            },
+            rebalance=False,
         )
     return lake.read(layout.LANDED_DOSES)
 

@@ -8,8 +8,8 @@ All decisions are made on names and checksums; the bytes of a file never pass th
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from contextlib import suppress
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ from vaxlake.ingestion.selection import DOSE_FILE_FOLDER
 from vaxlake.operators.joins import skew_join
 from vaxlake.operators.ordering import first_rows
 from vaxlake.sources.files import (
+    Staged,
     UnusableName,
     list_files,
+    make_subfolder,
     move_into_place,
     stage,
     store_files,
@@ -30,7 +32,7 @@ from vaxlake.sources.files import (
 from vaxlake.sources.folders import Folder
 from vaxlake.sources.lake import STAGING, Lake
 from vaxlake.sources.tables import literal_table
-from vaxlake.sources.web import Receiver, Web
+from vaxlake.sources.web import Web
 from vaxlake.workspace import Store, scratch_tables
 
 CANDIDATE = ("dataset", "seq")
@@ -62,7 +64,7 @@ def land_files(
         scratch_tables(lake.spark) as store,
         (lake.root / STAGING).working_child(f"landing-{uuid.uuid4().hex}") as staging,
     ):
-        receive = _receiver(raw.uri, receipts.uri, staging.uri)
+        receive = _Receiver(raw.uri, receipts.uri, staging.uri)
         held = _held_files(lake, candidates, store)
         answers = _finished_downloads(lake, receipts, store, recheck)
         first_choices = _last_of_each_key(candidates, precedence).join(held, "object_key", "left")
@@ -103,20 +105,47 @@ def audit_raw_files(lake: Lake) -> DataFrame:
     )
 
 
-def _receiver(raw_uri: str, receipts_uri: str, staging_uri: str) -> Receiver:
-    def receive(url: str, claim: dict | None, chunks: Iterable[bytes]) -> tuple[int, str, str]:
-        size, sha256, path = stage(chunks, staging_uri)
+class _Receiver:
+    """Stages one task's downloads in a folder of its own, and leaves their receipts."""
+
+    def __init__(self, raw_uri: str, receipts_uri: str, staging_uri: str):
+        self._raw_uri = raw_uri
+        self._receipts_uri = receipts_uri
+        self._staging_uri = staging_uri
+        self._own_uri: str | None = None
+        self._waiting: list[str] | None = None
+
+    def __call__(self, url: str, claim: dict | None, chunks: Iterable[bytes]) -> Staged:
+        size, sha256, path = self._stage(chunks)
         if claim and claim["held"] != sha256:
             # A key that is no possible name is reported when the winners are copied.
             with suppress(UnusableName):
-                move_into_place(path, target := f"{raw_uri}/{claim['object_key']}")
+                move_into_place(path, target := f"{self._raw_uri}/{claim['object_key']}")
                 path = target
-        receipt = json.dumps({"url": url, "size": size, "sha256": sha256}).encode()
-        name = hashlib.sha256(url.encode()).hexdigest()
-        move_into_place(stage([receipt], staging_uri).path, f"{receipts_uri}/{name}.json")
-        return size, sha256, path
-
-    return receive
+        receipt = json.dumps({"url": url, "size": size, "sha256": sha256})
+        if self._waiting is None:
+            self._record([receipt], hashlib.sha256(url.encode()).hexdigest())
+        else:
+            self._waiting.append(receipt)
+        return Staged(size, sha256, path)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        self._waiting = receipts = []
+        try:
+            yield
+        finally:
+            self._waiting = None
+            if receipts:
+                self._record(receipts, uuid.uuid4().hex)
+
+    def _stage(self, chunks: Iterable[bytes]) -> Staged:
+        self._own_uri = self._own_uri or make_subfolder(self._staging_uri)
+        return stage(chunks, self._own_uri)
+
+    def _record(self, receipts: list[str], name: str) -> None:
+        staged = self._stage(["\n".join(receipts).encode()])
+        move_into_place(staged.path, f"{self._receipts_uri}/{name}.json")
 
 
 def _finished_manifests(lake: Lake) -> DataFrame:

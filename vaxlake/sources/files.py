@@ -16,6 +16,7 @@ from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaxlake.operators.row_tasks import expand_rows
 from vaxlake.sources.folders import Folder
@@ -24,6 +25,9 @@ from vaxlake.workspace import on_all_cores
 
 CHUNK_BYTES = 4 * 2**20
 
+# A file up to this size is fetched in one read. Opening an archive in place takes a dozen.
+WHOLE_READ_BYTES = 2**20
+
 # Hadoop's scheme names that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -67,7 +71,11 @@ def open_content(content: bytes | str) -> BinaryIO:
     if isinstance(content, bytes):
         return io.BytesIO(content)
     filesystem, path = locate(content)
-    return filesystem.open_input_file(path)
+    stream = filesystem.open_input_file(path)
+    if stream.size() > WHOLE_READ_BYTES:
+        return stream
+    with stream:
+        return io.BytesIO(stream.read())
 
 
 def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
@@ -125,6 +133,13 @@ def stage(chunks: Iterable[bytes], staging_uri: str) -> Staged:
         return Staged(*measure(chunks, copy), uri)
 
 
+def make_subfolder(uri: str) -> str:
+    """Make a new folder inside another. Tasks that all write to one folder wait for each other."""
+    filesystem, path = locate(made := f"{uri}/{uuid.uuid4().hex}")
+    filesystem.create_dir(path)
+    return made
+
+
 def move_into_place(staged_uri: str, target_uri: str) -> None:
     """Give a staged file its name on the same file system, so that no reader sees half of it.
 
@@ -165,22 +180,35 @@ def copy_folders(spark: SparkSession, names: Iterable[str], source: Folder, targ
 def store_files(files: DataFrame, root: Folder, staging: Folder) -> DataFrame:
     """Copy each file to its `object_key` under `root`, by way of `staging`.
 
+    A file whose `path` is in `staging` already, and that has just one key, is moved instead.
+
     `store_error` tells of a key that can't be a file's name. Any other error fails the task, which
     Spark may safely run again. Nothing happens before an action.
     """
     root_uri, staging_uri = root.uri, staging.uri
 
-    def store(object_key: str, content: bytes | str) -> Iterator[tuple[str | None]]:
-        with open_content(content) as source:
-            staged = stage(chunks_of(source), staging_uri)
+    def store(object_key: str, content: bytes | str, movable: bool) -> Iterator[tuple[str | None]]:
+        if not movable:
+            with open_content(content) as source:
+                content = stage(chunks_of(source), staging_uri).path
         try:
-            move_into_place(staged.path, f"{root_uri}/{object_key}")
+            move_into_place(content, f"{root_uri}/{object_key}")
         except UnusableName as error:
             yield (str(error),)
         else:
             yield (None,)
 
-    arguments = ["object_key", content_column(files)]
-    return expand_rows(
-        spread(files, "object_key"), store, arguments, ["object_key"], "store_error string"
+    arguments = ["object_key", content_column(files), "movable"]
+    shared_out = spread(_with_movable(files, staging), "object_key")
+    return expand_rows(shared_out, store, arguments, ["object_key"], "store_error string")
+
+
+def _with_movable(files: DataFrame, staging: Folder) -> DataFrame:
+    if content_column(files) == "payload":
+        return files.withColumn("movable", F.lit(False))
+    uses = (
+        files.where(F.col("path").startswith(f"{staging.uri}/"))
+        .groupBy("path")
+        .agg(F.min("object_key").alias("object_key"), (F.count("*") == 1).alias("movable"))
     )
+    return files.join(uses.drop("path").hint("merge"), "object_key", "left")

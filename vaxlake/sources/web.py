@@ -13,7 +13,7 @@ from vaxlake.functions.text import empty_to_null
 from vaxlake.functions.urls import FIRST_ERROR_STATUS, form_encode, is_success
 from vaxlake.operators.joins import prefilter
 from vaxlake.operators.row_tasks import expand_rows
-from vaxlake.sources.files import CHUNK_BYTES, measure, stage
+from vaxlake.sources.files import CHUNK_BYTES, Staged, measure, stage
 from vaxlake.sources.tables import literal_table, read_table
 from vaxlake.workspace import materialize, scratch_folder
 
@@ -30,12 +30,19 @@ PAGE_TIMEOUT = 30
 POPULATION_TIMEOUT = 60
 FILE_TIMEOUT = 300
 
-# Is given a file's URL, the `claim` of its request if it has one, and its bytes, on an executor.
-# Returns the file's `size`, `sha256` and `path`.
-Receiver = Callable[[str, dict | None, Iterable[bytes]], tuple[int, str, str]]
 _RECEIVED = ["size bigint", "sha256 string", "path string"]
 
 
+class Receiver(Protocol):
+    """Takes in downloads on an executor, and keeps a record of those that are finished."""
+
+    def __call__(self, url: str, claim: dict | None, chunks: Iterable[bytes]) -> Staged:
+        """Store the file at `url`, whose request may have come with a `claim`."""
+
+    def together(self) -> AbstractContextManager:
+        """Record the block's files at its end, as suits files that are cheap to ask for again."""
+
+
 @dataclass(frozen=True)
 class Endpoints:
     """Where the sources are, and how the portal names a year's dataset."""
@@ -137,9 +144,8 @@ class RecordedWeb:
             "payload", F.when(is_success(F.col("status")), F.col("payload"))
         )
         schema = ", ".join(["fetch_error string", *_RECEIVED])
-        return materialize(
-            expand_rows(files, replay, ["url", "payload"], ["url", "status"], schema)
-        )
+        given, kept = ["url", "payload"], ["url", "status"]
+        return materialize(expand_rows(files, replay, given, kept, schema, receive.together))
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
