@@ -2,7 +2,7 @@
 
 import csv
 import io
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -18,6 +18,7 @@ from tests.helpers import (
     municipality,
     settings,
     shuffled_rows,
+    stage_measures,
     stated_result,
     stopping,
     target,
@@ -26,6 +27,7 @@ from tests.odd_tables import FILES
 from vaxlake import layout, workspace
 from vaxlake.plans import coverage, file_loading, ledgers, population, trusted_doses
 from vaxlake.queries.inputs import Inputs
+from vaxlake.sources import lake as lake_module
 from vaxlake.sources.csv_files import write_csv
 from vaxlake.sources.files import is_reachable
 from vaxlake.sources.folders import Folder
@@ -194,6 +196,39 @@ def test_a_few_corrections_shuffle_neither_the_table_nor_its_index(spark, lake,
     assert_same_rows(stored.where("record_id IN (7, 8)").select("record_id", "mes"), [(7, 4)])
 
 
+@pytest.fixture
+def history(spark, feed):
+    """Enough records of one segment to make a large file."""
+    usual = feed([dose(0, applied_on=date(1500, 1, 1), notes="ação")]).drop("record_id", "lot")
+    ids = spark.range(0, 30_000, numPartitions=1)
+    return ids.selectExpr("id AS record_id", "md5(string(id)) AS lot").crossJoin(usual)
+
+
+def test_a_correction_leaves_the_rest_of_a_large_file_in_its_columns(
+    spark, lake, feed, register, history
+):
+    trusted_doses.rebuild(lake, history, register)
+    before = lake.read(layout.TRUSTED_DOSES).where("record_id > 1").toArrow().sort_by("record_id")
+    delivery = feed([dose(0, 2), dose(1, 2, doses=-1)])
+    with stage_measures(spark, lambda stage: stage.outputRecords()) as written:
+        trusted_doses.merge_delivery(lake, delivery, register, "week")
+    assert 0 < sum(written) < 100
+    stored = lake.read(layout.TRUSTED_DOSES)
+    assert stored.where("record_id > 1").toArrow().sort_by("record_id").equals(before)
+    assert_same_rows(stored.where("record_id <= 1").select("record_id", "revision"), [(0, 2)])
+
+
+def test_a_stop_before_large_files_are_back_loses_none_of_their_rows(
+    lake, feed, register, history, monkeypatch
+):
+    trusted_doses.rebuild(lake, history, register)
+    with stopping(monkeypatch, lake_module, "copy_without"), pytest.raises(Stop):
+        trusted_doses.merge_delivery(lake, feed([dose(0, 2, mes=4)]), register, "stopped")
+    trusted_doses.merge_delivery(lake, feed([dose(1, 2, mes=4)]), register, "next")
+    counts = lake.read(layout.TRUSTED_DOSES).groupBy("mes", "revision").count()
+    assert_same_rows(counts, [(3, 1, 29_998), (4, 2, 2)])
+
+
 def test_thin_ranges_of_one_month_share_a_segment(lake, lake_dir, feed, register):
     ids = [number << ledgers.RANGE_BITS[0] for number in range(10)]
     trusted_doses.merge_delivery(lake, feed([dose(n) for n in ids]), register, "strays")

@@ -5,7 +5,7 @@ Either way, the trusted and the rejected table together hold every record exactl
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake import layout
@@ -64,13 +64,12 @@ def merge_delivery(
         return _placed(changes).withColumn("delivery", F.lit(name))
 
     def apply_changes(step: int, changes: DataFrame) -> DataFrame:
-        changes = _in_segments(changes, step)
-        previous = changes.select("previous.*")
+        records, previous = _in_segments(changes, step), changes.select("previous.*")
         additions = {
-            layout.TRUSTED_DOSES: trusted(changes),
-            layout.REJECTED_DOSES: rejected(changes),
+            layout.TRUSTED_DOSES: trusted(records),
+            layout.REJECTED_DOSES: rejected(records),
         }
-        writes = [partial(lake.fill_partitions, layout.DOSE_INDEX, _index_entries(changes))]
+        writes = [partial(lake.fill_partitions, layout.DOSE_INDEX, _index_entries(records))]
         repeat = step <= last_begun
         for table, added in additions.items():
             # A previous version has the partition columns of the table that it is in.
@@ -126,10 +125,9 @@ def _in_segments(changes: DataFrame, step: int) -> DataFrame:
     The choice is made on one count for each month and range, so no record is shuffled for it.
     """
     is_trusted, before = F.col("problem").isNull(), F.col("previous")
-    place = F.array(*(F.when(is_trusted, F.col(name)) for name in ("ano", "mes")), "received_year")
-    stays = place.eqNullSafe(F.array(before.ano, before.mes, before.received_year))
-    rewritten = F.array_min(F.collect_set(F.when(stays, before.segment)))
-    located = changes.withColumn("place", F.array_join(place, "/", ""))
+    place = _place(F.when(is_trusted, F.col("ano")), F.col("mes"), F.col("received_year"))
+    stays = place == _place(before.ano, before.mes, before.received_year)
+    located = changes.withColumn("place", place)
     group, n_rows = ["place", "id_range"], F.col("n_rows")
     in_id_order = Window.partitionBy("place").orderBy("id_range")
     is_thin = n_rows < _THIN_SEGMENT_ROWS
@@ -137,8 +135,10 @@ def _in_segments(changes: DataFrame, step: int) -> DataFrame:
     first_of_pool = F.min("id_range").over(Window.partitionBy("place", "pool"))
     new = F.concat_ws("_", F.lit(step), F.when(is_thin, first_of_pool).otherwise(F.col("id_range")))
     segments = (
-        located.groupBy(group)
-        .agg(F.count("*").alias("n_rows"), rewritten.alias("rewritten"))
+        located.groupBy(*group, F.when(stays, before.segment).alias("rewritten"))
+        .count()
+        .groupBy(group)
+        .agg(F.sum("count").alias("n_rows"), F.min("rewritten").alias("rewritten"))
         .withColumn("pool", F.when(is_thin, pool))
         .select(*group, F.coalesce("rewritten", new).alias("segment"))
     )
@@ -146,6 +146,12 @@ def _in_segments(changes: DataFrame, step: int) -> DataFrame:
     return located.join(F.broadcast(chosen), group, "left").drop("place")
 
 
+def _place(ano: Column, mes: Column, received_year: Column) -> Column:
+    """A trusted record's month as one number, such as 202403, or a rejected one's year: 202400."""
+    month = ano.cast("bigint") * 100 + mes
+    return F.coalesce(month, received_year.cast("bigint") * 100, F.lit(-1))
+
+
 def _index_entries(records: DataFrame) -> DataFrame:
     is_trusted = F.col("problem").isNull()
     if_trusted = {name: F.when(is_trusted, F.col(name)) for name in ("ano", "mes", "doses")}
@@ -156,12 +162,13 @@ def _log_entry(changes: DataFrame, entry_before: DataFrame, name: str) -> DataFr
     was_trusted, is_trusted = F.col("previous.ano").isNotNull(), F.col("problem").isNull()
     kinds = (is_trusted & ~was_trusted, is_trusted & was_trusted, was_trusted & ~is_trusted)
     added_doses = F.when(is_trusted, F.col("doses")).otherwise(0) - F.zeroifnull("previous.doses")
-    entries = changes.select(
-        "delivery",
-        *(kind.cast("int").alias(count) for count, kind in zip(_CHANGE_COUNTS, kinds)),
-        (is_trusted.cast("int") - was_trusted.cast("int")).alias("n_rows"),
-        added_doses.alias("doses"),
-    ).unionByName(entry_before.select(*_TABLE_TOTALS), allowMissingColumns=True)
+    # The greatest of a text is costly to find row by row, so the rows are added up first.
+    totals = changes.groupBy("delivery").agg(
+        *(F.count_if(kind).alias(count) for count, kind in zip(_CHANGE_COUNTS, kinds)),
+        F.sum(is_trusted.cast("int") - was_trusted.cast("int")).alias("n_rows"),
+        F.sum(added_doses).alias("doses"),
+    )
+    entries = totals.unionByName(entry_before.select(*_TABLE_TOTALS), allowMissingColumns=True)
     return entries.agg(
         F.coalesce(F.max("delivery"), F.lit(name)).alias("delivery"),
         *(F.zeroifnull(F.sum(column)).alias(column) for column in _CHANGE_COUNTS + _TABLE_TOTALS),

@@ -158,6 +158,12 @@ def move_into_place(staged_uri: str, target_uri: str) -> None:
         raise
 
 
+def visible_files(filesystem: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    """The files directly inside a folder that Spark would read; none if there is no such folder."""
+    entries = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return [entry for entry in entries if entry.is_file and entry.base_name[0] not in "_."]
+
+
 def copy_folders(spark: SparkSession, names: Iterable[str], source: Folder, target: Folder) -> None:
     """Copy the visible files of the named folders in `source` to the same places in `target`."""
     source_uri, target_uri = source.uri, target.uri
@@ -165,12 +171,11 @@ def copy_folders(spark: SparkSession, names: Iterable[str], source: Folder, targ
     def copy(name: str) -> Iterator[tuple[str]]:
         filesystem, old = locate(f"{source_uri}/{name}")
         _, new = locate(f"{target_uri}/{name}")
-        for entry in filesystem.get_file_info(fs.FileSelector(old, allow_not_found=True)):
-            if entry.is_file and not entry.base_name.startswith(("_", ".")):
-                filesystem.create_dir(new)
-                filesystem.copy_file(entry.path, unfinished := f"{new}/.{uuid.uuid4().hex}")
-                filesystem.move(unfinished, f"{new}/{entry.base_name}")
-                yield (entry.path,)
+        for entry in visible_files(filesystem, old):
+            filesystem.create_dir(new)
+            filesystem.copy_file(entry.path, unfinished := f"{new}/.{uuid.uuid4().hex}")
+            filesystem.move(unfinished, f"{new}/{entry.base_name}")
+            yield (entry.path,)
 
     folders = literal_table(spark, [(name,) for name in names], "name string")
     copied = expand_rows(folders, copy, ["name"], [], "path string")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaxlake.operators.joins import sparse_groups
 from vaxlake.sources.files import copy_folders, is_reachable
 from vaxlake.sources.folders import SUCCESS_MARKER, Folder
+from vaxlake.sources.parquet_files import copy_without
 from vaxlake.sources.tables import literal_table
 from vaxlake.workspace import run_concurrently, scratch_folder
 
@@ -123,23 +123,16 @@ class Lake:
         """Add or replace the partitions that `rows` belong in, and leave all others."""
         _write(table.conform(rows), self.folder(table), table.partition_by, partitions="dynamic")
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, names: set[str], grouped: DataFrame | None = None
-    ) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, names: set[str]) -> None:
         """Replace the partitions with those `names` by `rows`, which are read twice.
 
-        `grouped` are further rows that come in runs of the same partition, and need no shuffle.
         A partition that gets no rows is emptied, where Spark alone would leave it as it was.
         """
         rows, folder = table.conform(rows), self.folder(table)
-        arranged = rows.hint("rebalance", *table.partition_by)
-        if grouped is not None:
-            grouped = table.conform(grouped)
-            rows, arranged = rows.union(grouped), arranged.union(grouped)
-        fill = partial(_write, arranged, folder, table.partition_by, False, "dynamic")
+        fill = partial(self.fill_partitions, table, rows)
         look = partial(partition_names, table, rows)
         _, filled = run_concurrently(self.spark, [fill, look])
-        no_rows = rows.drop(*table.partition_by).limit(0)
+        no_rows = literal_table(self.spark, [], table.schema).drop(*table.partition_by)
         run_concurrently(
             self.spark, [partial(_write, no_rows, folder / name) for name in names - filled]
         )
@@ -161,7 +154,7 @@ class Lake:
         copy, so a stop leaves at most one, until the next rewrite.
 
         Turn off `may_repeat` if this step was never begun and every stored key of `added` is in
-        `removed`. Large files that lose few rows are then rewritten without a shuffle.
+        `removed`. Large files are then copied back less their removed rows, without a shuffle.
         """
         counts = removed.groupBy(*table.partition_by).count()
         n_removed = dict(counts.select(table.partition_name(), "count").collect())
@@ -175,18 +168,21 @@ class Lake:
         resumed = staging.is_complete() and staging.holds(f"staged={step}")
         with nullcontext() if resumed else staging.written_for_now(stage):
             stored = self.spark.read.schema(table.schema).parquet(staging.uri)
-            changed, grouped = removed.select(key), None
+            changed = removed.select(key)
+            by_file = not may_repeat and len(key) == 1 and is_reachable(staging.uri)
             if may_repeat:
                 # The partitions may already hold the added rows.
                 changed = changed.union(added.select(key))
-            elif sparse := sparse_groups(removed, n_removed):
-                loses_few = ~table.partition_name().isin(touched - sparse)
-                stays_whole = loses_few & (F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
-                few = F.broadcast(removed.where(loses_few).select(key))
-                grouped = stored.where(stays_whole).join(few, key, "left_anti")
-                stored = stored.where(~stays_whole)
+            elif by_file:
+                stored = stored.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
             kept = table.conform(stored.join(changed, key, "left_anti"))
-            self._publish(table, kept.union(table.conform(added)), touched, grouped)
+            self._publish(table, kept.union(table.conform(added)), touched)
+            if by_file:
+                column = StructType.fromDDL(table.schema)[key[0]]
+                value = F.col(column.name).cast(column.dataType).alias("value")
+                lost = removed.select(table.partition_name().alias("folder"), value)
+                copies = staging / f"staged={step}"
+                copy_without(lost, column.name, copies, self.folder(table), SMALL_FILE_BYTES)
 
     def _copy_partitions(self, table: Table, names: set[str], step: int, location: str) -> None:
         staging = Folder(self.spark, location)
@@ -199,11 +195,9 @@ class Lake:
             copy_folders(self.spark, names, self.folder(table), staging / f"staged={step}")
         staging.mark(SUCCESS_MARKER)
 
-    def _publish(
-        self, table: Table, rows: DataFrame, touched: set[str], grouped: DataFrame | None = None
-    ) -> None:
+    def _publish(self, table: Table, rows: DataFrame, touched: set[str]) -> None:
         if touched:
-            self.replace_partitions(table, rows, touched, grouped)
+            self.replace_partitions(table, rows, touched)
         else:
             self.fill_partitions(table, rows)
 
