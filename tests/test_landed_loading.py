@@ -5,11 +5,21 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import executed_plans, shuffled_columns, zipped
+from tests.helpers import (
+    assert_same_rows,
+    executed_plans,
+    files_under,
+    input_table,
+    municipality,
+    shuffled_columns,
+    stage_measures,
+    zipped,
+)
 from vaxlake import layout
 from vaxlake.plans import dose_ingestion, file_loading
 from vaxlake.queries.inputs import Inputs
 from vaxlake.sources import files
+from vaxlake.sources.tables import literal_table
 
 
 @pytest.mark.parametrize(("claimed_size", "n_reads"), [(1000, 1), (2**31, 3)])
@@ -38,3 +48,32 @@ def test_cleaned_records_are_written_without_another_shuffle(spark, lake, odd_di
         records = file_loading.clean_landed_files(lake, inputs.municipalities)
     (write,) = [plan for plan in plans if layout.LANDED_DOSES.location in plan]
     assert not shuffled_columns([write]) and not records.isEmpty()
+
+
+def test_records_are_written_one_by_one_only_once(spark, lake, lake_dir, tmp_path, monkeypatch):
+    register = input_table(spark, "municipalities", [municipality("1000011")])
+    path, header = tmp_path / "a.csv", "record_id;revision;ano;mes;doses;mun_raw;vaccine"
+    schema = "url string, object_key string, path string"
+    landed = literal_table(spark, [("a.csv", "a", str(path))], schema)
+    monkeypatch.setattr(file_loading, "landed_files", lambda lake: landed)
+
+    def clean(lines):
+        path.write_text("\n".join([header, *lines]))
+        return file_loading.clean_landed_files(lake, register)
+
+    clean(["1;1;1999;1;1;1000011;duo"])
+    sound = [f"{number};1;{2023 + number % 2};1;1;1000011; duo" for number in range(1000)]
+    # Spoilt on purpose: a correction that is rejected, and four records that don't load.
+    spoilt = ["0;2;2023;1;-1;1000011; duo", *["1;2;2024;1;1;1000011;duo;extra", "x;1;;;;;"] * 2]
+    with stage_measures(spark, lambda stage: stage.outputRecords()) as written:
+        records = clean(sound + spoilt)
+    assert sum(written) < 1100
+    counts = records.groupBy("ano", "revision", "vaccine").count()
+    assert_same_rows(counts, [(2023, 1, "DUO", 499), (2024, 1, "DUO", 500)])
+    stored = spark.read.parquet(lake.folder(layout.LANDED_DOSES).uri)
+    assert set(stored.columns) == set(records.columns)
+    rejects = lake.read(layout.LANDED_REJECTS).select("record_id", "ano", "vaccine", "problem")
+    assert_same_rows(rejects, [(0, 2023, " duo", "bad_doses")])
+    unfit = lake.read(layout.LANDED_QUARANTINE).groupBy("reason").count()
+    assert_same_rows(unfit, [("wrong_field_count", 2), ("bad_record_id", 2)])
+    assert not files_under(lake_dir / "staging")

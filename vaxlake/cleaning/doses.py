@@ -73,6 +73,13 @@ def trusted(assessed: DataFrame) -> DataFrame:
     return assessed.where(consistent).withColumn("vaccine", standard_vaccine())
 
 
+def mark_trusted(assessed: DataFrame, eligible: Column) -> DataFrame:
+    """All records; the `eligible` ones that `trusted` keeps are in its form, and `is_trusted`."""
+    is_trusted = eligible & F.col("problem").isNull()
+    vaccine = F.when(is_trusted, standard_vaccine()).otherwise(F.col("vaccine"))
+    return assessed.withColumns({"is_trusted": is_trusted, "vaccine": vaccine})
+
+
 def standard_vaccine() -> Column:
     return empty_to_null(F.upper(strip(F.col("vaccine"))))
 

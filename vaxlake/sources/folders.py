@@ -47,6 +47,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def move_entries_to(self, target: Folder) -> None:
+        """Move the visible entries into a folder that has none of their names."""
+        for name in self.names():
+            if not self._filesystem.rename((self / name)._path, (target / name)._path):
+                raise OSError(f"could not move {self.uri}/{name} to {target.uri}")
+
     def make_temporary_child(self, name: str) -> Folder:
         """Make a new folder inside, to be removed when the application ends."""
         child = self._make_child(name)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from contextlib import nullcontext
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from vaxlake.sources.files import copy_folders, is_reachable
 from vaxlake.sources.folders import SUCCESS_MARKER, Folder
-from vaxlake.sources.parquet_files import copy_without
+from vaxlake.sources.parquet_files import copy_partitioned, copy_without
 from vaxlake.sources.tables import literal_table
 from vaxlake.workspace import run_concurrently, scratch_folder
 
@@ -102,6 +103,26 @@ class Lake:
         writes = [partial(self.write, table, rows, rebalance) for table, rows in contents.items()]
         run_concurrently(self.spark, writes)
 
+    @contextmanager
+    def write_marked(self, table: Table, rows: DataFrame, mark: str) -> Iterator[DataFrame]:
+        """Replace a partitioned table by the rows whose `mark` is true; give the block the others.
+
+        The rows are computed and written one by one only once. The table's share, which must have
+        its types already, is then copied by columns, without a sort or a shuffle.
+        """
+        folder, columns = self.folder(table), StructType.fromDDL(table.schema).names
+        with (self.root / STAGING).working_child(f"marked-{uuid.uuid4().hex}") as staging:
+            stored, share = staging / "all", staging / "share"
+            _write(rows, stored)
+            copy_partitioned(self.spark, stored, share, mark, columns, table.partition_by)
+            no_rows = literal_table(self.spark, [], table.schema)
+            writer = overwriting(no_rows).partitionBy(*table.partition_by)
+            writer.option(_MARK_SUCCESS, "false").parquet(folder.uri)
+            share.move_entries_to(folder)
+            folder.mark(SUCCESS_MARKER)
+            written = self.spark.read.schema(rows.schema).parquet(stored.uri)
+            yield written.where(~F.col(mark).eqNullSafe(True))
+
     def write_partition(
         self, table: Table, value: int, rows: DataFrame, rebalance: bool = True
     ) -> None:

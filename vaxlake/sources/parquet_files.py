@@ -1,19 +1,27 @@
 """Copy Parquet files without some of their rows, a batch of columns at a time."""
 
+import posixpath
 import uuid
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from vaxlake.operators.row_tasks import expand_rows
 from vaxlake.sources.files import locate, visible_files
 from vaxlake.sources.folders import Folder
+from vaxlake.sources.tables import literal_table
 from vaxlake.workspace import on_all_cores
 
 _ROWS_PER_BATCH = 2**17
 
+# Spark believes this note in a file's footer over the columns that the file has.
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
 
 def copy_without(
     removed: DataFrame, key: str, source: Folder, target: Folder, min_bytes: int
@@ -51,3 +59,47 @@ def _copy_others(filesystem: fs.FileSystem, old: str, new: str, key: str, values
             kept = batch.filter(pc.invert(pc.is_in(batch[key], values, skip_nulls=True)))
             if kept.num_rows:
                 writer.write_batch(kept)
+
+
+def copy_partitioned(
+    spark: SparkSession,
+    source: Folder,
+    target: Folder,
+    where: str,
+    columns: Sequence[str],
+    by: Sequence[str],
+) -> None:
+    """Copy `columns` of the rows whose column `where` is true, into partition folders of `target`.
+
+    Copies are named after the files of `source`, so a task may safely be run again.
+    """
+    target_uri = target.uri
+
+    def copy(uri: str) -> Iterator[tuple[str]]:
+        (origin, path), (destination, folder) = locate(uri), locate(target_uri)
+        stored = ds.dataset(path, filesystem=origin, format="parquet")
+        notes = {k: v for k, v in (stored.schema.metadata or {}).items() if k != _SPARK_SCHEMA}
+        rows = stored.replace_schema(stored.schema.with_metadata(notes)).scanner(
+            columns=list(columns),
+            filter=ds.field(where),
+            batch_size=_ROWS_PER_BATCH,
+            batch_readahead=1,
+            use_threads=False,
+        )
+        ds.write_dataset(
+            rows,
+            folder,
+            filesystem=destination,
+            format="parquet",
+            partitioning=list(by),
+            partitioning_flavor="hive",
+            max_partitions=_ROWS_PER_BATCH,
+            basename_template=f"{{i}}-{posixpath.basename(path)}",
+            existing_data_behavior="overwrite_or_ignore",
+            use_threads=False,
+        )
+        yield (uri,)
+
+    files = literal_table(spark, [(f"{source.uri}/{n}",) for n in source.names()], "path string")
+    copied = expand_rows(files, copy, ["path"], [], "path string")
+    copied.write.format("noop").mode("append").save()
