@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tests.helpers import assert_same_rows, stage_measures
+from tests.helpers import assert_same_rows, shuffled_rows, stage_measures
 from vaxlake.cleaning.quality import profile_table
 from vaxlake.operators import frequencies
 from vaxlake.sources.tables import literal_table
@@ -44,3 +44,35 @@ def test_values_that_are_tallied_apart_are_counted_together(spark, monkeypatch):
             ("other", 5, 5, 0, 0, 0, None),
         ],
     )
+
+
+def test_tallies_that_wait_for_many_tasks_take_little_memory(spark, monkeypatch):
+    n_rows = 1_000_000
+    # From 201 receiving tasks on, Spark sorts what a task sends in memory.
+    monkeypatch.setattr(frequencies, "VALUES_PER_TASK", n_rows // 210)
+
+    def of_a_lone_task(stage):
+        return stage.peakExecutionMemory() if stage.numTasks() == 1 else 0
+
+    with stage_measures(spark, of_a_lone_task) as by_stage, shuffled_rows(spark) as shuffled:
+        profile = profile_table(spark.range(0, n_rows, numPartitions=1)).collect()
+    assert_same_rows(profile, [("id", n_rows, 0, n_rows, 1, None, None)])
+    assert max(by_stage) < 24 * n_rows and sum(shuffled) < 1000
+
+
+def test_equal_values_of_any_type_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(frequencies, "VALUES_PER_TASK", 10)
+    # Only the first of the three partitions has nulls, and only the last negative zeros.
+    number = "if(id < 5, null, id % 10)"
+    kinds = ["tinyint", "bigint", "float", "decimal(20, 3)", "timestamp"]
+    values = [f"cast({number} as {kind})" for kind in kinds] + [
+        f"if(id = 50, double('-0.0'), double({number}))",
+        f"date_from_unix_date(int({number}))",
+        f"unhex(concat('000', {number}))",
+        f"string(unhex(concat('ff0', {number})))",
+    ]
+    rows = spark.range(0, 60, numPartitions=3).selectExpr(
+        *(f"{value} as c{index}" for index, value in enumerate(values))
+    )
+    profile = profile_table(rows).select("n_rows", "n_null", "n_distinct", "top_count")
+    assert_same_rows(profile, [(60, 5, 10, 6)] * len(values))

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ def value_frequencies(rows: DataFrame, n_rows: int) -> DataFrame:
 
     A plain grouping keeps every different value of a task's input, which for ids is all of it. Here
     values are tallied in runs of a fixed size, so a frequent one still sends few rows. The tallies
-    are added up in as many tasks as a table of `n_rows` calls for.
+    are added up in as many tasks as a table of `n_rows` calls for. A run sends each of those one
+    row of arrays, since a shuffle to many tasks holds all of a sender's rows in memory.
     """
     keys, kind = ["position", "value"], rows.schema[0].dataType
     rows = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
@@ -35,23 +38,51 @@ def value_frequencies(rows: DataFrame, n_rows: int) -> DataFrame:
         # Arrow can't count nested values.
         return rows.select(F.posexplode(F.array(*rows.columns)).alias(*keys)).groupBy(keys).count()
 
+    n_tasks = max(math.ceil(n_rows * len(rows.columns) / VALUES_PER_TASK), 1)
+    schema = T.StructType().add("position", "integer").add("task", "integer")
+    schema.add("value", T.ArrayType(kind)).add("count", T.ArrayType(T.LongType()))
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches):
             for position, column in enumerate(run.columns):
-                values, counts = column.value_counts().flatten()
-                positions = pa.repeat(pa.scalar(position, pa.int32()), len(values))
-                yield pa.record_batch([positions, values, counts], names=[*keys, "count"])
+                tasks, values, counts = _by_task(column.value_counts(), n_tasks)
+                positions = pa.repeat(pa.scalar(position, pa.int32()), len(tasks))
+                yield pa.record_batch([positions, tasks, values, counts], names=schema.names)
 
-    schema = T.StructType().add("position", "integer").add("value", kind).add("count", "long")
-    n_tasks = math.ceil(n_rows * len(rows.columns) / VALUES_PER_TASK)
     return (
         rows.mapInArrow(tally, schema)
-        .repartition(max(n_tasks, 1), *keys)
-        .groupBy(keys)
+        .repartitionById(n_tasks, "task")
+        .select("task", "position", F.inline(F.arrays_zip("value", "count")))
+        .groupBy("task", *keys)
         .agg(F.sum("count").alias("count"))
+        .drop("task")
     )
 
 
+def _by_task(tallies: pa.StructArray, n_tasks: int) -> tuple[pa.Array, ...]:
+    """The tasks that add up any of these tallies, and for each its lists of values and counts."""
+    tasks = (_hashes(tallies.field("values")) % n_tasks).astype(np.min_scalar_type(n_tasks))
+    order = np.argsort(tasks, kind="stable")
+    used, starts = np.unique(tasks[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, part) for part in tallies.take(order).flatten())
+    return pa.array(used, pa.int32()), *lists
+
+
+def _hashes(values: pa.Array) -> np.ndarray:
+    """Numbers that are equal, in every process, for values that Spark groups together."""
+    if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
+        # Spark's strings need not be valid UTF-8.
+        values = values.cast(pa.large_binary())
+    known = values.drop_null().to_numpy(zero_copy_only=False)
+    if pa.types.is_floating(values.type):
+        # Zero and NaN each have several bit patterns.
+        known = np.nan_to_num(known) + 0.0
+    hashes, is_known = np.zeros(len(values), np.uint64), np.asarray(values.is_valid())
+    hashes[is_known] = pd.util.hash_array(known, categorize=False)
+    return hashes
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, size = [], 0
     for batch in batches:
