@@ -8,9 +8,10 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_AT_SCALE, assert_same_rows, settings, zipped
+from tests.helpers import AS_AT_SCALE, assert_same_rows, plan_of, settings, zipped
 from vaxlake.ingestion.inspection import read_headers
-from vaxlake.sources.archives import read_blocks, scan_csv, split_records
+from vaxlake.sources import archives
+from vaxlake.sources.archives import read_blocks, scan_csv, select_columns, split_records
 from vaxlake.sources.files import CHUNK_BYTES
 from vaxlake.sources.tables import literal_table
 
@@ -44,6 +45,38 @@ def test_lone_returns_and_stray_quotes_are_text(spark):
     )
 
 
+def test_columns_are_picked_by_batches_and_equal_the_split_fields(spark):
+    randomly, header = random.Random(0), ["b", None, "a", "b"]
+
+    def records(count):
+        lengths = randomly.choices(range(1, 10), k=count)
+        return ["".join(randomly.choices(';;""a é\n', k=length)) for length in lengths]
+
+    rows = [("long", header, 5, records(20_000)), ("empty", None, 1, [])]
+    rows += [("other", ["a", "c"], 1, records(50)), ("plain", ["c"], 1, ["x;", ";"])]
+    schema = "url string, header array<string>, first_row_no bigint, records array<string>"
+    blocks = literal_table(spark, rows, schema).coalesce(1)
+    expected = []
+    for url, names, row_no, record, fields in split_records(blocks, ["url", "header"]).collect():
+        named = dict(reversed(list(zip(names, fields))))
+        expected.append((url, row_no, record, len(fields), *(named.get(n) or None for n in "abc")))
+
+    picked = select_columns(blocks, list("abc"))
+    assert_same_rows(picked, expected)
+    with_empty = select_columns(blocks, list("abc"), outer=True)
+    assert_same_rows(with_empty, [*expected, ("empty", *[None] * 6)])
+    assert "lambdafunction" not in plan_of(picked)
+
+
+@pytest.mark.parametrize(("size", "n_passes"), [(CHUNK_BYTES, 1), (CHUNK_BYTES + 1, 2)])
+def test_only_a_large_member_is_unpacked_again_after_its_check(monkeypatch, size, n_passes):
+    archive, passes = zipfile.ZipFile(io.BytesIO(zipped({"a.csv": "x" * size}))), []
+    unpack = archive.open
+    monkeypatch.setattr(archive, "open", lambda entry: passes.append(entry) or unpack(entry))
+    assert b"".join(archives._inflate(archive, archive.infolist()[0], verify=True)) == b"x" * size
+    assert len(passes) == n_passes
+
+
 def test_a_very_long_field_stays_whole(spark):
     long_value = 'line ""quoted"";\n' * 100_000
     files = payloads(spark, a=f'a\n"{long_value}"\n'.encode())

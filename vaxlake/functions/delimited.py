@@ -5,6 +5,9 @@ Spark's own CSV functions need one schema for all rows and can't tell how many f
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +35,35 @@ def split_record(record: Column, separator: str) -> Column:
     return F.when(record.contains(QUOTE), quote_aware).otherwise(F.split(record, escaped))
 
 
+def split_batch(records: pa.Array, separator: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """`split_record` for an Arrow array: the fields, where each record's begin, and their number.
+
+    All records are cut at every separator at once. Only those in which a quoted field holds a
+    separator or a quote, or is left open, are then read one by one.
+    """
+    pieces = pc.split_pattern(records, separator)
+    fields, offsets = pieces.values, pieces.offsets.to_numpy().astype(np.int64)
+    starts, counts = offsets[:-1].copy(), np.diff(offsets)
+    is_quoted = pc.starts_with(fields, QUOTE)
+    if not is_quoted.true_count:
+        return fields, starts, counts
+
+    quoted = fields.filter(is_quoted)
+    is_whole = pc.and_(pc.ends_with(quoted, QUOTE), pc.equal(pc.count_substring(quoted, QUOTE), 2))
+    fields = pc.replace_with_mask(fields, is_quoted, pc.ascii_trim(quoted, QUOTE))
+    doubtful = np.flatnonzero(np.asarray(is_quoted))[~np.asarray(is_whole)]
+    again = np.unique(np.searchsorted(offsets, doubtful, side="right") - 1)
+
+    escaped, texts = re.escape(separator), []
+    field = re.compile(rf'{escaped}(?:(")({QUOTED_TEXT})"?)?([^{escaped}]*+)')
+    for index, record in zip(again, records.take(again).to_pylist()):
+        found = field.findall(separator + record)
+        starts[index], counts[index] = len(fields) + len(texts), len(found)
+        for opened, inside, rest in found:
+            texts.append((inside + rest).replace(QUOTE * 2, QUOTE) if opened else rest)
+    return pa.concat_arrays([fields, pa.array(texts, fields.type)]), starts, counts
+
+
 def field_at(fields: Column, position: Column) -> Column:
     """The field at `position`, from 0; null if it is empty or the record has no such field."""
     return empty_to_null(F.get(fields, position))

@@ -2,7 +2,7 @@
 
 A compressed member can't be split, so one task has to inflate it. That task does little else: it
 cuts the text into blocks of whole records. The blocks are then shuffled, and splitting, matching
-and typing the fields, which is most of the work, runs as Spark expressions on all cores.
+and typing the fields, which is most of the work, runs on all cores.
 """
 
 import codecs
@@ -19,10 +19,14 @@ from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vaxlake.functions.delimited import QUOTED_TEXT, field_at, split_record
+from vaxlake.functions.delimited import QUOTED_TEXT, split_batch, split_record
 from vaxlake.functions.evaluation import evaluated_once
 from vaxlake.functions.text import empty_to_null
 from vaxlake.operators.row_tasks import expand_rows
@@ -33,6 +37,8 @@ BLOCK_CHARACTERS = 2**19
 # Text is inflated in steps of this size, so a header or a preview costs little more than itself.
 _STEP_BYTES = 2**14
 
+_RECORDS_PER_BATCH = 2**14
+
 # What the standard library raises for a damaged, encrypted or unsupported archive. Storage errors
 # are not among them: those fail the task, and Spark tries it again.
 _DAMAGED = (
@@ -150,19 +156,25 @@ def select_columns(
     Names are matched against each file's own header. A value is null if its field is empty, the
     record is too short or the header lacks the name. `outer` is as in `split_records`.
     """
-    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    located = blocks.withColumn("positions", positions)
-    records = split_records(located, [*keep, "positions"], dialect, outer)
-    # One loop over the positions keeps the generated code small. Spelled out per column, it
-    # outgrows what the JVM is willing to compile and runs several times slower.
-    values = F.transform("positions", lambda position: field_at(F.col("fields"), position))
-    return records.withColumn("values", evaluated_once(values)).select(
+    records = F.col("records")
+    if outer:
+        records = F.when(F.size(records) > 0, records).otherwise(F.array(F.lit(None)))
+    positions = (F.zeroifnull(F.array_position("header", name)) - 1 for name in columns)
+    kept = blocks.select(*keep).schema
+    located = blocks.select(
+        "first_row_no",
+        records.alias("records"),
+        F.array(*positions).cast("array<int>").alias("positions"),
         *keep,
-        "row_no",
-        "record",
-        F.size("fields").alias("n_fields"),
-        *(F.get("values", index).alias(name) for index, name in enumerate(columns)),
     )
+    schema = StructType([*kept]).add("row_no", "long").add("record", "string")
+    schema.add("n_fields", "integer")
+    names = [*schema.names, *columns]
+    for index in range(len(columns)):
+        schema.add(f"_value_{index}", "string")
+    # Spark interprets a loop over fields row by row, which takes several times as long.
+    pick = partial(_pick_fields, dialect.separator, kept.names, schema.names)
+    return located.mapInArrow(pick, schema).toDF(*names)
 
 
 def scan_csv(
@@ -182,6 +194,31 @@ def scan_csv(
     return select_columns(blocks, columns, keys, dialect).drop("record")
 
 
+def _pick_fields(
+    separator: str, keep: list[str], names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for blocks in batches:
+        all_records, offsets = blocks["records"].flatten(), blocks["records"].offsets.to_numpy()
+        for first in range(0, len(all_records), _RECORDS_PER_BATCH):
+            records = all_records.slice(first, _RECORDS_PER_BATCH)
+            places = np.arange(first, first + len(records)) + offsets[0]
+            block = np.searchsorted(offsets, places, side="right") - 1
+            row_no = blocks["first_row_no"].to_numpy()[block] + places - offsets[block]
+            positions = blocks["positions"].flatten().to_numpy().reshape(len(blocks), -1)[block]
+
+            fields, starts, counts = split_batch(records, separator)
+            # A field that a record lacks is looked up at the end, where it counts as empty.
+            is_empty, values = np.append(pc.binary_length(fields).to_numpy() == 0, True), []
+            for position in positions.T:
+                at = np.where((position >= 0) & (position < counts), starts + position, -1)
+                values.append(fields.take(pa.array(at, mask=is_empty[at])))
+
+            kept = [blocks[name].take(block) for name in keep]
+            absent = np.asarray(records.is_null())
+            row_no, n_fields = pa.array(row_no, mask=absent), pa.array(counts, pa.int32(), absent)
+            yield pa.record_batch([*kept, row_no, records, n_fields, *values], names=names)
+
+
 def _file_blocks(
     read: partial, verify: bool, all_members: bool, name: str, content: bytes | str
 ) -> Iterator[tuple]:
@@ -253,8 +290,13 @@ def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, verify: bool) ->
     """A member's bytes. Damage raises `_DamagedMember`: at once with `verify`, else when met."""
     if verify:
         with _unpacking(entry), archive.open(entry) as member:
+            whole = member.read(CHUNK_BYTES)
             while member.read(CHUNK_BYTES):
-                pass
+                whole = None
+        # A member that fits in one chunk need not be unpacked again.
+        if whole is not None:
+            yield from (whole[at : at + _STEP_BYTES] for at in range(0, len(whole), _STEP_BYTES))
+            return
     unchecked, done = copy.copy(entry), 0
     unchecked.CRC = None
     try:
